@@ -1,0 +1,41 @@
+"""Small conveniences for building expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
+    """The value of the first case whose condition holds."""
+    chain = None
+    for condition, value in cases:
+        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
+    return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
+
+
+def first_label(rules: Mapping[str, str], otherwise: str | None = None) -> Column:
+    """The first label whose SQL condition holds."""
+    return first_match(((F.expr(condition), label) for label, condition in rules.items()), otherwise)
+
+
+def all_labels(rules: Mapping[str, Column]) -> Column:
+    """The sorted labels of all conditions that hold."""
+    return F.array_compact(F.array(*(F.when(rules[label], label) for label in sorted(rules))))
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value``, as a top-level column that later filters cannot inline.
+
+    Spark pushes a filter through a projection by copying the projected expression into it, so a
+    costly parse would run again for every reference. Generated columns are left alone.
+    """
+    return F.explode(F.array(value))

@@ -1,0 +1,241 @@
+"""The writing rules of the monthly commentary: drafting text that keeps them, and finding text that does not."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+from string import Formatter
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from costmill.functions.decimals import signed_text
+from costmill.functions.markers import MARKER, marker, readable, without_markers
+from costmill.functions.text import strip
+from costmill.model import FACTORY_MONTH, NO_BUDGET, OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
+from costmill.operators.claims import BARE_NUMBER, extract_claims, without_labels
+from costmill.operators.mart import RANK
+from costmill.operators.reports import SIGNED_FIGURES, WHOLE_FACTORY
+from costmill.operators.skew import lookup, stack, with_rank
+from costmill.sources.scratch import checkpoint
+
+# The headings of a factory's section: main variance, causes, remarks and next month's actions.
+HEADINGS = ("【主要差異】", "【要因】", "【コメント】", "【次月アクション】")
+
+# Wording that calls something an overrun, unless it is negated straight away.
+OVERRUN = r"(?:超過|予算オーバー|(?:予算|枠)を(?:超え|越え|上回))(?!(?:して|って|て)?(?:で?は|も)?(?:い?な[いかく]|ありません|いません|[せら]?ず|らな))"
+# Wording that leaves no doubt, wording that names a cause, and wording that marks a guess as one.
+CERTAINTY = "に違いない|間違いな[いく]|確実に|明らかに|断定できる"
+CAUSE = "(?:原因|主因|要因)は|が(?:原因|主因)[でだ]|のせい"
+HEDGE = "可能性|かもしれ|と[見み]られ|と思われ|と考えられ|仮説|推測|不明|[でわ][きか]ら?ない"
+# Quantities worked out by the writer: rough shares, multiples and estimates.
+DERIVED = (
+    r"(?U)(?:約|およそ|おおむね|ほぼ|概算で?)[\d一二三四五六七八九十半][\d.,]*[割倍分%万円]*"
+    r"|(?<![\d.])\d[\d.]*+[割倍]|[一二三四五六七八九十][割倍]|半分|半減|倍増"
+)
+
+# Below this share of its standard output, or from this defect rate on, production is named as a possible cause.
+LOW_PRODUCTIVITY = 0.95
+HIGH_DEFECT_PCT = 3
+
+
+def write_commentary(worst: DataFrame, totals: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Draft a 'monthly' section per factory and month, and an 'alert' section per alert.
+
+    ``worst`` and ``totals`` are the two report tables. Every number is quoted from them unchanged
+    and with its marker, so the drafts pass verification. Causes are only ever offered as guesses.
+    """
+    details = [name for name in worst.columns if name not in PRODUCT_MONTH]
+    leaders = (
+        worst.where("rank = 1")
+        .groupBy(*FACTORY_MONTH)
+        .agg(F.min(F.struct("product_code", *details)).alias("leader"))
+        .selectExpr("'monthly' AS kind", *FACTORY_MONTH, "leader.*")
+    )
+    alerted = worst.join(alerts, PRODUCT_MONTH, "left_semi").withColumn("kind", F.lit("alert"))
+    subjects = stack(leaders, alerted).join(totals.select(*FACTORY_MONTH, F.struct("*").alias("factory")), FACTORY_MONTH)
+    parts = {"main_variance": _main_variance(), "causes": _causes(), "remarks": _remarks(), "next_actions": _actions()}
+    title = F.format_string("■ %s（%s）", _display_name("factory", "工場"), "factory_code")
+    body = (F.concat(F.lit(heading), name) for heading, name in zip(HEADINGS, parts))
+    text = F.concat(F.concat_ws("\n", title, *body), F.lit("\n"))
+    return subjects.withColumns(parts).select("kind", *PRODUCT_MONTH, *parts, text.alias("text"))
+
+
+def check_sections(documents: DataFrame, mart: DataFrame) -> DataFrame:
+    """For each factory's section: whether it has the four headings, and which ranks its products have."""
+    section = ["doc_id", "section_no"]
+    first_line = F.substring_index("text", "\n", 1)
+    headings = F.regexp_extract_all("text", F.lit(f"\n({'|'.join(HEADINGS)})"))
+    sections = checkpoint(
+        documents.select("doc_id", "target_month", F.posexplode(F.split(F.concat(F.lit("\n"), "text"), "\n(?=■)")))
+        .toDF("doc_id", "target_month", "section_no", "text")
+        .where("section_no > 0")
+        .withColumns(
+            {
+                "section_factory": F.try_element_at(F.regexp_extract_all(first_line, F.lit("（([0-9]+)）")), F.lit(-1)),
+                "headings_ok": headings == F.lit(list(HEADINGS)),
+            }
+        )
+    )
+    cited = (
+        extract_claims(sections, [*section, "target_month", "section_factory"])
+        .where("factory_code = section_factory")
+        .select(*section, *PRODUCT_MONTH)
+        .distinct()
+    )
+    ranks = (
+        cited.join(mart.select(*PRODUCT_MONTH, RANK), PRODUCT_MONTH)
+        .groupBy(*section)
+        .agg(F.count("*").alias("cited"), F.count_if(F.col(RANK) > WORST_COUNT).alias("outside"), F.min(RANK).alias("best"))
+    )
+    return sections.join(ranks, section, "left").selectExpr(
+        *section,
+        "section_factory AS factory_code",
+        "headings_ok",
+        "coalesce(cited, 0) AS cited_products",
+        "coalesce(outside, 0) AS outside_worst_ten",
+        "best <=> 1 AS cites_worst",
+    )
+
+
+def review_wording(documents: DataFrame, mart: DataFrame) -> DataFrame:
+    """The sentences that break a writing rule, with the ``rule`` and the ``phrase`` that breaks it.
+
+    'false_overrun': speaks of an overrun, but none of the products it quotes is over budget.
+    'guess_as_fact': is certain of something, or names a cause without marking it as a guess.
+    'derived_quantity': works out a share, multiple or estimate of its own.
+    """
+    sentence = ["doc_id", "sentence_no"]
+    split = F.regexp_extract_all("text", F.lit(f"(?:{MARKER}|[^。\r\n])++。?"), 0)
+    prose = F.col("prose")
+
+    def phrase(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(prose, pattern, 0), F.lit(""))
+
+    suspects = checkpoint(
+        documents.select("doc_id", "target_month", F.posexplode(split).alias("index", "text"))
+        .withColumns({"sentence_no": F.expr("index + 1"), "prose": without_markers("text")})
+        .select(
+            *sentence,
+            "target_month",
+            "text",
+            F.explode(
+                F.create_map(
+                    F.lit("false_overrun"),
+                    phrase(OVERRUN),
+                    F.lit("guess_as_fact"),
+                    F.coalesce(phrase(CERTAINTY), F.when(~prose.rlike(HEDGE), phrase(CAUSE))),
+                    F.lit("derived_quantity"),
+                    phrase(DERIVED),
+                )
+            ).alias("rule", "phrase"),
+        )
+        .where("phrase IS NOT NULL")
+    )
+    not_over = (
+        extract_claims(suspects.where("rule = 'false_overrun'"), [*sentence, "target_month"])
+        .join(mart.select(*PRODUCT_MONTH, "cost_budget_status"), PRODUCT_MONTH)
+        .groupBy(*sentence)
+        .agg(F.every(F.col("cost_budget_status") != OVER_BUDGET).alias("none_over"))
+    )
+    return (
+        suspects.join(not_over, sentence, "left")
+        .where("rule != 'false_overrun' OR none_over")
+        .select(*sentence, "rule", "phrase", strip(readable("text")).alias("sentence"))
+    )
+
+
+def spot_sample(documents: DataFrame, seed: int, share: Decimal = Decimal("0.05")) -> DataFrame:
+    """A uniform sample of exactly ``share`` of each month's files, rounded up; badly named files are one group.
+
+    The draw follows a hash of the seed and the ``doc_id``, so row order and retries do not change it.
+    """
+    tickets = documents.select(
+        "doc_id",
+        "target_month",
+        F.expr("coalesce(string(target_month), '') AS stratum"),
+        F.xxhash64(F.lit(seed).cast("bigint"), "doc_id").alias("ticket"),
+    )
+    sizes = tickets.groupBy("stratum").agg(
+        F.count("*").alias("month_docs"), F.ceil(F.count("*") * share).cast("bigint").alias("sample_size")
+    )
+    drawn = lookup(with_rank(tickets, ["stratum"], "ticket", "draw"), sizes, ["stratum"]).where("draw <= sample_size")
+    return drawn.select("doc_id", "target_month", "month_docs", "sample_size")
+
+
+def _main_variance() -> Column:
+    status = F.col("cost_budget_status")
+    against_budget = "{product}は予算比{variance_man}万円（{variance_pct}%）"
+    return F.concat(
+        F.when(status == OVER_BUDGET, _say(against_budget + "の超過"))
+        .when(status == NO_BUDGET, _say("{product}は予算なしで、差異は{variance_man}万円"))
+        .otherwise(_say(against_budget + "で予算内")),
+        _say("。差異の大きさは工場内で{rank}番目。"),
+    )
+
+
+def _causes() -> Column:
+    return F.concat_ws(
+        "",
+        _say("原価に占める直接材料費は{direct_material_share_pct}%。"),
+        F.when(_slow(), _say("生産性は標準の{productivity_vs_standard}倍にとどまり、効率の低下が響いた可能性がある。")),
+        F.when(_faulty(), _say("不良率は{defect_rate_pct}%で、作り直しが原価を押し上げた可能性がある。")),
+        F.lit("単価と数量の内訳は、この表からは判別できない。"),
+    )
+
+
+def _remarks() -> Column:
+    whole = "工場全体は予算比{factory.variance_man}万円（{factory.variance_pct}%）"
+    return F.concat_ws(
+        "",
+        F.when(F.isnull("factory.variance_pct"), _say("工場全体は予算なしで、原価は{factory.total_cost_man}万円。"))
+        .when(F.expr("factory.variance_man > 0"), _say(whole + "の超過。"))
+        .when(F.expr("factory.variance_man = 0"), _say(whole + "で予算並み。"))
+        .when(F.expr("factory.over_budget_count > 0"), _say(whole + "で予算内だが、個別の製品には超過がある。"))
+        .otherwise(_say(whole + "で予算内。")),
+        _say("{factory.product_count}製品のうち、超過は{factory.over_budget_count}製品。"),
+        F.when(
+            F.expr("prior_year_cost_man != 0"),
+            _say("{product}の原価は前年同月比{cost_yoy_man}万円（{cost_yoy_pct}%）で、生産量の違いを含む。"),
+        ).otherwise(_say("{product}は前年データなし。")),
+    )
+
+
+def _actions() -> Column:
+    status = F.col("cost_budget_status")
+    return F.concat_ws(
+        "",
+        F.when(status == OVER_BUDGET, _say("購買と{product}の材料単価と使用量を確かめる。"))
+        .when(status == NO_BUDGET, _say("経理と{product}を作ったマシンの予算登録を確かめる。"))
+        .otherwise("今の運用を続け、来月も差異を見る。"),
+        F.when(_slow() | _faulty(), "生産技術に成形条件と段取りの点検を打診する。"),
+    )
+
+
+def _slow() -> Column:
+    return F.col("productivity_vs_standard") < LOW_PRODUCTIVITY
+
+
+def _faulty() -> Column:
+    return F.col("defect_rate_pct") >= HIGH_DEFECT_PCT
+
+
+def _say(template: str) -> Column:
+    """Fill in ``{product}`` and quote each ``{figure}`` or ``{factory.figure}``; null if a figure is."""
+
+    def quote(field: str) -> Column:
+        if field == "product":
+            return _display_name("product", "製品")
+        figure = field.removeprefix("factory.")
+        token = signed_text(field) if figure in SIGNED_FIGURES else F.col(field).cast("string")
+        return marker(token, "factory_code", "product_code" if figure == field else F.lit(WHOLE_FACTORY), figure)
+
+    pieces = []
+    for literal, field, _, _ in Formatter().parse(template):
+        pieces += [F.lit(literal), quote(field)] if field else [F.lit(literal)]
+    return F.concat(*pieces)
+
+
+def _display_name(dim: str, noun: str) -> Column:
+    """The name, or the noun and the code if the name would break the layout or read as an unannotated number."""
+    unsafe = without_labels(f"{dim}_name").rlike(rf"(?U){BARE_NUMBER}|[\r\n\[\]|]")
+    return F.when(unsafe, F.concat(F.lit(noun), f"{dim}_code")).otherwise(F.col(f"{dim}_name"))
