@@ -1 +1,6 @@
-"""Column expressions: values in, a value out, all evaluated in the JVM."""
+"""Expressions over one row or group, all evaluated in the JVM.
+
+Each takes Spark SQL expressions, usually column names, and returns one, so they nest freely and
+go into ``selectExpr``, ``where`` or ``expr``. Built from Column objects instead, the larger
+plans here would take thousands of calls into the JVM, and seconds, before any data is read.
+"""

@@ -2,58 +2,53 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from costmill.functions.columns import ColumnOrName, column
-
 YEN = "decimal(28,2)"
 HOURS = "decimal(28,2)"
 KG = "decimal(28,3)"
 
 
-def or_zero(value: ColumnOrName, kind: str = YEN) -> Column:
-    return F.coalesce(value, F.lit(0)).cast(kind)
+def yen(value: str) -> str:
+    return f"cast({value} AS {YEN})"
+
+
+def or_zero(value: str, kind: str = YEN) -> str:
+    return f"cast(coalesce({value}, 0) AS {kind})"
 
 
-def total(value: ColumnOrName, kind: str = YEN) -> Column:
+def total(value: str, kind: str = YEN) -> str:
     """A sum in which nulls, and no rows at all, count as 0."""
-    return or_zero(F.sum(value), kind)
+    return or_zero(f"sum({value})", kind)
 
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+def ratio(numerator: str, denominator: str) -> str:
     """The quotient of two decimals as a double, null on a zero divisor.
 
     Both are scaled to whole numbers first, which doubles hold exactly, so that equal ratios
     come out equal and tie in a ranking.
     """
-    return F.try_divide((column(numerator) * 1000).cast("double"), (column(denominator) * 1000).cast("double"))
+    return f"try_divide(double(({numerator}) * 1000), double(({denominator}) * 1000))"
 
 
-def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName, decimals: int) -> Column:
+def rounded_quotient(numerator: str, denominator: str, decimals: int) -> str:
     """The exact quotient of two decimals, rounded once, half away from zero; null on a zero divisor.
 
     Spark rounds a wide quotient to six decimals, which would turn 0.0049996 into 0.005 and then
     into 0.01. Taking off the remainder first cuts the quotient one digit after the last kept one.
     """
-    numerator, denominator = column(numerator), column(denominator)
-    remainder = F.try_mod(numerator, denominator * F.lit(Decimal(1).scaleb(-decimals - 1)))
-    return F.round(F.try_divide(numerator - remainder, denominator), decimals).cast(f"decimal(28,{decimals})")
+    remainder = f"try_mod({numerator}, ({denominator}) * 0.{'0' * decimals}1)"
+    return f"cast(round(try_divide(({numerator}) - {remainder}, {denominator}), {decimals}) AS decimal(28,{decimals}))"
 
 
-def in_man(yen: ColumnOrName) -> Column:
+def in_man(amount: str) -> str:
     """Yen in the reports' unit of 10,000 yen (万円), to one decimal."""
-    return F.round(column(yen) * F.lit(Decimal("0.0001")), 1).cast("decimal(28,1)")
+    return f"cast(round(({amount}) * 0.0001, 1) AS decimal(28,1))"
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent(part: str, whole: str) -> str:
     """``part`` as a percentage of ``whole``, to one decimal; null if ``whole`` is 0."""
-    return rounded_quotient(column(part) * 100, whole, 1)
+    return rounded_quotient(f"({part}) * 100", whole, 1)
 
 
-def signed_text(value: ColumnOrName) -> Column:
+def signed_text(value: str) -> str:
     """A decimal as text, with a plus sign if it is positive."""
-    value = column(value)
-    return F.concat(F.when(value > 0, "+").otherwise(""), value.cast("string"))
+    return f"concat(if({value} > 0, '+', ''), string({value}))"

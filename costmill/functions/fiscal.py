@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from costmill.functions.columns import ColumnOrName, column
-
 FIRST_FISCAL_MONTH = 4
 
 
-def fiscal_year(day: ColumnOrName) -> Column:
-    return F.year(F.add_months(day, 1 - FIRST_FISCAL_MONTH))
+def fiscal_year(day: str) -> str:
+    return f"year(add_months({day}, {1 - FIRST_FISCAL_MONTH}))"
 
 
-def fiscal_half(day: ColumnOrName) -> Column:
-    return F.when(F.month(F.add_months(day, 1 - FIRST_FISCAL_MONTH)) <= 6, "H1").otherwise("H2")
+def fiscal_half(day: str) -> str:
+    return f"if(month(add_months({day}, {1 - FIRST_FISCAL_MONTH})) <= 6, 'H1', 'H2')"
 
 
-def month_number(day: ColumnOrName) -> Column:
+def month_number(day: str) -> str:
     """Months since the year 0, so that consecutive months differ by 1."""
-    return F.year(day) * 12 + F.month(day) - 1
+    return f"(year({day}) * 12 + month({day}) - 1)"
+
+
+def month_from_number(number: str) -> str:
+    return f"add_months(DATE '0001-01-01', {number} - 12)"
 
 
-def week_start(moment: ColumnOrName) -> Column:
+def week_start(moment: str) -> str:
     """The Monday of the week."""
-    return F.trunc(column(moment).cast("date"), "week")
+    return f"trunc(date({moment}), 'week')"

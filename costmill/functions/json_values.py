@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from costmill.functions.columns import ColumnOrName, column
-
-
-def parse(text: ColumnOrName) -> Column:
+def parse(text: str) -> str:
     """JSON text as a variant; null unless the text is exactly one JSON value.
 
     Spark stops reading after the first value. To notice anything behind it, the text is parsed
-    in an array whose second element is the text's own hash, which it cannot contain.
+    in an array whose second element is the text's own hash, which the text cannot contain.
     """
-    seal = F.md5(text)
-    pair = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))))
-    sealed = F.filter(F.array(pair), lambda items: F.get(items, 1).try_cast("string") == seal)
-    return F.get(F.get(sealed, 0), 0)
+    pair = as_array(f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]'))""")
+    return f"transform(array({pair}), pair -> if(try_cast(get(pair, 1) AS string) = md5({text}), pair[0], NULL))[0]"
 
 
-def as_object(value: ColumnOrName) -> Column:
-    return column(value).try_cast("map<string, variant>")
+def as_object(value: str) -> str:
+    return f"try_cast({value} AS map<string, variant>)"
 
 
-def as_array(value: ColumnOrName) -> Column:
-    return column(value).try_cast("array<variant>")
+def as_array(value: str) -> str:
+    return f"try_cast({value} AS array<variant>)"
 
 
-def as_string(value: ColumnOrName) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", column(value).try_cast("string"))
+def as_string(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
 
 
-def as_number(value: ColumnOrName) -> Column:
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), column(value).try_cast("double"))
+def as_number(value: str) -> str:
+    return f"if(schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast({value} AS double), NULL)"

@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from costmill.functions.columns import ColumnOrName, column
+from costmill.functions.sql import matches
+from costmill.functions.text import substitute
 
 MARKER = r"\[\[([^|\]]*+)\|([^|\]]*+)\|([^|\]]*+)\|([^\]]*+)\]\]"
 MARKER_FIELDS = ("token", "factory_code", "product_code", "figure")
 
+# Digits that are not quantities, in the order they are set aside: months, product names,
+# six-digit codes, ranks in two notations, and numbered customers.
+NOT_QUANTITIES = (r"\d{4}年\d{1,2}月", r"P\d+", r"\d{6}", r"rank\s*\d+", r"順位\d+(?:〜\d+)?", r"納入先\d+")
+# A number that is not the tail of a word or of another number.
+BARE_NUMBER = r"(?<![A-Za-z0-9_.])[+-]?\d+(?:\.\d+)?"
 
-def marker(token: Column, factory_code: ColumnOrName, product_code: ColumnOrName, figure: str) -> Column:
-    """A number with the note of where it comes from; null if the number is."""
-    bar = F.lit("|")
-    return F.concat(F.lit("[["), token, bar, factory_code, bar, product_code, F.lit(f"|{figure}]]"))
+_MONTH_FILE = r"\A[1-9][0-9]{3}-(0[1-9]|1[0-2])(\.[^.]*)?\z"
 
 
-def markers_in(text: ColumnOrName) -> Column:
-    return F.regexp_extract_all(text, F.lit(MARKER), 0)
+def marker(token: str, factory_code: str, product_code: str, figure: str) -> str:
+    """A number with the note of where it comes from; null if the number is."""
+    return f"concat('[[', {token}, '|', {factory_code}, '|', {product_code}, '|', {figure}, ']]')"
 
 
-def readable(text: ColumnOrName) -> Column:
+def readable(text: str) -> str:
     """The text that people read: each marker gives way to its number."""
-    return F.regexp_replace(text, MARKER, "$1")
+    return substitute(text, MARKER, "$1")
+
+
+def without_markers(text: str) -> str:
+    return substitute(text, MARKER)
 
 
-def without_markers(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, MARKER, "")
+def without_labels(text: str, ignored: Sequence[str] = NOT_QUANTITIES) -> str:
+    """The text without the dates, codes and ranks whose digits are not quantities."""
+    for pattern in ignored:
+        text = substitute(text, f"(?U){pattern}")
+    return text
 
 
-def month_of_file(file_name: ColumnOrName) -> Column:
+def month_of_file(file_name: str) -> str:
     """The month of a commentary file called ``YYYY-MM`` with any one extension; null for other names."""
-    well_named = column(file_name).rlike(r"\A[1-9][0-9]{3}-(0[1-9]|1[0-2])(\.[^.]*)?\z")
-    return F.when(well_named, F.substring(file_name, 1, 7).try_cast("date"))
+    return f"if({matches(file_name, _MONTH_FILE)}, try_cast(left({file_name}, 7) AS date), NULL)"

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from costmill.functions.columns import ColumnOrName
+from costmill.functions.sql import literal
 
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
@@ -15,55 +12,67 @@ COMPANY_FORMS = r"株式会社|\(株\)"
 KANJI_DIGITS = "一二三四五六七八九"
 
 
-def nfkc(text: ColumnOrName) -> Column:
-    """Unicode NFKC, through the ICU library that Spark ships, so that no row passes through Python.
+def substitute(text: str, pattern: str, replacement: str = "") -> str:
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
-    Spark takes reflected calls for non-deterministic: put the result in a column of its own
-    before aggregating or joining on it.
-    """
-    return F.try_reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+
+def find(text: str, pattern: str, group: int = 0) -> str:
+    """A group of the first match; empty without one."""
+    return f"regexp_extract({text}, {literal(pattern)}, {group})"
 
 
-def lower_case(text: ColumnOrName) -> Column:
-    """Lower case that, unlike ``lower``, does not depend on the locale of the machine."""
-    return F.when(F.isnotnull(text), _root_lower_case(text))
+def find_all(text: str, pattern: str, group: int = 0) -> str:
+    return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
 
 
-def fold(text: ColumnOrName) -> Column:
-    """Text with its character widths and case evened out."""
-    return F.when(F.isnotnull(text), _root_lower_case(nfkc(text)))
+def windows(text: str, width: int) -> str:
+    """For each character, the up to ``width`` characters that start there, in one pass over the text."""
+    return find_all(text, f"(?s)(?=(.{{1,{width}}})).", 1)
 
 
-def normalize(text: ColumnOrName) -> Column:
+def lower_case(text: str) -> str:
+    """Lower case that, unlike ``lower``, does not depend on the locale of the machine.
+
+    Spark takes reflected calls for non-deterministic, so give this, ``fold`` and ``normalize``
+    a column of their own before grouping or joining on them.
+    """
+    return f"if({text} IS NULL, NULL, {_root_lower_case(text)})"
+
+
+def fold(text: str) -> str:
+    """NFKC and lower case. NFKC comes from the ICU library that Spark ships, so no row passes through Python."""
+    nfkc = f"reflect('com.ibm.icu.text.Normalizer', 'compose', {text}, true)"
+    return f"if({text} IS NULL, NULL, {_root_lower_case(nfkc)})"
+
+
+def normalize(text: str) -> str:
     """The form in which names are compared: width, case, spacing, "Co., Ltd." and kanji digits do not matter."""
-    bare = F.regexp_replace(without_spaces(fold(text)), COMPANY_FORMS, "")
-    return F.translate(bare, KANJI_DIGITS, "123456789")
+    return arabic_digits(substitute(without_spaces(fold(text)), COMPANY_FORMS))
 
 
-def without_spaces(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, f"{SPACE}+", "")
+def arabic_digits(text: str) -> str:
+    return f"translate({text}, '{KANJI_DIGITS}', '123456789')"
 
 
-def strip(text: ColumnOrName) -> Column:
-    """Text without the Unicode white space at its ends; ``trim`` would leave ideographic spaces."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+def without_spaces(text: str) -> str:
+    return substitute(text, f"{SPACE}+")
 
 
-def words(text: ColumnOrName) -> Column:
-    """The parts of a text between Unicode white space."""
-    return F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+"), 0)
+def strip(text: str) -> str:
+    """Text without the Unicode white space at its ends; ``trim`` would leave ideographic spaces."""
+    return substitute(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z")
 
 
-def initials(name: ColumnOrName) -> Column:
+def initials(name: str) -> str:
     """'Ab Cd' as 'A.C.'; null for a blank name."""
-    letters = F.transform(words(name), lambda word: F.concat(F.substring(word, 1, 1), F.lit(".")))
-    return F.nullif(F.array_join(letters, ""), F.lit(""))
+    letters = without_spaces(substitute(name, f"({NOT_SPACE}){NOT_SPACE}*", "$1."))
+    return f"nullif({letters}, '')"
 
 
-def regex_literal(text: ColumnOrName) -> Column:
+def regex_literal(text: str) -> str:
     """A regular expression that matches exactly ``text``."""
-    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
+    return substitute(text, r"\p{Punct}", r"\\$0")
 
 
-def _root_lower_case(text: ColumnOrName) -> Column:
-    return F.reflect(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), text)
+def _root_lower_case(text: str) -> str:
+    return f"reflect('org.apache.commons.lang3.StringUtils', 'toRootLowerCase', {text})"

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costmill.model import History, Masters, sales_budgets
 from costmill.operators import mart, restatement
 from costmill.operators.allocation import product_costs
-from costmill.operators.skew import stack
+from costmill.operators.frames import project, stack
 from costmill.session import run_together
 from costmill.sources.scratch import checkpoint
 from costmill.sources.store import distinct_dates
@@ -66,17 +65,20 @@ def refresh_mart(warehouse: Warehouse, history: History, arrived: History, maste
     written. Returns the rows that were restated.
     """
     table = warehouse.table("variance_mart")
-    affected = checkpoint(restatement.affected_factory_months(history, arrived))
-    reallocated = distinct_dates(affected, "target_month")
-    knock_on = stack(
-        affected.where("cost_changed").select(F.add_months("target_month", 12).alias("target_month")),
-        sales_budgets(arrived.budgets).select("target_month"),
+    affected = restatement.affected_factory_months(history, arrived)
+    a_year_on = "if(cost_changed, add_months(target_month, 12), target_month)"
+    reached = stack(
+        affected.selectExpr(f"stack(2, target_month, true, {a_year_on}, false) AS (target_month, reallocate)"),
+        project(sales_budgets(arrived.budgets), "target_month", reallocate="false"),
     )
-    months = sorted({*reallocated, *distinct_dates(knock_on, "target_month")})
+    # At most two rows per calendar month.
+    reached = project(reached.distinct(), "reallocate", month="string(target_month)").collect()
+    months = sorted({row.month for row in reached})
+    reallocated = mart.in_months(row.month for row in reached if row.reallocate)
 
     before = table.read(months)
     if months:
-        fresh = product_costs(history).where(mart.in_months(reallocated))
-        unchanged = table.read().where(~mart.in_months(reallocated)).select(*fresh.columns)
+        fresh = product_costs(history).where(reallocated)
+        unchanged = project(table.read().where(f"NOT {reallocated}"), *fresh.columns)
         table.overwrite(mart.mart_from_costs(stack(fresh, unchanged), history.budgets, masters, months), months)
     return restatement.restated_rows(before, table.read(months))

@@ -6,12 +6,13 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costmill.model import PRODUCT_MONTH, WORST_COUNT
-from costmill.operators import reports
+from costmill.operators import drafting, reports
+from costmill.operators.frames import project
 from costmill.operators.mart import RANK, in_months
 from costmill.session import run_together
+from costmill.sources.files import write_text_files
 from costmill.sources.scratch import checkpoint
 from costmill.sources.store import StoredTable
 from costmill.sources.warehouse import Warehouse
@@ -27,6 +28,14 @@ def publish_factory_totals(warehouse: Warehouse, mart: DataFrame, months: Iterab
     return _publish_months(warehouse.table("report_factory_totals"), reports.factory_totals(mart), months)
 
 
+def write_drafts(mart: DataFrame, month: date, folder: str) -> None:
+    """Write each factory's draft commentary as ``<factory_code>/YYYY-MM.md``, ready to be edited and verified."""
+    rows = mart.where(in_months([month]))
+    drafts = drafting.write_commentary(reports.worst_products(rows), reports.factory_totals(rows), reports.alerts(rows))
+    path = f"url_encode(factory_code) || '/{month:%Y-%m}.md'"
+    write_text_files(project(drafts.where("kind = 'monthly'"), "text", path=path), folder)
+
+
 def raise_alerts(
     warehouse: Warehouse,
     mart: DataFrame,
@@ -60,7 +69,7 @@ def export_pack(mart: DataFrame, customers: DataFrame, month: date, folder: str)
     """
     spark = mart.sparkSession
     rows = mart.where(in_months([export_month(month)]))
-    worst = reports.export_rows(rows.where(F.col(RANK) <= WORST_COUNT), reports.factory_sums(rows), customers)
+    worst = reports.export_rows(rows.where(f"{RANK} <= {WORST_COUNT}"), reports.factory_sums(rows), customers)
     run_together(
         spark,
         [

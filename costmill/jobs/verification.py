@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,12 +24,13 @@ class Verification(NamedTuple):
         return self.results.where("result != 'PASS'").isEmpty()
 
 
-def verify(warehouse: Warehouse, documents: DataFrame, mart: DataFrame) -> Verification:
+def verify(warehouse: Warehouse, documents: DataFrame, mart: DataFrame, keep: Sequence[str] = ()) -> Verification:
     """Check every number against figures recomputed from the mart, and store the failures.
 
     The report tables are deliberately not used: an error in them would then go unnoticed.
+    ``keep`` names further columns of ``documents`` for the results.
     """
     documents, sheets = checkpoint(documents), fact_sheets(mart)
     numbers = checkpoint(claims.check_numbers(documents, sheets))
     failures = warehouse.table("commentary_failures").publish(numbers.where("verdict != 'PASS'"))
-    return Verification(claims.judge_documents(documents, numbers, sheets), failures)
+    return Verification(claims.judge_documents(documents, numbers, sheets, keep), failures)

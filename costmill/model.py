@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from costmill.functions.sql import is_in, literal
 
 FACTORY_MONTH = ["target_month", "factory_code"]
 PRODUCT_MONTH = [*FACTORY_MONTH, "product_code"]
@@ -36,11 +37,11 @@ class History(NamedTuple):
 
     def loaded_before(self, moment: datetime) -> History:
         """The history as it stood at ``moment``."""
-        return History(*(table.where(F.col("loaded_at") < _local_time(moment)) for table in self))
+        return History(*(table.where(f"loaded_at < {literal(moment)}") for table in self))
 
     def loaded_since(self, moment: datetime) -> History:
         """The rows that came in at or after ``moment``."""
-        return History(*(table.where(F.col("loaded_at") >= _local_time(moment)) for table in self))
+        return History(*(table.where(f"loaded_at >= {literal(moment)}") for table in self))
 
 
 class Masters(NamedTuple):
@@ -61,12 +62,12 @@ class Masters(NamedTuple):
 
 def material_postings(postings: DataFrame) -> DataFrame:
     """The ledger lines that are traced to products by lot."""
-    return postings.where(F.col("cost_item") == MATERIAL)
+    return postings.where(f"cost_item = '{MATERIAL}'")
 
 
 def overhead_postings(postings: DataFrame) -> DataFrame:
     """The overhead lines. They are borne in the month of posting, which is returned as ``target_month``."""
-    return postings.where(F.col("cost_item").isin(*OVERHEAD_ITEMS)).withColumnRenamed("posting_month", "target_month")
+    return postings.where(is_in("cost_item", OVERHEAD_ITEMS)).withColumnRenamed("posting_month", "target_month")
 
 
 def cost_budgets(budgets: DataFrame) -> DataFrame:
@@ -77,7 +78,3 @@ def cost_budgets(budgets: DataFrame) -> DataFrame:
 def sales_budgets(budgets: DataFrame) -> DataFrame:
     """The budget lines of customers."""
     return budgets.where("budget_kind = 'sales'")
-
-
-def _local_time(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from costmill.functions.decimals import HOURS, KG, YEN, or_zero, rounded_quotient, total
+from costmill.functions.decimals import HOURS, KG, or_zero, rounded_quotient, total, yen
 from costmill.model import (
     FACTORY_MONTH,
     MACHINE_MONTH,
@@ -22,7 +21,8 @@ from costmill.model import (
     material_postings,
     overhead_postings,
 )
-from costmill.operators.skew import lookup, stack
+from costmill.operators.frames import extend, project, stack, summarize
+from costmill.operators.skew import lookup
 
 
 def material_pools(postings: DataFrame, takers: DataFrame) -> DataFrame:
@@ -45,40 +45,29 @@ def lot_shares(postings: DataFrame, runs: DataFrame) -> DataFrame:
 
     The split follows output; a lot that yielded nothing is split equally.
     """
-    takers = runs.where("lot_id IS NOT NULL").groupBy("lot_id", *PRODUCT_MONTH).agg(total("qty_kg", KG).alias("qty_kg"))
-    weight = F.expr("if(pool_weight = 0, 1, qty_kg)")
-    whole = F.expr("if(pool_weight = 0, takers, pool_weight)")
-    return lookup(takers, material_pools(postings, takers), ["lot_id"]).select(
-        "lot_id", *PRODUCT_MONTH, _share(weight, whole).alias("direct_material_cost")
-    )
+    takers = summarize(runs.where("lot_id IS NOT NULL"), ["lot_id", *PRODUCT_MONTH], qty_kg=total("qty_kg", KG))
+    share = _share("if(pool_weight = 0, 1, qty_kg)", "if(pool_weight = 0, takers, pool_weight)")
+    pooled = lookup(takers, material_pools(postings, takers), ["lot_id"])
+    return project(pooled, "lot_id", *PRODUCT_MONTH, direct_material_cost=share)
 
 
 def allocate_material(postings: DataFrame, runs: DataFrame) -> DataFrame:
     """Material cost and the number of lots of every product-month with production."""
-    return (
-        stack(lot_shares(postings, runs), runs.where("lot_id IS NULL").select(*PRODUCT_MONTH))
-        .groupBy(*PRODUCT_MONTH)
-        .agg(F.count("lot_id").alias("lot_count"), total("direct_material_cost").alias("direct_material_cost"))
-    )
+    shares = stack(lot_shares(postings, runs), project(runs.where("lot_id IS NULL"), *PRODUCT_MONTH))
+    return summarize(shares, PRODUCT_MONTH, lot_count="count(lot_id)", direct_material_cost=total("direct_material_cost"))
 
 
 def allocate_overhead(postings: DataFrame, runs: DataFrame) -> DataFrame:
     """Each product's share of its factory's monthly overhead, with the hours and the pool behind it."""
-    hours = runs.groupBy(*PRODUCT_MONTH).agg(total("hours", HOURS).alias("hours"))
-    return lookup(hours, overhead_pools(postings, runs), FACTORY_MONTH).select(
-        *PRODUCT_MONTH,
-        "hours",
-        F.col("pool_weight").alias("factory_hours"),
-        "pool",
-        _share_by_hours().alias("indirect_cost"),
-    )
+    hours = summarize(runs, PRODUCT_MONTH, hours=total("hours", HOURS))
+    pooled = lookup(hours, overhead_pools(postings, runs), FACTORY_MONTH)
+    return project(pooled, *PRODUCT_MONTH, "hours", factory_hours="pool_weight", pool="pool", indirect_cost=_share())
 
 
 def allocate_budget(budgets: DataFrame, runs: DataFrame) -> DataFrame:
     """Each product's share of the monthly budget of every machine that made it."""
-    return _machine_work(budgets, runs.where("machine_code IS NOT NULL")).select(
-        *MACHINE_MONTH, "product_code", "hours", F.col("pool").alias("machine_budget"), "budget_cost"
-    )
+    work = _machine_work(budgets, runs.where("machine_code IS NOT NULL"))
+    return project(work, *MACHINE_MONTH, "product_code", "hours", machine_budget="pool", budget_cost=_share())
 
 
 def product_costs(history: History) -> DataFrame:
@@ -89,23 +78,21 @@ def product_costs(history: History) -> DataFrame:
     """
     work = _machine_work(history.budgets, history.runs)
     parts = stack(
-        work.select(*PRODUCT_MONTH, "hours", "qty_kg", "defect_kg", "budget_cost"),
-        lot_shares(history.postings, history.runs).drop("lot_id"),
-        history.sales.select(*PRODUCT_MONTH, "amount"),
-    )
-    products = parts.groupBy(*PRODUCT_MONTH).agg(
-        total("direct_material_cost").alias("direct_material_cost"),
-        total("budget_cost").alias("budget_cost"),
-        total("qty_kg", KG).alias("production_qty_kg"),
-        total("defect_kg", KG).alias("defect_kg"),
-        total("hours", HOURS).alias("hours"),
-        total("amount").alias("sales_amount"),
-    )
-    return (
-        lookup(products, overhead_pools(history.postings, history.runs), FACTORY_MONTH)
-        .select(*products.columns, _share_by_hours().alias("indirect_cost"))
-        .withColumn("total_cost", F.expr("direct_material_cost + indirect_cost").cast(YEN))
+        project(work, *PRODUCT_MONTH, "hours", "qty_kg", "defect_kg", budget_cost=_share()),
+        lot_shares(history.postings, history.runs),
+        project(history.sales, *PRODUCT_MONTH, "amount"),
     )
+    sums = {
+        "direct_material_cost": total("direct_material_cost"),
+        "budget_cost": total("budget_cost"),
+        "production_qty_kg": total("qty_kg", KG),
+        "defect_kg": total("defect_kg", KG),
+        "hours": total("hours", HOURS),
+        "sales_amount": total("amount"),
+    }
+    pooled = lookup(summarize(parts, PRODUCT_MONTH, **sums), overhead_pools(history.postings, history.runs), FACTORY_MONTH)
+    costs = project(pooled, *PRODUCT_MONTH, *sums, indirect_cost=_share())
+    return extend(costs, total_cost=yen("direct_material_cost + indirect_cost"))
 
 
 def _pools(lines: DataFrame, takers: DataFrame, keys: Sequence[str], weight: str, kind: str) -> DataFrame:
@@ -114,28 +101,17 @@ def _pools(lines: DataFrame, takers: DataFrame, keys: Sequence[str], weight: str
     Lines with a null key form pools too, but nobody takes from those.
     """
     keyed = takers.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return (
-        stack(lines.selectExpr(*keys, "amount", "1 AS line"), keyed.selectExpr(*keys, weight, "1 AS taker"))
-        .groupBy(*keys)
-        .agg(
-            total("amount").alias("pool"),
-            total(weight, kind).alias("pool_weight"),
-            F.count("line").alias("lines"),
-            F.count("taker").alias("takers"),
-        )
+    both = stack(project(lines, *keys, "amount", line="1"), project(keyed, *keys, weight, taker="1"))
+    return summarize(
+        both, keys, pool=total("amount"), pool_weight=total(weight, kind), lines="count(line)", takers="count(taker)"
     )
 
 
 def _machine_work(budgets: DataFrame, runs: DataFrame) -> DataFrame:
-    work = runs.groupBy(*MACHINE_MONTH, "product_code").agg(
-        total("hours", HOURS).alias("hours"), F.sum("qty_kg").alias("qty_kg"), F.sum("defect_kg").alias("defect_kg")
-    )
-    return lookup(work, budget_pools(budgets, runs), MACHINE_MONTH).withColumn("budget_cost", _share_by_hours())
-
-
-def _share(weight: Column, whole: Column) -> Column:
-    return or_zero(rounded_quotient(F.col("pool") * weight, whole, 2))
+    keys = [*MACHINE_MONTH, "product_code"]
+    work = summarize(runs, keys, hours=total("hours", HOURS), qty_kg="sum(qty_kg)", defect_kg="sum(defect_kg)")
+    return lookup(work, budget_pools(budgets, runs), MACHINE_MONTH)
 
 
-def _share_by_hours() -> Column:
-    return _share(F.col("hours"), F.col("pool_weight"))
+def _share(weight: str = "hours", whole: str = "pool_weight") -> str:
+    return or_zero(rounded_quotient(f"pool * {weight}", whole, 2))

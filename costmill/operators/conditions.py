@@ -11,148 +11,122 @@ Only ``metric`` is required. Before a user has confirmed it, filters hold the ty
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from costmill.catalog import CATALOG, COMPARISONS, DIMENSIONS, MAX_GROUP_BY, MAX_RANKING, ORDER_COLUMNS, Catalog
-from costmill.functions import json_values
-from costmill.functions.columns import ColumnOrName, all_labels, evaluated_once, first_label, first_match
-from costmill.functions.json_values import as_array, as_number, as_object, as_string
+from costmill.functions.json_values import as_array, as_number, as_object, as_string, parse
+from costmill.functions.sql import all_labels, case, first_label, is_in, literal, once, record
 from costmill.model import NAMED_DIMENSIONS, Masters
+from costmill.operators.frames import extend, project
 from costmill.operators.periods import DEFAULT_PERIOD, with_months
+from costmill.session import prepare
 
 KEYS = ("metric", "period", "filters", "group_by", "compare", "order", "limit")
 # An interpreter adds its own "type" and the "metric_term" that it saw, or the "reason" for a refusal.
 _TEXT_KEYS = ("type", "reason", "metric_term", "metric", "period", "compare")
 
 
-def with_condition(rows: DataFrame, text: ColumnOrName = "condition_json", name: str = "condition") -> DataFrame:
+def with_condition(rows: DataFrame, text: str = "condition_json", name: str = "condition") -> DataFrame:
     """Add the condition as a struct, null unless ``text`` is a JSON object.
 
     A field is null if its JSON value has the wrong type; ``keys`` lists the object's keys and
     ``given`` those that are not null. ``group_by`` is null unless all its entries are strings.
     """
-    # Of a repeated key the last counts. Spark offers that only as a session setting.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    fields = F.col("_fields")
-    given = F.expr("map_keys(map_filter(_fields, (key, value) -> value IS NOT NULL AND NOT is_variant_null(value)))")
-    groups = F.transform(as_array(fields["group_by"]), lambda entry: as_string(entry))
-    order = as_object(fields["order"])
-
-    def read_filter(entry: Column) -> Column:
-        texts = (as_string(entry[key]).alias(key) for key in ("dim", "text", "value"))
-        return F.struct(*texts, F.size(entry).alias("size"))
-
-    condition = F.struct(
-        F.map_keys(fields).alias("keys"),
-        given.alias("given"),
-        *(as_string(fields[key]).alias(key) for key in _TEXT_KEYS),
-        F.transform(F.transform(as_array(fields["filters"]), lambda entry: as_object(entry)), read_filter).alias("filters"),
-        F.when(F.forall(groups, lambda entry: entry.isNotNull()), groups).alias("group_by"),
-        as_string(order["by"]).alias("order_by"),
-        as_string(order["dir"]).alias("order_dir"),
-        F.size(order).alias("order_size"),
-        as_number(fields["limit"]).alias("limit"),
+    prepare(rows.sparkSession)
+    value = {key: f"_fields['{key}']" for key in (*KEYS, *_TEXT_KEYS)}
+    order = as_object(value["order"])
+    groups = f"transform({as_array(value['group_by'])}, entry -> {as_string('entry')})"
+    entries = f"transform({as_array(value['filters'])}, entry -> {as_object('entry')})"
+    entry = record(**{key: as_string(f"entry['{key}']") for key in ("dim", "text", "value")}, size="size(entry)")
+    condition = record(
+        keys="map_keys(_fields)",
+        given="map_keys(map_filter(_fields, (key, value) -> value IS NOT NULL AND NOT is_variant_null(value)))",
+        **{key: as_string(value[key]) for key in _TEXT_KEYS},
+        filters=f"transform({entries}, entry -> {entry})",
+        group_by=f"if(exists({groups}, entry -> entry IS NULL), NULL, {groups})",
+        order_by=as_string(f"{order}['by']"),
+        order_dir=as_string(f"{order}['dir']"),
+        order_size=f"size({order})",
+        limit=as_number(value["limit"]),
     )
-    parsed = rows.withColumn("_fields", evaluated_once(as_object(json_values.parse(text))))
-    return parsed.select(*rows.columns, evaluated_once(F.when(fields.isNotNull(), condition)).alias(name))
+    parsed = extend(rows, _fields=once(as_object(parse(text))))
+    return project(parsed, "* EXCEPT (_fields)", **{name: once(f"if(_fields IS NULL, NULL, {condition})")})
 
 
-def with_period(rows: DataFrame, today: ColumnOrName) -> DataFrame:
+def with_period(rows: DataFrame, today: str) -> DataFrame:
     """Add the ``months`` of each row's ``condition``; without a period that is last month."""
-    token = F.expr(f"if(array_contains(condition.given, 'period'), condition.period, '{DEFAULT_PERIOD}')")
-    return with_months(rows, token, today).withColumn("months", evaluated_once(F.col("months")))
+    return with_months(rows, f"if({_given('period')}, condition.period, '{DEFAULT_PERIOD}')", today)
 
 
-def is_mention(entry: Column) -> Column:
+def is_mention(entry: str) -> str:
     """Whether a filter entry is a typed name of a factory, product or customer."""
-    return _holds(entry.dim.isin(*NAMED_DIMENSIONS)) & entry.text.isNotNull()
+    return f"({is_in(f'{entry}.dim', NAMED_DIMENSIONS)} AND {entry}.text IS NOT NULL)"
 
 
-def catalog_violations(catalog: Catalog = CATALOG) -> dict[str, Column]:
+def catalog_violations(catalog: Catalog = CATALOG) -> dict[str, str]:
     """The rules on metric, period, grouping and comparison, for rows that went through ``with_period``."""
-    metric, groups = F.col("condition.metric"), F.col("condition.group_by")
 
-    def allowed(part: str, default: tuple[str, ...]) -> Column:
-        special = [entry for entry in catalog.values() if getattr(entry, part) != default]
-        choices = ((metric == entry.id, F.lit(list(getattr(entry, part)))) for entry in special)
-        return first_match(choices, F.lit(list(default)))
+    def allowed(part: str, usual: tuple[str, ...]) -> str:
+        special = (metric for metric in catalog.values() if getattr(metric, part) != usual)
+        return case(((f"condition.metric = {literal(m.id)}", literal(getattr(m, part))) for m in special), literal(usual))
 
-    known_groups = F.array_intersect(groups, allowed("dimensions", tuple(DIMENSIONS)))
+    known_groups = f"array_intersect(condition.group_by, {allowed('dimensions', tuple(DIMENSIONS))})"
     return {
-        "bad_metric": ~_holds(metric.isin(*catalog)),
-        "bad_period": F.isnull("months"),
-        "bad_group_by": _breaks("group_by", (F.size(groups) <= MAX_GROUP_BY) & (known_groups == groups)),
-        "bad_compare": _breaks(
-            "compare", F.array_contains(allowed("comparisons", tuple(COMPARISONS)), F.col("condition.compare"))
-        ),
+        "bad_metric": f"{is_in('condition.metric', catalog)} IS NOT TRUE",
+        "bad_period": "months IS NULL",
+        "bad_group_by": _breaks("group_by", f"size(condition.group_by) <= {MAX_GROUP_BY} AND {known_groups} = condition.group_by"),
+        "bad_compare": _breaks("compare", f"array_contains({allowed('comparisons', tuple(COMPARISONS))}, condition.compare)"),
     }
 
 
-def has_only_mentions() -> Column:
-    """Whether an interpreted condition's filters, if it has any, are all typed names."""
-    return ~_breaks("filters", F.forall("condition.filters", is_mention))
+def has_bad_mention() -> str:
+    """Whether an interpreted condition has filters that are not all typed names."""
+    return _breaks("filters", f"forall(condition.filters, entry -> {is_mention('entry')})")
 
 
 def audit(requests: DataFrame, key: str, masters: Masters, catalog: Catalog = CATALOG) -> DataFrame:
-    """Add ``valid``, ``violations`` and ``shape`` to confirmed requests that went through ``with_period``.
+    """Add ``violations``, ``valid`` and ``shape`` to confirmed requests that went through ``with_period``.
 
     ``key`` identifies a request.
     """
-
-    def well_formed(entry: Column) -> Column:
-        return _holds((entry["size"] == 2) & entry.dim.isin(*NAMED_DIMENSIONS) & entry.value.isNotNull())
-
-    unknown = (
-        requests.select(key, F.inline(F.filter("condition.filters", well_formed)))
-        .join(masters.entries().selectExpr("dim", "name AS value"), ["dim", "value"], "left_anti")
-        .selectExpr(key, "true AS has_unknown_value")
-        .distinct()
-    )
-    order_by = F.col("condition.order_by")
-    good_order = (
-        F.expr("condition.order_size = 2 AND condition.order_dir IN ('asc', 'desc')")
-        & order_by.isin(*ORDER_COLUMNS)
-        & ((order_by == "value") | _given("compare"))
-    )
+    well_formed = f"entry -> entry.size = 2 AND {is_in('entry.dim', NAMED_DIMENSIONS)} AND entry.value IS NOT NULL"
+    good_order = f"""condition.order_size = 2 AND condition.order_dir IN ('asc', 'desc')
+                     AND {is_in("condition.order_by", ORDER_COLUMNS)}
+                     AND (condition.order_by = 'value' OR {_given("compare")})"""
     rules = {
         **catalog_violations(catalog),
-        "unknown_key": F.size(F.array_except("condition.keys", F.lit(list(KEYS)))) > 0,
-        "bad_filter": _breaks("filters", F.forall("condition.filters", well_formed)),
-        "unknown_value": F.col("has_unknown_value"),
+        "unknown_key": f"size(array_except(condition.keys, {literal(KEYS)})) > 0",
+        "bad_filter": _breaks("filters", f"forall(condition.filters, {well_formed})"),
         "bad_order": _breaks("order", good_order),
-        "bad_limit": _breaks("limit", F.expr(f"condition.limit BETWEEN 1 AND {MAX_RANKING} AND condition.limit % 1 = 0")),
+        "bad_limit": _breaks("limit", f"condition.limit BETWEEN 1 AND {MAX_RANKING} AND condition.limit % 1 = 0"),
     }
-    violations = F.when(F.isnull("condition"), F.lit(["bad_json"])).otherwise(all_labels(rules))
-    return (
-        requests.join(unknown, key, "left")
-        .select(*requests.columns, evaluated_once(violations).alias("violations"))
-        .withColumn("valid", F.size("violations") == 0)
-        .withColumn("shape", F.when(F.col("valid"), shape("condition.")))
+    checked = extend(requests, broken=once(f"if(condition IS NULL, array('bad_json'), {all_labels(rules)})"))
+
+    values = project(requests, key, f"inline(filter(condition.filters, {well_formed}))")
+    unknown = values.join(project(masters.entries(), "dim", value="name"), ["dim", "value"], "left_anti")
+    audited = project(
+        checked.join(project(unknown, key, unknown="true").distinct(), key, "left"),
+        "* EXCEPT (broken, unknown)",
+        violations="if(unknown, sort_array(array_append(broken, 'unknown_value')), broken)",
     )
+    return extend(audited, valid="size(violations) = 0", shape=f"if(size(violations) = 0, {shape('condition.')}, NULL)")
 
 
-def shape(prefix: str = "") -> Column:
+def shape(prefix: str = "") -> str:
     """The kind of result that a condition asks for, from its ``limit``, ``group_by`` and ``compare``."""
-    return first_label(
-        {
-            "ranking": f"{prefix}limit IS NOT NULL",
-            "trend": f"array_contains({prefix}group_by, 'month')",
-            "breakdown": f"size({prefix}group_by) > 0",
-            "compare": f"{prefix}compare IS NOT NULL",
-        },
-        "aggregate",
-    )
-
-
-def _holds(test: Column) -> Column:
-    return test.eqNullSafe(True)
+    shapes = {
+        "ranking": f"{prefix}limit IS NOT NULL",
+        "trend": f"array_contains({prefix}group_by, 'month')",
+        "breakdown": f"size({prefix}group_by) > 0",
+        "compare": f"{prefix}compare IS NOT NULL",
+    }
+    return first_label(shapes, "aggregate")
 
 
-def _given(key: str) -> Column:
-    return F.array_contains("condition.given", key)
+def _given(key: str) -> str:
+    return f"array_contains(condition.given, '{key}')"
 
 
-def _breaks(key: str, rule: Column) -> Column:
+def _breaks(key: str, rule: str) -> str:
     """Whether an optional key has a value that fails its rule."""
-    return _given(key) & ~_holds(rule)
+    return f"({_given(key)} AND ({rule}) IS NOT TRUE)"

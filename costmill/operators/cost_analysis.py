@@ -6,145 +6,139 @@ Windows here run over one product of one factory, so they hold at most one row p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from costmill.functions.decimals import KG, YEN, ratio, rounded_quotient, total
+from costmill.functions.decimals import KG, ratio, rounded_quotient, total, yen
 from costmill.functions.fiscal import fiscal_half, fiscal_year, month_number
 from costmill.model import FACTORY_MONTH, OVER_BUDGET, PRODUCT_MONTH, sales_budgets
+from costmill.operators.frames import aggregate, extend, over, project, stack, summarize
 from costmill.operators.mart import RANK, VARIANCE, with_year_earlier
-from costmill.operators.skew import stack
 from costmill.sources.scratch import checkpoint
 
+_PRODUCT = ["factory_code", "product_code"]
+
 
 def year_on_year_bridge(costs: DataFrame) -> DataFrame:
     """Each factory's cost change over twelve months, split into new, dropped and continuing products."""
     both_years = costs.selectExpr(
-        "factory_code",
-        "product_code",
+        *_PRODUCT,
         "stack(2, target_month, total_cost, NULL, add_months(target_month, 12), NULL, total_cost)"
         " AS (target_month, later, earlier)",
     )
-    products = both_years.groupBy(*PRODUCT_MONTH).agg(F.max("later").alias("later"), F.max("earlier").alias("earlier"))
-    bridge = checkpoint(
-        products.groupBy(*FACTORY_MONTH).agg(
-            total("earlier").alias("prior_total_cost"),
-            F.expr("count_if(earlier IS NULL) AS new_products"),
-            total(F.expr("if(earlier IS NULL, later, 0)")).alias("new_cost"),
-            F.expr("count_if(later IS NULL) AS dropped_products"),
-            total(F.expr("if(later IS NULL, earlier, 0)")).alias("dropped_cost"),
-            total(F.expr("later - earlier")).alias("continuing_change"),
-            total("later").alias("total_cost"),
-            F.count("later").alias("products"),
-        )
-    )
+    bridge = summarize(
+        summarize(both_years, PRODUCT_MONTH, later="max(later)", earlier="max(earlier)"),
+        FACTORY_MONTH,
+        prior_total_cost=total("earlier"),
+        new_products="count_if(earlier IS NULL)",
+        new_cost=total("if(earlier IS NULL, later, 0)"),
+        dropped_products="count_if(later IS NULL)",
+        dropped_cost=total("if(later IS NULL, earlier, 0)"),
+        continuing_change=total("later - earlier"),
+        total_cost=total("later"),
+        products="count(later)",
+    ).transform(checkpoint)
     booked = bridge.where("products > 0")
-    first_comparable = booked.select(F.add_months(F.min("target_month"), 12)).scalar()
-    latest = booked.select(F.max("target_month")).scalar()
-    return bridge.where(F.col("target_month").between(first_comparable, latest)).drop("products")
+    first_comparable = booked.selectExpr("add_months(min(target_month), 12)").scalar()
+    latest = booked.selectExpr("max(target_month)").scalar()
+    return bridge.where(bridge.target_month.between(first_comparable, latest)).drop("products")
 
 
 def price_volume_split(costs: DataFrame) -> DataFrame:
     """The yearly change in material cost as a volume effect, at last year's unit cost, and the rest."""
     paired = with_year_earlier(costs, earlier_cost="direct_material_cost", earlier_kg="production_qty_kg")
-    change = F.expr("direct_material_cost - earlier_cost").cast(YEN)
-    extra_kg = F.expr("production_qty_kg - earlier_kg").cast(KG)
-    return (
-        paired.where("production_qty_kg > 0 AND earlier_kg > 0")
-        .select(
-            *PRODUCT_MONTH,
-            change.alias("material_change"),
-            extra_kg.alias("qty_change_kg"),
-            rounded_quotient(extra_kg * F.col("earlier_cost"), "earlier_kg", 2).alias("volume_effect"),
-        )
-        .withColumn("unit_cost_effect", F.expr("material_change - volume_effect").cast(YEN))
+    extra_kg = f"cast(production_qty_kg - earlier_kg AS {KG})"
+    changes = project(
+        paired.where("production_qty_kg > 0 AND earlier_kg > 0"),
+        *PRODUCT_MONTH,
+        material_change=yen("direct_material_cost - earlier_cost"),
+        qty_change_kg=extra_kg,
+        volume_effect=rounded_quotient(f"{extra_kg} * earlier_cost", "earlier_kg", 2),
     )
+    return extend(changes, unit_cost_effect=yen("material_change - volume_effect"))
 
 
 def year_to_date(costs: DataFrame) -> DataFrame:
     """Each product's cumulative cost, budget and variance, starting again every fiscal year."""
-    so_far = Window.partitionBy("factory_code", "product_code", "fiscal_year").orderBy("target_month")
-    return (
-        costs.withColumn("fiscal_year", fiscal_year("target_month"))
-        .select(
-            *PRODUCT_MONTH,
-            "fiscal_year",
-            F.sum("total_cost").over(so_far).cast(YEN).alias("ytd_total_cost"),
-            F.sum("budget_cost").over(so_far).cast(YEN).alias("ytd_budget_cost"),
-        )
-        .withColumn("ytd_variance", F.expr("ytd_total_cost - ytd_budget_cost").cast(YEN))
-        .withColumn("ytd_variance_rate", ratio("ytd_variance", "ytd_budget_cost"))
+    so_far = over([*_PRODUCT, "fiscal_year"], "target_month")
+    sums = project(
+        extend(costs, fiscal_year=fiscal_year("target_month")),
+        *PRODUCT_MONTH,
+        "fiscal_year",
+        ytd_total_cost=yen(f"sum(total_cost) {so_far}"),
+        ytd_budget_cost=yen(f"sum(budget_cost) {so_far}"),
     )
+    variance = "ytd_total_cost - ytd_budget_cost"
+    return extend(sums, ytd_variance=yen(variance), ytd_variance_rate=ratio(variance, "ytd_budget_cost"))
 
 
 def overrun_streaks(mart: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of at least ``min_months`` consecutive months in which a product was over budget."""
-    in_order = Window.partitionBy("factory_code", "product_code").orderBy("target_month")
-    return (
-        mart.where(F.col("cost_budget_status") == OVER_BUDGET)
-        .withColumn("streak", month_number("target_month") - F.row_number().over(in_order))
-        .groupBy("factory_code", "product_code", "streak")
-        .agg(
-            F.min("target_month").alias("start_month"),
-            F.max("target_month").alias("end_month"),
-            F.count("*").cast("int").alias("months"),
-            total(VARIANCE).alias("variance_amount"),
-            F.min(RANK).alias("worst_rank"),
-        )
-        .where(F.col("months") >= min_months)
-        .drop("streak")
+    overruns = extend(
+        mart.where(f"cost_budget_status = '{OVER_BUDGET}'"),
+        streak=f"{month_number('target_month')} - row_number() {over(_PRODUCT, 'target_month')}",
     )
+    streaks = summarize(
+        overruns,
+        [*_PRODUCT, "streak"],
+        start_month="min(target_month)",
+        end_month="max(target_month)",
+        months="int(count(*))",
+        variance_amount=total(VARIANCE),
+        worst_rank=f"min({RANK})",
+    )
+    return streaks.where(f"months >= {min_months:d}").drop("streak")
 
 
 def dashboard_totals(costs: DataFrame) -> DataFrame:
     """Totals per fiscal year, by half-year, by factory and by both. ``*`` stands for all."""
-    halves = costs.groupBy(
-        fiscal_year("target_month").alias("fiscal_year"),
-        fiscal_half("target_month").alias("half"),
-        "factory_code",
-        "product_code",
-    ).agg(*(F.sum(name).alias(name) for name in ("total_cost", "budget_cost", "production_qty_kg")))
+    halves = summarize(
+        extend(costs, fiscal_year=fiscal_year("target_month"), half=fiscal_half("target_month")),
+        ["fiscal_year", "half", *_PRODUCT],
+        cost="sum(total_cost)",
+        budget="sum(budget_cost)",
+        kg="sum(production_qty_kg)",
+    )
     levels = [["fiscal_year", *rest] for rest in (["half", "factory_code"], ["half"], ["factory_code"], [])]
-    sums = halves.groupingSets(levels, *levels[0]).agg(
-        F.count_distinct("product_code").alias("products"),
-        total("total_cost").alias("total_cost"),
-        total("budget_cost").alias("budget_cost"),
-        total("production_qty_kg", KG).alias("kg"),
+    sums = aggregate(
+        halves.groupingSets(levels, *levels[0]),
+        products="count(DISTINCT product_code)",
+        cost=total("cost"),
+        budget=total("budget"),
+        kg=total("kg", KG),
     )
-    variance = F.expr("total_cost - budget_cost").cast(YEN)
-    return sums.select(
-        F.expr("concat('year', nvl2(half, '_half', ''), nvl2(factory_code, '_factory', '')) AS level"),
-        "fiscal_year",
-        F.expr("coalesce(half, '*') AS half"),
-        F.expr("coalesce(factory_code, '*') AS factory_code"),
-        "products",
-        "total_cost",
-        "budget_cost",
-        variance.alias("variance"),
-        ratio(variance, "budget_cost").alias("variance_rate"),
-        ratio("total_cost", "kg").alias("cost_per_kg"),
+    return project(
+        sums,
+        level="concat('year', nvl2(half, '_half', ''), nvl2(factory_code, '_factory', ''))",
+        fiscal_year="fiscal_year",
+        half="coalesce(half, '*')",
+        factory_code="coalesce(factory_code, '*')",
+        products="products",
+        total_cost="cost",
+        budget_cost="budget",
+        variance=yen("cost - budget"),
+        variance_rate=ratio("cost - budget", "budget"),
+        cost_per_kg=ratio("cost", "kg"),
     )
 
 
 def sales_against_budget(costs: DataFrame, budgets: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's monthly sales, cost and profit, against its sales budget counted once."""
     keys = ["target_month", "customer_code"]
-    sums = (
-        stack(costs.select(*keys, "sales_amount", "total_cost"), sales_budgets(budgets).select(*keys, "amount"))
-        .where("customer_code IS NOT NULL")
-        .groupBy(*keys)
-        .agg(
-            total("sales_amount").alias("sales_amount"),
-            total("total_cost").alias("total_cost"),
-            total("amount").alias("sales_budget"),
-        )
+    both = stack(project(costs, *keys, "sales_amount", "total_cost"), project(sales_budgets(budgets), *keys, "amount"))
+    sums = summarize(
+        both.where("customer_code IS NOT NULL"),
+        keys,
+        sold=total("sales_amount"),
+        cost=total("total_cost"),
+        planned=total("amount"),
     )
-    return sums.join(customers, "customer_code", "left").select(
+    return project(
+        sums.join(customers, "customer_code", "left"),
         *keys,
-        F.coalesce("customer_name", "customer_code").alias("customer_name"),
-        "sales_amount",
-        "total_cost",
-        F.expr("sales_amount - total_cost").cast(YEN).alias("profit"),
-        "sales_budget",
-        ratio("sales_amount", "sales_budget").alias("attainment"),
+        customer_name="coalesce(customer_name, customer_code)",
+        sales_amount="sold",
+        total_cost="cost",
+        profit=yen("sold - cost"),
+        sales_budget="planned",
+        attainment=ratio("sold", "planned"),
     )

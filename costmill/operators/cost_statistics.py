@@ -5,88 +5,76 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costmill.functions.decimals import ratio
 from costmill.functions.fiscal import fiscal_year
+from costmill.functions.sketches import distinct_sketch, quantiles
+from costmill.functions.sql import literal
 from costmill.model import FACTORY_MONTH, PRODUCT_MONTH
 from costmill.operators.allocation import overhead_pools
+from costmill.operators.frames import aggregate, extend, project, summarize
 from costmill.operators.skew import lookup, medians
 from costmill.sources.scratch import checkpoint
 
-# 2^14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
-SKETCH_BITS = 14
-# Quantiles are off by at most one 2,000th of the rows.
-QUANTILE_ACCURACY = 2000
-
-_LEVEL = ["nvl2(factory_code, 'factory', 'all') AS level", "coalesce(factory_code, '*') AS factory_code"]
+_LEVEL = "nvl2(factory_code, 'factory', 'all') AS level"
+_FACTORY_OR_ALL = "coalesce(factory_code, '*') AS factory_code"
 
 
 def variance_rate_percentiles(mart: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the variance rate, per factory and for all (``*``)."""
-    rate = "cost_budget_variance_rate"
-    return (
-        mart.where(F.isnotnull(rate))
-        .rollup("factory_code")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.percentile_approx(rate, [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("cuts"),
-        )
-        .selectExpr(*_LEVEL, "row_count", "cuts[0] AS p50", "cuts[1] AS p90", "cuts[2] AS p99")
-    )
+    rates = mart.where("cost_budget_variance_rate IS NOT NULL").rollup("factory_code")
+    cuts = aggregate(rates, row_count="count(*)", cuts=quantiles("cost_budget_variance_rate", 0.5, 0.9, 0.99))
+    return project(cuts, _LEVEL, _FACTORY_OR_ALL, "row_count", p50="cuts[0]", p90="cuts[1]", p99="cuts[2]")
 
 
 def lot_sketches(runs: DataFrame) -> DataFrame:
     """Per month and factory, the number of runs and mergeable sketches of their lots and products."""
-    return runs.groupBy(*FACTORY_MONTH).agg(
-        F.count("*").alias("runs"),
-        F.hll_sketch_agg("lot_id", SKETCH_BITS).alias("lots"),
-        F.hll_sketch_agg("product_code", SKETCH_BITS).alias("products"),
+    return summarize(
+        runs, FACTORY_MONTH, runs="count(*)", lots=distinct_sketch("lot_id"), products=distinct_sketch("product_code")
     )
 
 
 def yearly_distinct_lots(sketches: DataFrame) -> DataFrame:
     """Estimated distinct lots and products per fiscal year, by factory and for all, from ``lot_sketches``."""
-    level, factory = _LEVEL
-    return (
-        sketches.withColumn("fiscal_year", fiscal_year("target_month"))
-        .groupingSets([["fiscal_year", "factory_code"], ["fiscal_year"]], "fiscal_year", "factory_code")
-        .agg(
-            F.sum("runs").alias("runs"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("lots", "products")),
-        )
-        .selectExpr(level, "fiscal_year", factory, "runs", "lots", "products")
+    levels = [["fiscal_year", "factory_code"], ["fiscal_year"]]
+    years = aggregate(
+        extend(sketches, fiscal_year=fiscal_year("target_month")).groupingSets(levels, *levels[0]),
+        runs="sum(runs)",
+        lots="hll_sketch_estimate(hll_union_agg(lots))",
+        products="hll_sketch_estimate(hll_union_agg(products))",
     )
+    return project(years, _LEVEL, "fiscal_year", _FACTORY_OR_ALL, "runs", "lots", "products")
 
 
 def fit_overhead_rates(postings: DataFrame, runs: DataFrame, today: date, min_months: int = 6) -> DataFrame:
     """Per factory, the least-squares line of monthly overhead on production hours, over closed months."""
-    points = (
-        overhead_pools(postings, runs)
-        .where(F.col("target_month") < today.replace(day=1))
-        .selectExpr("factory_code", "double(pool_weight) AS x", "double(pool) AS y")
-    )
-    fits = points.groupBy("factory_code").agg(
-        F.count("*").alias("months"),
-        F.regr_intercept("y", "x").alias("fixed_cost"),
-        F.regr_slope("y", "x").alias("cost_per_hour"),
-        F.expr("if(min(y) < max(y), regr_r2(y, x), NULL) AS r_squared"),
-        F.expr("min(x) < max(x) AS hours_vary"),
+    closed = overhead_pools(postings, runs).where(f"target_month < {literal(today.replace(day=1))}")
+    fits = summarize(
+        project(closed, "factory_code", x="double(pool_weight)", y="double(pool)"),
+        ["factory_code"],
+        months="count(*)",
+        fixed_cost="regr_intercept(y, x)",
+        cost_per_hour="regr_slope(y, x)",
+        r_squared="if(min(y) < max(y), regr_r2(y, x), NULL)",
+        hours_vary="min(x) < max(x)",
     )
-    return fits.where(F.col("hours_vary") & (F.col("months") >= min_months)).drop("hours_vary")
+    return fits.where(f"hours_vary AND months >= {min_months:d}").drop("hours_vary")
 
 
 def unit_cost_outliers(costs: DataFrame, min_rows: int = 12, max_score: float = 6.0) -> DataFrame:
     """Rows whose cost per kg is more than ``max_score`` median absolute deviations from the product's median."""
     product = ["product_code"]
-    unit_cost = ratio("total_cost", "production_qty_kg").alias("cost_per_kg")
-    rows = checkpoint(costs.where("production_qty_kg > 0").select(*PRODUCT_MONTH, unit_cost))
-    usual = medians(rows, product, "cost_per_kg", "median_cost_per_kg").where(F.col("group_rows") >= min_rows)
+    produced = costs.where("production_qty_kg > 0")
+    rows = checkpoint(project(produced, *PRODUCT_MONTH, cost_per_kg=ratio("total_cost", "production_qty_kg")))
+    usual = medians(rows, product, "cost_per_kg", "median_cost_per_kg").where(f"group_rows >= {min_rows:d}")
     rows = lookup(rows, usual.drop("group_rows"), product, "inner")
-    rows = checkpoint(rows.withColumn("deviation", F.expr("abs(cost_per_kg - median_cost_per_kg)")))
-    return (
-        lookup(rows, medians(rows, product, "deviation", "spread"), product, "inner")
-        .withColumn("score", F.expr("try_divide(cost_per_kg - median_cost_per_kg, spread)"))
-        .where(F.abs("score") > max_score)
-        .select(*PRODUCT_MONTH, "cost_per_kg", "median_cost_per_kg", "spread", "score")
+    rows = checkpoint(extend(rows, deviation="abs(cost_per_kg - median_cost_per_kg)"))
+    scored = project(
+        lookup(rows, medians(rows, product, "deviation", "spread"), product, "inner"),
+        *PRODUCT_MONTH,
+        "cost_per_kg",
+        "median_cost_per_kg",
+        "spread",
+        score="try_divide(cost_per_kg - median_cost_per_kg, spread)",
     )
+    return scored.where(f"abs(score) > {literal(max_score)}")

@@ -5,44 +5,43 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from costmill.functions.columns import all_labels
+from costmill.functions.sql import all_labels, first_label, literal
 from costmill.functions.text import normalize
+from costmill.operators.frames import project, summarize
 from costmill.operators.graph import follow_chains
 from costmill.operators.names import Directory
-from costmill.operators.skew import lookup
+
+_ALIAS = ["dim", "normalized"]
 
 
 def audit(directory: Directory) -> DataFrame:
     """The aliases that are blank, conflicting, dangling, repeated, or shadowed by another official name."""
-    alias = ["dim", "normalized"]
-    forms = directory.official_forms()
-    targets = lookup(
-        directory.aliases().groupBy(*alias, "canonical").count(),
-        forms.selectExpr("dim", "name AS canonical", "normalized AS official_form"),
-        ["dim", "canonical"],
-    )
-    groups = targets.groupBy(*alias).agg(
-        F.sort_array(F.collect_list("canonical")).alias("canonicals"),
-        F.sum("count").alias("entries"),
-        F.expr("any(official_form IS NULL) AS dangling"),
-        F.expr("count_if(official_form = normalized) AS own_namesakes"),
-    )
-    problems = all_labels(
-        {
-            "blank": F.expr("normalized = ''"),
-            "conflict": F.expr("size(canonicals) > 1"),
-            "dangling": F.col("dangling"),
-            "repeated": F.expr("entries > size(canonicals)"),
-            "shadowed": F.expr("normalized != '' AND namesakes > own_namesakes"),
-        }
-    )
-    return (
-        groups.join(forms.groupBy(*alias).agg(F.count("*").alias("namesakes")), alias, "left")
-        .select("dim", F.col("normalized").alias("normalized_alias"), problems.alias("problems"), "canonicals", "entries")
-        .where("size(problems) > 0")
+    official = project(directory.official, "dim", canonical="name", official_form="normalized")
+    targets = summarize(directory.aliases, [*_ALIAS, "canonical"], copies="count(*)")
+    groups = summarize(
+        targets.join(official, ["dim", "canonical"], "left"),
+        _ALIAS,
+        canonicals="sort_array(collect_list(canonical))",
+        entries="sum(copies)",
+        dangling="any(official_form IS NULL)",
+        own_namesakes="count_if(official_form = normalized)",
     )
+    problems = {
+        "blank": "normalized = ''",
+        "conflict": "size(canonicals) > 1",
+        "dangling": "dangling",
+        "repeated": "entries > size(canonicals)",
+        "shadowed": "normalized != '' AND namesakes > own_namesakes",
+    }
+    return project(
+        groups.join(summarize(directory.official, _ALIAS, namesakes="count(*)"), _ALIAS, "left"),
+        "dim",
+        normalized_alias="normalized",
+        problems=all_labels(problems),
+        canonicals="canonicals",
+        entries="entries",
+    ).where("size(problems) > 0")
 
 
 def follow_renames(directory: Directory) -> DataFrame:
@@ -50,42 +49,36 @@ def follow_renames(directory: Directory) -> DataFrame:
 
     Of an alias's entries the latest counts, and of equally late ones that with the smallest name.
     """
-    age = F.expr("struct(updated_at IS NULL, -unix_date(updated_at), canonical)")
-    entries = (
-        directory.aliases()
-        .where("normalized != ''")
-        .groupBy("dim", "normalized")
-        .agg(F.min(age)["canonical"].alias("canonical"))
+    latest = "min(struct(updated_at IS NULL, -unix_date(updated_at), canonical)).canonical"
+    entries = summarize(directory.aliases.where("normalized != ''"), _ALIAS, canonical=latest)
+    links = project(
+        directory.with_official_flag(entries, "canonical", "official"),
+        node="dim || ':' || normalized",
+        next=f"if(official, NULL, dim || ':' || {normalize('canonical')})",
+        payload="if(official, canonical, NULL)",
     )
-    links = directory.with_official_flag(entries, "canonical", "official").select(
-        F.concat_ws(":", "dim", "normalized").alias("node"),
-        F.when(~F.col("official"), F.concat_ws(":", "dim", normalize("canonical"))).alias("next"),
-        F.expr("if(official, canonical, NULL) AS payload"),
-    )
-    return follow_chains(links).selectExpr(
-        "split(node, ':', 2)[0] AS dim",
-        "split(node, ':', 2)[1] AS normalized_alias",
-        "CASE WHEN next IS NOT NULL THEN 'loop' WHEN payload IS NULL THEN 'dead_end' ELSE 'resolved' END AS outcome",
-        "payload AS name",
-        "nvl2(payload, int(hops), NULL) AS hops",
+    return project(
+        follow_chains(links),
+        dim="split(node, ':', 2)[0]",
+        normalized_alias="split(node, ':', 2)[1]",
+        outcome=first_label({"loop": "next IS NOT NULL", "dead_end": "payload IS NULL"}, "resolved"),
+        name="payload",
+        hops="nvl2(payload, int(hops), NULL)",
     )
 
 
 def learned_aliases(weekly_review: DataFrame, directory: Directory, today: date) -> DataFrame:
-    """New dictionary entries: spellings for which most users chose the same official name."""
-    choices = (
-        weekly_review.where("kind = 'chosen_value' AND asked != ''")
-        .groupBy(F.col("subject").alias("dim"), F.col("asked").alias("alias"), "chosen")
-        .agg(F.sum("requests").alias("votes"))
-    )
-    winners = (
-        choices.groupBy("dim", "alias")
-        .agg(F.max_by("chosen", "votes").alias("canonical"), F.max("votes").alias("requests"), F.sum("votes").alias("all"))
-        .where("requests * 2 > all")
-        .join(directory.aliases().selectExpr("dim", "normalized AS alias"), ["dim", "alias"], "left_anti")
-    )
-    return (
-        directory.with_official_flag(winners, "canonical", "official")
-        .where("official")
-        .select("dim", "alias", "canonical", F.lit("log").alias("source"), F.lit(today).alias("updated_at"), "requests")
+    """New dictionary entries: spellings for which more than half of the requests chose the same official name."""
+    picks = weekly_review.where("kind = 'chosen_value' AND asked != ''")
+    choices = summarize(picks, ["subject", "asked", "chosen"], votes="sum(requests)").toDF(*_ALIAS, "chosen", "votes")
+    winners = summarize(choices, _ALIAS, canonical="max_by(chosen, votes)", won="max(votes)", polled="sum(votes)")
+    new = winners.where("won * 2 > polled").join(directory.aliases, _ALIAS, "left_anti")
+    return project(
+        directory.with_official_flag(new, "canonical", "official").where("official"),
+        "dim",
+        alias="normalized",
+        canonical="canonical",
+        source="'log'",
+        updated_at=literal(today),
+        requests="won",
     )

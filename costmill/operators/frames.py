@@ -1,0 +1,55 @@
+"""Shorthands for the DataFrame steps that every operator takes, with columns as ``name=SQL expression``."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+
+def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
+    """The ``kept`` columns, then the ``computed`` ones."""
+    return rows.selectExpr(*kept, *(f"{value} AS `{name}`" for name, value in computed.items()))
+
+
+def extend(rows: DataFrame, /, **computed: str) -> DataFrame:
+    """Add new columns."""
+    return project(rows, "*", **computed)
+
+
+def update(rows: DataFrame, /, **computed: str) -> DataFrame:
+    """Replace columns where they stand."""
+    return rows.withColumns({name: F.expr(value) for name, value in computed.items()})
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row per distinct ``keys``."""
+    return aggregate(rows.groupBy(*keys), **aggregates)
+
+
+def aggregate(groups: GroupedData, /, **aggregates: str) -> DataFrame:
+    return groups.agg(*(F.expr(f"{value} AS `{name}`") for name, value in aggregates.items()))
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, matched by column name, with nulls where a frame lacks a column.
+
+    Stacking and then summarizing does the work of a full outer join in one shuffle, and the
+    map-side partial aggregation shrinks hot keys before it.
+    """
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def over(group: Sequence[str], order: str | None = None, frame: str = "") -> str:
+    """A window clause."""
+    return f"OVER (PARTITION BY {', '.join(group)} {f'ORDER BY {order}' if order else ''} {frame})"
+
+
+def first_rows(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered by ``position``.
+
+    Spark applies the limit in every task before it shuffles, so a large group is no burden.
+    """
+    return extend(rows, position=f"row_number() {over(group, order)}").where(f"position <= {count:d}")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from costmill.operators.skew import lookup
+from costmill.operators.frames import extend, project, stack, summarize
 from costmill.sources.scratch import materialize
 
+# Jumps per pass when following chains; each pass reaches this many times further, plus one.
+JUMPS = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` a ``component`` that it shares with exactly the nodes it is connected to.
@@ -18,14 +20,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     neighbourhood in a fresh pseudo-random order, which shrinks the graph by a constant factor
     (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
-    members = nodes.withColumn("component", F.col("node"))
+    members = extend(nodes, component="node")
     for seed in count():
-        edges = materialize(edges.where("node != other").select("node", "other").distinct())
+        edges = materialize(project(edges.where("node != other"), "node", "other").distinct())
         if edges.isEmpty():
             break
-        neighbours = edges.selectExpr("stack(4, node, other, other, node, node, node, other, other) AS (node, other)")
-        first = F.min(F.struct(F.xxhash64(F.lit(seed), "other"), "other"))["other"]
-        merged = materialize(neighbours.groupBy("node").agg(first.alias("merged_into")))
+        neighbours = project(edges, "stack(4, node, other, other, node, node, node, other, other) AS (node, other)")
+        merged = materialize(summarize(neighbours, ["node"], merged=f"min(struct(xxhash64({seed}, other), other)).other"))
         members = _rename(members, "component", merged)
         edges = _rename(_rename(edges, "node", merged), "other", merged)
     return members
@@ -35,19 +36,23 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """Follow each ``node`` along ``next`` until a node without one, whose ``payload`` it takes.
 
     Adds ``hops``, the nodes visited. A chain that leads to an unknown node ends with a null
-    payload. ``next`` stays set only for nodes that run into a loop. Every pass doubles the
+    payload. ``next`` stays set only for nodes that run into a loop. Every pass multiplies the
     distance covered, so a pass in which no chain ends proves that none is left to end.
     """
-    chains = materialize(links.select("node", "next", "payload", F.lit(1).cast("bigint").alias("hops")))
+    chains = materialize(project(links, "node", "next", "payload", hops="1L"))
     open_chains = chains.where("next IS NOT NULL").count()
     while open_chains:
-        ahead = chains.selectExpr("node AS next", "struct(next, payload, hops) AS ahead")
-        jumped = (
-            chains.where("next IS NOT NULL")
-            .join(ahead, "next", "left")
-            .selectExpr("node", "ahead.next", "ahead.payload", "hops + coalesce(ahead.hops, 0) AS hops")
-        )
-        chains = materialize(chains.where("next IS NULL").unionByName(jumped))
+        ahead = project(chains, next="node", ahead="struct(next, payload, hops)")
+        jumped = chains.where("next IS NOT NULL")
+        for _ in range(JUMPS):
+            jumped = project(
+                jumped.join(ahead, "next", "left"),
+                "node",
+                "ahead.next",
+                payload="coalesce(payload, ahead.payload)",
+                hops="hops + coalesce(ahead.hops, 0)",
+            )
+        chains = materialize(stack(chains.where("next IS NULL"), jumped))
         open_before, open_chains = open_chains, chains.where("next IS NOT NULL").count()
         if open_chains == open_before:
             break
@@ -55,5 +60,5 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 
 def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    renamed = lookup(rows, merged.withColumnRenamed("node", column), [column])
-    return renamed.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+    renamed = rows.join(merged.withColumnRenamed("node", column), column, "left")
+    return project(renamed, f"* EXCEPT ({column}, merged)", **{column: f"coalesce(merged, {column})"})

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from costmill.functions.decimals import KG, YEN, total
+from costmill.functions.decimals import KG, total, yen
+from costmill.functions.sql import first_label, is_in, literal, record
 from costmill.model import MATERIAL, OVERHEAD_ITEMS, History, Masters, material_postings
 from costmill.operators.allocation import budget_pools, material_pools, overhead_pools, product_costs
-from costmill.operators.skew import lookup, stack
+from costmill.operators.frames import extend, over, project, stack, summarize
+from costmill.operators.skew import lookup
 
 # The product cost column into which each kind of money is allocated.
 ALLOCATED_INTO = {"material": "direct_material_cost", "overhead": "indirect_cost", "other": "0", "budget": "budget_cost"}
@@ -16,63 +17,60 @@ ALLOCATED_INTO = {"material": "direct_material_cost", "overhead": "indirect_cost
 
 def allocation_balance(history: History) -> DataFrame:
     """Per kind of money: the source total, and how much was allocated, left unallocated or lost to rounding."""
-
-    def pooled(pools: DataFrame, kind: str, stuck: str) -> DataFrame:
-        return pools.selectExpr(f"'{kind}' AS kind", "pool", f"if({stuck}, pool, 0) AS stuck")
-
-    known_item = F.coalesce(F.col("cost_item").isin(MATERIAL, *OVERHEAD_ITEMS), F.lit(False))
+    other = history.postings.where(f"{is_in('cost_item', (MATERIAL, *OVERHEAD_ITEMS))} IS NOT TRUE")
     amounts = stack(
-        pooled(material_pools(history.postings, history.runs), "material", "takers = 0"),
-        pooled(overhead_pools(history.postings, history.runs), "overhead", "pool_weight = 0"),
-        pooled(budget_pools(history.budgets, history.runs), "budget", "pool_weight = 0"),
-        pooled(history.postings.where(~known_item).withColumnRenamed("amount", "pool"), "other", "true"),
-        product_costs(history).select("direct_material_cost", "indirect_cost", "budget_cost"),
+        project(material_pools(history.postings, history.runs), "pool", kind="'material'", stuck="takers = 0"),
+        project(overhead_pools(history.postings, history.runs), "pool", kind="'overhead'", stuck="pool_weight = 0"),
+        project(budget_pools(history.budgets, history.runs), "pool", kind="'budget'", stuck="pool_weight = 0"),
+        project(other, pool="amount", kind="'other'", stuck="true"),
+        project(product_costs(history), "direct_material_cost", "indirect_cost", "budget_cost"),
     )
-    kinds = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            total(F.expr(f"if(kind = '{kind}', pool, NULL)")).alias("source_total"),
-            total(F.expr(target)).alias("allocated"),
-            total(F.expr(f"if(kind = '{kind}', stuck, NULL)")).alias("unallocated"),
+    kinds = (
+        record(
+            kind=literal(kind),
+            source_total=total(f"if(kind = '{kind}', pool, NULL)"),
+            allocated=total(target),
+            unallocated=total(f"if(kind = '{kind}' AND stuck, pool, NULL)"),
         )
         for kind, target in ALLOCATED_INTO.items()
-    ]
-    balance = amounts.agg(F.array(*kinds).alias("kinds")).select(F.inline("kinds"))
-    return balance.withColumn("rounding", F.expr("source_total - allocated - unallocated").cast(YEN))
+    )
+    balance = project(amounts, kinds=f"array({', '.join(kinds)})").selectExpr("inline(kinds)")
+    return extend(balance, rounding=yen("source_total - allocated - unallocated"))
 
 
 def unallocated_pools(history: History) -> DataFrame:
     """Overhead of idle factories and budgets of idle machines, which no product carries."""
     pools = stack(
-        overhead_pools(history.postings, history.runs).withColumn("kind", F.lit("overhead")),
-        budget_pools(history.budgets, history.runs).withColumn("kind", F.lit("budget")),
+        extend(overhead_pools(history.postings, history.runs), kind="'overhead'"),
+        extend(budget_pools(history.budgets, history.runs), kind="'budget'"),
     )
-    return pools.where("lines > 0 AND pool_weight = 0").selectExpr(
+    return project(
+        pools.where("lines > 0 AND pool_weight = 0"),
         "kind",
         "target_month AS month",
         "factory_code",
         "machine_code",
-        "if(takers = 0, 'no_runs', 'no_hours') AS reason",
-        "pool AS amount",
+        reason="if(takers = 0, 'no_runs', 'no_hours')",
+        amount="pool",
     )
 
 
 def unmatched_lots(postings: DataFrame, runs: DataFrame) -> DataFrame:
     """Lots with material cost but no production, and lots with production but no material cost."""
     sides = stack(
-        material_postings(postings).selectExpr("lot_id", "factory_code", "posting_month AS month", "amount", "true AS posted"),
-        runs.selectExpr("lot_id", "factory_code", "target_month AS month", "qty_kg", "false AS posted"),
+        project(material_postings(postings), "lot_id", "factory_code", "amount", month="posting_month", posted="true"),
+        project(runs, "lot_id", "factory_code", "qty_kg", month="target_month", posted="false"),
     )
-    only_posted = F.min("posted")
-    lots = sides.where("lot_id IS NOT NULL").groupBy("lot_id")
-    return lots.agg(
-        F.when(only_posted, "no_runs").when(~F.max("posted"), "no_cost").alias("problem"),
-        F.min("factory_code").alias("factory_code"),
-        F.min("month").alias("first_month"),
-        F.max("month").alias("last_month"),
-        F.count("*").alias("row_count"),
-        F.when(only_posted, total("amount")).alias("amount"),
-        F.when(~only_posted, total("qty_kg", KG)).alias("qty_kg"),
+    return summarize(
+        sides.where("lot_id IS NOT NULL"),
+        ["lot_id"],
+        problem=first_label({"no_runs": "every(posted)", "no_cost": "NOT any(posted)"}),
+        factory_code="min(factory_code)",
+        first_month="min(month)",
+        last_month="max(month)",
+        row_count="count(*)",
+        amount=f"if(every(posted), {total('amount')}, NULL)",
+        qty_kg=f"if(every(posted), NULL, {total('qty_kg', KG)})",
     ).where("problem IS NOT NULL")
 
 
@@ -81,58 +79,44 @@ def material_timing_gap(postings: DataFrame, runs: DataFrame) -> DataFrame:
 
     A positive balance is material booked ahead of production.
     """
-    starts = runs.groupBy("lot_id").agg(F.min("target_month").alias("start_month"))
-    flows = (
-        lookup(material_postings(postings), starts, ["lot_id"], "inner")
-        .groupBy("factory_code", "posting_month", "start_month")
-        .agg(F.sum("amount").alias("amount"))
-        .unpivot(["factory_code", "amount"], ["posting_month", "start_month"], "event", "month")
+    posted = summarize(material_postings(postings), ["lot_id", "factory_code", "posting_month"], amount="sum(amount)")
+    traced = lookup(posted, summarize(runs, ["lot_id"], start_month="min(target_month)"), ["lot_id"], "inner")
+    months = summarize(
+        traced.unpivot(["factory_code", "amount"], ["posting_month", "start_month"], "event", "month"),
+        ["factory_code", "month"],
+        posted_amount=total("if(event = 'posting_month', amount, NULL)"),
+        started_amount=total("if(event = 'start_month', amount, NULL)"),
     )
-    months = flows.groupBy("factory_code", "month").agg(
-        total(F.expr("if(event = 'posting_month', amount, 0)")).alias("posted_amount"),
-        total(F.expr("if(event = 'start_month', amount, 0)")).alias("started_amount"),
-    )
-    so_far = Window.partitionBy("factory_code").orderBy("month")
-    return months.withColumn("balance", F.sum(F.expr("posted_amount - started_amount")).over(so_far).cast(YEN))
+    return extend(months, balance=yen(f"sum(posted_amount - started_amount) {over(['factory_code'], 'month')}"))
 
 
 def double_postings(postings: DataFrame) -> DataFrame:
     """Ledger lines that occur more than once with the same non-zero amount, and the cost that the copies add."""
-    return (
-        postings.where("amount != 0")
-        .groupBy("posting_month", "factory_code", "cost_item", "lot_id", "amount")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        .where("copies > 1")
-        .withColumn("excess_amount", F.expr("amount * (copies - 1)").cast(YEN))
-    )
+    return summarize(
+        postings.where("amount != 0"),
+        ["posting_month", "factory_code", "cost_item", "lot_id", "amount"],
+        copies="count(*)",
+        first_loaded_at="min(loaded_at)",
+        last_loaded_at="max(loaded_at)",
+        excess_amount=yen("amount * (count(*) - 1)"),
+    ).where("copies > 1")
 
 
 def unknown_codes(history: History, masters: Masters) -> DataFrame:
     """Codes in use that their master lacks or has no name for, and how many rows use them."""
-    users = {
-        "production_runs": history.runs.select("factory_code", "product_code"),
-        "cost_postings": history.postings.select("factory_code"),
-        "budget_lines": history.budgets.select("factory_code", "customer_code"),
-        "product_sales": history.sales.select("factory_code", "product_code"),
-        "product_master": masters.products.select("customer_code"),
-    }
-
-    def codes(table: str, rows: DataFrame) -> DataFrame:
-        dims = [name.removesuffix("_code") for name in rows.columns]
-        return rows.toDF(*dims).unpivot([F.lit(table).alias("source_table")], dims, "dim", "code")
-
-    used = (
-        stack(*(codes(table, rows) for table, rows in users.items()))
-        .where("code IS NOT NULL")
-        .groupBy("source_table", "dim", "code")
-        .agg(F.count("*").alias("row_count"))
-    )
-    return (
-        used.join(masters.entries().withColumn("listed", F.lit(True)), ["dim", "code"], "left")
-        .where("name IS NULL")
-        .selectExpr("source_table", "dim", "code", "if(listed, 'unnamed', 'missing') AS problem", "row_count")
+
+    def codes(table: str, rows: DataFrame, *dims: str) -> DataFrame:
+        pairs = ", ".join(record(dim=literal(dim), code=f"{dim}_code") for dim in dims)
+        return project(rows, f"inline(array({pairs}))", source_table=literal(table))
+
+    used = stack(
+        codes("production_runs", history.runs, "factory", "product"),
+        codes("cost_postings", history.postings, "factory"),
+        codes("budget_lines", history.budgets, "factory", "customer"),
+        codes("product_sales", history.sales, "factory", "product"),
+        codes("product_master", masters.products, "customer"),
     )
+    key = ["source_table", "dim", "code"]
+    counts = summarize(used.where("code IS NOT NULL"), key, uses="count(*)")
+    nameless = counts.join(extend(masters.entries(), listed="true"), ["dim", "code"], "left").where("name IS NULL")
+    return project(nameless, *key, problem="if(listed, 'unnamed', 'missing')", row_count="uses")

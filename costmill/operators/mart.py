@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from costmill.functions.columns import first_label
-from costmill.functions.decimals import HOURS, KG, YEN, or_zero, ratio, total
+from costmill.functions.decimals import HOURS, KG, or_zero, ratio, total, yen
 from costmill.functions.fiscal import month_number
+from costmill.functions.sql import first_label, literal
 from costmill.model import (
     FACTORY_MONTH,
     NAMED_DIMENSIONS,
@@ -23,6 +22,7 @@ from costmill.model import (
     sales_budgets,
 )
 from costmill.operators.allocation import product_costs
+from costmill.operators.frames import extend, over, project, summarize
 from costmill.operators.skew import lookup, with_rank
 
 VARIANCE = "cost_budget_variance_amount"
@@ -66,7 +66,7 @@ def cost_view(history: History, masters: Masters) -> DataFrame:
 
 def view_from_costs(costs: DataFrame, masters: Masters) -> DataFrame:
     """Names and additive measures per month, factory and product; any sum over it is meaningful."""
-    return with_names(costs, masters).select(*VIEW_COLUMNS)
+    return project(with_names(costs, masters), *VIEW_COLUMNS)
 
 
 def variance_mart(
@@ -92,53 +92,52 @@ def mart_from_costs(
         rows = with_prior_year(costs)
     else:
         months = list(months)
-        rows = with_prior_year(costs.where(in_months(months) | in_months(months, -12))).where(in_months(months))
+        rows = with_prior_year(costs.where(f"{in_months(months)} OR {in_months(months, -12)}")).where(in_months(months))
     rows = with_variance_rank(with_budget_variance(rows), worst)
     rows = with_profit(with_production_rates(with_names(rows, masters)), budgets)
-    unit_cost = ratio("total_cost", "production_qty_kg")
-    return rows.withColumn("cost_per_production_kg", unit_cost).select(*MART_COLUMNS, *RATE_INPUTS)
+    rows = extend(rows, cost_per_production_kg=ratio("total_cost", "production_qty_kg"))
+    return project(rows, *MART_COLUMNS, *RATE_INPUTS)
 
 
 def ranked_variances(costs: DataFrame) -> DataFrame:
     """Only the mart's key, variance, status and rank, for work that needs no more."""
-    return with_variance_rank(with_budget_variance(costs).select(*PRODUCT_MONTH, VARIANCE, "cost_budget_status"))
+    return with_variance_rank(project(with_budget_variance(costs), *PRODUCT_MONTH, VARIANCE, "cost_budget_status"))
 
 
-def in_months(months: Iterable[date | str], shift: int = 0) -> Column:
-    """Whether ``target_month`` is one of ``months``, each moved by ``shift`` months. Reaches the scan."""
-    return F.col("target_month").isin([F.add_months(F.lit(str(month)), shift) for month in months])
+def in_months(months: Iterable[date | str], shift: int = 0) -> str:
+    """Whether ``target_month`` is one of ``months``, each moved by ``shift`` months. This filter reaches the scan."""
+    listed = ", ".join(f"add_months({literal(str(month))}, {shift:d})" for month in months)
+    return f"target_month IN ({listed})" if listed else "false"
 
 
 def with_names(rows: DataFrame, masters: Masters) -> DataFrame:
     """Add the names, and the product's customer and standard rate. A name that is missing becomes its code."""
-    named = (
-        rows.join(masters.factories.select("factory_code", "factory_name"), "factory_code", "left")
-        .join(
-            masters.products.select("product_code", "product_name", "customer_code", "standard_kg_per_hour"),
-            "product_code",
-            "left",
-        )
-        .join(masters.customers.select("customer_code", "customer_name"), "customer_code", "left")
-    )
-    return named.withColumns({f"{dim}_name": F.coalesce(f"{dim}_name", f"{dim}_code") for dim in NAMED_DIMENSIONS})
+    factories = project(masters.factories, "factory_code", factory="factory_name")
+    products = project(masters.products, "product_code", "customer_code", "standard_kg_per_hour", product="product_name")
+    customers = project(masters.customers, "customer_code", customer="customer_name")
+    for dim, master in zip(NAMED_DIMENSIONS, (factories, products, customers)):
+        rows = rows.join(master, f"{dim}_code", "left")
+    names = {f"{dim}_name": f"coalesce({dim}, {dim}_code)" for dim in NAMED_DIMENSIONS}
+    return extend(rows, **names).drop(*NAMED_DIMENSIONS)
 
 
 def with_budget_variance(rows: DataFrame) -> DataFrame:
     """Add variance, its rate and the budget status. Without a budget the whole cost is variance."""
-    variance = F.expr("total_cost - budget_cost").cast(YEN)
-    status = first_label({NO_BUDGET: "budget_cost = 0", OVER_BUDGET: "total_cost > budget_cost"}, WITHIN_BUDGET)
-    return rows.withColumns(
-        {VARIANCE: variance, "cost_budget_variance_rate": ratio(variance, "budget_cost"), "cost_budget_status": status}
+    statuses = {NO_BUDGET: "budget_cost = 0", OVER_BUDGET: "total_cost > budget_cost"}
+    return extend(
+        rows,
+        cost_budget_variance_amount=yen("total_cost - budget_cost"),
+        cost_budget_variance_rate=ratio("total_cost - budget_cost", "budget_cost"),
+        cost_budget_status=first_label(statuses, WITHIN_BUDGET),
     )
 
 
 def with_variance_rank(rows: DataFrame, worst: int | None = None) -> DataFrame:
     """Rank products within their factory and month, largest variance first; ties share a rank."""
     if worst is None:
-        return with_rank(rows, FACTORY_MONTH, VARIANCE, RANK).withColumn(RANK, F.col(RANK).cast("int"))
+        return project(with_rank(rows, FACTORY_MONTH, VARIANCE, "_rank"), "* EXCEPT (_rank)", **{RANK: "int(_rank)"})
     # Spark applies this limit before the shuffle too, so a large factory sends only each task's worst rows.
-    ranked = rows.withColumn(RANK, F.rank().over(Window.partitionBy(*FACTORY_MONTH).orderBy(F.desc(VARIANCE))))
-    return ranked.where(F.col(RANK) <= worst)
+    return extend(rows, **{RANK: f"rank() {over(FACTORY_MONTH, f'{VARIANCE} DESC')}"}).where(f"{RANK} <= {worst:d}")
 
 
 def with_year_earlier(rows: DataFrame, **sources: str) -> DataFrame:
@@ -147,54 +146,53 @@ def with_year_earlier(rows: DataFrame, **sources: str) -> DataFrame:
     It is null without such a row. The window holds one row per month, so it stays small however
     large the product is.
     """
-    a_year_ago = Window.partitionBy("factory_code", "product_code").orderBy("_month").rangeBetween(-12, -12)
-    return (
-        rows.withColumn("_month", month_number("target_month"))
-        .withColumns({name: F.first(source).over(a_year_ago) for name, source in sources.items()})
-        .drop("_month")
-    )
+    a_year_ago = over(["factory_code", "product_code"], "_month", "RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING")
+    earlier = {name: f"first({source}) {a_year_ago}" for name, source in sources.items()}
+    return project(extend(rows, _month=month_number("target_month")), "* EXCEPT (_month)", **earlier)
 
 
 def with_prior_year(rows: DataFrame) -> DataFrame:
     """Add last year's cost, 0 if there was none, and the change since."""
-    prior = or_zero("prior_year_total_cost")
-    change = (F.col("total_cost") - prior).cast(YEN)
-    return with_year_earlier(rows, prior_year_total_cost="total_cost").withColumns(
-        {"prior_year_total_cost": prior, "cost_yoy_amount": change, "cost_yoy_rate": ratio(change, prior)}
+    return project(
+        with_year_earlier(rows, earlier="total_cost"),
+        "* EXCEPT (earlier)",
+        prior_year_total_cost=or_zero("earlier"),
+        cost_yoy_amount=yen("total_cost - coalesce(earlier, 0)"),
+        cost_yoy_rate=ratio("total_cost - earlier", "earlier"),
     )
 
 
 def with_production_rates(rows: DataFrame) -> DataFrame:
     """Add the defect rate and the output against standard, where more than 1 beats the standard."""
-    standard = F.expr("hours * standard_kg_per_hour").cast("decimal(32,5)")
-    return rows.withColumns(
-        {
-            "standard_output_kg": standard,
-            "defect_rate": ratio("defect_kg", "production_qty_kg"),
-            "productivity_vs_standard_rate": ratio("production_qty_kg", standard),
-        }
+    standard = "cast(hours * standard_kg_per_hour AS decimal(32,5))"
+    return extend(
+        rows,
+        standard_output_kg=standard,
+        defect_rate=ratio("defect_kg", "production_qty_kg"),
+        productivity_vs_standard_rate=ratio("production_qty_kg", standard),
     )
 
 
 def with_profit(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """Add profit and the customer's sales budget, which repeats on each of its rows and must not be summed."""
     keys = ["target_month", "customer_code"]
-    targets = sales_budgets(budgets).groupBy(*keys).agg(F.sum("amount").alias("customer_sales_budget"))
-    return lookup(rows, targets, keys).withColumns(
-        {
-            "profit": F.expr("sales_amount - total_cost").cast(YEN),
-            "customer_sales_budget": or_zero("customer_sales_budget"),
-        }
+    return project(
+        lookup(rows, summarize(sales_budgets(budgets), keys, planned="sum(amount)"), keys),
+        "* EXCEPT (planned)",
+        profit=yen("sales_amount - total_cost"),
+        customer_sales_budget=or_zero("planned"),
     )
 
 
 def production_figures(runs: DataFrame, products: DataFrame) -> DataFrame:
     """Runs, hours, output, defect rate and productivity of every product-month with production."""
-    sums = runs.groupBy(*PRODUCT_MONTH).agg(
-        F.count("*").alias("runs"),
-        total("hours", HOURS).alias("hours"),
-        total("qty_kg", KG).alias("production_qty_kg"),
-        total("defect_kg", KG).alias("defect_kg"),
+    sums = summarize(
+        runs,
+        PRODUCT_MONTH,
+        runs="count(*)",
+        hours=total("hours", HOURS),
+        production_qty_kg=total("qty_kg", KG),
+        defect_kg=total("defect_kg", KG),
     )
-    with_standard = sums.join(products.select("product_code", "standard_kg_per_hour"), "product_code", "left")
-    return with_production_rates(with_standard).select(*sums.columns, "defect_rate", "productivity_vs_standard_rate")
+    rated = with_production_rates(sums.join(products, "product_code", "left"))
+    return project(rated, *sums.columns, "defect_rate", "productivity_vs_standard_rate")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from costmill.functions.decimals import KG, YEN, ratio, total
+from costmill.functions.decimals import KG, ratio, total, yen
+from costmill.functions.sql import first_label, is_in
 from costmill.model import MATERIAL, OVERHEAD_ITEMS, cost_budgets, material_postings
+from costmill.operators.frames import extend, over, project, stack, summarize
 from costmill.operators.search_log import EXECUTE, INTERPRET
-from costmill.operators.skew import lookup, stack, with_running_total
+from costmill.operators.skew import lookup, with_running_total
 
 LEDGER_MONTH = ["posting_month", "factory_code"]
 # How long a user may take to confirm a search, and the longest pause within a session.
@@ -18,14 +19,15 @@ SESSION_GAP = "INTERVAL 30 MINUTES"
 
 def cost_totals(postings: DataFrame) -> DataFrame:
     """Postings and their amount per month, factory and item. A posting is late from the second month after its own."""
-    item = F.when(F.col("cost_item").isin(MATERIAL, *OVERHEAD_ITEMS), F.col("cost_item")).otherwise("other")
-    late = F.expr("date(loaded_at) >= add_months(posting_month, 2)")
-    return postings.groupBy(*LEDGER_MONTH, item.alias("item")).agg(
-        F.count("*").alias("postings"),
-        total("amount").alias("amount"),
-        F.count_if(late).alias("late_postings"),
-        total(F.when(late, F.col("amount"))).alias("late_amount"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    late = "date(loaded_at) >= add_months(posting_month, 2)"
+    return summarize(
+        extend(postings, item=f"if({is_in('cost_item', (MATERIAL, *OVERHEAD_ITEMS))}, cost_item, 'other')"),
+        [*LEDGER_MONTH, "item"],
+        postings="count(*)",
+        amount=total("amount"),
+        late_postings=f"count_if({late})",
+        late_amount=total(f"if({late}, amount, NULL)"),
+        last_loaded_at="max(loaded_at)",
     )
 
 
@@ -36,82 +38,58 @@ def lot_matches(postings: DataFrame, runs: DataFrame) -> DataFrame:
     streams would keep every posting and run for ever.
     """
     sides = stack(
-        material_postings(postings).selectExpr("lot_id", "amount", "loaded_at AS posted_at"),
-        runs.selectExpr("lot_id", "qty_kg", "loaded_at AS run_at"),
+        project(material_postings(postings), "lot_id", "amount", posted_at="loaded_at"),
+        project(runs, "lot_id", "qty_kg", run_at="loaded_at"),
     )
-    lots = (
-        sides.where("lot_id IS NOT NULL")
-        .groupBy("lot_id")
-        .agg(
-            F.count("posted_at").alias("postings"),
-            F.count("run_at").alias("runs"),
-            total("amount").alias("material_cost"),
-            total("qty_kg", KG).alias("qty_kg"),
-            F.greatest(F.min("posted_at"), F.min("run_at")).alias("both_seen_at"),
-        )
-    )
-    matched = F.expr("postings > 0 AND runs > 0")
-    return lots.select(
-        "lot_id",
-        F.when(matched, "matched").when(F.col("postings") > 0, "cost_only").otherwise("runs_only").alias("state"),
-        "postings",
-        "runs",
-        "material_cost",
-        "qty_kg",
-        F.when(matched, ratio("material_cost", "qty_kg")).alias("cost_per_kg"),
-        F.when(matched, F.col("both_seen_at")).alias("matched_at"),
+    matched = "count(posted_at) > 0 AND count(run_at) > 0"
+    return summarize(
+        sides.where("lot_id IS NOT NULL"),
+        ["lot_id"],
+        state=first_label({"matched": matched, "cost_only": "count(posted_at) > 0"}, "runs_only"),
+        postings="count(posted_at)",
+        runs="count(run_at)",
+        material_cost=total("amount"),
+        qty_kg=total("qty_kg", KG),
+        cost_per_kg=f"if({matched}, {ratio(total('amount'), total('qty_kg', KG))}, NULL)",
+        matched_at=f"if({matched}, greatest(min(posted_at), min(run_at)), NULL)",
     )
 
 
 def spending(postings: DataFrame) -> DataFrame:
     """The amount that came in at each moment, per month and factory."""
-    return postings.groupBy(*LEDGER_MONTH, "loaded_at").agg(total("amount").alias("amount"))
+    return summarize(postings, [*LEDGER_MONTH, "loaded_at"], amount=total("amount"))
 
 
 def budget_breaches(postings: DataFrame, budgets: DataFrame) -> DataFrame:
     """The factory-months whose spending ever passed a positive budget, and when it first did."""
-    limits = (
-        cost_budgets(budgets)
-        .groupBy(F.col("target_month").alias("posting_month"), "factory_code")
-        .agg(total("amount").alias("budget"))
-        .where("budget > 0")
-    )
+    lines = cost_budgets(budgets).withColumnRenamed("target_month", "posting_month")
+    limits = summarize(lines, LEDGER_MONTH, budget=total("amount")).where("budget > 0")
     running = with_running_total(spending(postings), LEDGER_MONTH, "loaded_at", "amount", "spent")
-    over_at = F.expr("if(spent > budget, loaded_at, NULL)")
-    return (
-        lookup(running, limits, LEDGER_MONTH, "inner")
-        .groupBy(*LEDGER_MONTH, "budget")
-        .agg(
-            F.min(over_at).alias("breached_at"),
-            F.min_by("spent", over_at).cast(YEN).alias("spent_at_breach"),
-            total("amount").alias("spent_final"),
-        )
-        .where("breached_at IS NOT NULL")
-        .withColumn("still_over", F.expr("spent_final > budget"))
-    )
+    over_at = "if(spent > budget, loaded_at, NULL)"
+    return summarize(
+        lookup(running, limits, LEDGER_MONTH, "inner"),
+        [*LEDGER_MONTH, "budget"],
+        breached_at=f"min({over_at})",
+        spent_at_breach=yen(f"min_by(spent, {over_at})"),
+        spent_final=total("amount"),
+        still_over="sum(amount) > budget",
+    ).where("breached_at IS NOT NULL")
 
 
 def confirmations(log: DataFrame) -> DataFrame:
     """Whether each request's interpretation was executed in time, too late or never, or is itself missing."""
-    events = log.where(F.col("stage").isin(INTERPRET, EXECUTE)).select("log_id", "request_id", "stage", "ts")
-    firsts = events.where(F.col("stage") == INTERPRET).groupBy("request_id").agg(F.min("ts").alias("interpreted_at"))
-    executed = F.col("stage") == EXECUTE
-    in_time = F.expr(f"ts BETWEEN interpreted_at AND interpreted_at + {CONFIRM_WITHIN}")
-    return (
-        lookup(events.distinct(), firsts, ["request_id"])
-        .groupBy("request_id", "interpreted_at")
-        .agg(F.min(F.when(executed & in_time, F.col("ts"))).alias("confirmed_at"), F.count_if(executed).alias("executions"))
-        .selectExpr(
-            "request_id",
-            """CASE WHEN interpreted_at IS NULL THEN 'orphan'
-                    WHEN confirmed_at IS NOT NULL THEN 'confirmed'
-                    WHEN executions > 0 THEN 'outside_window'
-                    ELSE 'abandoned' END AS outcome""",
-            "interpreted_at",
-            "confirmed_at",
-            "executions",
-        )
+    events = project(log.where(is_in("stage", (INTERPRET, EXECUTE))), "log_id", "request_id", "stage", "ts")
+    firsts = summarize(events.where(f"stage = '{INTERPRET}'"), ["request_id"], interpreted_at="min(ts)")
+    in_time = f"ts BETWEEN interpreted_at AND interpreted_at + {CONFIRM_WITHIN}"
+    requests = summarize(
+        lookup(events.distinct(), firsts, ["request_id"]),
+        ["request_id", "interpreted_at"],
+        confirmed_at=f"min(if(stage = '{EXECUTE}' AND {in_time}, ts, NULL))",
+        executions=f"count_if(stage = '{EXECUTE}')",
     )
+    outcomes = {"orphan": "interpreted_at IS NULL", "confirmed": "confirmed_at IS NOT NULL", "outside_window": "executions > 0"}
+    outcome = f"{first_label(outcomes, 'abandoned')} AS outcome"
+    return project(requests, "request_id", outcome, "interpreted_at", "confirmed_at", "executions")
 
 
 def sessions(log: DataFrame) -> DataFrame:
@@ -121,23 +99,17 @@ def sessions(log: DataFrame) -> DataFrame:
     The window then holds one row per slot, so a busy shared account is no larger than the calendar.
     """
     slot = ["user_email", "slot"]
-    events = log.select("log_id", "request_id", "user_email", "stage", "ts").withColumn(
-        "slot", F.expr(f"(ts - TIMESTAMP_NTZ '0001-01-01 00:00:00') div {SESSION_GAP}")
-    )
-    in_order = Window.partitionBy("user_email").orderBy("slot")
-    starts = (
-        events.groupBy(*slot)
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-        .withColumn("continues", F.col("first") <= F.lag("last").over(in_order) + F.expr(SESSION_GAP))
-        .select(*slot, F.max(F.expr("if(continues, NULL, first)")).over(in_order).alias("started_at"))
-    )
-    return (
-        lookup(events.distinct(), starts, slot, "inner")
-        .groupBy("user_email", "started_at")
-        .agg(
-            F.max("ts").alias("ended_at"),
-            F.count_distinct("request_id").alias("requests"),
-            F.count_if(F.col("stage") == INTERPRET).alias("interpretations"),
-            F.count_if(F.col("stage") == EXECUTE).alias("executions"),
-        )
+    slot_number = f"(ts - TIMESTAMP_NTZ '0001-01-01 00:00:00') div {SESSION_GAP}"
+    events = project(log, "log_id", "request_id", "user_email", "stage", "ts", slot=slot_number)
+    in_order = over(["user_email"], "slot")
+    slots = summarize(events, slot, opened="min(ts)", closed="max(ts)")
+    slots = extend(slots, continues=f"opened <= lag(closed) {in_order} + {SESSION_GAP}")
+    starts = project(slots, *slot, started_at=f"max(if(continues, NULL, opened)) {in_order}")
+    return summarize(
+        lookup(events.distinct(), starts, slot, "inner"),
+        ["user_email", "started_at"],
+        ended_at="max(ts)",
+        requests="count(DISTINCT request_id)",
+        interpretations=f"count_if(stage = '{INTERPRET}')",
+        executions=f"count_if(stage = '{EXECUTE}')",
     )

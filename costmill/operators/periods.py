@@ -6,11 +6,12 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costmill.catalog import MAX_MONTHS
-from costmill.functions.columns import ColumnOrName
-from costmill.functions.fiscal import FIRST_FISCAL_MONTH, fiscal_year, month_number
+from costmill.functions.fiscal import FIRST_FISCAL_MONTH, fiscal_year, month_from_number, month_number
+from costmill.functions.sql import case, literal, matches, once, record
+from costmill.functions.text import find_all
+from costmill.operators.frames import project
 
 DEFAULT_PERIOD = "last_month"
 
@@ -73,39 +74,37 @@ _FORMS = (
 )
 
 
-def with_months(rows: DataFrame, token: ColumnOrName, today: ColumnOrName, name: str = "months") -> DataFrame:
+def with_months(rows: DataFrame, token: str, today: str) -> DataFrame:
     """Add a struct of ``canonical``, ``start_month``, ``end_month`` and ``provisional`` for each token.
 
     A range is provisional if it includes today's month. The struct is null for an unknown token,
     an impossible month, and a span that is empty or longer than the catalog allows.
     """
-    cases = " ".join(
-        rf"WHEN token RLIKE r'\A{form.pattern}\z'"
-        f" THEN named_struct('first', {form.first}, 'last', {form.last}, 'canonical', {form.canonical})"
-        for form in _FORMS
+    inputs = project(
+        rows,
+        row="struct(*)",
+        token=token,
+        n=f"try_cast({find_all(token, '[0-9]+')} AS array<int>)",
+        now=month_number(today),
+        fy=fiscal_year(today),
     )
-    inputs = rows.select(
-        F.struct("*").alias("row"),
-        F.concat(token).alias("token"),
-        F.regexp_extract_all(token, F.lit("[0-9]+"), 0).try_cast("array<int>").alias("n"),
-        month_number(today).alias("now"),
-        fiscal_year(today).alias("fy"),
+    span = case(
+        (matches("token", rf"\A{form.pattern}\z"), record(first=form.first, last=form.last, canonical=form.canonical))
+        for form in _FORMS
     )
-    return inputs.selectExpr("row", "now", f"CASE {cases} END AS span").selectExpr(
-        "row.*",
-        f"""if(span.last - span.first + 1 BETWEEN 1 AND {MAX_MONTHS},
-               named_struct('canonical', span.canonical,
-                            'start_month', add_months(DATE '0001-01-01', span.first - 12),
-                            'end_month', add_months(DATE '0001-01-01', span.last - 12),
-                            'provisional', now BETWEEN span.first AND span.last),
-               NULL) AS {name}""",
+    months = record(
+        canonical="span.canonical",
+        start_month=month_from_number("span.first"),
+        end_month=month_from_number("span.last"),
+        provisional="now BETWEEN span.first AND span.last",
     )
+    valid = f"span.last - span.first + 1 BETWEEN 1 AND {MAX_MONTHS}"
+    return project(project(inputs, "row", "now", span=once(span)), "row.*", months=f"if({valid}, {months}, NULL)")
 
 
 def month_range(spark: SparkSession, token: str, today: date) -> MonthRange:
     """The months of one token. Spark folds this to a constant without running a job."""
-    row = spark.sql("VALUES (:token, date(:today)) AS t(token, today)", {"token": token, "today": today.isoformat()})
-    months = with_months(row, "token", "today").first().months
+    months = with_months(spark.sql("VALUES (?) AS asked(period)", [token]), "period", literal(today)).first().months
     if months is None:
         raise ValueError(f"{token!r} is not a period of 1 to {MAX_MONTHS} months")
     return MonthRange(months.start_month, months.end_month)

@@ -2,40 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costmill.functions.text import SPACE, lower_case, regex_literal, strip, without_spaces
-from costmill.operators.skew import lookup
+from costmill.functions.text import SPACE, lower_case, regex_literal, strip, substitute, without_spaces
+from costmill.operators.frames import project, summarize
 from costmill.operators.term_matching import with_occurrences
 
 MASK = "＊＊"
 
 
-def user_code(address: str, secret: str) -> Column:
-    """A code that is equal for addresses that are equal in lower case. Without ``secret`` it cannot be guessed back."""
-    return F.sha2(F.concat(F.lit(f"{secret}\n"), lower_case(address)), 224)
-
-
 def mask_questions(questions: DataFrame, customers: DataFrame, secret: str) -> DataFrame:
     """Questions with every staff name masked, however it is spaced, and a code in place of the user's address.
 
     A join finds the few names that each question can contain. Only those are made into that
-    row's pattern, longest first, so no task needs the whole list of staff.
+    row's pattern, longest first, so no task needs the whole list of staff. Codes are equal for
+    addresses that are equal in lower case, and cannot be guessed without ``secret``.
     """
-    staff = customers.select(
-        without_spaces("sales_staff_name").alias("term"),
-        F.regexp_replace(regex_literal(strip("sales_staff_name")), f"{SPACE}+", rf"\{SPACE}*+").alias("pattern"),
-    ).distinct()
-    found = with_occurrences(questions.select("log_id", without_spaces("question").alias("text")), "log_id", "text", staff)
-    patterns = (
-        lookup(found.select("log_id", F.explode(F.array_distinct("occurrences.term")).alias("term")), staff, ["term"])
-        .groupBy("log_id")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(length(term), pattern)), false).pattern, '|') AS names"))
+    any_spacing = substitute(regex_literal(strip("sales_staff_name")), f"{SPACE}+", rf"\{SPACE}*+")
+    staff = project(customers, term=without_spaces("sales_staff_name"), pattern=any_spacing).distinct()
+    found = with_occurrences(project(questions, "log_id", text=without_spaces("question")), "log_id", "text", staff)
+    patterns = summarize(
+        project(found, "log_id", term="explode(array_distinct(occurrences.term))").join(staff, "term"),
+        ["log_id"],
+        names="array_join(sort_array(collect_list(struct(length(term), pattern)), false).pattern, '|')",
     )
-    return questions.join(patterns, "log_id", "left").select(
+    return project(
+        questions.join(patterns, "log_id", "left").withColumn("secret", F.lit(secret)),
         "log_id",
-        user_code("user_email", secret).alias("user_code"),
-        F.coalesce(F.regexp_replace("question", F.col("names"), F.lit(MASK)), "question").alias("masked_question"),
-        F.expr("coalesce(regexp_count(question, names), 0) AS names_masked"),
+        user_code=f"sha2(concat(secret, '\n', {lower_case('user_email')}), 224)",
+        masked_question=f"coalesce(regexp_replace(question, names, '{MASK}'), question)",
+        names_masked="coalesce(regexp_count(question, names), 0)",
     )

@@ -5,19 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from costmill.functions.decimals import in_man, percent, ratio, rounded_quotient, signed_text, total
+from costmill.functions.sql import literal
 from costmill.functions.text import initials
 from costmill.model import FACTORY_MONTH, NO_BUDGET, OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
+from costmill.operators.frames import project, stack, summarize
 from costmill.operators.mart import MART_COLUMNS, RANK, VARIANCE
-from costmill.operators.skew import lookup, stack
+from costmill.operators.skew import lookup
 
 # The product code under which a whole factory's figures are quoted.
 WHOLE_FACTORY = "*"
 # What a report shows in place of a variance rate when there is no budget.
 NO_BUDGET_TEXT = "予算なし"
+# Month, factory, product, variance and its rate.
+ALERT_MESSAGE = "【原価アラート】%s %s %s 予算差異 %s円（%s）"
 
 # Figures that must be quoted with their sign.
 SIGNED_FIGURES = ("variance_man", "variance_pct", "cost_yoy_man", "cost_yoy_pct")
@@ -41,7 +44,7 @@ class Thresholds:
     min_rate: Decimal = Decimal("0.10")
 
 
-def product_figures() -> dict[str, Column]:
+def product_figures() -> dict[str, str]:
     """The figures of a mart row in display units, each rounded once from exact values."""
     return {
         **_budget_figures(),
@@ -51,137 +54,116 @@ def product_figures() -> dict[str, Column]:
         "prior_year_cost_man": in_man("prior_year_total_cost"),
         "cost_yoy_man": in_man("cost_yoy_amount"),
         "cost_yoy_pct": percent("cost_yoy_amount", "prior_year_total_cost"),
-        "rank": F.col(RANK),
+        "rank": RANK,
     }
 
 
-def factory_figures() -> dict[str, Column]:
+def factory_figures() -> dict[str, str]:
     """The figures of a ``factory_sums`` row in display units."""
-    counts = {name: F.col(name) for name in ("product_count", "over_budget_count", "no_budget_count")}
+    counts = {name: name for name in ("product_count", "over_budget_count", "no_budget_count")}
     return {**counts, **_budget_figures()}
 
 
 def factory_sums(mart: DataFrame) -> DataFrame:
     """Exact counts and sums per month and factory."""
-    status = F.col("cost_budget_status")
-    return mart.groupBy(*FACTORY_MONTH, "factory_name").agg(
-        F.count("*").alias("product_count"),
-        F.count_if(status == OVER_BUDGET).alias("over_budget_count"),
-        F.count_if(status == NO_BUDGET).alias("no_budget_count"),
-        *(total(name).alias(name) for name in ("total_cost", "budget_cost", VARIANCE)),
+    return summarize(
+        mart,
+        [*FACTORY_MONTH, "factory_name"],
+        product_count="count(*)",
+        over_budget_count=f"count_if(cost_budget_status = '{OVER_BUDGET}')",
+        no_budget_count=f"count_if(cost_budget_status = '{NO_BUDGET}')",
+        **{name: total(name) for name in ("total_cost", "budget_cost", VARIANCE)},
     )
 
 
 def factory_totals(mart: DataFrame) -> DataFrame:
     """The report's factory summary. The rate comes from the sums, never from the rows' rates."""
-    figures = (value.alias(name) for name, value in factory_figures().items())
-    return factory_sums(mart).select(*FACTORY_MONTH, "factory_name", *figures)
+    return project(factory_sums(mart), *FACTORY_MONTH, "factory_name", **factory_figures())
 
 
 def worst_products(mart: DataFrame, worst: int = WORST_COUNT) -> DataFrame:
     """The report's table of each factory's worst products, ties included, in display units."""
     figures = product_figures()
-    rank = figures.pop("rank")
-    table = mart.where(rank <= worst).select(
+    return project(
+        mart.where(f"{RANK} <= {worst:d}"),
         *FACTORY_MONTH,
         "factory_name",
-        rank.alias("rank"),
+        f"{figures.pop('rank')} AS rank",
         "product_code",
         "product_name",
         "customer_name",
         "cost_budget_status",
-        *(value.alias(name) for name, value in figures.items()),
+        **figures,
+        variance_pct_text=_variance_rate_text(),
     )
-    rate_text = F.concat(signed_text("variance_pct"), F.lit("%"))
-    return table.withColumn("variance_pct_text", F.coalesce(rate_text, F.lit(NO_BUDGET_TEXT)))
 
 
 def fact_sheets(mart: DataFrame) -> DataFrame:
     """One row per product and per factory in each month, with a map of the ``figures`` that may be quoted."""
 
-    def sheet(figures: dict[str, Column]) -> Column:
-        values = F.array(*(value.cast(FIGURE) for value in figures.values()))
-        return F.map_from_arrays(F.lit(list(figures)), values).alias("figures")
+    def sheet(figures: dict[str, str]) -> str:
+        values = ", ".join(f"cast({value} AS {FIGURE})" for value in figures.values())
+        return f"map_from_arrays({literal(figures.keys())}, array({values}))"
 
-    factories = factory_sums(mart).withColumn("product_code", F.lit(WHOLE_FACTORY))
     return stack(
-        mart.select(F.lit("product").alias("level"), *PRODUCT_MONTH, sheet(product_figures())),
-        factories.select(F.lit("factory").alias("level"), *PRODUCT_MONTH, sheet(factory_figures())),
+        project(mart, *PRODUCT_MONTH, level="'product'", figures=sheet(product_figures())),
+        project(
+            factory_sums(mart),
+            *FACTORY_MONTH,
+            product_code=literal(WHOLE_FACTORY),
+            level="'factory'",
+            figures=sheet(factory_figures()),
+        ),
     )
 
 
 def facts(mart: DataFrame) -> DataFrame:
     """``fact_sheets`` with one row per figure; a figure without a value keeps its row."""
-    return fact_sheets(mart).select("level", *PRODUCT_MONTH, F.explode("figures").alias("figure", "value"))
+    return project(fact_sheets(mart), "level", *PRODUCT_MONTH, "explode(figures) AS (figure, value)")
 
 
 def alerts(mart: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Mart rows among their factory's worst that pass the thresholds, each with a message."""
-    variance, budget = F.col(VARIANCE), F.col("budget_cost")
-    # variance / budget >= rate without dividing, so that a row exactly on the threshold counts.
-    bar = budget * F.lit(Decimal(str(thresholds.min_rate)))
-    rate_reached = F.when(budget > 0, variance >= bar).when(budget < 0, variance <= bar).otherwise(True)
-    message = F.format_string(
-        "【原価アラート】%s %s %s 予算差異 %s円（%s）",
-        F.date_format("target_month", "yyyy-MM"),
-        "factory_name",
-        "product_name",
-        signed_text(variance),
-        F.coalesce(F.concat(signed_text(percent(variance, budget)), F.lit("%")), F.lit(NO_BUDGET_TEXT)),
-    )
-    return mart.where((F.col(RANK) <= thresholds.worst) & (variance >= thresholds.min_amount) & rate_reached).select(
-        *FACTORY_MONTH,
-        "factory_name",
-        "product_code",
-        "product_name",
-        "cost_budget_status",
-        RANK,
-        VARIANCE,
-        "cost_budget_variance_rate",
-        message.alias("message"),
+    # The rate is tested without dividing, so that a row exactly on the threshold counts, as does one without budget.
+    passing = mart.where(
+        f"""{RANK} <= {thresholds.worst:d} AND {VARIANCE} >= {thresholds.min_amount}BD
+            AND ({VARIANCE} - budget_cost * {thresholds.min_rate}BD) * int(sign(budget_cost)) >= 0"""
     )
+    message = f"""format_string({literal(ALERT_MESSAGE)}, date_format(target_month, 'yyyy-MM'), factory_name,
+                                product_name, {signed_text(VARIANCE)}, {_variance_rate_text()})"""
+    names = ["factory_name", "product_code", "product_name", "cost_budget_status"]
+    return project(passing, *FACTORY_MONTH, *names, RANK, VARIANCE, "cost_budget_variance_rate", message=message)
 
 
 def export_rows(worst_rows: DataFrame, sums: DataFrame, customers: DataFrame) -> DataFrame:
     """Mart rows as they may leave the company: with their factory's variance, and staff by initials only."""
-    factories = sums.select(
-        *FACTORY_MONTH,
-        F.col(VARIANCE).alias("factory_variance_amount"),
-        ratio(VARIANCE, "budget_cost").alias("factory_variance_rate"),
-    )
-    staff = customers.select("customer_code", initials("sales_staff_name").alias("sales_staff_initials"))
-    return (
-        lookup(worst_rows, factories, FACTORY_MONTH)
-        .join(staff, "customer_code", "left")
-        .select(*MART_COLUMNS, "factory_variance_amount", "factory_variance_rate", "sales_staff_initials")
-    )
+    added = {"factory_variance_amount": VARIANCE, "factory_variance_rate": ratio(VARIANCE, "budget_cost")}
+    staff = project(customers, "customer_code", sales_staff_initials=initials("sales_staff_name"))
+    rows = lookup(worst_rows, project(sums, *FACTORY_MONTH, **added), FACTORY_MONTH).join(staff, "customer_code", "left")
+    return project(rows, *MART_COLUMNS, *added, "sales_staff_initials")
 
 
 def close_summary(mart: DataFrame, raised: DataFrame) -> DataFrame:
     """Per month and factory: totals, the number of alerts in ``raised`` and the worst product."""
-    worst = (
-        mart.where(F.col(RANK) == 1)
-        .groupBy(*FACTORY_MONTH)
-        .agg(F.min(F.struct("product_code", "product_name")).alias("worst"))
-    )
-    return (
-        factory_sums(mart)
-        .join(worst, FACTORY_MONTH)
-        .join(raised.groupBy(*FACTORY_MONTH).count(), FACTORY_MONTH, "left")
-        .selectExpr(
-            *FACTORY_MONTH,
-            "product_count",
-            "total_cost",
-            "budget_cost",
-            f"{VARIANCE} AS variance_amount",
-            "coalesce(count, 0) AS alert_count",
-            "worst.product_code AS worst_product_code",
-            "worst.product_name AS worst_product_name",
-        )
+    worst = f"min(if({RANK} = 1, struct(product_code, product_name), NULL))"
+    return summarize(
+        stack(mart, project(raised, *FACTORY_MONTH, alert="1")),
+        FACTORY_MONTH,
+        product_count="count(product_code)",
+        total_cost=total("total_cost"),
+        budget_cost=total("budget_cost"),
+        variance_amount=total(VARIANCE),
+        alert_count="count(alert)",
+        worst_product_code=f"{worst}.product_code",
+        worst_product_name=f"{worst}.product_name",
     )
 
 
-def _budget_figures() -> dict[str, Column]:
+def _variance_rate_text() -> str:
+    return f"coalesce({signed_text(percent(VARIANCE, 'budget_cost'))} || '%', {literal(NO_BUDGET_TEXT)})"
+
+
+def _budget_figures() -> dict[str, str]:
     return {
         "total_cost_man": in_man("total_cost"),
         "budget_cost_man": in_man("budget_cost"),

@@ -5,12 +5,13 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costmill.functions.fiscal import week_start
+from costmill.functions.sketches import distinct_sketch, quantiles
+from costmill.functions.sql import is_in
 from costmill.functions.text import lower_case, normalize
 from costmill.operators.conditions import is_mention, with_condition, with_period
-from costmill.operators.cost_statistics import QUANTILE_ACCURACY, SKETCH_BITS
+from costmill.operators.frames import extend, project, summarize
 from costmill.sources.scratch import checkpoint
 
 INTERPRET = "interpret"
@@ -19,66 +20,61 @@ EXECUTE = "execute"
 
 def records(log: DataFrame, stage: str | None, *columns: str) -> DataFrame:
     """``log_id`` and some columns of each record of a stage, or of all stages, once."""
-    rows = log if stage is None else log.where(F.col("stage") == stage)
-    return rows.select("log_id", *columns).distinct()
+    return project(log if stage is None else log.where(f"stage = '{stage}'"), "log_id", *columns).distinct()
 
 
 def latest_records(log: DataFrame, **stages: list[str]) -> DataFrame:
-    """Per ``request_id``, a struct for each named stage: ``ts``, ``log_id`` and the listed columns of its latest record."""
-    latest = (
-        F.max(F.when(F.col("stage") == stage, F.struct("ts", "log_id", *columns))).alias(stage)
+    """Per ``request_id`` and named stage, a struct of its latest record: ``ts``, ``log_id`` and the listed columns."""
+    latest = {
+        stage: f"max(if(stage = '{stage}', struct(ts, log_id, {', '.join(columns)}), NULL))"
         for stage, columns in stages.items()
-    )
-    return log.where(F.col("stage").isin(*stages)).groupBy("request_id").agg(*latest)
+    }
+    return summarize(log.where(is_in("stage", stages)), ["request_id"], **latest)
 
 
 def mentions(log: DataFrame) -> DataFrame:
     """Each ``dim`` and ``text`` that users typed as a filter, and how often."""
-    return (
-        with_condition(records(log, INTERPRET, "condition_json"))
-        .select(F.inline(F.filter("condition.filters", is_mention)))
-        .groupBy("dim", "text")
-        .agg(F.count("*").alias("mentions"))
-    )
+    interpreted = with_condition(records(log, INTERPRET, "condition_json"))
+    typed = project(interpreted, f"inline(filter(condition.filters, entry -> {is_mention('entry')}))")
+    return summarize(typed, ["dim", "text"], mentions="count(*)")
 
 
 def logged_periods(log: DataFrame) -> DataFrame:
     """The months that each logged condition meant on the day it was asked."""
-    answerable = with_condition(records(log, None, "ts", "condition_json")).where(
-        "condition IS NOT NULL AND condition.type IS DISTINCT FROM 'unsupported'"
-    )
-    return with_period(answerable, "ts").selectExpr("log_id", "months IS NOT NULL AS valid", "months.*")
+    conditions = with_condition(records(log, None, "ts", "condition_json"))
+    answerable = conditions.where("condition IS NOT NULL AND condition.type IS DISTINCT FROM 'unsupported'")
+    return project(with_period(answerable, "ts"), "log_id", "months IS NOT NULL AS valid", "months.*")
 
 
 def for_analysis(log: DataFrame) -> DataFrame:
     """Each record once, unchanged, with its date and the main parts of its condition as they were sent."""
-    return with_condition(log.distinct()).selectExpr(
-        *log.columns,
-        "date(ts) AS log_date",
-        "condition IS NOT NULL AS well_formed",
-        *(f"condition.{name}" for name in ("metric", "period", "compare", "group_by")),
-        "array_size(condition.filters) AS filter_count",
+    return project(
+        with_condition(log.distinct()),
+        "* EXCEPT (condition)",
+        log_date="date(ts)",
+        well_formed="condition IS NOT NULL",
+        **{name: f"condition.{name}" for name in ("metric", "period", "compare", "group_by")},
+        filter_count="array_size(condition.filters)",
     )
 
 
 def frequent_questions(log: DataFrame, min_share: Decimal = Decimal("0.005")) -> DataFrame:
     """The normalized questions that make up at least ``min_share`` of all, with exact counts."""
-    asked = records(log, INTERPRET, "question").select(normalize("question").alias("normalized"))
-    counts = checkpoint(asked.where("normalized != ''").groupBy("normalized").agg(F.count("*").alias("asked")))
-    counts = counts.withColumn("total", counts.select(F.sum("asked")).scalar())
-    return counts.where(F.col("asked") >= F.col("total") * min_share)
+    asked = project(records(log, INTERPRET, "question"), normalized=normalize("question"))
+    counts = checkpoint(summarize(asked.where("normalized != ''"), ["normalized"], asked="count(*)"))
+    return counts.withColumn("total", project(counts, "sum(asked)").scalar()).where(f"asked >= total * {min_share}BD")
 
 
 def weekly_latency(log: DataFrame) -> DataFrame:
     """Per week and stage: calls, estimated median and 95th percentile of their time, and estimated users."""
-    calls = records(log, None, "ts", "stage", "user_email", "elapsed_ms").withColumn("user", lower_case("user_email"))
-    return (
-        calls.groupBy(week_start("ts").alias("week_start"), "stage")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count("elapsed_ms").alias("timed"),
-            F.percentile_approx("elapsed_ms", [0.5, 0.95], QUANTILE_ACCURACY).alias("cuts"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user", SKETCH_BITS)).alias("users"),
-        )
-        .selectExpr("week_start", "stage", "calls", "timed", "cuts[0] AS p50_ms", "cuts[1] AS p95_ms", "users")
+    calls = records(log, None, "ts", "stage", "user_email", "elapsed_ms")
+    cuts = quantiles("elapsed_ms", 0.5, 0.95)
+    return summarize(
+        extend(calls, week_start=week_start("ts"), address=lower_case("user_email")),
+        ["week_start", "stage"],
+        calls="count(*)",
+        timed="count(elapsed_ms)",
+        p50_ms=f"{cuts}[0]",
+        p95_ms=f"{cuts}[1]",
+        users=f"hll_sketch_estimate({distinct_sketch('address')})",
     )

@@ -1,18 +1,18 @@
 """Edit-distance matching of spellings, as equi-joins on what is left when characters are taken out.
 
 ``texts`` has a distinct ``dim`` and ``normalized`` per row; ``names`` has ``dim``, ``name`` and
-the name's ``normalized`` form. Distances count code points.
+the name's ``normalized`` form. Distances count code points. Spark's size estimates do not see
+how these rows multiply, so the joins are hinted not to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from costmill.functions.text import windows
+from costmill.operators.frames import extend, first_rows, project, stack, summarize
 from costmill.operators.graph import connected_components
-from costmill.operators.skew import lookup, stack
+from costmill.operators.skew import lookup
 from costmill.sources.scratch import checkpoint
 
 MAX_DISTANCE = 2
@@ -20,15 +20,15 @@ MAX_DISTANCE = 2
 SHORT_FORM = 32
 
 _TEXT = ["dim", "normalized"]
+_PAIR = [*_TEXT, "candidate", "form"]
 
 
 def close_names(texts: DataFrame, names: DataFrame, count: int = 3) -> DataFrame:
     """For each text, exactly the ``count`` nearest names within two edits; ties go to the smaller name."""
-    texts, names = checkpoint(texts.select(*_TEXT)), checkpoint(_as_candidates(names))
-    distance = F.levenshtein("normalized", "form", MAX_DISTANCE)
-    close = _close_pairs(texts, names, count).select(*_TEXT, "candidate", distance.alias("distance"))
-    ranked = _first(close.where("distance >= 0").distinct(), _TEXT, ["distance", "candidate"], count)
-    return ranked.select(*_TEXT, "position", "candidate", "distance")
+    pairs = _close_pairs(checkpoint(project(texts, *_TEXT)), _as_candidates(names), count)
+    close = project(pairs, *_TEXT, "candidate", distance=f"levenshtein(normalized, form, {MAX_DISTANCE})")
+    ranked = first_rows(close.where("distance >= 0").distinct(), _TEXT, "distance, candidate", count)
+    return project(ranked, *_TEXT, "position", "candidate", "distance")
 
 
 def nearest_names(texts: DataFrame, names: DataFrame, per_signature: int = 2) -> DataFrame:
@@ -38,40 +38,34 @@ def nearest_names(texts: DataFrame, names: DataFrame, per_signature: int = 2) ->
     each character or pair of characters that they share in about the same place, so the work
     per text does not grow with the master.
     """
-    texts, names = checkpoint(texts.select(*_TEXT)), checkpoint(_as_candidates(names))
-    close = checkpoint(_nearest(_close_pairs(texts, names, 1)).where(F.col("distance") <= MAX_DISTANCE))
+    texts, names = checkpoint(project(texts, *_TEXT)), _as_candidates(names)
+    close = checkpoint(_nearest(_close_pairs(texts, names, 1)).where(f"distance <= {MAX_DISTANCE}"))
     signature = ["dim", "signature", "place"]
-    stand_ins = _first(_signatures(names, "form"), signature, [F.length("form"), "candidate"], per_signature)
+    stand_ins = first_rows(_signatures(names, "form"), signature, "length(form), candidate", per_signature)
     probes = _signatures(texts.join(close, _TEXT, "left_anti"), "normalized")
-    nearby = probes.withColumn("place", F.explode(F.expr("sequence(greatest(place - 2, 0), place + 3)")))
+    nearby = project(probes, *_TEXT, "signature", place="explode(sequence(greatest(place - 2, 0), place + 3))")
     return stack(close, _nearest(nearby.join(stand_ins.hint("merge"), signature)))
 
 
 def spelling_groups(spellings: DataFrame) -> DataFrame:
     """Group spellings that single edits connect without changing their digits.
 
-    Spellings that agree on both sides of one place are all one edit apart. Linking each to the
-    first of them connects the same spellings as linking every pair would.
+    Spellings that agree on both sides of one place, where none has a digit, are all one edit
+    apart. Linking each to the first of them connects the same spellings as linking every pair.
     """
-    spellings = checkpoint(spellings.withColumn("node", F.concat_ws(":", "dim", "normalized")))
-    gaps = (
-        spellings.selectExpr("*", "explode(sequence(0, length(normalized))) AS cut")
-        .selectExpr("*", "explode(if(substr(normalized, cut + 1, 1) RLIKE '[^0-9]', array(0, 1), array(0))) AS width")
-        .selectExpr("node", "cut", "unhex(md5(dim || ':' || overlay(normalized, '', cut + 1, width))) AS around")
-    )
-    hubs = gaps.groupBy("cut", "around").agg(F.min("node").alias("other"), F.count("*").alias("members"))
-    edges = lookup(gaps, hubs.where("members > 1").hint("merge"), ["cut", "around"], "inner")
-    members = checkpoint(connected_components(spellings, edges))
-    groups = members.groupBy("component").agg(
-        F.min("normalized").alias("group_label"),
-        F.count("*").alias("group_size"),
-        F.sum("mentions").alias("group_mentions"),
-    )
-    return lookup(members, groups, ["component"]).select(*_TEXT, "mentions", "group_label", "group_size", "group_mentions")
+    spellings = checkpoint(extend(spellings, node="dim || ':' || normalized"))
+    cuts = extend(spellings, cut="explode(sequence(1, length(normalized) + 1))")
+    cuts = extend(cuts, width="explode(if(substr(normalized, cut, 1) RLIKE '[^0-9]', array(0, 1), array(0)))")
+    gaps = project(cuts, "node", "cut", around="unhex(md5(dim || ':' || overlay(normalized, '', cut, width)))")
+    hubs = summarize(gaps, ["cut", "around"], other="min(node)", members="count(*)").where("members > 1")
+    members = connected_components(spellings, lookup(gaps, hubs.hint("merge"), ["cut", "around"], "inner"))
+    members = checkpoint(members)
+    group = {"group_label": "min(normalized)", "group_size": "count(*)", "group_mentions": "sum(mentions)"}
+    return project(lookup(members, summarize(members, ["component"], **group), ["component"]), *_TEXT, "mentions", *group)
 
 
 def _as_candidates(names: DataFrame) -> DataFrame:
-    return names.selectExpr("dim", "name AS candidate", "normalized AS form")
+    return project(names, "dim", candidate="name", form="normalized")
 
 
 def _close_pairs(texts: DataFrame, names: DataFrame, count: int) -> DataFrame:
@@ -81,60 +75,38 @@ def _close_pairs(texts: DataFrame, names: DataFrame, count: int) -> DataFrame:
     the same remainder from the same places are reached from the text by equally many edits, so
     only the first ``count`` of them can be among the best, however many there are. Of a long
     name's three thirds, two edits leave at least one intact.
-
-    Spark's size estimates do not see these explosions, hence the hints against broadcasting.
     """
-    short_names = _remainders(names.where(F.length("form") <= SHORT_FORM), "form")
-    short_names = _first(short_names, ["dim", "remainder", "first_cut", "second_cut"], ["candidate"], count)
-    short_texts = _remainders(texts.where(F.length("normalized") <= SHORT_FORM + MAX_DISTANCE), "normalized")
-
-    def third(text: str, shift: str) -> str:
-        return f"xxhash64(substr({text}, part * (size div 3) + 1 + {shift}, size div 3)) AS third"
-
-    shifts = f"explode(sequence(-{MAX_DISTANCE}, {MAX_DISTANCE}))"
-    long_names = (
-        names.where(F.length("form") > SHORT_FORM)
-        .selectExpr("*", "length(form) AS size", "explode(array(0, 1, 2)) AS part")
-        .selectExpr("*", third("form", "0"))
-    )
-    long_texts = (
-        texts.where(F.length("normalized") > SHORT_FORM - MAX_DISTANCE)
-        .selectExpr("*", f"{shifts} AS longer")
-        .selectExpr("*", "length(normalized) + longer AS size", f"{shifts} AS shift")
-        .selectExpr("*", "explode(array(0, 1, 2)) AS part")
-        .selectExpr("*", third("normalized", "shift"))
-    )
+    short_names = _remainders(names.where(f"length(form) <= {SHORT_FORM}"), "form")
+    short_names = first_rows(short_names, ["dim", "remainder", "first_cut", "second_cut"], "candidate", count)
+    short_texts = _remainders(texts.where(f"length(normalized) <= {SHORT_FORM + MAX_DISTANCE}"), "normalized")
+
+    def thirds(rows: DataFrame, text: str, slack: int) -> DataFrame:
+        nearby = f"explode(sequence(length({text}) - {slack}, length({text}) + {slack}))"
+        places = extend(rows, size=nearby, shift=f"explode(sequence(-{slack}, {slack}))", part="explode(array(0, 1, 2))")
+        return extend(places, third=f"xxhash64(substr({text}, part * (size div 3) + 1 + shift, size div 3))")
+
+    long_names = thirds(names.where(f"length(form) > {SHORT_FORM}"), "form", 0)
+    long_texts = thirds(texts.where(f"length(normalized) > {SHORT_FORM - MAX_DISTANCE}"), "normalized", MAX_DISTANCE)
     return stack(
-        short_texts.join(short_names.hint("merge"), ["dim", "remainder"]).select(*_TEXT, "candidate", "form"),
-        long_texts.join(long_names.hint("merge"), ["dim", "size", "part", "third"]).select(*_TEXT, "candidate", "form"),
+        project(short_texts.join(short_names.hint("merge"), ["dim", "remainder"]), *_PAIR),
+        project(long_texts.join(long_names.hint("merge"), ["dim", "size", "part", "third"]), *_PAIR),
     )
 
 
 def _remainders(rows: DataFrame, text: str) -> DataFrame:
     """Every way to delete up to two characters. A cut behind the end deletes nothing."""
-    return (
-        rows.selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS first_cut")
-        .selectExpr("*", f"overlay({text}, '', first_cut, 1) AS once")
-        .selectExpr("*", "explode(sequence(first_cut, length(once) + 1)) AS second_cut")
-        .selectExpr(*rows.columns, "first_cut", "second_cut", "overlay(once, '', second_cut, 1) AS remainder")
-    )
+    cut_once = extend(rows, first_cut=f"explode(sequence(1, length({text}) + 1))")
+    cut_twice = extend(cut_once, second_cut=f"explode(sequence(first_cut, greatest(length({text}), first_cut)))")
+    return extend(cut_twice, remainder=f"overlay(overlay({text}, '', first_cut, 1), '', second_cut, 1)")
 
 
 def _signatures(rows: DataFrame, text: str) -> DataFrame:
     """At each place: the character alone and with each of the next few. Place 0 has one that all texts share."""
-    return (
-        rows.selectExpr("*", f"posexplode(array('') || regexp_extract_all({text}, '(?s)(?=(.{{1,5}})).')) AS (place, ahead)")
-        .selectExpr("*", "explode(sequence(1, greatest(length(ahead), 1))) AS gap")
-        .selectExpr(*rows.columns, "place", "concat(left(ahead, 1), gap, substr(ahead, gap, 1)) AS signature")
-    )
+    places = project(rows, "*", f"posexplode(array('') || {windows(text, 5)}) AS (place, ahead)")
+    gaps = extend(places, gap="explode(sequence(1, greatest(length(ahead), 1)))")
+    return extend(gaps, signature="concat(left(ahead, 1), gap, substr(ahead, gap, 1))")
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:
-    best = F.min(F.struct(F.levenshtein("normalized", "form").alias("distance"), "candidate"))
-    return pairs.groupBy(*_TEXT).agg(best.alias("best")).select(*_TEXT, "best.candidate", "best.distance")
-
-
-def _first(rows: DataFrame, group: Sequence[str], order: Sequence, count: int) -> DataFrame:
-    """The first ``count`` rows of each group. Spark applies the limit in every task before it shuffles."""
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    best = summarize(pairs, _TEXT, best="min(struct(levenshtein(normalized, form) AS distance, candidate))")
+    return project(best, *_TEXT, "best.candidate", "best.distance")

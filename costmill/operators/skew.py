@@ -3,23 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costmill.operators.frames import extend, over, project, summarize
 from costmill.sources.scratch import checkpoint
 
+# The session setting for the most rows of one group that a single task is given.
 MAX_GROUP_ROWS = "spark.costmill.maxGroupRows"
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames, matched by column name, with nulls where a frame lacks a column.
-
-    Stacking and then aggregating does the work of a full outer join in one shuffle, and the
-    map-side partial aggregation shrinks hot keys before it.
-    """
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+DEFAULT_MAX_GROUP_ROWS = 500_000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,28 +22,22 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     which an aggregate on the join keys does not. Joining on the keys' hash as well gives it a
     shuffle of its own. A side that turns out small is still broadcast.
     """
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(per_key.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
-
-
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
+    route = f"hash({', '.join(keys)})"
+    return extend(rows, _route=route).join(extend(per_key, _route=route), [*keys, "_route"], how).drop("_route")
 
 
 def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
     """Whether any group is too large for one task. This reads ``rows``."""
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > max_group_rows(rows.sparkSession)
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    return not rows.groupBy(*group).count().where(f"count > {limit}").isEmpty()
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row. ``order`` is unique in a group; nothing is null."""
     rows = checkpoint(rows)
     if has_hot_group(rows, group):
-        return _running_total_in_bands(rows, group, order, amount, name)
-    return rows.withColumn(name, F.sum(amount).over(Window.partitionBy(*group).orderBy(order)))
+        return _running_total_in_bands(rows, group, F.asc(order), amount, name)
+    return extend(rows, **{name: f"sum({amount}) {over(group, order)}"})
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
@@ -58,34 +45,29 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> D
     rows = checkpoint(rows)
     if has_hot_group(rows, group):
         return lookup(rows, _ranked_values(rows, group, value, name).drop("count"), [*group, value])
-    return rows.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value))))
+    return extend(rows, **{name: f"rank() {over(group, f'{value} DESC')}"})
 
 
 def medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the exact median of a never-null double and ``group_rows``. Reads ``rows`` more than once."""
-    size = F.count("*").alias("group_rows")
     if not has_hot_group(rows, group):
-        return rows.groupBy(*group).agg(size, F.median(value).alias(name))
-    values = lookup(_ranked_values(rows, group, value, "_rank"), rows.groupBy(*group).agg(size), group)
+        return summarize(rows, group, group_rows="count(*)", **{name: f"median({value})"})
+    values = lookup(_ranked_values(rows, group, value, "_rank"), summarize(rows, group, group_rows="count(*)"), group)
     middle = values.where("_rank <= group_rows div 2 + 1 AND _rank + count > (group_rows + 1) div 2")
-    return middle.groupBy(*group, "group_rows").agg(F.avg(value).alias(name))
+    return summarize(middle, [*group, "group_rows"], **{name: f"avg({value})"})
 
 
 def _ranked_values(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    counts = rows.groupBy(*group, value).count()
-    counted = _running_total_in_bands(counts, group, F.desc(value), "count", name)
-    return counted.withColumn(name, F.col(name) - F.col("count") + 1)
+    counted = _running_total_in_bands(rows.groupBy(*group, value).count(), group, F.desc(value), "count", "_reached")
+    return project(counted, *group, value, "count", **{name: "_reached - count + 1"})
 
 
-def _running_total_in_bands(rows: DataFrame, group: Sequence[str], order, amount: str, name: str) -> DataFrame:
+def _running_total_in_bands(rows: DataFrame, group: Sequence[str], order: Column, amount: str, name: str) -> DataFrame:
     """Cut the sorted rows into even bands, sum within each, and add what the earlier bands carry over."""
-    banded = checkpoint(rows.repartitionByRange(*group, order).withColumn("_band", F.spark_partition_id()))
+    banded = checkpoint(extend(rows.repartitionByRange(*group, order), _band="spark_partition_id()"))
     band = [*group, "_band"]
-    earlier_bands = Window.partitionBy(*group).orderBy("_band")
-    carried = (
-        banded.groupBy(*band)
-        .agg(F.sum(amount).alias("_own"))
-        .select(*band, (F.sum("_own").over(earlier_bands) - F.col("_own")).alias("_carried"))
+    carried = project(
+        summarize(banded, band, _own=f"sum({amount})"), *band, _carried=f"sum(_own) {over(group, '_band')} - _own"
     )
     within_band = F.sum(amount).over(Window.partitionBy(*band).orderBy(order))
     return banded.join(carried, band).withColumn(name, F.col("_carried") + within_band).drop("_band", "_carried")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.jobs.verification import verify
-from costmill.operators import claims, commentary, mart, reports
+from costmill.operators import claims, commentary_rules, drafting, mart, reports
 from costmill.operators.allocation import product_costs
 from costmill.session import run_together
 from costmill.sources.documents import read_documents, write_documents
@@ -18,14 +18,14 @@ def write_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each factory's monthly and alert commentary, drafted from the two report tables."""
     rows = _mart(spark, data_dir)
     worst = checkpoint(reports.worst_products(rows))
-    return commentary.write_commentary(worst, reports.factory_totals(rows), reports.alerts(rows))
+    return drafting.write_commentary(worst, reports.factory_totals(rows), reports.alerts(rows))
 
 
 def read_commentary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commentary, filed as Markdown files and read back with the month that each name states."""
     folder = scratch_folder(spark, "commentary")
     write_documents(read_texts(spark, data_dir, "report_comments"), folder)
-    return read_documents(spark, folder)
+    return read_documents(spark, folder).drop("path")
 
 
 def verify_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +62,18 @@ def plain_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_commentary_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each factory's section has the four headings, covers its worst product and keeps to the worst ten."""
     ranked = mart.ranked_variances(product_costs(read_history(spark, data_dir)))
-    return commentary.check_sections(_documents(spark, data_dir), ranked)
+    return commentary_rules.check_sections(_documents(spark, data_dir), ranked)
 
 
 def review_commentary_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences that claim a false overrun, state a guess as fact or derive new quantities."""
     statuses = mart.with_budget_variance(product_costs(read_history(spark, data_dir)))
-    return commentary.review_wording(_documents(spark, data_dir), statuses)
+    return commentary_rules.review_wording(_documents(spark, data_dir), statuses)
 
 
 def commentary_spot_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A repeatable 5% sample of each month's files, for people to read."""
-    return commentary.spot_sample(claims.with_month(read_table(spark, data_dir, "report_comments")), seed)
+    return commentary_rules.spot_sample(claims.with_month(read_table(spark, data_dir, "report_comments")), seed)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

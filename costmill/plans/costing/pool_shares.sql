@@ -1,15 +1,15 @@
 -- Every share of every pool, rounded with whole-number arithmetic.
 WITH takers AS (
     SELECT 'material' AS kind, [lot_id] AS pool_key, target_month, factory_code, product_code,
-           NULL AS machine_code, coalesce(sum(qty_kg), 0) AS weight
+           NULL AS machine_code, coalesce(sum(qty_kg), 0)::DECIMAL(28, 3) AS weight
     FROM production_runs WHERE lot_id IS NOT NULL GROUP BY ALL
     UNION ALL
     SELECT 'overhead', [target_month::VARCHAR, factory_code], target_month, factory_code, product_code,
-           NULL, coalesce(sum(hours), 0)
+           NULL, coalesce(sum(hours), 0)::DECIMAL(28, 3)
     FROM production_runs GROUP BY ALL
     UNION ALL
     SELECT 'budget', [target_month::VARCHAR, factory_code, machine_code], target_month, factory_code, product_code,
-           machine_code, coalesce(sum(hours), 0)
+           machine_code, coalesce(sum(hours), 0)::DECIMAL(28, 3)
     FROM production_runs WHERE machine_code IS NOT NULL GROUP BY ALL
 ), pools AS (
     SELECT 'material' AS kind, [lot_id] AS pool_key, sum(amount) AS amount

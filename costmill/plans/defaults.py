@@ -7,6 +7,8 @@ TODAY = date(2026, 10, 25)
 LAST_CLOSED_MONTH = date(2026, 9, 1)
 # When the layers were last published; rows loaded since then are new to them.
 LAST_PUBLISHED = datetime(2026, 10, 1)
+# Classifiers learn from the questions asked before this day and are tried on the rest.
+TRAIN_BEFORE = date(2026, 8, 1)
 
 MAIN_FACTORY = "本社第一工場"
 MAIN_PRODUCTS = ("射出部材P01", "射出部材P02")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costmill.feeds import COST_FEED, FEEDS, HISTORY_FEEDS, PRODUCT_FEED, Feed
 from costmill.jobs import imports
@@ -35,7 +34,8 @@ def stage_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the ledger lines that the uploaded cost files would keep, add and remove."""
-    staged = uploads.staged_rows(_parsed_lines(spark, data_dir), COST_FEED)
+    files = read_texts(spark, data_dir, "upload_files").where(f"feed = '{COST_FEED.name}'")
+    staged = uploads.staged_rows(uploads.parse_lines(uploads.from_contents(files).lines), COST_FEED)
     return loading.preview_restatements(staged, read_table(spark, data_dir, "cost_postings"))
 
 
@@ -49,7 +49,7 @@ def import_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the product uploads through an inbox; returns the stored master and what changed in it."""
-    files = read_table(spark, data_dir, "upload_files").where(F.col("feed") == PRODUCT_FEED.name)
+    files = read_table(spark, data_dir, "upload_files").where(f"feed = '{PRODUCT_FEED.name}'")
     warehouse, inbox = _ready_to_import(data_dir, files, [PRODUCT_FEED], [PRODUCT_FEED.table])
     master = warehouse.table(PRODUCT_FEED.table)
     before = master.read()

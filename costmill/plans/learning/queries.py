@@ -1 +1,38 @@
 """Interpreting, classifying and grouping questions."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from costmill.jobs import learning
+from costmill.operators import interpretation, topics
+from costmill.operators.frames import stack
+from costmill.operators.search_log import INTERPRET, records
+from costmill.plans.defaults import TRAIN_BEFORE
+from costmill.plans.inputs import read_log
+from costmill.sources.tables import read_table
+from costmill.sources.warehouse import Warehouse
+
+
+def questions_to_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged question as a full search condition, or refused with a reason."""
+    log = read_log(spark, data_dir)
+    terms = stack(read_table(spark, data_dir, "search_terms"), interpretation.learned_metric_terms(log))
+    return interpretation.interpret(records(log, INTERPRET, "question"), terms)
+
+
+def learn_question_conditions(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """The metric, period kind, grouping and comparison of the later labelled questions, learnt from the earlier."""
+    return learning.learn_conditions(Warehouse.scratch(spark), read_table(spark, data_dir, "question_cases"), train_before)
+
+
+def learn_unsupported_questions(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """How likely each later labelled question has to be refused, learnt from the earlier."""
+    return learning.learn_refusals(Warehouse.scratch(spark), read_table(spark, data_dir, "question_cases"), train_before)
+
+
+def unsupported_question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics of refused questions: what the catalog should gain next."""
+    return topics.refused_topics(read_log(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costmill.functions.text import normalize
 from costmill.jobs import searches
 from costmill.operators import dictionary, names, similarity
+from costmill.operators.frames import project
 from costmill.operators.search_log import mentions
 from costmill.plans.defaults import TODAY
 from costmill.plans.inputs import read_directory, read_log
@@ -23,13 +24,14 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed name with the form in which its spelling variants compare equal."""
-    return mentions(read_log(spark, data_dir)).select("dim", "text", normalize("text").alias("normalized"), "mentions")
+    return project(mentions(read_log(spark, data_dir)), "dim", "text", normalized=normalize("text"), mentions="mentions")
 
 
 def canonicalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed short forms such as 'p5' in their official spelling, and whether that name exists."""
     numbered = names.with_numbered_name(normalize_mentions(spark, data_dir), read_directory(spark, data_dir))
-    return numbered.where("canonical IS NOT NULL").select("dim", "text", "canonical", "in_master", "mentions")
+    matching = numbered.where("canonical IS NOT NULL")
+    return project(matching, "dim", "text", "canonical", in_master="in_master IS TRUE", mentions="mentions")
 
 
 def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +42,18 @@ def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three nearest official names, within two edits, for each unresolved spelling."""
-    return similarity.close_names(_unresolved(spark, data_dir), read_directory(spark, data_dir).official_forms())
+    return similarity.close_names(*_unresolved_and_official(spark, data_dir))
 
 
 def approx_nearest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearest official name for each unresolved spelling, however far off."""
-    return similarity.nearest_names(_unresolved(spark, data_dir), read_directory(spark, data_dir).official_forms())
+    return similarity.nearest_names(*_unresolved_and_official(spark, data_dir))
 
 
 def cluster_unresolved_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved spellings grouped with their variants, so that each group is decided once."""
-    return similarity.spelling_groups(_unresolved(spark, data_dir))
+    spellings, _ = _unresolved_and_official(spark, data_dir)
+    return similarity.spelling_groups(spellings)
 
 
 def audit_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +72,6 @@ def merge_log_aliases(spark: SparkSession, data_dir: str, today: date = TODAY) -
     return searches.merge_log_aliases(warehouse, read_log(spark, data_dir), read_masters(spark, data_dir), today)
 
 
-def _unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return names.unresolved_spellings(mentions(read_log(spark, data_dir)), read_directory(spark, data_dir))
+def _unresolved_and_official(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    directory = read_directory(spark, data_dir)
+    return names.unresolved_spellings(mentions(read_log(spark, data_dir)), directory), directory.official

@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from costmill.catalog import CATALOG, MAX_RANKING, Metric, extended
+from costmill.catalog import CATALOG, MAX_RANKING, ORDER_COLUMNS, Metric, extended
+from costmill.operators.frames import project, stack
 from costmill.operators.mart import cost_view
 from costmill.operators.periods import month_range
 from costmill.operators.search import Scope, evaluate, evaluate_many, search, top_rows, totals
-from costmill.operators.skew import stack
 from costmill.plans.defaults import MAIN_CUSTOMER, MAIN_FACTORY, MAIN_PRODUCTS, TODAY
 from costmill.sources.scratch import checkpoint
 from costmill.sources.tables import read_books
@@ -53,7 +52,7 @@ def factory_customer_breakdown(spark: SparkSession, data_dir: str, today: date =
     """The first half-year's budget variance by factory and customer, and how many groups there were in all."""
     scope = Scope(month_range(spark, "fiscal_half(H1)", today), group_by=["factory", "customer"])
     groups = checkpoint(evaluate(_view(spark, data_dir), CATALOG["cost_budget_variance"], scope))
-    return top_rows(groups, scope).withColumn("group_count", groups.select(F.count("*")).scalar())
+    return top_rows(groups, scope).withColumn("group_count", project(groups, "count(*)").scalar())
 
 
 def metrics_vs_last_month(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -79,12 +78,8 @@ def product_rankings(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     """This fiscal year's top products by overrun, by its increase on last year, and by the rate of that increase."""
     scope = Scope(month_range(spark, "current_fiscal_year", today), group_by=["product"], compare="prev_year")
     groups = checkpoint(evaluate(_view(spark, data_dir), CATALOG["cost_budget_variance"], scope).drop("presence"))
-    return stack(
-        *(
-            top_rows(groups, scope, order_by, limit=MAX_RANKING).select(F.lit(order_by).alias("order_by"), "*")
-            for order_by in ("value", "diff", "rate")
-        )
-    )
+    rankings = {order_by: top_rows(groups, scope, order_by, limit=MAX_RANKING) for order_by in ORDER_COLUMNS}
+    return stack(*(project(rows, f"'{order_by}' AS order_by", "*") for order_by, rows in rankings.items()))
 
 
 def customer_variance_rate_ranking(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

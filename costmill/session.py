@@ -2,50 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-RECOMMENDED_SETTINGS = {
+# Settings that only a new session can take.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Decimal and text work is heavy per byte, so small shuffles still deserve every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # One mart plan has more generated classes than the default cache holds.
+    # One close has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that the library's plans count on, in any session.
+SESSION_DEFAULTS = {
+    # Split a hot join key even when that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Decimals, text and partitioned writes are heavy per byte, so small shuffles still deserve every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Of a key that a JSON object repeats, the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # No row is ever too late, so stream state is never evicted and belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_prepared: WeakSet[SparkSession] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("costmill").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier values back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """A session for the library; without ``master``, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("costmill").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return prepare((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply those of the ``SESSION_DEFAULTS`` that the session has not set itself. Reading a table does this."""
+    if spark not in _prepared:
+        for key, value in SESSION_DEFAULTS.items():
+            if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
+        _prepared.add(spark)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -53,6 +60,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
     Every action has ended when this returns or raises.
     """
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=12) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

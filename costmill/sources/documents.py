@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costmill.functions.markers import month_of_file
+from costmill.functions.text import find, substitute
+from costmill.operators.frames import project
 from costmill.sources.files import read_text_files, write_text_files
 
 # Documents are spread over this many subfolders, which are listed in parallel.
 SHELVES = 256
 
+_OWN_FOLDER = r"(?:\A|/)doc_id=(-?[0-9]+)/[^/]*\z"
+
 
 def write_documents(comments: DataFrame, folder: str) -> None:
     """Write each ``text`` as ``<shelf>/doc_id=<id>/<file_name>``, since many documents share a file name.
 
-    Only what no file name can hold is escaped: a slash, and a name that is empty or all dots.
+    Only what no file name can hold is escaped: a slash, and a name that is empty, '.' or '..'.
     """
-    name = F.expr(r"regexp_replace(replace(replace(file_name, '%', '%25'), '/', '%2F'), r'\A\.{0,2}\z', '$0%00')")
-    path = F.format_string("%d/doc_id=%d/%s", F.pmod("doc_id", F.lit(SHELVES)), "doc_id", name)
-    write_text_files(comments.select(path.alias("path"), "text"), folder)
+    name = substitute("replace(replace(file_name, '%', '%25'), '/', '%2F')", r"\A\.{0,2}\z", "$0%00")
+    path = f"concat(pmod(doc_id, {SHELVES}), '/doc_id=', doc_id, '/', {name})"
+    write_text_files(project(comments, "text", path=path), folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,11 +30,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``doc_id`` comes from the file's folder if that is called ``doc_id=<id>``, else from its path.
     """
-    files = read_text_files(spark, folder).selectExpr(
-        r"coalesce(try_cast(regexp_extract(path, r'(?:\A|/)doc_id=(-?[0-9]+)/[^/]*\z') AS bigint), xxhash64(path)) AS doc_id",
-        "replace(replace(replace(substring_index(path, '/', -1), '%00'), '%2F', '/'), '%25', '%') AS file_name",
+    files = project(
+        read_text_files(spark, folder),
+        "path",
         "text",
+        doc_id=f"coalesce(try_cast({find('path', _OWN_FOLDER, 1)} AS bigint), xxhash64(path))",
+        file_name="replace(replace(replace(substring_index(path, '/', -1), '%00'), '%2F', '/'), '%25', '%')",
     )
-    return files.withColumn("target_month", month_of_file("file_name")).selectExpr(
-        "doc_id", "file_name", "target_month IS NOT NULL AS name_ok", "target_month", "length(text) AS chars", "text"
-    )
+    month = month_of_file("file_name")
+    identity = ["doc_id", "path", "file_name"]
+    return project(files, *identity, name_ok=f"{month} IS NOT NULL", target_month=month, chars="length(text)", text="text")

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # How the name of a file starts while it is being written.
 _UNFINISHED = ".unfinished-"
@@ -36,6 +35,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def size(self, name: str) -> int:
+        """The length in bytes of a file, or of everything in a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def sizes(self) -> dict[str, int]:
         """The length in bytes of each file in the folder."""
         entries = self._fs.listStatus(self._at(""))
@@ -68,11 +71,6 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a scanned row came from, without the URI escapes that Spark adds."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
 def write_text_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``text`` as a UTF-8 file at its relative ``path`` under ``folder``.
 

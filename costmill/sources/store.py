@@ -13,10 +13,11 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from costmill.functions.sql import literal
+from costmill.operators.frames import extend, first_rows
 from costmill.sources.files import Folder
 
 
@@ -30,9 +31,9 @@ class Commit:
     mark: str | None = None
 
 
-def distinct_dates(rows: DataFrame, column: Column | str) -> list[str]:
+def distinct_dates(rows: DataFrame, day: str) -> list[str]:
     """The months or days that ``rows`` touch, as partition values. The calendar bounds their number."""
-    dates = rows.select(column).toDF("date").distinct().selectExpr("cast(date AS string)")
+    dates = rows.selectExpr(f"{day} AS day").distinct().selectExpr("string(day)")
     return sorted(row[0] for row in dates.collect())
 
 
@@ -62,7 +63,7 @@ class StoredTable:
         folders = commit.folders if partitions is None else self._holding(commit.folders, partitions)
         data = f"{self.folder.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in folders)).select(*schema.names)
+        return reader.parquet(*(f"{data}/{name}" for name in folders)).selectExpr(*schema.names)
 
     def overwrite(self, rows: DataFrame, partitions: Iterable | None = None, mark: str | None = None) -> None:
         """Replace the table, or only ``partitions``; one for which ``rows`` has nothing is emptied."""
@@ -136,8 +137,7 @@ class KeyedTable:
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(self.table.latest().folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"), F.desc("_live"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            rows = first_rows(rows, self.keys, "_revision DESC, _live DESC", 1)
         return rows.where("_live").select(*columns)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -151,4 +151,4 @@ class KeyedTable:
         self.table.append(changes)
 
     def _stamped(self, rows: DataFrame, live: bool) -> DataFrame:
-        return rows.withColumns({"_revision": F.lit(self.table.latest().version + 1), "_live": F.lit(live)})
+        return extend(rows, _revision=literal(self.table.latest().version + 1), _live=literal(live))

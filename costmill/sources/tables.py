@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.model import History, Masters
+from costmill.session import prepare
+from costmill.sources.files import Folder
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES, SCHEMAS
 
+# Parquet's usual row group, which is the least that one task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,12 +46,13 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() <= cores else table
+    too_few_splits = Folder(spark, data_dir).size(f"{name}.parquet") < cores * ROW_GROUP_BYTES
+    return table.repartition(cores, table.columns[0]) if too_few_splits else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """One input table as a stream: Parquet files added to its folder become micro-batches."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = prepare(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, because a file stream refuses the plain path of a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -6,11 +6,10 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from costmill.feeds import FEEDS
 from costmill.model import History, Masters
-from costmill.session import run_together
+from costmill.session import prepare, run_together
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES, PROVENANCE
 from costmill.sources.scratch import scratch_folder
 from costmill.sources.store import KeyedTable, StoredTable
@@ -42,7 +41,7 @@ class Warehouse:
     """Stored history, masters, published layers and job results under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
 
     @classmethod
@@ -66,6 +65,11 @@ class Warehouse:
     def masters(self) -> Masters:
         return Masters(*(self.table(name).read() for name in MASTER_TABLES))
 
+    def register_views(self, *names: str) -> None:
+        """Make the current state of tables available to ``spark.sql`` under their names."""
+        for name in names:
+            self.table(name).read().createOrReplaceTempView(name)
+
     def copy_in(self, data_dir: str, names: Iterable[str]) -> Warehouse:
         """Start the named tables from a folder of input tables. Tables that exist are left alone."""
         run_together(self.spark, [partial(self._copy_table, data_dir, name) for name in names])
@@ -77,5 +81,5 @@ class Warehouse:
             return
         rows = read_table(self.spark, data_dir, name)
         if any(feed.table == name for feed in FEEDS):
-            rows = rows.withColumns({column: F.lit(None).cast(kind) for column, kind in PROVENANCE.items()})
+            rows = rows.selectExpr("*", *(f"cast(NULL AS {kind}) AS {column}" for column, kind in PROVENANCE.items()))
         table.overwrite(rows)

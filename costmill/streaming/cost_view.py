@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costmill.model import FACTORY_MONTH, History, Masters
+from costmill.operators.frames import extend, project, stack
 from costmill.operators.mart import cost_view
 from costmill.operators.restatement import affected_factory_months, history_behind
-from costmill.operators.skew import stack
 from costmill.sources.scratch import materialize
 from costmill.sources.store import StoredTable, distinct_dates
 from costmill.sources.warehouse import Warehouse
@@ -29,16 +28,16 @@ def keep_cost_view(warehouse: Warehouse, streams: History, masters: Masters, eve
     }
 
     def as_history(rows: DataFrame) -> History:
-        return History(**{source: rows.where(F.col("source") == source).select(*columns[source]) for source in columns})
+        return History(**{source: project(rows.where(f"source = '{source}'"), *columns[source]) for source in columns})
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table("received_history")
-        table.append(batch.withColumn("batch_id", F.lit(batch_id)), mark=f"batch {batch_id}")
+        table.append(extend(batch, batch_id=f"{batch_id}L"), mark=f"batch {batch_id}")
         received = table.read()
-        arrived = received.where(F.col("batch_id") == batch_id)
+        arrived = received.where(f"batch_id = {batch_id}")
         merge_arrivals(warehouse.table("cost_view"), as_history(received), as_history(arrived), masters)
 
-    tagged = (rows.select(*columns[source], F.lit(source).alias("source")) for source, rows in streams._asdict().items())
+    tagged = (project(rows, *columns[source], source=f"'{source}'") for source, rows in streams._asdict().items())
     return start(warehouse, "cost_view", stack(*tagged), on_batch, every)
 
 

@@ -7,13 +7,13 @@ records is stored, and each batch recomputes just the requests or sessions that
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costmill.functions.text import lower_case
 from costmill.operators import monitors
+from costmill.operators.frames import project, stack, summarize
 from costmill.operators.monitors import SESSION_GAP
-from costmill.operators.skew import lookup, stack
+from costmill.operators.skew import lookup
 from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
 from costmill.streaming.runner import start
@@ -36,12 +36,12 @@ def keep_sessions(warehouse: Warehouse, log: DataFrame, every: str | None = None
     user = ["user_email"]
 
     def span(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*user).agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
+        return summarize(rows, user, since="min(started_at)", until="max(ended_at)")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         events, sessions = warehouse.table("session_events"), warehouse.keyed("search_sessions")
         events.append(batch, mark=f"batch {batch_id}")
-        arrived = batch.selectExpr(*user, "ts AS started_at", "ts AS ended_at")
+        arrived = project(batch, *user, started_at="ts", ended_at="ts")
         stale = None
         if sessions.exists():
             nearby = lookup(sessions.read(among=batch.select(*user).distinct()), span(arrived), user, "inner")
@@ -50,6 +50,6 @@ def keep_sessions(warehouse: Warehouse, log: DataFrame, every: str | None = None
         touched = lookup(events.read(), span(arrived), user, "inner").where("ts BETWEEN since AND until")
         sessions.upsert(monitors.sessions(touched), replacing=stale)
 
-    known_users = log.where("user_email IS NOT NULL").withColumn("user_email", lower_case("user_email"))
-    records = known_users.select("log_id", "request_id", "user_email", "stage", "ts")
+    known_users = log.where("user_email IS NOT NULL")
+    records = project(known_users, "log_id", "request_id", "stage", "ts", user_email=lower_case("user_email"))
     return start(warehouse, "search_sessions", records, on_batch, every)

@@ -46,3 +46,49 @@ AMBIGUOUS_TERMS = {
 }
 
 OUT_OF_SCOPE_MESSAGE = "「%s」は検索できません。調べられるのは、工場・製品・顧客・月ごとの原価と予算です。"
+
+# Ways to say a period, most specific first, each with the token that it stands for.
+_TO = r"\s*(?:[〜~-]|から)\s*"
+_FIRST_HALF, _SECOND_HALF = "の?上半?期", "の?下半?期"
+PERIOD_PHRASES = (
+    (rf"(\d{{4}})年(\d\d?)月{_TO}(\d{{4}})年(\d\d?)月", "range($1-$2,$3-$4)"),
+    (rf"(\d{{4}})年(\d\d?)月{_TO}(\d\d?)月", "range($1-$2,$1-$3)"),
+    (rf"(\d{{4}})年度?{_FIRST_HALF}", "fiscal_half($1,H1)"),
+    (rf"(\d{{4}})年度?{_SECOND_HALF}", "fiscal_half($1,H2)"),
+    (r"(\d{4})年度", "fiscal_year($1)"),
+    (r"(\d{4})年(\d\d?)月分?", "month($1-$2)"),
+    (r"(?<!\d)(\d\d)年(\d\d?)月分?", "month(20$1-$2)"),
+    (r"(?:直近|過去|ここ|この)(\d\d?)[かヶケカ]月間?", "last_n_months($1)"),
+    ("(?:直近|過去|ここ|この)半年間?", "last_n_months(6)"),
+    ("(?:直近|過去|ここ|この)[1一]年間?", "last_n_months(12)"),
+    (r"(?<![a-z\d])(\d\d?)月分?", "month($1)"),
+    (_FIRST_HALF, "fiscal_half(H1)"),
+    (_SECOND_HALF, "fiscal_half(H2)"),
+    ("今期|今年度|本年度|期初", "current_fiscal_year"),
+    ("(?:前期|昨年度|前年度)(?!と比|比|より)", "previous_fiscal_year"),
+    ("(?:今月|当月)分?", "this_month"),
+    ("(?:先月|前月)分?(?!と比|比|より)", "last_month"),
+)
+
+# Questions that no search can answer, by the reason given for refusing them.
+UNANSWERABLE = {
+    "cause_analysis": "なぜ|どうして|理由|原因|わけは|背景",
+    "forecast": "見込み|見通|予測|予想|この先|来[月期年]|なりそう",
+}
+
+# How many rows a ranking asks for; without a number it is one.
+RANKING = r"(?:上位|下位|トップ|ワースト|ベスト)(\d+)|(\d+)件|[一1]番|最も"
+SMALLEST_FIRST = "低い|少ない|小さい|下位|減った"
+# Rankings by the change instead of the value.
+BY_CHANGE = {"rate": "伸び率|増加率|増減率", "diff": "伸び|増え|増加|減った|減少"}
+# "Compared with the budget" asks for the variance, not for a comparison of periods.
+AGAINST_BUDGET = "予算と比|予算に対し"
+# Nouns that name the dimension of a ranking, as in "the top five products".
+DIMENSION_NOUNS = {"product": "製品|品目", "customer": "顧客|得意先", "factory": "工場|部門"}
+
+# What a name of each dimension looks like when the dictionary does not know it, in order of precedence.
+NAME_SHAPES = {
+    "factory": r"工場|第[\d一二三四五六七八九]|[\d一二三四五六七八九][工場]",
+    "customer": r"株式会社|\(株\)|納入|入先|顧客\d|(?:工業|産業|精機|機工|電装|器材|商事|テック|works)\z",
+    "product": r"[ァ-ヶ]{3}|[a-z\p{IsHan}]\d",
+}

@@ -1,0 +1,25 @@
+"""Every ready-made query that SQL can state returns what DuckDB returns, on tables with odd rows."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from costmill.plans import ready_made
+from costmill.plans.sql import sql_files, statement
+from tests.comparison import assert_same, run_sql
+
+QUERIES = {name: query for name, query in ready_made().items() if name in sql_files()}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started together: on tables this small each spends its time waiting."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda query=QUERIES[name]: query(spark, data_dir).toArrow()) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(name, results, data_dir):
+    assert_same(results[name].result(), run_sql(data_dir, statement(name)))
