@@ -94,7 +94,9 @@ def _filled(template: str) -> str:
     def quote(field: str) -> str:
         figure = field.removeprefix("factory.")
         token = signed_text(field) if figure in SIGNED_FIGURES else f"string({field})"
-        return marker(token, "factory_code", "product_code" if figure == field else literal(WHOLE_FACTORY), literal(figure))
+        # A product that has the whole factory's code cannot be quoted: its markers would mean the factory.
+        subject = f"nullif(product_code, '{WHOLE_FACTORY}')" if figure == field else literal(WHOLE_FACTORY)
+        return marker(token, "factory_code", subject, literal(figure))
 
     pieces = []
     for words, field, _, _ in Formatter().parse(template):

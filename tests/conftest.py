@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from costmill.operators.mart import variance_mart
 from costmill.session import build_session
+from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
 from tests.odd_rows import write_odd_tables
+from tests.worked_example import books
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +43,12 @@ def data_dir(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def worked_mart(spark):
+    """The mart of the worked example."""
+    return checkpoint(variance_mart(*books(spark)))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
