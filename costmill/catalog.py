@@ -7,7 +7,12 @@ from dataclasses import dataclass
 from types import MappingProxyType
 
 # The cost view column behind each dimension. Searches group by name, so codes that share one merge.
-DIMENSIONS = {"factory": "factory_name", "product": "product_name", "customer": "customer_name", "month": "target_month"}
+DIMENSIONS = {
+    "factory": "factory_name",
+    "product": "product_name",
+    "customer": "customer_name",
+    "month": "target_month",
+}
 # How many months back each comparison looks.
 COMPARISONS = {"prev_year": 12, "prev_month": 1}
 ORDER_COLUMNS = ("value", "diff", "rate")

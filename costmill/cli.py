@@ -59,7 +59,11 @@ def _follow(args: argparse.Namespace) -> None:
 
 def _close(args: argparse.Namespace) -> None:
     """Import the inbox, publish and reconcile the layers, and raise alerts."""
-    _show(close_books(_warehouse(args), _inbox(args), args.month, _thresholds(args)).orderBy("target_month", "factory_code"))
+    _show(
+        close_books(
+            _warehouse(args), _inbox(args), args.month, _thresholds(args)
+        ).orderBy("target_month", "factory_code")
+    )
 
 
 def _alerts(args: argparse.Namespace) -> None:
@@ -70,7 +74,7 @@ def _alerts(args: argparse.Namespace) -> None:
 def _search(args: argparse.Namespace) -> None:
     """Answer one search condition from the published cost view."""
     warehouse = _warehouse(args)
-    _show(search(warehouse.table("cost_view").read(), warehouse.masters(), args.condition, args.today))
+    _show(search(warehouse.table("cost_view").read(), args.condition, args.today, warehouse.masters()))
 
 
 def _report(args: argparse.Namespace) -> None:

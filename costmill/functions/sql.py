@@ -48,7 +48,8 @@ def first_label(rules: Mapping[str, str], otherwise: str | None = None) -> str:
 
 def all_labels(rules: Mapping[str, str]) -> str:
     """The sorted labels of all conditions that hold."""
-    return f"array_compact(array({', '.join(f'if({rules[label]}, {literal(label)}, NULL)' for label in sorted(rules))}))"
+    labels = ", ".join(f"if({rules[label]}, {literal(label)}, NULL)" for label in sorted(rules))
+    return f"array_compact(array({labels}))"
 
 
 def once(value: str) -> str:

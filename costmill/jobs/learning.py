@@ -9,9 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import project, summarize
 from costmill.functions.sql import literal
 from costmill.operators.classifier import QuestionClassifier
-from costmill.operators.frames import project, summarize
 from costmill.operators.periods import DEFAULT_PERIOD
 from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
@@ -27,7 +27,9 @@ class Target(NamedTuple):
 CONDITION_TARGETS = {
     "metric": Target("expected.metric", "total_cost"),
     "period_kind": Target(f"coalesce(substring_index(expected.period, '(', 1), '{DEFAULT_PERIOD}')", DEFAULT_PERIOD),
-    "group_by": Target("to_json(sort_array(array_distinct(array_compact(coalesce(expected.group_by, array())))))", "[]"),
+    "group_by": Target(
+        "to_json(sort_array(array_distinct(array_compact(coalesce(expected.group_by, array())))))", "[]"
+    ),
     "compare": Target("coalesce(expected.compare, 'none')", "none"),
     "uses_default": Target("string(coalesce(array_size(default_used), 0) > 0)", "false"),
 }
@@ -59,7 +61,9 @@ def _train_and_predict(
     warehouse: Warehouse, model: str, cases: DataFrame, targets: Mapping[str, Target], train_before: date
 ) -> DataFrame:
     """Predictions by the model as stored. Its held-out match rates are added to the table ``<model>_quality``."""
-    labelled = project(cases, "case_id", "question", "asked_on", **{name: target.label for name, target in targets.items()})
+    labelled = project(
+        cases, "case_id", "question", "asked_on", **{name: target.label for name, target in targets.items()}
+    )
     earlier, later = (labelled.where(f"asked_on {side} {literal(train_before)}") for side in ("<", ">="))
     version = f"models/{model}-{uuid.uuid4().hex}"
     fallbacks = {name: target.fallback for name, target in targets.items()}

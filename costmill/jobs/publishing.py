@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import project, stack
 from costmill.model import History, Masters, sales_budgets
 from costmill.operators import mart, restatement
 from costmill.operators.allocation import product_costs
-from costmill.operators.frames import project, stack
 from costmill.session import run_together
 from costmill.sources.scratch import checkpoint
 from costmill.sources.store import distinct_dates

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import project
 from costmill.model import PRODUCT_MONTH, WORST_COUNT
 from costmill.operators import drafting, reports
-from costmill.operators.frames import project
 from costmill.operators.mart import RANK, in_months
 from costmill.session import run_together
 from costmill.sources.files import write_text_files

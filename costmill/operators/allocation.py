@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, project, stack, summarize
 from costmill.functions.decimals import HOURS, KG, or_zero, rounded_quotient, total, yen
 from costmill.model import (
     FACTORY_MONTH,
@@ -21,7 +22,6 @@ from costmill.model import (
     material_postings,
     overhead_postings,
 )
-from costmill.operators.frames import extend, project, stack, summarize
 from costmill.operators.skew import lookup
 
 
@@ -54,7 +54,9 @@ def lot_shares(postings: DataFrame, runs: DataFrame) -> DataFrame:
 def allocate_material(postings: DataFrame, runs: DataFrame) -> DataFrame:
     """Material cost and the number of lots of every product-month with production."""
     shares = stack(lot_shares(postings, runs), project(runs.where("lot_id IS NULL"), *PRODUCT_MONTH))
-    return summarize(shares, PRODUCT_MONTH, lot_count="count(lot_id)", direct_material_cost=total("direct_material_cost"))
+    return summarize(
+        shares, PRODUCT_MONTH, lot_count="count(lot_id)", direct_material_cost=total("direct_material_cost")
+    )
 
 
 def allocate_overhead(postings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -90,7 +92,9 @@ def product_costs(history: History) -> DataFrame:
         "hours": total("hours", HOURS),
         "sales_amount": total("amount"),
     }
-    pooled = lookup(summarize(parts, PRODUCT_MONTH, **sums), overhead_pools(history.postings, history.runs), FACTORY_MONTH)
+    pooled = lookup(
+        summarize(parts, PRODUCT_MONTH, **sums), overhead_pools(history.postings, history.runs), FACTORY_MONTH
+    )
     costs = project(pooled, *PRODUCT_MONTH, *sums, indirect_cost=_share())
     return extend(costs, total_cost=yen("direct_material_cost + indirect_cost"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -13,8 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costmill.frames import extend, first_rows, project
 from costmill.functions.text import SPACE, fold, substitute, windows
-from costmill.operators.frames import extend, first_rows, project
 from costmill.session import run_together
 from costmill.sources.files import Folder
 from costmill.sources.scratch import checkpoint
@@ -23,6 +24,8 @@ GRAM_LENGTH = 4
 # The model's size is bounded: n-grams must be in this share of the questions, and a target has this many labels.
 MIN_GRAM_SHARE = 0.002
 MAX_LABELS = 64
+# Every step of the optimiser is a job, so a task should have enough examples to be worth starting.
+EXAMPLES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,9 @@ class QuestionClassifier:
         """
         examples = checkpoint(project(examples, *fallbacks, grams=_grams()))
         counts = examples.unpivot([], list(fallbacks), "target", "label").groupBy("target", "label").count()
-        seen = sorted(first_rows(counts, ["target"], "count DESC, label", MAX_LABELS).collect(), key=lambda row: row.position)
+        seen = sorted(
+            first_rows(counts, ["target"], "count DESC, label", MAX_LABELS).collect(), key=lambda row: row.position
+        )
         labels = {name: [row.label for row in seen if row.target == name] or [fallbacks[name]] for name in fallbacks}
         open_targets = [name for name in labels if len(labels[name]) > 1]
         if not open_targets:
@@ -49,8 +54,10 @@ class QuestionClassifier:
 
         size = sum(row["count"] for row in seen) / len(labels)
         min_questions = max(2, round(size * MIN_GRAM_SHARE))
-        vectorizer = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=min_questions).fit(examples)
-        vectors = vectorizer.transform(examples)
+        vectorizer = CountVectorizer(
+            inputCol="grams", outputCol="features", binary=True, minDF=min_questions
+        ).fit(examples)
+        vectors = checkpoint(vectorizer.transform(examples).drop("grams")).coalesce(math.ceil(size / EXAMPLES_PER_TASK))
 
         def fit(name: str) -> LogisticRegressionModel:
             numbered = vectors.withColumn("label", F.array_position(F.lit(labels[name]), F.col(name)) - 1)
@@ -80,7 +87,9 @@ class QuestionClassifier:
         if not open_targets:
             return cls(labels, None, {})
         loaders = [partial(LogisticRegressionModel.load, f"{folder}/{name}") for name in open_targets]
-        vectorizer, *models = run_together(spark, [partial(CountVectorizerModel.load, f"{folder}/vectorizer"), *loaders])
+        vectorizer, *models = run_together(
+            spark, [partial(CountVectorizerModel.load, f"{folder}/vectorizer"), *loaders]
+        )
         return cls(labels, vectorizer, dict(zip(open_targets, models)))
 
     def predict(self, questions: DataFrame, key: str) -> DataFrame:
@@ -97,7 +106,9 @@ class QuestionClassifier:
         # Rounding removes the last-digit noise of distributed sums, so a rerun decides the same.
         odds = {f"{name}_odds": f"transform_values({name}_odds, (label, p) -> round(p, 6))" for name in self.labels}
         likeliest = "array_max(transform(map_entries({}_odds), entry -> struct(entry.value, entry.key AS label))).label"
-        return extend(project(rows.select(key, *columns), key, **odds), **{name: likeliest.format(name) for name in self.labels})
+        return extend(
+            project(rows.select(key, *columns), key, **odds), **{name: likeliest.format(name) for name in self.labels}
+        )
 
 
 def _grams() -> str:

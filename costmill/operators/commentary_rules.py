@@ -6,12 +6,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, project, summarize
 from costmill.functions.markers import MARKER, readable, without_markers
 from costmill.functions.sql import literal, matches, once
 from costmill.functions.text import find, find_all, strip
 from costmill.model import OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
 from costmill.operators.claims import extract_claims
-from costmill.operators.frames import extend, project, summarize
 from costmill.operators.mart import RANK
 from costmill.operators.skew import lookup, with_rank
 from costmill.sources.scratch import checkpoint
@@ -38,7 +38,9 @@ DERIVED = (
 def check_sections(documents: DataFrame, mart: DataFrame) -> DataFrame:
     """For each factory's section: whether it has the four headings, and which ranks its products have."""
     section = ["doc_id", "section_no"]
-    parts = project(documents, "doc_id", "target_month", "posexplode(split('\n' || text, '\n(?=■)')) AS (section_no, text)")
+    parts = project(
+        documents, "doc_id", "target_month", "posexplode(split('\n' || text, '\n(?=■)')) AS (section_no, text)"
+    )
     codes = find_all("substring_index(text, '\n', 1)", "（([0-9]+)）", 1)
     headings = find_all("text", f"\n({'|'.join(HEADINGS)})", 1)
     sections = extend(
@@ -49,7 +51,9 @@ def check_sections(documents: DataFrame, mart: DataFrame) -> DataFrame:
     claims = extract_claims(sections, [*section, "target_month", "section_factory"])
     cited = project(claims.where("factory_code = section_factory"), *section, *PRODUCT_MONTH).distinct()
     ranks = summarize(
-        cited.join(mart, PRODUCT_MONTH), section, cited="count(*)", outside=f"count_if({RANK} > {WORST_COUNT})", top=f"min({RANK})"
+        cited.join(
+            mart, PRODUCT_MONTH
+        ), section, cited="count(*)", outside=f"count_if({RANK} > {WORST_COUNT})", top=f"min({RANK})"
     )
     return project(
         sections.join(ranks, section, "left"),
@@ -76,15 +80,17 @@ def review_wording(documents: DataFrame, mart: DataFrame) -> DataFrame:
         sentence_no="index + 1",
         prose=once(without_markers("text")),
     )
+    stated = find("prose", f"{CERTAINTY}|{CAUSE}")
     phrases = {
         "false_overrun": find("prose", OVERRUN),
-        "guess_as_fact": f"if({matches('prose', HEDGE)}, {find('prose', CERTAINTY)}, {find('prose', f'{CERTAINTY}|{CAUSE}')})",
+        "guess_as_fact": f"if({matches('prose', HEDGE)}, {find('prose', CERTAINTY)}, {stated})",
         "derived_quantity": find("prose", DERIVED),
     }
     by_rule = extend(sentences, **phrases).unpivot([*sentence, "target_month", "text"], list(phrases), "rule", "phrase")
     suspects = checkpoint(by_rule.where("phrase != ''"))
-    quoted = extract_claims(suspects.where("rule = 'false_overrun'"), [*sentence, "target_month"]).join(mart, PRODUCT_MONTH)
-    statuses = summarize(quoted, sentence, none_over=f"every(cost_budget_status != '{OVER_BUDGET}')")
+    quoted = extract_claims(suspects.where("rule = 'false_overrun'"), [*sentence, "target_month"])
+    none_over = f"every(cost_budget_status != '{OVER_BUDGET}')"
+    statuses = summarize(quoted.join(mart, PRODUCT_MONTH), sentence, none_over=none_over)
     faults = suspects.join(statuses, sentence, "left").where("rule != 'false_overrun' OR none_over")
     return project(faults, *sentence, "rule", "phrase", sentence=strip(readable("text")))
 
@@ -95,7 +101,11 @@ def spot_sample(documents: DataFrame, seed: int, share: Decimal = Decimal("0.05"
     The draw follows a hash of the seed and the ``doc_id``, so row order and retries do not change it.
     """
     tickets = project(
-        documents, "doc_id", "target_month", stratum="coalesce(string(target_month), '')", ticket=f"xxhash64({seed:d}L, doc_id)"
+        documents,
+        "doc_id",
+        "target_month",
+        stratum="coalesce(string(target_month), '')",
+        ticket=f"xxhash64({seed:d}L, doc_id)",
     )
     sizes = summarize(tickets, ["stratum"], month_docs="count(*)", sample_size=f"bigint(ceil(count(*) * {share}BD))")
     drawn = lookup(with_rank(tickets, ["stratum"], "ticket", "draw"), sizes, ["stratum"]).where("draw <= sample_size")

@@ -14,16 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from costmill.catalog import CATALOG, COMPARISONS, DIMENSIONS, MAX_GROUP_BY, MAX_RANKING, ORDER_COLUMNS, Catalog
+from costmill.frames import extend, project
 from costmill.functions.json_values import as_array, as_number, as_object, as_string, parse
 from costmill.functions.sql import all_labels, case, first_label, is_in, literal, once, record
 from costmill.model import NAMED_DIMENSIONS, Masters
-from costmill.operators.frames import extend, project
 from costmill.operators.periods import DEFAULT_PERIOD, with_months
 from costmill.session import prepare
 
 KEYS = ("metric", "period", "filters", "group_by", "compare", "order", "limit")
 # An interpreter adds its own "type" and the "metric_term" that it saw, or the "reason" for a refusal.
 _TEXT_KEYS = ("type", "reason", "metric_term", "metric", "period", "compare")
+_WELL_FORMED = f"entry -> entry.size = 2 AND {is_in('entry.dim', NAMED_DIMENSIONS)} AND entry.value IS NOT NULL"
 
 
 def with_condition(rows: DataFrame, text: str = "condition_json", name: str = "condition") -> DataFrame:
@@ -68,14 +69,20 @@ def catalog_violations(catalog: Catalog = CATALOG) -> dict[str, str]:
 
     def allowed(part: str, usual: tuple[str, ...]) -> str:
         special = (metric for metric in catalog.values() if getattr(metric, part) != usual)
-        return case(((f"condition.metric = {literal(m.id)}", literal(getattr(m, part))) for m in special), literal(usual))
+        return case(
+            ((f"condition.metric = {literal(m.id)}", literal(getattr(m, part))) for m in special), literal(usual)
+        )
 
     known_groups = f"array_intersect(condition.group_by, {allowed('dimensions', tuple(DIMENSIONS))})"
     return {
         "bad_metric": f"{is_in('condition.metric', catalog)} IS NOT TRUE",
         "bad_period": "months IS NULL",
-        "bad_group_by": _breaks("group_by", f"size(condition.group_by) <= {MAX_GROUP_BY} AND {known_groups} = condition.group_by"),
-        "bad_compare": _breaks("compare", f"array_contains({allowed('comparisons', tuple(COMPARISONS))}, condition.compare)"),
+        "bad_group_by": _breaks(
+            "group_by", f"size(condition.group_by) <= {MAX_GROUP_BY} AND {known_groups} = condition.group_by"
+        ),
+        "bad_compare": _breaks(
+            "compare", f"array_contains({allowed('comparisons', tuple(COMPARISONS))}, condition.compare)"
+        ),
     }
 
 
@@ -84,32 +91,25 @@ def has_bad_mention() -> str:
     return _breaks("filters", f"forall(condition.filters, entry -> {is_mention('entry')})")
 
 
-def audit(requests: DataFrame, key: str, masters: Masters, catalog: Catalog = CATALOG) -> DataFrame:
+def audit(requests: DataFrame, key: str, masters: Masters | None, catalog: Catalog = CATALOG) -> DataFrame:
     """Add ``violations``, ``valid`` and ``shape`` to confirmed requests that went through ``with_period``.
 
-    ``key`` identifies a request.
+    ``key`` identifies a request. Without ``masters``, filter values are not looked up.
     """
-    well_formed = f"entry -> entry.size = 2 AND {is_in('entry.dim', NAMED_DIMENSIONS)} AND entry.value IS NOT NULL"
     good_order = f"""condition.order_size = 2 AND condition.order_dir IN ('asc', 'desc')
                      AND {is_in("condition.order_by", ORDER_COLUMNS)}
                      AND (condition.order_by = 'value' OR {_given("compare")})"""
     rules = {
         **catalog_violations(catalog),
         "unknown_key": f"size(array_except(condition.keys, {literal(KEYS)})) > 0",
-        "bad_filter": _breaks("filters", f"forall(condition.filters, {well_formed})"),
+        "bad_filter": _breaks("filters", f"forall(condition.filters, {_WELL_FORMED})"),
         "bad_order": _breaks("order", good_order),
         "bad_limit": _breaks("limit", f"condition.limit BETWEEN 1 AND {MAX_RANKING} AND condition.limit % 1 = 0"),
     }
-    checked = extend(requests, broken=once(f"if(condition IS NULL, array('bad_json'), {all_labels(rules)})"))
-
-    values = project(requests, key, f"inline(filter(condition.filters, {well_formed}))")
-    unknown = values.join(project(masters.entries(), "dim", value="name"), ["dim", "value"], "left_anti")
-    audited = project(
-        checked.join(project(unknown, key, unknown="true").distinct(), key, "left"),
-        "* EXCEPT (broken, unknown)",
-        violations="if(unknown, sort_array(array_append(broken, 'unknown_value')), broken)",
-    )
-    return extend(audited, valid="size(violations) = 0", shape=f"if(size(violations) = 0, {shape('condition.')}, NULL)")
+    audited = extend(requests, violations=once(f"if(condition IS NULL, array('bad_json'), {all_labels(rules)})"))
+    if masters is not None:
+        audited = _with_unknown_values(audited, key, masters)
+    return extend(extend(audited, valid="size(violations) = 0"), shape=f"if(valid, {shape('condition.')}, NULL)")
 
 
 def shape(prefix: str = "") -> str:
@@ -123,6 +123,14 @@ def shape(prefix: str = "") -> str:
     return first_label(shapes, "aggregate")
 
 
+def _with_unknown_values(audited: DataFrame, key: str, masters: Masters) -> DataFrame:
+    values = project(audited, key, f"inline(filter(condition.filters, {_WELL_FORMED}))")
+    unknown = values.join(project(masters.entries(), "dim", value="name"), ["dim", "value"], "left_anti")
+    flagged = audited.join(project(unknown, key, unknown="true").distinct(), key, "left")
+    violations = "if(unknown, sort_array(array_append(violations, 'unknown_value')), violations)"
+    return project(flagged, "* EXCEPT (violations, unknown)", violations=violations)
+
+
 def _given(key: str) -> str:
     return f"array_contains(condition.given, '{key}')"
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import aggregate, extend, over, project, stack, summarize
 from costmill.functions.decimals import KG, ratio, rounded_quotient, total, yen
 from costmill.functions.fiscal import fiscal_half, fiscal_year, month_number
 from costmill.model import FACTORY_MONTH, OVER_BUDGET, PRODUCT_MONTH, sales_budgets
-from costmill.operators.frames import aggregate, extend, over, project, stack, summarize
 from costmill.operators.mart import RANK, VARIANCE, with_year_earlier
 from costmill.sources.scratch import checkpoint
 

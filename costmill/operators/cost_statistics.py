@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import aggregate, extend, project, summarize
 from costmill.functions.decimals import ratio
 from costmill.functions.fiscal import fiscal_year
 from costmill.functions.sketches import distinct_sketch, quantiles
 from costmill.functions.sql import literal
 from costmill.model import FACTORY_MONTH, PRODUCT_MONTH
 from costmill.operators.allocation import overhead_pools
-from costmill.operators.frames import aggregate, extend, project, summarize
 from costmill.operators.skew import lookup, medians
 from costmill.sources.scratch import checkpoint
 

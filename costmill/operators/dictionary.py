@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import project, summarize
 from costmill.functions.sql import all_labels, first_label, literal
 from costmill.functions.text import normalize
-from costmill.operators.frames import project, summarize
 from costmill.operators.graph import follow_chains
 from costmill.operators.names import Directory
 

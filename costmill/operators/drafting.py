@@ -6,12 +6,12 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, first_rows, project, stack
 from costmill.functions.decimals import signed_text
 from costmill.functions.markers import BARE_NUMBER, marker, without_labels
 from costmill.functions.sql import case, literal, matches, once
 from costmill.model import FACTORY_MONTH, NO_BUDGET, OVER_BUDGET, PRODUCT_MONTH
 from costmill.operators.commentary_rules import HEADINGS
-from costmill.operators.frames import extend, first_rows, project, stack
 from costmill.operators.reports import SIGNED_FIGURES, WHOLE_FACTORY
 
 _OVER = f"cost_budget_status = '{OVER_BUDGET}'"
@@ -72,7 +72,9 @@ def write_commentary(worst: DataFrame, totals: DataFrame, alerts: DataFrame) ->
     and with its marker, so the drafts pass verification. Causes are only ever offered as guesses.
     """
     leaders = first_rows(worst, FACTORY_MONTH, "rank, product_code", 1)
-    subjects = stack(extend(leaders, kind="'monthly'"), extend(worst.join(alerts, PRODUCT_MONTH, "left_semi"), kind="'alert'"))
+    subjects = stack(
+        extend(leaders, kind="'monthly'"), extend(worst.join(alerts, PRODUCT_MONTH, "left_semi"), kind="'alert'")
+    )
     subjects = extend(
         subjects.join(project(totals, *FACTORY_MONTH, factory="struct(*)"), FACTORY_MONTH),
         product=once(_display_name("product", "製品")),
@@ -80,11 +82,15 @@ def write_commentary(worst: DataFrame, totals: DataFrame, alerts: DataFrame) ->
     )
     parts = {name: once(_paragraph(sentences)) for name, sentences in SENTENCES.items()}
     lines = ", ".join(f"{literal(heading)} || {name}" for heading, name in zip(HEADINGS, parts))
-    return project(extend(subjects, **parts), "kind", *PRODUCT_MONTH, *parts, text=f"concat_ws('\n', title, {lines}, '')")
+    return project(
+        extend(subjects, **parts), "kind", *PRODUCT_MONTH, *parts, text=f"concat_ws('\n', title, {lines}, '')"
+    )
 
 
 def _paragraph(sentences: list[dict[str, str]]) -> str:
-    chosen = (case((condition, _filled(template)) for condition, template in wordings.items()) for wordings in sentences)
+    chosen = (
+        case((condition, _filled(template)) for condition, template in wordings.items()) for wordings in sentences
+    )
     return f"concat_ws('', {', '.join(chosen)})"
 
 

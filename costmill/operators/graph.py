@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from costmill.operators.frames import extend, project, stack, summarize
+from costmill.frames import extend, project, stack, summarize
 from costmill.sources.scratch import materialize
 
 # Jumps per pass when following chains; each pass reaches this many times further, plus one.
@@ -26,7 +26,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         neighbours = project(edges, "stack(4, node, other, other, node, node, node, other, other) AS (node, other)")
-        merged = materialize(summarize(neighbours, ["node"], merged=f"min(struct(xxhash64({seed}, other), other)).other"))
+        merged = materialize(
+            summarize(neighbours, ["node"], merged=f"min(struct(xxhash64({seed}, other), other)).other")
+        )
         members = _rename(members, "component", merged)
         edges = _rename(_rename(edges, "node", merged), "other", merged)
     return members

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from costmill import vocabulary
 from costmill.catalog import CATALOG, MAX_GROUP_BY, MAX_RANKING
+from costmill.frames import extend, project, summarize
 from costmill.functions.sql import case, first_label, is_in, matches, once, record
 from costmill.functions.text import KANJI_DIGITS, find, find_all, fold, normalize, regex_literal, substitute
 from costmill.model import NAMED_DIMENSIONS
 from costmill.operators import questions as question_terms
 from costmill.operators.conditions import shape, with_condition
-from costmill.operators.frames import extend, project, stack, summarize
 from costmill.operators.periods import DEFAULT_PERIOD
 from costmill.operators.search_log import INTERPRET, records
 from costmill.operators.skew import lookup
@@ -26,7 +28,9 @@ _NAME = f"{_NAME_PART}(?: {_NAME_PART})*+"
 
 def learned_metric_terms(log: DataFrame, min_uses: int = 3) -> DataFrame:
     """Dictionary rows for the words that logged interpretations have repeatedly read as one metric."""
-    heard = project(with_condition(records(log, INTERPRET, "condition_json")), "condition.metric", alias="condition.metric_term")
+    heard = project(
+        with_condition(records(log, INTERPRET, "condition_json")), "condition.metric", alias="condition.metric_term"
+    )
     votes = summarize(heard.where(is_in("metric", CATALOG)), ["alias", "metric"], votes="count(*)")
     words = summarize(votes, ["alias"], canonical="max_by(metric, votes)", won="max(votes)", polled="sum(votes)")
     return project(words.where(f"won >= {min_uses:d} AND won * 2 > polled"), "canonical", "alias", dim="'metric'")
@@ -45,15 +49,17 @@ def interpret(questions: DataFrame, terms: DataFrame) -> DataFrame:
         tags="sort_array(collect_list(struct(first_position, dim, canonical, term)))",
     )
     tagged = checkpoint(_with_rest(asked.join(tags, "log_id", "left")))
-    return _as_conditions(tagged.join(_typed_names(tagged, terms), "log_id", "left"))
+    return _as_conditions(_with_choices(tagged.join(_typed_names(tagged, terms), "log_id", "left")))
 
 
 def _with_period(asked: DataFrame) -> DataFrame:
     """Move the period from the ``text`` into a token, so that its digits are not taken for anything else."""
-    found = case(
-        (matches("text", phrase), record(token=substitute(find("text", phrase), phrase, token), rest=substitute("text", phrase, "、")))
-        for phrase, token in vocabulary.PERIOD_PHRASES
-    )
+
+    def taken(phrase: str, token: str) -> tuple[str, str]:
+        spelt = substitute(find("text", phrase), phrase, token)
+        return matches("text", phrase), record(token=spelt, rest=substitute("text", phrase, "、"))
+
+    found = case(taken(phrase, token) for phrase, token in vocabulary.PERIOD_PHRASES)
     return project(
         extend(asked, found=once(found)),
         "log_id",
@@ -83,60 +89,59 @@ def _typed_names(tagged: DataFrame, terms: DataFrame) -> DataFrame:
     phrases = find_all(substitute("rest", vocabulary.RANKING, "、"), _NAME)
     typed = extend(project(tagged, "log_id", f"posexplode({phrases}) AS (place, text)"), normalized=normalize("text"))
     looks_like = first_label({dim: matches("text", pattern) for dim, pattern in vocabulary.NAME_SHAPES.items()})
-    names = extend(lookup(typed.where("length(normalized) > 1"), known, ["normalized"]), dim=f"coalesce(known_as, {looks_like})")
+    names = extend(
+        lookup(typed.where("length(normalized) > 1"), known, ["normalized"]), dim=f"coalesce(known_as, {looks_like})"
+    )
     nouns = matches("text", rf"\A(?:{'|'.join(vocabulary.DIMENSION_NOUNS.values())})\z")
     in_order = "sort_array(collect_list(struct(place, struct(dim, text) AS mention))).mention"
     return summarize(names.where(f"dim IS NOT NULL AND NOT {nouns}"), ["log_id"], filters=in_order)
 
 
-def _as_conditions(rows: DataFrame) -> DataFrame:
-    def tagged(dim: str) -> str:
-        return f"filter(tags, t -> t.dim = '{dim}')"
-
-    count = f"try_cast({find(find('rest', vocabulary.RANKING), '[0-9]+')} AS int)"
+def _with_choices(rows: DataFrame) -> DataFrame:
+    """Add the ``metric``, ``group_by``, ``compare`` and ``limit`` that each question asks for."""
+    number = f"coalesce(try_cast({find(find('rest', vocabulary.RANKING), '[0-9]+')} AS int), 1)"
     rows = extend(
         rows,
-        metric_tag=f"get(array_sort({tagged('metric')}, (a, b) -> length(b.term) - length(a.term)), 0)",
-        dimensions=f"array_distinct({tagged('dimension')}.canonical)",
-        limit=f"if({matches('rest', vocabulary.RANKING)}, greatest(least(coalesce({count}, 1), {MAX_RANKING}), 1), NULL)",
+        metric_tag=f"get(array_sort({_tagged('metric')}, (a, b) -> length(b.term) - length(a.term)), 0)",
+        dimensions=f"array_distinct({_tagged('dimension')}.canonical)",
+        limit=f"if({matches('rest', vocabulary.RANKING)}, greatest(least({number}, {MAX_RANKING}), 1), NULL)",
     )
-    rows = extend(rows, reading=once(question_terms.reading("metric_tag.term", "text")))
+    against_budget = matches("text", vocabulary.AGAINST_BUDGET)
+    two_of_a_kind = f"{matches('rest', vocabulary.SIDE_BY_SIDE)} AND get(filters, 0).dim = get(filters, 1).dim"
+    groupings = [
+        ("size(dimensions) > 0", "dimensions"),
+        ("limit IS NOT NULL", f"array({first_label(_cued(vocabulary.DIMENSION_NOUNS), 'product')})"),
+        (two_of_a_kind, "array(filters[0].dim)"),
+    ]
+    return extend(
+        extend(rows, reading=once(question_terms.reading("metric_tag.term", "text"))),
+        metric=f"if({against_budget}, 'cost_budget_variance', coalesce(reading.metric, metric_tag.canonical))",
+        group_by=case(groupings, "array()"),
+        compare=f"coalesce(get({_tagged('compare')}.canonical, 0), reading.compare)",
+    )
+
 
-    ranked_noun = first_label({dim: matches("rest", nouns) for dim, nouns in vocabulary.DIMENSION_NOUNS.items()}, "product")
-    side_by_side = f"{matches('rest', '比べ|比較')} AND get(filters, 0).dim = get(filters, 1).dim"
+def _as_conditions(rows: DataFrame) -> DataFrame:
     refusals = {
-        "out_of_scope": f"size({tagged('out_of_scope')}) > 0",
-        **{reason: matches("rest", cues) for reason, cues in vocabulary.UNANSWERABLE.items()},
+        "out_of_scope": f"size({_tagged('out_of_scope')}) > 0",
+        **_cued(vocabulary.UNANSWERABLE),
         "no_metric": "metric_tag IS NULL",
-        "unknown_dimension": matches("rest", r"\p{IsHan}{2}(?:ごと|別)"),
         "too_many_dimensions": f"size(dimensions) > {MAX_GROUP_BY}",
     }
-    rows = extend(
-        rows,
-        reason=once(first_label(refusals)),
-        metric=case(
-            [(matches("text", vocabulary.AGAINST_BUDGET), "'cost_budget_variance'")], "coalesce(reading.metric, metric_tag.canonical)"
-        ),
-        group_by=case(
-            [("size(dimensions) > 0", "dimensions"), ("limit IS NOT NULL", f"array({ranked_noun})"), (side_by_side, "array(filters[0].dim)")],
-            "array()",
-        ),
-        compare=f"coalesce(get({tagged('compare')}.canonical, 0), reading.compare)",
-    )
-    by_change = {name: f"compare IS NOT NULL AND {matches('rest', cues)}" for name, cues in vocabulary.BY_CHANGE.items()}
-    direction = first_label({"asc": matches("rest", vocabulary.SMALLEST_FIRST)}, "desc")
+    order_by = f"if(compare IS NULL, 'value', {first_label(_cued(vocabulary.BY_CHANGE), 'value')})"
+    order_dir = f"if({matches('rest', vocabulary.SMALLEST_FIRST)}, 'asc', 'desc')"
     parts = {
         "metric": "metric",
         "period": "period",
         "filters": "coalesce(filters, array())",
         "group_by": "group_by",
         "compare": "compare",
-        "order_by": f"if(limit IS NULL, NULL, {first_label(by_change, 'value')})",
-        "order_dir": f"if(limit IS NULL, NULL, {direction})",
+        "order_by": f"if(limit IS NULL, NULL, {order_by})",
+        "order_dir": f"if(limit IS NULL, NULL, {order_dir})",
         "limit": "limit",
     }
     conditions = project(
-        rows,
+        extend(rows, reason=once(first_label(refusals))),
         "log_id",
         type=f"nvl2(reason, 'unsupported', {shape()})",
         reason="reason",
@@ -144,3 +149,12 @@ def _as_conditions(rows: DataFrame) -> DataFrame:
     )
     order = f"if(limit IS NULL, NULL, {record(by='order_by', dir='order_dir')}) AS `order`"
     return extend(conditions, condition_json=f"to_json(struct(* EXCEPT (log_id, order_by, order_dir), {order}))")
+
+
+def _tagged(dim: str) -> str:
+    return f"filter(tags, t -> t.dim = '{dim}')"
+
+
+def _cued(cues: Mapping[str, str]) -> dict[str, str]:
+    """For each label, whether its cue is in the rest of the question."""
+    return {label: matches("rest", pattern) for label, pattern in cues.items()}

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, over, project, stack, summarize
 from costmill.functions.decimals import KG, total, yen
 from costmill.functions.sql import first_label, is_in, literal, record
 from costmill.model import MATERIAL, OVERHEAD_ITEMS, History, Masters, material_postings
 from costmill.operators.allocation import budget_pools, material_pools, overhead_pools, product_costs
-from costmill.operators.frames import extend, over, project, stack, summarize
 from costmill.operators.skew import lookup
 
 # The product cost column into which each kind of money is allocated.
-ALLOCATED_INTO = {"material": "direct_material_cost", "overhead": "indirect_cost", "other": "0", "budget": "budget_cost"}
+ALLOCATED_INTO = {
+    "material": "direct_material_cost",
+    "overhead": "indirect_cost",
+    "other": "0",
+    "budget": "budget_cost",
+}
 
 
 def allocation_balance(history: History) -> DataFrame:

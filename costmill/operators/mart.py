@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, over, project, summarize
 from costmill.functions.decimals import HOURS, KG, or_zero, ratio, total, yen
 from costmill.functions.fiscal import month_number
 from costmill.functions.sql import first_label, literal
@@ -22,7 +23,6 @@ from costmill.model import (
     sales_budgets,
 )
 from costmill.operators.allocation import product_costs
-from costmill.operators.frames import extend, over, project, summarize
 from costmill.operators.skew import lookup, with_rank
 
 VARIANCE = "cost_budget_variance_amount"
@@ -113,7 +113,9 @@ def in_months(months: Iterable[date | str], shift: int = 0) -> str:
 def with_names(rows: DataFrame, masters: Masters) -> DataFrame:
     """Add the names, and the product's customer and standard rate. A name that is missing becomes its code."""
     factories = project(masters.factories, "factory_code", factory="factory_name")
-    products = project(masters.products, "product_code", "customer_code", "standard_kg_per_hour", product="product_name")
+    products = project(
+        masters.products, "product_code", "customer_code", "standard_kg_per_hour", product="product_name"
+    )
     customers = project(masters.customers, "customer_code", customer="customer_name")
     for dim, master in zip(NAMED_DIMENSIONS, (factories, products, customers)):
         rows = rows.join(master, f"{dim}_code", "left")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, over, project, stack, summarize
 from costmill.functions.decimals import KG, ratio, total, yen
 from costmill.functions.sql import first_label, is_in
 from costmill.model import MATERIAL, OVERHEAD_ITEMS, cost_budgets, material_postings
-from costmill.operators.frames import extend, over, project, stack, summarize
 from costmill.operators.search_log import EXECUTE, INTERPRET
 from costmill.operators.skew import lookup, with_running_total
 
@@ -87,7 +87,11 @@ def confirmations(log: DataFrame) -> DataFrame:
         confirmed_at=f"min(if(stage = '{EXECUTE}' AND {in_time}, ts, NULL))",
         executions=f"count_if(stage = '{EXECUTE}')",
     )
-    outcomes = {"orphan": "interpreted_at IS NULL", "confirmed": "confirmed_at IS NOT NULL", "outside_window": "executions > 0"}
+    outcomes = {
+        "orphan": "interpreted_at IS NULL",
+        "confirmed": "confirmed_at IS NOT NULL",
+        "outside_window": "executions > 0",
+    }
     outcome = f"{first_label(outcomes, 'abandoned')} AS outcome"
     return project(requests, "request_id", outcome, "interpreted_at", "confirmed_at", "executions")
 

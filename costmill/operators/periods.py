@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.catalog import MAX_MONTHS
+from costmill.frames import project
 from costmill.functions.fiscal import FIRST_FISCAL_MONTH, fiscal_year, month_from_number, month_number
 from costmill.functions.sql import case, literal, matches, once, record
 from costmill.functions.text import find_all
-from costmill.operators.frames import project
 
 DEFAULT_PERIOD = "last_month"
 

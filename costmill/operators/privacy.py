@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costmill.frames import project, summarize
 from costmill.functions.text import SPACE, lower_case, regex_literal, strip, substitute, without_spaces
-from costmill.operators.frames import project, summarize
 from costmill.operators.term_matching import with_occurrences
 
 MASK = "＊＊"

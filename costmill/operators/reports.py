@@ -7,11 +7,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import project, stack, summarize
 from costmill.functions.decimals import in_man, percent, ratio, rounded_quotient, signed_text, total
 from costmill.functions.sql import literal
 from costmill.functions.text import initials
 from costmill.model import FACTORY_MONTH, NO_BUDGET, OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
-from costmill.operators.frames import project, stack, summarize
 from costmill.operators.mart import MART_COLUMNS, RANK, VARIANCE
 from costmill.operators.skew import lookup
 
@@ -139,7 +139,9 @@ def export_rows(worst_rows: DataFrame, sums: DataFrame, customers: DataFrame) ->
     """Mart rows as they may leave the company: with their factory's variance, and staff by initials only."""
     added = {"factory_variance_amount": VARIANCE, "factory_variance_rate": ratio(VARIANCE, "budget_cost")}
     staff = project(customers, "customer_code", sales_staff_initials=initials("sales_staff_name"))
-    rows = lookup(worst_rows, project(sums, *FACTORY_MONTH, **added), FACTORY_MONTH).join(staff, "customer_code", "left")
+    rows = lookup(
+        worst_rows, project(sums, *FACTORY_MONTH, **added), FACTORY_MONTH
+    ).join(staff, "customer_code", "left")
     return project(rows, *MART_COLUMNS, *added, "sales_staff_initials")
 
 

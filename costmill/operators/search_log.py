@@ -6,12 +6,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, project, summarize
 from costmill.functions.fiscal import week_start
 from costmill.functions.sketches import distinct_sketch, quantiles
 from costmill.functions.sql import is_in
 from costmill.functions.text import lower_case, normalize
 from costmill.operators.conditions import is_mention, with_condition, with_period
-from costmill.operators.frames import extend, project, summarize
 from costmill.sources.scratch import checkpoint
 
 INTERPRET = "interpret"

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, first_rows, project, stack, summarize
 from costmill.functions.text import windows
-from costmill.operators.frames import extend, first_rows, project, stack, summarize
 from costmill.operators.graph import connected_components
 from costmill.operators.skew import lookup
 from costmill.sources.scratch import checkpoint
@@ -44,7 +44,7 @@ def nearest_names(texts: DataFrame, names: DataFrame, per_signature: int = 2) ->
     stand_ins = first_rows(_signatures(names, "form"), signature, "length(form), candidate", per_signature)
     probes = _signatures(texts.join(close, _TEXT, "left_anti"), "normalized")
     nearby = project(probes, *_TEXT, "signature", place="explode(sequence(greatest(place - 2, 0), place + 3))")
-    return stack(close, _nearest(nearby.join(stand_ins.hint("merge"), signature)))
+    return stack(close, _nearest(lookup(nearby, stand_ins.hint("merge"), signature, "inner")))
 
 
 def spelling_groups(spellings: DataFrame) -> DataFrame:
@@ -61,7 +61,9 @@ def spelling_groups(spellings: DataFrame) -> DataFrame:
     members = connected_components(spellings, lookup(gaps, hubs.hint("merge"), ["cut", "around"], "inner"))
     members = checkpoint(members)
     group = {"group_label": "min(normalized)", "group_size": "count(*)", "group_mentions": "sum(mentions)"}
-    return project(lookup(members, summarize(members, ["component"], **group), ["component"]), *_TEXT, "mentions", *group)
+    return project(
+        lookup(members, summarize(members, ["component"], **group), ["component"]), *_TEXT, "mentions", *group
+    )
 
 
 def _as_candidates(names: DataFrame) -> DataFrame:
@@ -82,7 +84,9 @@ def _close_pairs(texts: DataFrame, names: DataFrame, count: int) -> DataFrame:
 
     def thirds(rows: DataFrame, text: str, slack: int) -> DataFrame:
         nearby = f"explode(sequence(length({text}) - {slack}, length({text}) + {slack}))"
-        places = extend(rows, size=nearby, shift=f"explode(sequence(-{slack}, {slack}))", part="explode(array(0, 1, 2))")
+        places = extend(
+            rows, size=nearby, shift=f"explode(sequence(-{slack}, {slack}))", part="explode(array(0, 1, 2))"
+        )
         return extend(places, third=f"xxhash64(substr({text}, part * (size div 3) + 1 + shift, size div 3))")
 
     long_names = thirds(names.where(f"length(form) > {SHORT_FORM}"), "form", 0)

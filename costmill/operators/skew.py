@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costmill.operators.frames import extend, over, project, summarize
+from costmill.frames import extend, over, project, summarize
 from costmill.sources.scratch import checkpoint
 
 # The session setting for the most rows of one group that a single task is given.
@@ -26,10 +26,25 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return extend(rows, _route=route).join(extend(per_key, _route=route), [*keys, "_route"], how).drop("_route")
 
 
+def join_in_blocks(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], deal_by: str, block_rows: int
+) -> DataFrame:
+    """An inner join for keys that are frequent on both sides.
+
+    Adaptive execution judges skew by what goes into a join, not by what comes out. So here a
+    key's ``dealt`` rows are cut into blocks of about ``block_rows`` by the hash of ``deal_by``,
+    and its ``copied`` rows go to every block.
+    """
+    sizes = summarize(dealt, keys, _blocks=f"int(ceil(count(*) / {block_rows:d}))").where("_blocks > 1")
+    dealt = extend(lookup(dealt, sizes, keys), _block=f"pmod(hash({deal_by}), coalesce(_blocks, 1))")
+    copied = extend(lookup(copied, sizes, keys), _block="explode(sequence(0, coalesce(_blocks, 1) - 1))")
+    return dealt.join(copied.hint("merge"), [*keys, "_block"]).drop("_block", "_blocks")
+
+
 def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
     """Whether any group is too large for one task. This reads ``rows``."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    return not rows.groupBy(*group).count().where(f"count > {limit}").isEmpty()
+    return project(rows.groupBy(*group).count(), f"coalesce(max(count), 0) > {limit}").collect()[0][0]
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:

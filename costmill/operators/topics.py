@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from costmill.frames import extend, project, summarize
 from costmill.functions.sketches import distinct_sketch
+from costmill.functions.sql import matches
 from costmill.functions.text import find_all, fold, lower_case
 from costmill.operators.conditions import with_condition
-from costmill.operators.frames import extend, project, summarize
 from costmill.operators.search_log import INTERPRET, records
 from costmill.operators.skew import lookup
 from costmill.sources.scratch import checkpoint
@@ -22,7 +23,8 @@ def refused_topics(log: DataFrame, min_questions: int = 2, min_refused_share: fl
     """One row per refusal ``reason`` and ``topic``, with how many questions and users it had, and an example.
 
     A word can be a topic if the questions that contain it are mostly refused, which rules out
-    names, periods and metrics. Each refused question goes to the most frequent such word in it.
+    names, periods and metrics. Each refused question goes to the most frequent such word in it,
+    a noun if there is one.
     """
     asked = with_condition(records(log, INTERPRET, "ts", "user_email", "question", "condition_json"))
     asked = project(
@@ -38,11 +40,13 @@ def refused_topics(log: DataFrame, min_questions: int = 2, min_refused_share: fl
     telling = summarize(uses, ["word"], refused="count(reason)", used="count(*)").where(
         f"refused >= {min_questions:d} AND refused >= used * {min_refused_share}"
     )
-    best = summarize(
-        lookup(uses.where("reason IS NOT NULL"), telling, ["word"], "inner"), ["log_id"], word="max(struct(refused, word)).word"
-    )
+    is_noun = "NOT " + matches("word", r"\p{IsHiragana}")
+    candidates = lookup(uses.where("reason IS NOT NULL"), telling, ["word"], "inner")
+    best = summarize(candidates, ["log_id"], word=f"max(struct({is_noun}, refused, word)).word")
     return summarize(
-        extend(asked.where("reason IS NOT NULL").join(best, "log_id", "left"), topic=f"coalesce(word, '{OTHER_TOPIC}')"),
+        extend(
+            asked.where("reason IS NOT NULL").join(best, "log_id", "left"), topic=f"coalesce(word, '{OTHER_TOPIC}')"
+        ),
         ["reason", "topic"],
         questions="count(*)",
         users=f"hll_sketch_estimate({distinct_sketch('address')})",

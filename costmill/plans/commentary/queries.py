@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.jobs.verification import verify
 from costmill.operators import claims, commentary_rules, drafting, mart, reports
 from costmill.operators.allocation import product_costs
+from costmill.plans.defaults import LAST_PUBLISHED
 from costmill.session import run_together
 from costmill.sources.documents import read_documents, write_documents
 from costmill.sources.scratch import checkpoint, scratch_folder
@@ -30,7 +34,9 @@ def read_commentary_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commentary file with the counts of its checked and failed numbers, and whether it passes."""
-    documents, rows = run_together(spark, [lambda: read_commentary_files(spark, data_dir), lambda: _mart(spark, data_dir)])
+    documents, rows = run_together(
+        spark, [lambda: read_commentary_files(spark, data_dir), lambda: _mart(spark, data_dir)]
+    )
     return verify(Warehouse.scratch(spark), documents, rows).results
 
 
@@ -49,6 +55,19 @@ def diagnose_failed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.diagnose(_verified(spark, data_dir))
 
 
+def correct_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that quote wrong numbers, with those numbers put right."""
+    return claims.corrected_texts(_documents(spark, data_dir), _verified(spark, data_dir))
+
+
+def restated_claims(spark: SparkSession, data_dir: str, mart_as_of: datetime = LAST_PUBLISHED) -> DataFrame:
+    """Quoted figures that late rows have changed since ``mart_as_of``: commentary that may need reissuing."""
+    history, masters = read_books(spark, data_dir)
+    builds = [partial(mart.variance_mart, rows, masters) for rows in (history.loaded_before(mart_as_of), history)]
+    sheets = map(reports.fact_sheets, run_together(spark, builds))
+    return claims.restated_claims(*(claims.verify_claims(_documents(spark, data_dir), facts) for facts in sheets))
+
+
 def find_unannotated_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that carry no annotation and so cannot be verified."""
     return claims.unannotated_numbers(_documents(spark, data_dir))

@@ -24,7 +24,7 @@ def check_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded lines that cannot be loaded, with the reason, for their senders to correct."""
-    return imports.quarantine_lines(Warehouse.scratch(spark), _parsed_lines(spark, data_dir))
+    return imports.quarantine_lines(Warehouse.scratch(spark), _parsed_lines(spark, data_dir)).read()
 
 
 def stage_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,9 @@ def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.parse_lines(uploads.from_contents(read_texts(spark, data_dir, "upload_files")).lines)
 
 
-def _ready_to_import(data_dir: str, files: DataFrame, feeds: Sequence[Feed], tables: Sequence[str]) -> tuple[Warehouse, Inbox]:
+def _ready_to_import(
+    data_dir: str, files: DataFrame, feeds: Sequence[Feed], tables: Sequence[str]
+) -> tuple[Warehouse, Inbox]:
     """A new warehouse with copies of ``tables``, and an inbox in which ``files`` wait."""
     spark = files.sparkSession
     warehouse = Warehouse.scratch(spark)

@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costmill.jobs import learning
-from costmill.operators import interpretation, topics
-from costmill.operators.frames import stack
+from costmill.frames import stack
+from costmill.jobs import learning, searches
+from costmill.operators import interpretation, scoring, topics
 from costmill.operators.search_log import INTERPRET, records
 from costmill.plans.defaults import TRAIN_BEFORE
-from costmill.plans.inputs import read_log
-from costmill.sources.tables import read_table
+from costmill.plans.inputs import read_directory, read_log
+from costmill.sources.tables import read_table, read_texts
 from costmill.sources.warehouse import Warehouse
 
 
@@ -23,14 +23,25 @@ def questions_to_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return interpretation.interpret(records(log, INTERPRET, "question"), terms)
 
 
+def trial_rule_interpreter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule interpreter's match rates on all labelled questions, against the bar for a release."""
+    cases, directory = read_texts(spark, data_dir, "question_cases"), read_directory(spark, data_dir)
+    learned = interpretation.learned_metric_terms(read_log(spark, data_dir).join(cases, "request_id", "left_anti"))
+    return scoring.with_release_bar(searches.try_rules(Warehouse.scratch(spark), cases, directory, learned))
+
+
 def learn_question_conditions(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """The metric, period kind, grouping and comparison of the later labelled questions, learnt from the earlier."""
-    return learning.learn_conditions(Warehouse.scratch(spark), read_table(spark, data_dir, "question_cases"), train_before)
+    return learning.learn_conditions(
+        Warehouse.scratch(spark), read_texts(spark, data_dir, "question_cases"), train_before
+    )
 
 
 def learn_unsupported_questions(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """How likely each later labelled question has to be refused, learnt from the earlier."""
-    return learning.learn_refusals(Warehouse.scratch(spark), read_table(spark, data_dir, "question_cases"), train_before)
+    return learning.learn_refusals(
+        Warehouse.scratch(spark), read_texts(spark, data_dir, "question_cases"), train_before
+    )
 
 
 def unsupported_question_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costmill.frames import project
 from costmill.functions.text import normalize
 from costmill.jobs import searches
 from costmill.operators import dictionary, names, similarity
-from costmill.operators.frames import project
 from costmill.operators.search_log import mentions
 from costmill.plans.defaults import TODAY
 from costmill.plans.inputs import read_directory, read_log
@@ -24,7 +24,9 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed name with the form in which its spelling variants compare equal."""
-    return project(mentions(read_log(spark, data_dir)), "dim", "text", normalized=normalize("text"), mentions="mentions")
+    return project(
+        mentions(read_log(spark, data_dir)), "dim", "text", normalized=normalize("text"), mentions="mentions"
+    )
 
 
 def canonicalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from costmill.plans.inputs import read_directory, read_log
 from costmill.sources.tables import read_books, read_masters, read_table
 from costmill.sources.warehouse import Warehouse
 
+# The session setting that keeps user codes the same from one shared copy to the next.
 USER_CODE_SECRET = "spark.costmill.userCodeSecret"
 
 
@@ -71,9 +72,9 @@ def score_interpretations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_personal_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shareable copy of the questions. Set ``spark.costmill.userCodeSecret`` so that codes cannot be guessed."""
+    """A shareable copy of the questions, with staff names masked and codes in place of addresses."""
     log, customers = read_log(spark, data_dir), read_table(spark, data_dir, "customer_master")
-    return searches.share_questions(Warehouse.scratch(spark), log, customers, spark.conf.get(USER_CODE_SECRET, ""))
+    return searches.share_questions(Warehouse.scratch(spark), log, customers, spark.conf.get(USER_CODE_SECRET, None))
 
 
 def frequent_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.catalog import CATALOG, MAX_RANKING, ORDER_COLUMNS, Metric, extended
-from costmill.operators.frames import project, stack
+from costmill.frames import project, stack
 from costmill.operators.mart import cost_view
 from costmill.operators.periods import month_range
 from costmill.operators.search import Scope, evaluate, evaluate_many, search, top_rows, totals
@@ -25,7 +25,6 @@ CUSTOM_METRICS = extended(
 
 def factory_products_vs_last_year(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Last month's cost of the main factory, by product, compared with the previous year."""
-    history, masters = read_books(spark, data_dir)
     condition = {
         "metric": "total_cost",
         "period": "last_month",
@@ -33,12 +32,14 @@ def factory_products_vs_last_year(spark: SparkSession, data_dir: str, today: dat
         "group_by": ["product"],
         "compare": "prev_year",
     }
-    return search(cost_view(history, masters), masters, condition, today)
+    return search(_view(spark, data_dir), condition, today)
 
 
 def metric_totals(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """All catalog metrics for the whole company over the closed months of this fiscal year."""
-    return totals(_view(spark, data_dir), list(CATALOG.values()), Scope(month_range(spark, "current_fiscal_year", today)))
+    return totals(
+        _view(spark, data_dir), list(CATALOG.values()), Scope(month_range(spark, "current_fiscal_year", today))
+    )
 
 
 def filtered_metric_search(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -16,6 +16,8 @@ T = TypeVar("T")
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Streams checkpoint in every batch; let Spark remove those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One close has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Decimals, text and partitioned writes are heavy per byte, so small shuffles still deserve every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # The JVM never compiles longer methods, so above this Spark should generate several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Of a key that a JSON object repeats, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # No row is ever too late, so stream state is never evicted and belongs on disk, not on the heap.
@@ -48,7 +52,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply those of the ``SESSION_DEFAULTS`` that the session has not set itself. Reading a table does this."""
     if spark not in _prepared:
-        for key, value in SESSION_DEFAULTS.items():
+        context, defaults = spark.sparkContext, dict(SESSION_DEFAULTS)
+        if context.master.startswith("local"):
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        for key, value in defaults.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _prepared.add(spark)

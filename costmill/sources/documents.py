@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costmill.frames import project
 from costmill.functions.markers import month_of_file
 from costmill.functions.text import find, substitute
-from costmill.operators.frames import project
 from costmill.sources.files import read_text_files, write_text_files
 
 # Documents are spread over this many subfolders, which are listed in parallel.
@@ -39,4 +39,6 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     month = month_of_file("file_name")
     identity = ["doc_id", "path", "file_name"]
-    return project(files, *identity, name_ok=f"{month} IS NOT NULL", target_month=month, chars="length(text)", text="text")
+    return project(
+        files, *identity, name_ok=f"{month} IS NOT NULL", target_month=month, chars="length(text)", text="text"
+    )

@@ -115,7 +115,9 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
         file_system, root = FileSystem.from_uri(location)
         for batch in batches:
             for entry in file_system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
-                found = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, recursive=True))
+                found = [entry] if entry.is_file else file_system.get_file_info(
+                    FileSelector(entry.path, recursive=True)
+                )
                 files = [info for info in found if info.is_file and not info.base_name.startswith(_UNFINISHED)]
                 yield pa.record_batch({"path": pa.array([info.path[len(root) + 1 :] for info in files], pa.string())})
 

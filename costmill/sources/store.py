@@ -16,8 +16,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from costmill.frames import extend, first_rows, project
 from costmill.functions.sql import literal
-from costmill.operators.frames import extend, first_rows
 from costmill.sources.files import Folder
 
 
@@ -38,13 +38,24 @@ def distinct_dates(rows: DataFrame, day: str) -> list[str]:
 
 
 class StoredTable:
-    """A table under ``path``, optionally partitioned by one never-null date or label column."""
+    """A table under ``path``, optionally partitioned by one never-null date or label column.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
+    With a ``schema`` it reads as empty before the first write; otherwise reading it then fails.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        schema: str | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self.sort_by = sort_by
+        self.schema = schema
 
     def latest(self) -> Commit:
         """The current state; version 0 before the first write."""
@@ -57,13 +68,13 @@ class StoredTable:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not change the result."""
         commit = self.latest()
-        if commit.schema is None:
+        if commit.schema is None and self.schema is None:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        schema = StructType.fromJson(commit.schema)
+        schema = StructType.fromJson(commit.schema) if commit.schema else StructType.fromDDL(self.schema)
         folders = commit.folders if partitions is None else self._holding(commit.folders, partitions)
         data = f"{self.folder.path}/data"
-        reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in folders)).selectExpr(*schema.names)
+        reader = self.spark.read.schema(schema).options(**{"basePath": data} if folders else {})
+        return project(reader.parquet(*(f"{data}/{name}" for name in folders)), *schema.names)
 
     def overwrite(self, rows: DataFrame, partitions: Iterable | None = None, mark: str | None = None) -> None:
         """Replace the table, or only ``partitions``; one for which ``rows`` has nothing is emptied."""
@@ -85,9 +96,14 @@ class StoredTable:
     def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Iterable | None = None) -> None:
         """Add the rows whose ``keys`` are not stored yet, looking only in ``partitions`` if given."""
         if self.exists():
-            rows = rows.join(self.read(partitions).select(*keys), list(keys), "left_anti").select(*rows.columns)
+            stored = project(self.read(partitions), *keys).distinct()
+            rows = project(rows.join(stored, list(keys), "left_anti"), *rows.columns)
         self.append(rows)
 
+    def compact(self) -> None:
+        """Rewrite a table that many small appends have scattered over folders."""
+        self.overwrite(self.read(), mark=self.latest().mark)
+
     def superseded(self) -> list[str]:
         """Folders that the current state no longer uses, for a retention policy to expire."""
         live = {name.split("/")[0] for name in self.latest().folders}

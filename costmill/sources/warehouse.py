@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from costmill.feeds import FEEDS
 from costmill.model import History, Masters
 from costmill.session import prepare, run_together
-from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES, PROVENANCE
+from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES, PROVENANCE, SCHEMAS
 from costmill.sources.scratch import scratch_folder
 from costmill.sources.store import KeyedTable, StoredTable
 from costmill.sources.tables import read_table
@@ -36,6 +36,9 @@ KEYS = {
     "commentary_months": ("target_month",),
 }
 
+# The tables that uploads fill. They start empty.
+UPLOADED_SCHEMAS = {feed.table: ", ".join([SCHEMAS[feed.table], *map(" ".join, PROVENANCE.items())]) for feed in FEEDS}
+
 
 class Warehouse:
     """Stored history, masters, published layers and job results under one root folder."""
@@ -54,7 +57,7 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         partition_by, *sort_by = LAYOUTS.get(name, (None,))
-        return StoredTable(self.spark, self.path(name), partition_by, sort_by)
+        return StoredTable(self.spark, self.path(name), partition_by, sort_by, UPLOADED_SCHEMAS.get(name))
 
     def keyed(self, name: str) -> KeyedTable:
         return KeyedTable(self.table(name), KEYS[name])
@@ -80,6 +83,6 @@ class Warehouse:
         if table.exists():
             return
         rows = read_table(self.spark, data_dir, name)
-        if any(feed.table == name for feed in FEEDS):
+        if name in UPLOADED_SCHEMAS:
             rows = rows.selectExpr("*", *(f"cast(NULL AS {kind}) AS {column}" for column, kind in PROVENANCE.items()))
         table.overwrite(rows)

@@ -11,7 +11,9 @@ from costmill.sources.warehouse import Warehouse
 from costmill.streaming.runner import start
 
 
-def keep_commentary_checks(warehouse: Warehouse, comments: DataFrame, mart: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_commentary_checks(
+    warehouse: Warehouse, comments: DataFrame, mart: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append each file's result to ``commentary_results`` and keep ``commentary_months`` current.
 
     Badly named files go to ``misnamed_commentary`` instead. ``mart`` is not a stream.

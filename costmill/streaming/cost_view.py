@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from costmill.frames import extend, project, stack
 from costmill.model import FACTORY_MONTH, History, Masters
-from costmill.operators.frames import extend, project, stack
 from costmill.operators.mart import cost_view
 from costmill.operators.restatement import affected_factory_months, history_behind
 from costmill.sources.scratch import materialize
@@ -15,7 +15,9 @@ from costmill.sources.warehouse import Warehouse
 from costmill.streaming.runner import start
 
 
-def keep_cost_view(warehouse: Warehouse, streams: History, masters: Masters, every: str | None = None) -> StreamingQuery:
+def keep_cost_view(
+    warehouse: Warehouse, streams: History, masters: Masters, every: str | None = None
+) -> StreamingQuery:
     """After every batch, the stored ``cost_view`` equals the view over all rows received so far.
 
     Shares are not additive: a new run changes those of other products, and can spread cost that

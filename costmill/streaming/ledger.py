@@ -10,7 +10,7 @@ from costmill.operators.monitors import LEDGER_MONTH
 from costmill.operators.skew import lookup
 from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
-from costmill.streaming.runner import maintain, start
+from costmill.streaming.runner import maintain, start, stored_between
 
 
 def keep_cost_totals(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -18,7 +18,9 @@ def keep_cost_totals(warehouse: Warehouse, postings: DataFrame, every: str | Non
     return maintain(warehouse, "cost_totals", monitors.cost_totals(postings), every)
 
 
-def keep_lot_matches(warehouse: Warehouse, postings: DataFrame, runs: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_lot_matches(
+    warehouse: Warehouse, postings: DataFrame, runs: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``lot_matches`` current, whichever side of a lot comes first."""
     return maintain(warehouse, "lot_matches", monitors.lot_matches(postings, runs), every)
 
@@ -37,7 +39,8 @@ def keep_budget_breaches(
         spending = warehouse.table("spending")
         spending.append(arrived, mark=f"batch {batch_id}")
         touched = arrived.select(*LEDGER_MONTH).distinct()
-        breaches = monitors.budget_breaches(lookup(spending.read(), touched, LEDGER_MONTH, "left_semi"), budgets)
+        so_far = lookup(stored_between(spending, "posting_month", arrived), touched, LEDGER_MONTH, "left_semi")
+        breaches = monitors.budget_breaches(so_far, budgets)
         warehouse.keyed("budget_breaches").upsert(breaches, replacing=touched)
 
     return start(warehouse, "budget_breaches", postings.select(*LEDGER_MONTH, "loaded_at", "amount"), on_batch, every)

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from costmill.frames import project, stack, summarize
 from costmill.functions.text import lower_case
 from costmill.operators import monitors
-from costmill.operators.frames import project, stack, summarize
 from costmill.operators.monitors import SESSION_GAP
 from costmill.operators.skew import lookup
 from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
-from costmill.streaming.runner import start
+from costmill.streaming.runner import start, stored_between
 
 
 def keep_confirmations(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -25,7 +25,8 @@ def keep_confirmations(warehouse: Warehouse, log: DataFrame, every: str | None =
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         events = warehouse.table("request_events")
         events.append(batch, mark=f"batch {batch_id}")
-        touched = lookup(events.read(), batch.select("request_id").distinct(), ["request_id"], "left_semi")
+        nearby = stored_between(events, "request_id", batch)
+        touched = lookup(nearby, batch.select("request_id").distinct(), ["request_id"], "left_semi")
         warehouse.keyed("search_confirmations").upsert(monitors.confirmations(touched))
 
     return start(warehouse, "search_confirmations", log.select("log_id", "request_id", "stage", "ts"), on_batch, every)
@@ -36,18 +37,20 @@ def keep_sessions(warehouse: Warehouse, log: DataFrame, every: str | None = None
     user = ["user_email"]
 
     def span(rows: DataFrame) -> DataFrame:
-        return summarize(rows, user, since="min(started_at)", until="max(ended_at)")
+        return summarize(rows, user, since="min(ts)", until="max(ts)")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         events, sessions = warehouse.table("session_events"), warehouse.keyed("search_sessions")
         events.append(batch, mark=f"batch {batch_id}")
-        arrived = project(batch, *user, started_at="ts", ended_at="ts")
+        arrived = project(batch, *user, "ts")
         stale = None
         if sessions.exists():
-            nearby = lookup(sessions.read(among=batch.select(*user).distinct()), span(arrived), user, "inner")
-            stale = checkpoint(nearby.where(f"ended_at >= since - {SESSION_GAP} AND started_at <= until + {SESSION_GAP}"))
-            arrived = stack(arrived, stale.select(*arrived.columns))
-        touched = lookup(events.read(), span(arrived), user, "inner").where("ts BETWEEN since AND until")
+            theirs = lookup(sessions.read(among=batch.select(*user).distinct()), span(arrived), user, "inner")
+            within_reach = f"ended_at >= since - {SESSION_GAP} AND started_at <= until + {SESSION_GAP}"
+            stale = checkpoint(theirs.where(within_reach))
+            arrived = stack(arrived, project(stale, *user, ts="explode(array(started_at, ended_at))"))
+        nearby = stored_between(events, "ts", arrived)
+        touched = lookup(nearby, span(arrived), user, "inner").where("ts BETWEEN since AND until")
         sessions.upsert(monitors.sessions(touched), replacing=stale)
 
     known_users = log.where("user_email IS NOT NULL")

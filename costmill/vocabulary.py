@@ -74,6 +74,7 @@ PERIOD_PHRASES = (
 UNANSWERABLE = {
     "cause_analysis": "なぜ|どうして|理由|原因|わけは|背景",
     "forecast": "見込み|見通|予測|予想|この先|来[月期年]|なりそう",
+    "unknown_dimension": r"\p{IsHan}{2}(?:ごと|別)",
 }
 
 # How many rows a ranking asks for; without a number it is one.
@@ -83,6 +84,8 @@ SMALLEST_FIRST = "低い|少ない|小さい|下位|減った"
 BY_CHANGE = {"rate": "伸び率|増加率|増減率", "diff": "伸び|増え|増加|減った|減少"}
 # "Compared with the budget" asks for the variance, not for a comparison of periods.
 AGAINST_BUDGET = "予算と比|予算に対し"
+# Comparing two names of one dimension is a breakdown by that dimension.
+SIDE_BY_SIDE = "比べ|比較"
 # Nouns that name the dimension of a ranking, as in "the top five products".
 DIMENSION_NOUNS = {"product": "製品|品目", "customer": "顧客|得意先", "factory": "工場|部門"}
 

@@ -38,7 +38,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: repr([value for value in row if value is not None and not isinstance(value, float)]))
+    return sorted(
+        rows, key=lambda row: repr([value for value in row if value is not None and not isinstance(value, float)])
+    )
 
 
 def _close(ours, theirs) -> bool:

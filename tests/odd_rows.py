@@ -35,7 +35,10 @@ ODD_UPLOADS = [
                 "2026-3,F2,rent,,0000000000000000000000000000000000000000012.30000000000000000000000000000000000000000",
                 "2026-3,F2,re\rnt,,9999999999999999.99",
                 "1000-01,F2,rent,,-0",
-                *(f"2026-3,F2,rent,,{bad}" for bad in ("1.005", "1.", ".5", "+1", "1e3", "１", '","', "10000000000000000")),
+                *(
+                    f"2026-3,F2,rent,,{bad}"
+                    for bad in ("1.005", "1.", ".5", "+1", "1e3", "１", '","', "10000000000000000")
+                ),
                 *(f"{bad},F2,rent,,1" for bad in ("2026-13", "2026-0", "0999-1", "2026年3", "2026-3月", "2026-003", "")),
                 '2026-3,F2,re"nt,,1',
                 '2026-3, "F2",rent,,1',
@@ -44,6 +47,7 @@ ODD_UPLOADS = [
             ]
         ),
     ),
+    upload(-15, "sales", "年月,部門CD,製品CD,金額\n" + "2026-2,F2,A,1\n\nbad\n" * 1500),
     upload(-14, "product", "製品CD,製品名\nA,first\nA,last\nB,"),
 ]
 
@@ -98,7 +102,9 @@ ODD_ROWS = {
     "upload_files": ODD_UPLOADS,
     "search_log": [
         record(-1, "execute", {"metric": "cost_per_kg", "period": "month(1000-1)"}),
-        record(-2, "execute", {"metric": "total_cost", "period": "month(1000-1)", "compare": "prev_year", "limit": 5.0}),
+        record(
+            -2, "execute", {"metric": "total_cost", "period": "month(1000-1)", "compare": "prev_year", "limit": 5.0}
+        ),
         record(
             -3,
             "execute",
@@ -110,13 +116,18 @@ ODD_ROWS = {
                 "compare": "prev_month",
             },
         ),
-        record(-4, "execute", {"metric": 1, "period": 2, "filters": [None, 3], "group_by": "month", "order": [], "x": None}),
+        record(
+            -4, "execute", {"metric": 1, "period": 2, "filters": [None, 3], "group_by": "month", "order": [], "x": None}
+        ),
         record(-5, "execute", '{"metric": "total_cost"} trailing'),
         record(-6, "other", {"period": "range(2026-1,2026-01)"}, user="A@EXAMPLE.TEST"),
         record(
             -7,
             "interpret",
-            {"metric": "total_cost", "filters": _filters("text", ("product", "twin"), ("factory", " "), ("product", "a=b"))},
+            {
+                "metric": "total_cost",
+                "filters": _filters("text", ("product", "twin"), ("factory", " "), ("product", "a=b")),
+            },
             "予算予算差異率の差異、㈱原\u3000価",
         ),
         record(
@@ -138,7 +149,14 @@ ODD_ROWS = {
         term("compare", "prev_year", "原価"),
     ],
     "question_cases": [
-        {"case_id": -1, "request_id": -7, "question": "", "asked_on": TODAY, "status": "ok", "expected": {"group_by": [None]}},
+        {
+            "case_id": -1,
+            "request_id": -7,
+            "question": "",
+            "asked_on": TODAY,
+            "status": "ok",
+            "expected": {"group_by": [None]},
+        },
         {"case_id": -2, "request_id": -9, "question": "?", "asked_on": TODAY, "status": "ok", "default_used": [None]},
     ],
     "report_comments": [
@@ -155,4 +173,6 @@ ODD_ROWS = {
 def write_odd_tables(source: Path, folder: Path) -> None:
     for name in SCHEMAS:
         given = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(ODD_ROWS[name], given.schema)]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([given, pa.Table.from_pylist(ODD_ROWS[name], given.schema)]), folder / f"{name}.parquet"
+        )

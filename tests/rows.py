@@ -58,7 +58,13 @@ def sale(when, product, amount, factory="F1", loaded=EARLY) -> dict:
 
 
 def upload(file_id, feed, content, day=1) -> dict:
-    return {"file_id": file_id, "feed": feed, "file_name": "x.csv", "uploaded_at": datetime(2026, 10, day), "content": content}
+    return {
+        "file_id": file_id,
+        "feed": feed,
+        "file_name": "x.csv",
+        "uploaded_at": datetime(2026, 10, day),
+        "content": content,
+    }
 
 
 def record(log_id, stage, condition=None, question=None, request=None, at="2026-10-25 09:00", user=None) -> dict:
@@ -84,7 +90,9 @@ def comment(doc_id, text, file_name="2026-09.md", day=1) -> dict:
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows, as dicts or tuples, under the name of an input table or a schema."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def table(spark: SparkSession, schema: str, rows: list) -> DataFrame:

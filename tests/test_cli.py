@@ -12,7 +12,9 @@ def test_from_an_upload_to_verified_commentary(spark, tmp_path, capsys):
     write_tables(tmp_path)
     inbox, report = tmp_path / "inbox", tmp_path / "report"
     inbox.mkdir()
-    (inbox / "1_2026-10-03T09-30-00_cost.csv").write_text(f"{COST_HEADER}\n2026-8,F1,material,L3,900000\n", encoding="utf-8")
+    (inbox / "1_2026-10-03T09-30-00_cost.csv").write_text(
+        f"{COST_HEADER}\n2026-8,F1,material,L3,900000\n", encoding="utf-8"
+    )
     assert costmill("init", "--data", tmp_path) == 0
     assert costmill("close", "--inbox", inbox, "--month", "2026-09") == 0
     capsys.readouterr()

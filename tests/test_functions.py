@@ -9,10 +9,10 @@ from fractions import Fraction
 
 import pytest
 
+from costmill.frames import extend
 from costmill.functions.decimals import in_man, ratio, rounded_quotient
 from costmill.functions.sql import literal
 from costmill.functions.text import initials, normalize, strip
-from costmill.operators.frames import extend
 from costmill.operators.periods import month_range, with_months
 from tests.rows import TODAY, month, table, tuples
 
@@ -38,16 +38,39 @@ def test_shares_are_rounded_once_from_the_exact_value(spark):
 
 
 def test_report_units_round_half_away_from_zero(spark):
-    amounts = table(spark, "yen decimal(28,2)", [(Decimal(text),) for text in ("172500", "-172500", "172499.99", "-499.99")])
+    amounts = table(
+        spark, "yen decimal(28,2)", [(Decimal(text),) for text in ("172500", "-172500", "172499.99", "-499.99")]
+    )
     assert [str(row[0]) for row in amounts.selectExpr(in_man("yen")).collect()] == ["17.3", "-17.3", "17.2", "0.0"]
 
 
 def test_equal_ratios_tie(spark):
-    assert spark.sql(f"SELECT {ratio('0.1', '0.3')} = {ratio('7.00', '21.00')}, {ratio('1.0', '0.0')}").first() == (True, None)
+    assert spark.sql(
+        f"SELECT {ratio('0.1', '0.3')} = {ratio('7.00', '21.00')}, {ratio('1.0', '0.0')}"
+    ).first() == (True, None)
 
 
 def test_normalize_follows_unicode(spark):
-    pieces = ["第", "二", "２", "Ａ", "ｽﾞ", "㈱", "(株)", "株式", "会社", "株式会社", " ", "\u3000", "\u0085", "\n", "İ", "𠮷", "①", "㎏"]
+    pieces = [
+        "第",
+        "二",
+        "２",
+        "Ａ",
+        "ｽﾞ",
+        "㈱",
+        "(株)",
+        "株式",
+        "会社",
+        "株式会社",
+        " ",
+        "\u3000",
+        "\u0085",
+        "\n",
+        "İ",
+        "𠮷",
+        "①",
+        "㎏",
+    ]
     draw = random.Random(2)
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 8))) for _ in range(500)]
     for text, normalized in extend(table(spark, "text string", [(t,) for t in texts]), n=normalize("text")).collect():
@@ -58,7 +81,11 @@ def test_normalize_follows_unicode(spark):
 
 def test_strip_and_initials(spark):
     names = table(spark, "name string", [("\u3000Ab \u3000𠮷d\n",), (" \t",), (None,)])
-    assert names.selectExpr(strip("name"), initials("name")).collect() == [("Ab \u3000𠮷d", "A.𠮷."), ("", None), (None, None)]
+    assert names.selectExpr(strip("name"), initials("name")).collect() == [
+        ("Ab \u3000𠮷d", "A.𠮷."),
+        ("", None),
+        (None, None),
+    ]
 
 
 def test_literals_survive_quoting(spark):

@@ -65,7 +65,9 @@ def test_close_names_overlook_nothing_at_any_length(spark):
     expected = []
     for text in texts:
         nearest = sorted((distance(text, name), name) for name in names if abs(len(name) - len(text)) <= 2)[:3]
-        expected += [("d", text, position, name, edits) for position, (edits, name) in enumerate(nearest, 1) if edits <= 2]
+        expected += [
+            ("d", text, position, name, edits) for position, (edits, name) in enumerate(nearest, 1) if edits <= 2
+        ]
     assert tuples(found) == sorted(expected)
 
 
@@ -85,7 +87,9 @@ def test_nearest_names_are_mostly_the_nearest(spark, data_root):
 
 def test_a_text_that_shares_nothing_still_gets_a_name(spark):
     texts = table(spark, "dim string, normalized string", [("d", "wxyz"), ("no names", "wxyz")])
-    names = table(spark, "dim string, name string, normalized string", [("d", "ABCDEFG", "abcdefg"), ("d", "ABC", "abc")])
+    names = table(
+        spark, "dim string, name string, normalized string", [("d", "ABCDEFG", "abcdefg"), ("d", "ABC", "abc")]
+    )
     assert tuples(similarity.nearest_names(texts, names)) == [("d", "wxyz", "ABC", 4)]
 
 
@@ -93,7 +97,9 @@ def test_components_of_a_long_path_a_star_and_a_lone_node(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 130)]
     nodes = table(spark, "node int", [(n,) for n in (*range(61), *range(100, 130), 200)])
     members = {}
-    for node, component in tuples(graph.connected_components(nodes, table(spark, "node int, other int", edges)), "node", "component"):
+    for node, component in tuples(
+        graph.connected_components(nodes, table(spark, "node int, other int", edges)), "node", "component"
+    ):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == [list(range(61)), list(range(100, 130)), [200]]
 
@@ -102,7 +108,10 @@ def test_chains_end_in_a_payload_a_dead_end_or_a_loop(spark):
     length = 300
     links = [(n, n - 1, None) for n in range(2, length + 1)] + [(1, None, "end")]
     links += [(-1, -2, None), (-2, -1, None), (-3, -1, None), (-4, -5, None), (-5, -99, None)]
-    chains = {row.node: row for row in graph.follow_chains(table(spark, "node int, next int, payload string", links)).collect()}
+    chains = {
+        row.node: row
+        for row in graph.follow_chains(table(spark, "node int, next int, payload string", links)).collect()
+    }
     assert all((chains[n].next, chains[n].payload, chains[n].hops) == (None, "end", n) for n in range(1, length + 1))
     assert [chains[n].next is not None for n in range(-5, 0)] == [False, False, True, True, True]
     assert all(chains[n].payload is None for n in range(-5, 0))

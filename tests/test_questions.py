@@ -6,15 +6,12 @@ import re
 from datetime import date
 
 from costmill.jobs import learning
-from costmill.operators import requests, scoring
 from costmill.operators.interpretation import interpret
 from costmill.operators.privacy import mask_questions
 from costmill.operators.term_matching import KEY_LENGTH, with_occurrences
 from costmill.operators.topics import OTHER_TOPIC, refused_topics
 from costmill.plans.defaults import TRAIN_BEFORE
-from costmill.plans.inputs import read_directory
-from costmill.plans.learning.queries import questions_to_conditions
-from costmill.sources.scratch import checkpoint
+from costmill.plans.learning.queries import trial_rule_interpreter
 from costmill.sources.tables import read_table
 from tests.rows import TODAY, record, table, term, tuples
 
@@ -25,18 +22,27 @@ def test_every_occurrence_is_found(spark):
     terms = ["", "a", "aa", "aa", "a𠮷", "𠮷\nb", long, f"{long}b", f"{long}𠮷"]
     texts = [None, "", f"b{long}aab", *("".join(draw.choices("aab𠮷\n", k=draw.randint(1, 40))) for _ in range(40))]
     found = with_occurrences(
-        table(spark, "id int, text string", list(enumerate(texts))), "id", "text", table(spark, "term string", [(t,) for t in terms])
+        table(
+            spark, "id int, text string", list(enumerate(texts))
+        ), "id", "text", table(spark, "term string", [(t,) for t in terms])
     ).collect()
     assert len(found) == len(texts)
     for _, text, occurrences in found:
-        assert occurrences == sorted({(at + 1, t) for t in terms if t for at in range(len(text or "")) if text.startswith(t, at)})
+        assert occurrences == sorted(
+            {(at + 1, t) for t in terms if t for at in range(len(text or "")) if text.startswith(t, at)}
+        )
 
 
 def test_masking_equals_one_pattern_of_all_names(spark):
     # The names and addresses are made up for the test.
     names = ["ア イ", "ア\u3000イウ", " アイ ウ ", "ウ", "イ ア", "x.( y", " ", None]
     draw = random.Random(6)
-    texts = [None, "", "x.(y xz(y", *("".join(draw.choices("アイウエ \u3000\n", k=draw.randint(1, 14))) for _ in range(300))]
+    texts = [
+        None,
+        "",
+        "x.(y xz(y",
+        *("".join(draw.choices("アイウエ \u3000\n", k=draw.randint(1, 14))) for _ in range(300)),
+    ]
     addresses = [None, "a@example.test", "A@Example.Test", "b@example.test"]
     questions = [(n, addresses[n % 4], text) for n, text in enumerate(texts)]
     masked = mask_questions(
@@ -118,7 +124,9 @@ REFUSALS = {
 
 def test_questions_become_conditions_or_are_refused(spark):
     asked = [*INTERPRETATIONS, *REFUSALS]
-    terms = table(spark, "search_terms", [term(*entry, alias) for entry, aliases in VOCABULARY.items() for alias in aliases])
+    terms = table(
+        spark, "search_terms", [term(*entry, alias) for entry, aliases in VOCABULARY.items() for alias in aliases]
+    )
     found = interpret(table(spark, "log_id bigint, question string", list(enumerate(asked))), terms)
     conditions = {asked[n]: json.loads(text) for n, text in tuples(found, "log_id", "condition_json")}
     plain = {"type": "aggregate", "metric": "total_cost", "period": "last_month", "filters": [], "group_by": []}
@@ -129,13 +137,8 @@ def test_questions_become_conditions_or_are_refused(spark):
 
 
 def test_the_rules_meet_the_release_bar_on_the_labelled_questions(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    log = read_table(spark, data_dir, "search_log").selectExpr("* EXCEPT (condition_json, interpreter)", "'rules' AS interpreter")
-    relogged = checkpoint(log.join(questions_to_conditions(spark, data_dir).select("log_id", "condition_json"), "log_id"))
-    resolved = requests.resolve(relogged, read_directory(spark, data_dir))
-    rates = scoring.match_rates(scoring.mark_cases(read_table(spark, data_dir, "question_cases"), resolved))
-    rates = dict(tuples(rates, "element", "match_rate"))
-    assert len(rates) == 7 and min(rates.values()) >= 0.9, rates
+    rates = tuples(trial_rule_interpreter(spark, str(data_root / "sf0.1")), "element", "match_rate", "met")
+    assert len(rates) == 7 and all(met and rate >= 0.9 for _, rate, met in rates), rates
 
 
 def test_topics_are_the_words_that_only_refused_questions_have(spark):
@@ -177,14 +180,22 @@ def test_refusals_are_recognised_in_held_out_questions(spark, warehouse, data_ro
     cases = read_table(spark, str(data_root / "sf0.1"), "question_cases")
     scored = learning.learn_refusals(warehouse, cases, TRAIN_BEFORE).join(cases, "case_id").collect()
     assert all(0 <= row.score <= 1 and row.refuse == (row.score >= 0.5) for row in scored)
-    refused, answered = ([row.score for row in scored if (row.status == "unsupported") == side] for side in (True, False))
+    refused, answered = (
+        [row.score for row in scored if (row.status == "unsupported") == side] for side in (True, False)
+    )
     area = sum((a > b) + (a == b) / 2 for a in refused for b in answered) / (len(refused) * len(answered))
     assert area >= 0.95
 
 
 def test_learning_from_next_to_nothing(spark, warehouse):
     def case(case_id, question, asked_on, metric):
-        return {"case_id": case_id, "question": question, "asked_on": asked_on, "status": "ok", "expected": {"metric": metric}}
+        return {
+            "case_id": case_id,
+            "question": question,
+            "asked_on": asked_on,
+            "status": "ok",
+            "expected": {"metric": metric},
+        }
 
     later = case(1, "", TODAY, "budget_cost")
     untrained = learning.learn_conditions(warehouse, table(spark, "question_cases", [later]), TRAIN_BEFORE)

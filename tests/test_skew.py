@@ -6,9 +6,9 @@ from itertools import accumulate
 
 import pytest
 
+from costmill.frames import extend, project
 from costmill.operators import skew
 from costmill.operators.allocation import lot_shares
-from costmill.operators.frames import extend, project
 from costmill.operators.mart import variance_mart
 from tests.comparison import assert_same
 from tests.rows import table, tuples

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from costmill.operators.frames import project
+from costmill.frames import project
 from costmill.sources.documents import read_documents
 from costmill.sources.files import write_text_files
 from costmill.sources.scratch import shared_root
@@ -42,6 +42,7 @@ def test_appends_can_be_repeated(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "t"))
     for _ in range(2):
         stored.append(pairs(spark, ("a", 1)), mark="batch 0")
+        stored.compact()
     stored.append_new(pairs(spark, ("a", 2), ("b", 2)), ["key"])
     assert tuples(stored.read()) == [("a", 1), ("b", 2)]
 

@@ -81,7 +81,9 @@ def test_budget_breaches(spark, warehouse, data_dir, replay, stream):
 
 def test_confirmations(warehouse, data_dir, replay, stream):
     replay(["search_log"], lambda: search_activity.keep_confirmations(warehouse, stream("search_log")))
-    assert_same(warehouse.keyed("search_confirmations").read(), run_sql(data_dir, statement("stream_search_confirmations")))
+    assert_same(
+        warehouse.keyed("search_confirmations").read(), run_sql(data_dir, statement("stream_search_confirmations"))
+    )
 
 
 def test_sessions(warehouse, data_dir, replay, stream):
@@ -106,7 +108,9 @@ def test_cost_view(spark, warehouse, data_dir, replay, tmp_path):
 def test_an_earlier_credit_that_arrives_late_withdraws_a_warning(spark, warehouse, stream, tmp_path):
     budgets = table(spark, "budget_lines", [budget("2026-09", 100)])
     for amount, loaded, warnings in ((150, LATE, [(LATE, 150)]), (-60, EARLY, [])):
-        deliver(tmp_path, "cost_postings", arrow_table("cost_postings", [posting("2026-09", "rent", amount, loaded=loaded)]))
+        deliver(
+            tmp_path, "cost_postings", arrow_table("cost_postings", [posting("2026-09", "rent", amount, loaded=loaded)])
+        )
         ledger.keep_budget_breaches(warehouse, stream("cost_postings"), budgets).awaitTermination()
         assert tuples(warehouse.keyed("budget_breaches").read(), "breached_at", "spent_at_breach") == warnings
 
@@ -119,4 +123,6 @@ def test_a_late_record_joins_two_sessions(warehouse, stream, tmp_path):
     for records, sizes in ((apart, [1, 1, 1]), ([at(4, "2026-10-01 00:00"), apart[0]], [3, 1])):
         deliver(tmp_path, "search_log", arrow_table("search_log", records))
         search_activity.keep_sessions(warehouse, stream("search_log")).awaitTermination()
-        assert [size for _, size in tuples(warehouse.keyed("search_sessions").read(), "started_at", "interpretations")] == sizes
+        assert [
+            size for _, size in tuples(warehouse.keyed("search_sessions").read(), "started_at", "interpretations")
+        ] == sizes
