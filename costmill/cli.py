@@ -59,11 +59,8 @@ def _follow(args: argparse.Namespace) -> None:
 
 def _close(args: argparse.Namespace) -> None:
     """Import the inbox, publish and reconcile the layers, and raise alerts."""
-    _show(
-        close_books(
-            _warehouse(args), _inbox(args), args.month, _thresholds(args)
-        ).orderBy("target_month", "factory_code")
-    )
+    summary = close_books(_warehouse(args), _inbox(args), args.month, _thresholds(args))
+    _show(summary.orderBy("target_month", "factory_code"))
 
 
 def _alerts(args: argparse.Namespace) -> None:

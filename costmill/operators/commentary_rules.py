@@ -51,9 +51,11 @@ def check_sections(documents: DataFrame, mart: DataFrame) -> DataFrame:
     claims = extract_claims(sections, [*section, "target_month", "section_factory"])
     cited = project(claims.where("factory_code = section_factory"), *section, *PRODUCT_MONTH).distinct()
     ranks = summarize(
-        cited.join(
-            mart, PRODUCT_MONTH
-        ), section, cited="count(*)", outside=f"count_if({RANK} > {WORST_COUNT})", top=f"min({RANK})"
+        cited.join(mart, PRODUCT_MONTH),
+        section,
+        cited="count(*)",
+        outside=f"count_if({RANK} > {WORST_COUNT})",
+        top=f"min({RANK})",
     )
     return project(
         sections.join(ranks, section, "left"),

@@ -139,9 +139,8 @@ def export_rows(worst_rows: DataFrame, sums: DataFrame, customers: DataFrame) ->
     """Mart rows as they may leave the company: with their factory's variance, and staff by initials only."""
     added = {"factory_variance_amount": VARIANCE, "factory_variance_rate": ratio(VARIANCE, "budget_cost")}
     staff = project(customers, "customer_code", sales_staff_initials=initials("sales_staff_name"))
-    rows = lookup(
-        worst_rows, project(sums, *FACTORY_MONTH, **added), FACTORY_MONTH
-    ).join(staff, "customer_code", "left")
+    factories = project(sums, *FACTORY_MONTH, **added)
+    rows = lookup(worst_rows, factories, FACTORY_MONTH).join(staff, "customer_code", "left")
     return project(rows, *MART_COLUMNS, *added, "sales_staff_initials")
 
 

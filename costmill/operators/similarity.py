@@ -18,6 +18,8 @@ from costmill.sources.scratch import checkpoint
 MAX_DISTANCE = 2
 # A form has about length² / 2 remainders. Longer ones are matched by their thirds instead.
 SHORT_FORM = 32
+# Far-off texts and names meet on characters that they share within this many places.
+SIGNATURE_SPAN = 5
 
 _TEXT = ["dim", "normalized"]
 _PAIR = [*_TEXT, "candidate", "form"]
@@ -31,11 +33,11 @@ def close_names(texts: DataFrame, names: DataFrame, count: int = 3) -> DataFrame
     return project(ranked, *_TEXT, "position", "candidate", "distance")
 
 
-def nearest_names(texts: DataFrame, names: DataFrame, per_signature: int = 2) -> DataFrame:
+def nearest_names(texts: DataFrame, names: DataFrame, per_signature: int = 1) -> DataFrame:
     """For each text, a name that is nearest or nearly so, with its exact distance.
 
     Within two edits the answer is exact. Further off, the text meets ``per_signature`` names for
-    each character or pair of characters that they share in about the same place, so the work
+    each group of characters that they share in about the same place, so the work
     per text does not grow with the master.
     """
     texts, names = checkpoint(project(texts, *_TEXT)), _as_candidates(names)
@@ -73,13 +75,14 @@ def _as_candidates(names: DataFrame) -> DataFrame:
 def _close_pairs(texts: DataFrame, names: DataFrame, count: int) -> DataFrame:
     """Pairs that include each text's ``count`` best names within two edits.
 
-    Two forms that close share a remainder after at most two deletions each. Names that leave
-    the same remainder from the same places are reached from the text by equally many edits, so
-    only the first ``count`` of them can be among the best, however many there are. Of a long
-    name's three thirds, two edits leave at least one intact.
+    Two forms that close share a remainder after at most two deletions each. Equally long names
+    that leave the same remainder from the same places are reached from the text by equally many
+    edits, so only the first ``count`` of them can be among the best, however many there are.
+    Of a long name's three thirds, two edits leave at least one intact.
     """
     short_names = _remainders(names.where(f"length(form) <= {SHORT_FORM}"), "form")
-    short_names = first_rows(short_names, ["dim", "remainder", "first_cut", "second_cut"], "candidate", count)
+    alike = ["dim", "remainder", "length(form)", "first_cut", "second_cut"]
+    short_names = first_rows(short_names, alike, "candidate", count)
     short_texts = _remainders(texts.where(f"length(normalized) <= {SHORT_FORM + MAX_DISTANCE}"), "normalized")
 
     def thirds(rows: DataFrame, text: str, slack: int) -> DataFrame:
@@ -105,10 +108,13 @@ def _remainders(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _signatures(rows: DataFrame, text: str) -> DataFrame:
-    """At each place: the character alone and with each of the next few. Place 0 has one that all texts share."""
-    places = project(rows, "*", f"posexplode(array('') || {windows(text, 5)}) AS (place, ahead)")
-    gaps = extend(places, gap="explode(sequence(1, greatest(length(ahead), 1)))")
-    return extend(gaps, signature="concat(left(ahead, 1), gap, substr(ahead, gap, 1))")
+    """At each place: the character with every selection of the next few. Place 0 has one that all texts share."""
+    places = project(rows, "*", f"posexplode(array('') || {windows(text, SIGNATURE_SPAN)}) AS (place, ahead)")
+    selections = extend(places, chosen="explode(sequence(0, shiftleft(1, greatest(length(ahead) - 1, 0)) - 1))")
+    others = ", ".join(
+        f"if(getbit(chosen, {n}) = 1, substr(ahead, {n + 2}, 1), ' ')" for n in range(SIGNATURE_SPAN - 1)
+    )
+    return extend(selections, signature=f"xxhash64(concat(left(ahead, 1), {others}))")
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:

@@ -125,9 +125,8 @@ def test_unannotated_numbers_equal_a_plain_scan(spark):
             rest = re.sub(pattern, "", rest)
         for n, match in enumerate(re.finditer(BARE_NUMBER, rest), 1):
             expected.append((doc_id, n, match[0], rest[max(match.start() - 12, 0) : match.end() + 8].strip()))
-    assert tuples(
-        claims.unannotated_numbers(documents(spark, *(comment(*pair) for pair in enumerate(texts))))
-    ) == expected
+    found = tuples(claims.unannotated_numbers(documents(spark, *(comment(*pair) for pair in enumerate(texts)))))
+    assert found == expected
 
 
 def test_wording_rules(spark, worked_mart):

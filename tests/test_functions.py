@@ -45,9 +45,8 @@ def test_report_units_round_half_away_from_zero(spark):
 
 
 def test_equal_ratios_tie(spark):
-    assert spark.sql(
-        f"SELECT {ratio('0.1', '0.3')} = {ratio('7.00', '21.00')}, {ratio('1.0', '0.0')}"
-    ).first() == (True, None)
+    ratios = spark.range(1).selectExpr(ratio("0.1", "0.3"), ratio("7.00", "21.00"), ratio("1.0", "0.0"))
+    assert ratios.first() == (1 / 3, 1 / 3, None)
 
 
 def test_normalize_follows_unicode(spark):

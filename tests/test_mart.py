@@ -37,9 +37,8 @@ def test_report_tables(warehouse, worked_mart):
 def test_alerts_reach_the_outbox_once_and_not_on_a_dry_run(warehouse, worked_mart):
     outbox = warehouse.table("alert_outbox")
     low = reports.Thresholds(min_amount=Decimal(75_000), min_rate=Decimal("0.09"))
-    assert tuples(
-        reporting.raise_alerts(warehouse, worked_mart, None, low, dry_run=True), "product_code"
-    ) == [("A",), ("C",)]
+    found = tuples(reporting.raise_alerts(warehouse, worked_mart, None, low, dry_run=True), "product_code")
+    assert found == [("A",), ("C",)]
     assert not outbox.exists()
 
     reporting.raise_alerts(warehouse, worked_mart, [SEPTEMBER], reports.Thresholds(min_amount=Decimal(75_000)))
@@ -68,9 +67,8 @@ def test_a_refresh_rewrites_only_the_months_that_late_rows_reach(spark, warehous
     before = set(table.latest().folders)
 
     restated = publishing.refresh_mart(warehouse, everything, everything.loaded_since(cutoff), masters)
-    assert tuples(
-        restated, "target_month", "product_code", "new_total_cost", "new_prior_year_total_cost", "new_rank"
-    ) == [
+    found = tuples(restated, "target_month", "product_code", "new_total_cost", "new_prior_year_total_cost", "new_rank")
+    assert found == [
         (month("2025-02"), "E", 225_000, 0, 1),
         (month("2025-09"), "A", 325_000, 0, 1),
         (month("2025-09"), "D", 300_000, 0, 2),

@@ -58,6 +58,9 @@ def test_close_names_overlook_nothing_at_any_length(spark):
     stems = ["".join(draw.choices("ab𠮷", k=length)) for length in (0, 1, 2, 3, 5, 9, 31, 32, 33, 34, 35, 70)]
     names = {misspelt(stem, draw, draw.randint(0, 2)) for stem in stems for _ in range(12)}
     texts = {misspelt(stem, draw, draw.randint(0, 3)) for stem in stems for _ in range(6)} - {""}
+    # Numbered names of several lengths crowd around the same remainders.
+    names |= {f"part{n}" for n in (*range(1, 40), *range(100, 400), *range(1000, 1300))}
+    texts |= {misspelt(f"part{draw.randint(1, 130)}", draw, draw.randint(1, 2)) for _ in range(60)}
     found = similarity.close_names(
         table(spark, "dim string, normalized string", [("d", text) for text in texts]),
         table(spark, "dim string, name string, normalized string", [("d", name, name) for name in names]),

@@ -21,11 +21,8 @@ def test_every_occurrence_is_found(spark):
     long = "a" * KEY_LENGTH
     terms = ["", "a", "aa", "aa", "a𠮷", "𠮷\nb", long, f"{long}b", f"{long}𠮷"]
     texts = [None, "", f"b{long}aab", *("".join(draw.choices("aab𠮷\n", k=draw.randint(1, 40))) for _ in range(40))]
-    found = with_occurrences(
-        table(
-            spark, "id int, text string", list(enumerate(texts))
-        ), "id", "text", table(spark, "term string", [(t,) for t in terms])
-    ).collect()
+    numbered = table(spark, "id int, text string", list(enumerate(texts)))
+    found = with_occurrences(numbered, "id", "text", table(spark, "term string", [(t,) for t in terms])).collect()
     assert len(found) == len(texts)
     for _, text, occurrences in found:
         assert occurrences == sorted(

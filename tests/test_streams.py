@@ -123,6 +123,5 @@ def test_a_late_record_joins_two_sessions(warehouse, stream, tmp_path):
     for records, sizes in ((apart, [1, 1, 1]), ([at(4, "2026-10-01 00:00"), apart[0]], [3, 1])):
         deliver(tmp_path, "search_log", arrow_table("search_log", records))
         search_activity.keep_sessions(warehouse, stream("search_log")).awaitTermination()
-        assert [
-            size for _, size in tuples(warehouse.keyed("search_sessions").read(), "started_at", "interpretations")
-        ] == sizes
+        stored = tuples(warehouse.keyed("search_sessions").read(), "started_at", "interpretations")
+        assert [size for _, size in stored] == sizes
