@@ -41,6 +41,11 @@ def _init(args: argparse.Namespace) -> None:
     _warehouse(args).copy_in(args.data, [*HISTORY_MONTHS, *MASTER_TABLES])
 
 
+def _masters(args: argparse.Namespace) -> None:
+    """Replace the factory and customer masters, which have no upload feed."""
+    _warehouse(args).copy_in(args.data, ["factory_master", "customer_master"], replace=True)
+
+
 def _import(args: argparse.Namespace) -> None:
     """Load the CSV files that wait in the inbox."""
     print(f"{imports.import_inbox(_warehouse(args), _inbox(args))} files handled")
@@ -132,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         _init: "warehouse data",
+        _masters: "warehouse data",
         _import: "warehouse inbox processed",
         _watch: "warehouse inbox processed every",
         _follow: "warehouse data every",

@@ -11,7 +11,6 @@ from costmill.jobs import imports, publishing, reporting
 from costmill.operators.mart import in_months
 from costmill.operators.reports import Thresholds, close_summary
 from costmill.sources.inbox import Inbox
-from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES
 from costmill.sources.warehouse import Warehouse
 
 
@@ -25,10 +24,7 @@ def close_books(
     raises ``LayersDisagree`` before any alert. Returns a summary per month and factory.
     """
     imports.import_inbox(warehouse, inbox)
-
-    inputs = ",".join(f"{name}@{warehouse.table(name).latest().version}" for name in (*HISTORY_MONTHS, *MASTER_TABLES))
-    if any(warehouse.table(layer).latest().mark != inputs for layer in ("cost_view", "variance_mart")):
-        publishing.publish_layers(warehouse, warehouse.history(), warehouse.masters(), mark=inputs)
+    publishing.update_layers(warehouse)
     publishing.require_agreement(warehouse)
 
     mart = warehouse.table("variance_mart").read()

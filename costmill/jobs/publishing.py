@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from costmill.frames import project, stack
@@ -9,6 +11,7 @@ from costmill.model import History, Masters, sales_budgets
 from costmill.operators import mart, restatement
 from costmill.operators.allocation import product_costs
 from costmill.session import run_together
+from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES
 from costmill.sources.scratch import checkpoint
 from costmill.sources.store import distinct_dates
 from costmill.sources.warehouse import Warehouse
@@ -22,6 +25,16 @@ class LayersDisagree(RuntimeError):
         self.months = months
 
 
+class _Reach(NamedTuple):
+    """The months whose costs must be allocated again, and all months whose mart rows can change.
+
+    The latter also has those a year after a changed cost, and those with a changed sales budget.
+    """
+
+    reallocated: list[str]
+    rebuilt: list[str]
+
+
 def publish_cost_view(warehouse: Warehouse, history: History, masters: Masters) -> DataFrame:
     """Store the cost view by month, so that a search reads only the months it asks for."""
     return warehouse.table("cost_view").publish(mart.cost_view(history, masters))
@@ -32,15 +45,47 @@ def publish_mart(warehouse: Warehouse, history: History, masters: Masters) -> Da
     return warehouse.table("variance_mart").publish(mart.variance_mart(history, masters))
 
 
-def publish_layers(warehouse: Warehouse, history: History, masters: Masters, mark: str | None = None) -> None:
-    """Store both layers from one allocation. ``mark`` notes which input they were built from."""
-    costs = checkpoint(product_costs(history))
+def refresh_mart(warehouse: Warehouse, history: History, arrived: History, masters: Masters) -> DataFrame:
+    """Bring the stored mart up to ``history``, of which ``arrived`` is the part that it has not seen.
+
+    Only months that the new rows reach are written. Returns the rows that were restated.
+    """
+    table, reach = warehouse.table("variance_mart"), _reach(history, arrived)
+    before = table.read(reach.rebuilt)
+    if reach.rebuilt:
+        costs = _with_stored_costs(product_costs(history), table.read(), reach)
+        table.overwrite(mart.mart_from_costs(costs, history.budgets, masters, reach.rebuilt), reach.rebuilt)
+    return restatement.restated_rows(before, table.read(reach.rebuilt))
+
+
+def update_layers(warehouse: Warehouse) -> None:
+    """Bring both layers up to the warehouse's history and masters, from one allocation.
+
+    Each layer notes the table versions that it was built from. If only history has changed
+    since, only the months within reach of the change are rebuilt; if nothing has, none is.
+    """
+    view_table, mart_table = warehouse.table("cost_view"), warehouse.table("variance_mart")
+    versions = {name: warehouse.table(name).latest().version for name in (*HISTORY_MONTHS, *MASTER_TABLES)}
+    built_from = mart_table.latest().mark if mart_table.latest().mark == view_table.latest().mark else None
+    if built_from == versions:
+        return
+
+    history, masters = warehouse.history(), warehouse.masters()
+    if built_from and all(built_from[name] == versions[name] for name in MASTER_TABLES):
+        changed = History(*(warehouse.table(name).changed_since(built_from[name]) for name in HISTORY_MONTHS))
+        view_months, mart_months = reach = _reach(history, changed)
+        view_costs = checkpoint(product_costs(history).where(mart.in_months(view_months)))
+        mart_costs = _with_stored_costs(view_costs, mart_table.read(), reach)
+    else:
+        view_months = mart_months = None
+        view_costs = mart_costs = checkpoint(product_costs(history))
 
     def store_view() -> None:
-        warehouse.table("cost_view").overwrite(mart.view_from_costs(costs, masters), mark=mark)
+        view_table.overwrite(mart.view_from_costs(view_costs, masters), view_months, versions)
 
     def store_mart() -> None:
-        warehouse.table("variance_mart").overwrite(mart.mart_from_costs(costs, history.budgets, masters), mark=mark)
+        rows = mart.mart_from_costs(mart_costs, history.budgets, masters, mart_months)
+        mart_table.overwrite(rows, mart_months, versions)
 
     run_together(warehouse.spark, [store_view, store_mart])
 
@@ -57,28 +102,19 @@ def require_agreement(warehouse: Warehouse) -> None:
         raise LayersDisagree(months)
 
 
-def refresh_mart(warehouse: Warehouse, history: History, arrived: History, masters: Masters) -> DataFrame:
-    """Bring the stored mart up to ``history``, of which ``arrived`` is the part that it has not seen.
-
-    Only months that the new rows reach are allocated again. The months a year after a changed
-    cost are rebuilt from their stored costs, for their prior-year columns. No other month is
-    written. Returns the rows that were restated.
-    """
-    table = warehouse.table("variance_mart")
-    affected = restatement.affected_factory_months(history, arrived)
+def _reach(history: History, changed: History) -> _Reach:
+    affected = restatement.affected_factory_months(history, changed)
     a_year_on = "if(cost_changed, add_months(target_month, 12), target_month)"
-    reached = stack(
-        affected.selectExpr(f"stack(2, target_month, true, {a_year_on}, false) AS (target_month, reallocate)"),
-        project(sales_budgets(arrived.budgets), "target_month", reallocate="false"),
+    months = stack(
+        project(affected, f"stack(2, target_month, true, {a_year_on}, false) AS (target_month, reallocate)"),
+        project(sales_budgets(changed.budgets), "target_month", reallocate="false"),
     )
     # At most two rows per calendar month.
-    reached = project(reached.distinct(), "reallocate", month="string(target_month)").collect()
-    months = sorted({row.month for row in reached})
-    reallocated = mart.in_months(row.month for row in reached if row.reallocate)
+    rows = project(months.distinct(), "reallocate", month="string(target_month)").collect()
+    return _Reach(sorted(row.month for row in rows if row.reallocate), sorted({row.month for row in rows}))
 
-    before = table.read(months)
-    if months:
-        fresh = product_costs(history).where(reallocated)
-        unchanged = project(table.read().where(f"NOT {reallocated}"), *fresh.columns)
-        table.overwrite(mart.mart_from_costs(stack(fresh, unchanged), history.budgets, masters, months), months)
-    return restatement.restated_rows(before, table.read(months))
+
+def _with_stored_costs(costs: DataFrame, stored_mart: DataFrame, reach: _Reach) -> DataFrame:
+    """``costs`` for the months to be allocated again, and the stored costs for all others."""
+    again = mart.in_months(reach.reallocated)
+    return stack(costs.where(again), project(stored_mart.where(f"NOT {again}"), *costs.columns))

@@ -27,7 +27,9 @@ from costmill.operators.skew import lookup
 
 def material_pools(postings: DataFrame, takers: DataFrame) -> DataFrame:
     """Material cost and output per lot, whatever the month or factory of posting."""
-    return _pools(material_postings(postings), takers, ["lot_id"], "qty_kg", KG)
+    # Summed on its own, the ledger is scanned while the takers are still being worked out.
+    posted = summarize(material_postings(postings), ["lot_id"], amount=total("amount"))
+    return _pools(posted, takers, ["lot_id"], "qty_kg", KG)
 
 
 def overhead_pools(postings: DataFrame, runs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from costmill import vocabulary
 from costmill.catalog import CATALOG, MAX_GROUP_BY, MAX_RANKING
 from costmill.frames import extend, project, summarize
-from costmill.functions.sql import case, first_label, is_in, matches, once, record
+from costmill.functions.sql import case, first_label, is_in, literal, matches, once, record
 from costmill.functions.text import KANJI_DIGITS, find, find_all, fold, normalize, regex_literal, substitute
 from costmill.model import NAMED_DIMENSIONS
 from costmill.operators import questions as question_terms
@@ -145,6 +145,7 @@ def _as_conditions(rows: DataFrame) -> DataFrame:
         "log_id",
         type=f"nvl2(reason, 'unsupported', {shape()})",
         reason="reason",
+        suggest=case((f"reason = '{reason}'", literal(shapes)) for reason, shapes in vocabulary.SUGGESTIONS.items()),
         **{name: f"if(reason IS NULL, {value}, NULL)" for name, value in parts.items()},
     )
     order = f"if(limit IS NULL, NULL, {record(by='order_by', dir='order_dir')}) AS `order`"

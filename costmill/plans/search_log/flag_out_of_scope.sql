@@ -8,5 +8,8 @@ WITH hits AS (
     ) ON contains(normalized, term) GROUP BY ALL
 )
 SELECT log_id, hits.terms IS NOT NULL AS out_of_scope, coalesce(topics, []) AS topics, coalesce(terms, []) AS terms,
-       '「' || array_to_string(hits.terms, '」「') || '」は検索できません。調べられるのは、工場・製品・顧客・月ごとの原価と予算です。' AS message
+       '「' || array_to_string(hits.terms, '」「') || '」は検索できません。代わりに'
+           || CASE WHEN list_contains(hits.topics, 'cost_item') THEN '間接費の合計'
+                   WHEN list_contains(hits.topics, 'machine_worker') THEN '工場・製品・顧客ごとの内訳'
+                   ELSE '原価と予算' END || 'を調べられます。' AS message
 FROM logged_conditions LEFT JOIN hits USING (log_id) WHERE stage = 'interpret'

@@ -10,17 +10,35 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from costmill.frames import extend, first_rows, project
-from costmill.functions.sql import literal
+from costmill.frames import extend, first_rows, project, stack
 from costmill.sources.files import Folder
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Folders by one never-null date or label column, and files sorted by ``sort_by``.
+
+    If ``ordered``, the order also holds from file to file, which costs a sampling pass.
+    """
+
+    partition_by: str
+    sort_by: Sequence[str] = ()
+    ordered: bool = False
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Either way a large partition is split over many tasks, and a small one gets few files."""
+        order = [self.partition_by, *self.sort_by]
+        spread = rows.repartitionByRange(*order) if self.ordered else rows.hint("rebalance", self.partition_by)
+        return spread.sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table. ``mark`` is the writer's note of the input that led to it."""
@@ -28,58 +46,48 @@ class Commit:
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    mark: str | None = None
+    mark: str | dict | None = None
 
 
 def distinct_dates(rows: DataFrame, day: str) -> list[str]:
     """The months or days that ``rows`` touch, as partition values. The calendar bounds their number."""
-    dates = rows.selectExpr(f"{day} AS day").distinct().selectExpr("string(day)")
+    dates = project(project(rows, day=day).distinct(), "string(day)")
     return sorted(row[0] for row in dates.collect())
 
 
 class StoredTable:
-    """A table under ``path``, optionally partitioned by one never-null date or label column.
+    """A table under ``path``. With a ``schema`` it reads as empty before the first write; without, that fails."""
 
-    With a ``schema`` it reads as empty before the first write; otherwise reading it then fails.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-        schema: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, schema: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.partition_by = partition_by
-        self.sort_by = sort_by
+        self.layout = layout
         self.schema = schema
 
-    def latest(self) -> Commit:
-        """The current state; version 0 before the first write."""
-        names = self.folder.names("commits")
-        return Commit(**json.loads(self.folder.read(f"commits/{names[-1]}"))) if names else Commit()
-
     def exists(self) -> bool:
-        return self.latest().version > 0
+        return not self._lacks(1)
+
+    def latest(self) -> Commit:
+        """The current state; version 0 before the first write. Versions have no gaps, so this bisects."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return self._commit(bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not change the result."""
         commit = self.latest()
-        if commit.schema is None and self.schema is None:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        schema = StructType.fromJson(commit.schema) if commit.schema else StructType.fromDDL(self.schema)
-        folders = commit.folders if partitions is None else self._holding(commit.folders, partitions)
-        data = f"{self.folder.path}/data"
-        reader = self.spark.read.schema(schema).options(**{"basePath": data} if folders else {})
-        return project(reader.parquet(*(f"{data}/{name}" for name in folders)), *schema.names)
+        return self._scan(commit, commit.folders if partitions is None else self._holding(commit, partitions))
 
-    def overwrite(self, rows: DataFrame, partitions: Iterable | None = None, mark: str | None = None) -> None:
+    def changed_since(self, version: int) -> DataFrame:
+        """The rows of every folder that has been added or replaced since ``version``, old and new alike."""
+        commit = self.latest()
+        return self._scan(commit, sorted(set(commit.folders) ^ set(self._commit(version).folders)))
+
+    def overwrite(self, rows: DataFrame, partitions: Iterable | None = None, mark: str | dict | None = None) -> None:
         """Replace the table, or only ``partitions``; one for which ``rows`` has nothing is emptied."""
         commit = self.latest()
-        replaced = set(commit.folders if partitions is None else self._holding(commit.folders, partitions))
+        replaced = set(commit.folders if partitions is None else self._holding(commit, partitions))
         self._write(rows, commit, [name for name in commit.folders if name not in replaced], mark)
 
     def publish(self, rows: DataFrame) -> DataFrame:
@@ -109,18 +117,30 @@ class StoredTable:
         live = {name.split("/")[0] for name in self.latest().folders}
         return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if name not in live]
 
-    def _holding(self, folders: list[str], partitions: Iterable) -> list[str]:
-        wanted = {f"{self.partition_by}={value}" for value in partitions}
-        return [name for name in folders if name.split("/")[-1] in wanted]
+    def _lacks(self, version: int) -> bool:
+        return not self.folder.exists(_commit_file(version))
+
+    def _commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self.folder.read(_commit_file(version)))) if version else Commit()
+
+    def _holding(self, commit: Commit, partitions: Iterable) -> list[str]:
+        wanted = {f"{self.layout.partition_by}={value}" for value in partitions}
+        return [name for name in commit.folders if name.split("/")[-1] in wanted]
 
-    def _write(self, rows: DataFrame, previous: Commit, kept: list[str], mark: str | None) -> None:
+    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+        if commit.schema is None and self.schema is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
+        schema = StructType.fromJson(commit.schema) if commit.schema else StructType.fromDDL(self.schema)
+        data = f"{self.folder.path}/data"
+        reader = self.spark.read.option("basePath", data) if folders else self.spark.read
+        return project(reader.schema(schema).parquet(*(f"{data}/{name}" for name in folders)), *schema.names)
+
+    def _write(self, rows: DataFrame, previous: Commit, kept: list[str], mark: str | dict | None) -> None:
         version = previous.version + 1
         name = f"write=v{version}-{uuid.uuid4().hex[:12]}"
         target = f"{self.folder.path}/data/{name}"
-        if self.partition_by:
-            # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-            arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
-            arranged.write.partitionBy(self.partition_by).parquet(target)
+        if self.layout:
+            self.layout.arrange(rows).write.partitionBy(self.layout.partition_by).parquet(target)
             written = [f"{name}/{entry}" for entry in self.folder.names(f"data/{name}") if "=" in entry]
         else:
             rows.write.parquet(target)
@@ -128,7 +148,7 @@ class StoredTable:
         commit = Commit(version, rows.schema.jsonValue(), kept + written, mark)
         self.folder.write(f"data/{name}/_commit", json.dumps(asdict(commit)).encode())
         self.folder.make("commits")
-        self.folder.move(f"data/{name}/_commit", self.folder, f"commits/{version:010d}.json")
+        self.folder.move(f"data/{name}/_commit", self.folder, _commit_file(version))
 
 
 class KeyedTable:
@@ -154,17 +174,18 @@ class KeyedTable:
             rows = rows.join(among, among.columns, "left_semi")
         if len(self.table.latest().folders) > 1:
             rows = first_rows(rows, self.keys, "_revision DESC, _live DESC", 1)
-        return rows.where("_live").select(*columns)
+        return project(rows.where("_live"), *columns)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``. Keys in ``replacing`` that ``rows`` lacks are withdrawn."""
-        if len(self.table.latest().folders) >= self.max_layers:
-            self.table.overwrite(self._stamped(self.read(), live=True))
-        changes = self._stamped(rows, live=True)
-        if replacing is not None and self.exists():
-            withdrawn = self._stamped(replacing.select(*self.keys), live=False)
-            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
-        self.table.append(changes)
-
-    def _stamped(self, rows: DataFrame, live: bool) -> DataFrame:
-        return extend(rows, _revision=literal(self.table.latest().version + 1), _live=literal(live))
+        commit = self.table.latest()
+        if len(commit.folders) >= self.max_layers:
+            self.table.overwrite(extend(self.read(), _live="true", _revision="0"))
+        changes = extend(rows, _live="true")
+        if replacing is not None and commit.folders:
+            changes = stack(changes, project(replacing, *self.keys, _live="false"))
+        self.table.append(extend(changes, _revision=str(commit.version + 1)))
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"

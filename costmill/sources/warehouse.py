@@ -8,22 +8,23 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from costmill.feeds import FEEDS
+from costmill.frames import extend
 from costmill.model import History, Masters
 from costmill.session import prepare, run_together
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES, PROVENANCE, SCHEMAS
 from costmill.sources.scratch import scratch_folder
-from costmill.sources.store import KeyedTable, StoredTable
+from costmill.sources.store import KeyedTable, Layout, StoredTable
 from costmill.sources.tables import read_table
 
-# Partition column, then sort order within a file. Tables that are not listed have neither.
+# Tables that are not listed here are neither partitioned nor sorted.
 LAYOUTS = {
-    **{name: (month, "factory_code") for name, month in HISTORY_MONTHS.items()},
-    "cost_view": ("target_month", "factory_name", "product_name"),
-    "variance_mart": ("target_month", "factory_code", "cost_budget_variance_rank"),
-    "report_worst_products": ("target_month", "factory_code", "rank", "product_code"),
-    "report_factory_totals": ("target_month", "factory_code"),
-    "search_log": ("log_date", "log_id"),
-    "received_history": ("source",),
+    **{name: Layout(month, ["factory_code"]) for name, month in HISTORY_MONTHS.items()},
+    "cost_view": Layout("target_month", ["factory_name", "product_name"]),
+    "variance_mart": Layout("target_month", ["factory_code", "cost_budget_variance_rank"]),
+    "report_worst_products": Layout("target_month", ["factory_code", "rank", "product_code"], ordered=True),
+    "report_factory_totals": Layout("target_month", ["factory_code"], ordered=True),
+    "search_log": Layout("log_date", ["log_id"]),
+    "received_history": Layout("source"),
 }
 
 # The key of each table that streams upsert into.
@@ -56,8 +57,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> StoredTable:
-        partition_by, *sort_by = LAYOUTS.get(name, (None,))
-        return StoredTable(self.spark, self.path(name), partition_by, sort_by, UPLOADED_SCHEMAS.get(name))
+        return StoredTable(self.spark, self.path(name), LAYOUTS.get(name), UPLOADED_SCHEMAS.get(name))
 
     def keyed(self, name: str) -> KeyedTable:
         return KeyedTable(self.table(name), KEYS[name])
@@ -73,16 +73,14 @@ class Warehouse:
         for name in names:
             self.table(name).read().createOrReplaceTempView(name)
 
-    def copy_in(self, data_dir: str, names: Iterable[str]) -> Warehouse:
-        """Start the named tables from a folder of input tables. Tables that exist are left alone."""
-        run_together(self.spark, [partial(self._copy_table, data_dir, name) for name in names])
+    def copy_in(self, data_dir: str, names: Iterable[str], replace: bool = False) -> Warehouse:
+        """Fill the named tables from a folder of input tables. Those that exist stay, unless ``replace``."""
+        wanted = [name for name in names if replace or not self.table(name).exists()]
+        run_together(self.spark, [partial(self._copy_table, data_dir, name) for name in wanted])
         return self
 
     def _copy_table(self, data_dir: str, name: str) -> None:
-        table = self.table(name)
-        if table.exists():
-            return
         rows = read_table(self.spark, data_dir, name)
         if name in UPLOADED_SCHEMAS:
-            rows = rows.selectExpr("*", *(f"cast(NULL AS {kind}) AS {column}" for column, kind in PROVENANCE.items()))
-        table.overwrite(rows)
+            rows = extend(rows, **{column: f"cast(NULL AS {kind})" for column, kind in PROVENANCE.items()})
+        self.table(name).overwrite(rows)

@@ -45,7 +45,10 @@ AMBIGUOUS_TERMS = {
     ),
 }
 
-OUT_OF_SCOPE_MESSAGE = "「%s」は検索できません。調べられるのは、工場・製品・顧客・月ごとの原価と予算です。"
+# What a user is told about uncovered terms, and the nearest thing that can be searched instead.
+OUT_OF_SCOPE_MESSAGE = "「%s」は検索できません。代わりに%sを調べられます。"
+ALTERNATIVES = {"cost_item": "間接費の合計", "machine_worker": "工場・製品・顧客ごとの内訳"}
+USUAL_ALTERNATIVE = "原価と予算"
 
 # Ways to say a period, most specific first, each with the token that it stands for.
 _TO = r"\s*(?:[〜~-]|から)\s*"
@@ -76,6 +79,8 @@ UNANSWERABLE = {
     "forecast": "見込み|見通|予測|予想|この先|来[月期年]|なりそう",
     "unknown_dimension": r"\p{IsHan}{2}(?:ごと|別)",
 }
+# The shapes of search that are offered in place of such a question.
+SUGGESTIONS = {"cause_analysis": ("breakdown", "compare"), "forecast": ("trend",)}
 
 # How many rows a ranking asks for; without a number it is one.
 RANKING = r"(?:上位|下位|トップ|ワースト|ベスト)(\d+)|(\d+)件|[一1]番|最も"

@@ -2,12 +2,13 @@
 
 import random
 
+from costmill.jobs.searches import merge_log_aliases
 from costmill.operators import graph, similarity
 from costmill.operators.names import Directory, with_official_name
 from costmill.plans.names.queries import approx_nearest_names
 from costmill.plans.sql import statement
 from tests.comparison import run_sql
-from tests.rows import masters, table, term, tuples
+from tests.rows import TODAY, masters, record, table, term, tuples
 
 
 def distance(left: str, right: str) -> int:
@@ -118,3 +119,17 @@ def test_chains_end_in_a_payload_a_dead_end_or_a_loop(spark):
     assert all((chains[n].next, chains[n].payload, chains[n].hops) == (None, "end", n) for n in range(1, length + 1))
     assert [chains[n].next is not None for n in range(-5, 0)] == [False, False, True, True, True]
     assert all(chains[n].payload is None for n in range(-5, 0))
+
+
+def test_an_alias_is_learnt_from_a_majority_and_only_once(spark, warehouse):
+    picks = [("Ｅ工場", "East"), ("e工場", "East"), ("E 工場", "West"), ("tied", "East"), ("tied", "West"), ("x", "Gone")]
+    log = []
+    for n, (text, value) in enumerate(picks):
+        log.append(record(2 * n, "interpret", {"filters": [{"dim": "factory", "text": text}]}, request=n))
+        log.append(record(2 * n + 1, "execute", {"filters": [{"dim": "factory", "value": value}]}, request=n))
+    dictionary = warehouse.table("search_terms")
+    dictionary.overwrite(table(spark, "search_terms", [term("factory", "West", "w")]))
+    arguments = (warehouse, table(spark, "search_log", log), masters(spark, [("1", "East"), ("2", "West")]), TODAY)
+    assert tuples(merge_log_aliases(*arguments), "alias", "canonical", "requests") == [("e工場", "East", 2)]
+    assert merge_log_aliases(*arguments).isEmpty()
+    assert tuples(dictionary.read(), "alias", "source") == [("e工場", "log"), ("w", None)]

@@ -126,6 +126,9 @@ def test_questions_become_conditions_or_are_refused(spark):
     )
     found = interpret(table(spark, "log_id bigint, question string", list(enumerate(asked))), terms)
     conditions = {asked[n]: json.loads(text) for n, text in tuples(found, "log_id", "condition_json")}
+    assert [
+        conditions[question].pop("suggest", None) for question in REFUSALS
+    ][:3] == [["breakdown", "compare"], ["trend"], None]
     plain = {"type": "aggregate", "metric": "total_cost", "period": "last_month", "filters": [], "group_by": []}
     assert conditions == {
         **{question: {**plain, **parts} for question, parts in INTERPRETATIONS.items()},

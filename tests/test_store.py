@@ -10,7 +10,7 @@ from costmill.frames import project
 from costmill.sources.documents import read_documents
 from costmill.sources.files import write_text_files
 from costmill.sources.scratch import shared_root
-from costmill.sources.store import KeyedTable, StoredTable
+from costmill.sources.store import KeyedTable, Layout, StoredTable
 from tests.rows import table, tuples
 
 
@@ -27,17 +27,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_partitions_are_replaced_and_emptied_while_earlier_reads_stay_valid(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path / "t"), "key")
+    stored = StoredTable(spark, str(tmp_path / "t"), Layout("key"))
     before = stored.publish(pairs(spark, ("a", 1), ("b", 2), ("c", 3)))
     stored.overwrite(pairs(spark, ("a", 9)), partitions=["a", "b"])
     assert tuples(stored.read()) == [("a", 9), ("c", 3)]
     assert tuples(stored.read(["b"])) == []
     assert tuples(before) == [("a", 1), ("b", 2), ("c", 3)]
+    assert tuples(stored.changed_since(1)) == [("a", 1), ("a", 9), ("b", 2)]
     assert stored.superseded() == []
     stored.overwrite(pairs(spark))
     assert tuples(stored.read()) == [] and len(stored.superseded()) == stored.latest().version
 
 
+def test_the_latest_version_is_found_among_many(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    (tmp_path / "commits").mkdir()
+    for version in range(1, 20):
+        assert stored.latest().version == version - 1
+        (tmp_path / "commits" / f"{version:010d}.json").write_text(f'{{"version": {version}}}')
+
+
 def test_appends_can_be_repeated(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "t"))
     for _ in range(2):
