@@ -21,6 +21,7 @@ from costmill.session import build_session
 from costmill.sources.documents import read_documents
 from costmill.sources.inbox import Inbox
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES
+from costmill.sources.scratch import checkpoint
 from costmill.sources.tables import stream_history
 from costmill.sources.warehouse import Warehouse
 from costmill.streaming.cost_view import keep_cost_view
@@ -90,7 +91,8 @@ def _report(args: argparse.Namespace) -> None:
 
 def _verify(args: argparse.Namespace) -> int:
     """Check the numbers in a folder of commentary files against the published mart."""
-    outcome = verify(_warehouse(args), read_documents(_spark(), args.folder), _mart(args), keep=["path"])
+    documents = checkpoint(read_documents(_spark(), args.folder))
+    outcome = verify(_warehouse(args), documents, _mart(args), keep=["path"])
     if outcome.passed():
         print("every file passed")
         return 0

@@ -28,9 +28,10 @@ def verify(warehouse: Warehouse, documents: DataFrame, mart: DataFrame, keep: Se
     """Check every number against figures recomputed from the mart, and store the failures.
 
     The report tables are deliberately not used: an error in them would then go unnoticed.
-    ``keep`` names further columns of ``documents`` for the results.
+    ``documents`` is read three times, so checkpoint it if it comes from files. ``keep`` names
+    further columns of it for the results.
     """
-    documents, sheets = checkpoint(documents), fact_sheets(mart)
+    sheets = fact_sheets(mart)
     numbers = checkpoint(claims.check_numbers(documents, sheets))
     failures = warehouse.table("commentary_failures").publish(numbers.where("verdict != 'PASS'"))
-    return Verification(claims.judge_documents(documents, numbers, sheets, keep), failures)
+    return Verification(claims.document_results(documents, numbers, sheets, keep), failures)

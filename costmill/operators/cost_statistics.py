@@ -1,4 +1,4 @@
-"""Statistics that help to set thresholds, judge the allocation basis and spot posting slips."""
+"""Statistics that help to set thresholds, test the allocation basis and spot posting slips."""
 
 from __future__ import annotations
 

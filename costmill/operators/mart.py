@@ -99,6 +99,13 @@ def mart_from_costs(
     return project(rows, *MART_COLUMNS, *RATE_INPUTS)
 
 
+def mart_figures(history: History, masters: Masters) -> DataFrame:
+    """The mart without names and profit, which is all that checking commentary needs."""
+    standards = project(masters.products, "product_code", "standard_kg_per_hour")
+    rows = with_production_rates(with_prior_year(product_costs(history)).join(standards, "product_code", "left"))
+    return with_variance_rank(with_budget_variance(rows))
+
+
 def ranked_variances(costs: DataFrame) -> DataFrame:
     """Only the mart's key, variance, status and rank, for work that needs no more."""
     return with_variance_rank(project(with_budget_variance(costs), *PRODUCT_MONTH, VARIANCE, "cost_budget_status"))

@@ -37,7 +37,7 @@ FIGURE = "decimal(28,2)"
 
 @dataclass(frozen=True)
 class Thresholds:
-    """When an overrun is worth an alert. A product without a budget is judged on the amount alone."""
+    """When an overrun is worth an alert. A product without a budget is assessed on the amount alone."""
 
     worst: int = WORST_COUNT
     min_amount: Decimal = Decimal(300_000)
@@ -64,11 +64,11 @@ def factory_figures() -> dict[str, str]:
     return {**counts, **_budget_figures()}
 
 
-def factory_sums(mart: DataFrame) -> DataFrame:
-    """Exact counts and sums per month and factory."""
+def factory_sums(mart: DataFrame, *attributes: str) -> DataFrame:
+    """Exact counts and sums per month and factory, with any further ``attributes`` of the factory."""
     return summarize(
         mart,
-        [*FACTORY_MONTH, "factory_name"],
+        [*FACTORY_MONTH, *attributes],
         product_count="count(*)",
         over_budget_count=f"count_if(cost_budget_status = '{OVER_BUDGET}')",
         no_budget_count=f"count_if(cost_budget_status = '{NO_BUDGET}')",
@@ -78,7 +78,7 @@ def factory_sums(mart: DataFrame) -> DataFrame:
 
 def factory_totals(mart: DataFrame) -> DataFrame:
     """The report's factory summary. The rate comes from the sums, never from the rows' rates."""
-    return project(factory_sums(mart), *FACTORY_MONTH, "factory_name", **factory_figures())
+    return project(factory_sums(mart, "factory_name"), *FACTORY_MONTH, "factory_name", **factory_figures())
 
 
 def worst_products(mart: DataFrame, worst: int = WORST_COUNT) -> DataFrame:

@@ -33,20 +33,16 @@ def close_names(texts: DataFrame, names: DataFrame, count: int = 3) -> DataFrame
     return project(ranked, *_TEXT, "position", "candidate", "distance")
 
 
-def nearest_names(texts: DataFrame, names: DataFrame, per_signature: int = 1) -> DataFrame:
+def nearest_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """For each text, a name that is nearest or nearly so, with its exact distance.
 
-    Within two edits the answer is exact. Further off, the text meets ``per_signature`` names for
-    each group of characters that they share in about the same place, so the work
-    per text does not grow with the master.
+    Within two edits the answer is exact. Further off, the text meets one name for each group of
+    characters that they share in about the same place, so the work per text does not grow with
+    the master.
     """
     texts, names = checkpoint(project(texts, *_TEXT)), _as_candidates(names)
     close = checkpoint(_nearest(_close_pairs(texts, names, 1)).where(f"distance <= {MAX_DISTANCE}"))
-    signature = ["dim", "signature", "place"]
-    stand_ins = first_rows(_signatures(names, "form"), signature, "length(form), candidate", per_signature)
-    probes = _signatures(texts.join(close, _TEXT, "left_anti"), "normalized")
-    nearby = project(probes, *_TEXT, "signature", place="explode(sequence(greatest(place - 2, 0), place + 3))")
-    return stack(close, _nearest(lookup(nearby, stand_ins.hint("merge"), signature, "inner")))
+    return stack(close, _nearest(_far_pairs(texts.join(close, _TEXT, "left_anti"), names)))
 
 
 def spelling_groups(spellings: DataFrame) -> DataFrame:
@@ -55,7 +51,7 @@ def spelling_groups(spellings: DataFrame) -> DataFrame:
     Spellings that agree on both sides of one place, where none has a digit, are all one edit
     apart. Linking each to the first of them connects the same spellings as linking every pair.
     """
-    spellings = checkpoint(extend(spellings, node="dim || ':' || normalized"))
+    spellings = checkpoint(extend(spellings, node="md5(dim || ':' || normalized)"))
     cuts = extend(spellings, cut="explode(sequence(1, length(normalized) + 1))")
     cuts = extend(cuts, width="explode(if(substr(normalized, cut, 1) RLIKE '[^0-9]', array(0, 1), array(0)))")
     gaps = project(cuts, "node", "cut", around="unhex(md5(dim || ':' || overlay(normalized, '', cut, width)))")
@@ -100,6 +96,19 @@ def _close_pairs(texts: DataFrame, names: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _far_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Each text with the shortest name that has each of its signatures nearby. Only hashes are multiplied."""
+    texts = extend(texts, text_id="xxhash64(normalized)")
+    names = extend(names, name_id="xxhash64(candidate)", size="length(form)")
+    signature = ["dim", "signature", "place"]
+    of_names = project(_signatures(names, "form"), *signature, "name_id", "size")
+    nearby = "explode(sequence(greatest(place - 2, 0), place + 4))"
+    of_texts = project(_signatures(texts, "normalized"), "dim", "signature", "text_id", place=nearby)
+    met = lookup(of_texts, first_rows(of_names, signature, "size, name_id", 1).hint("merge"), signature, "inner")
+    pairs = project(met, "dim", "text_id", "name_id").distinct()
+    return pairs.join(names, ["dim", "name_id"]).join(texts, ["dim", "text_id"])
+
+
 def _remainders(rows: DataFrame, text: str) -> DataFrame:
     """Every way to delete up to two characters. A cut behind the end deletes nothing."""
     cut_once = extend(rows, first_cut=f"explode(sequence(1, length({text}) + 1))")

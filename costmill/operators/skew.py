@@ -27,11 +27,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 
 def join_in_blocks(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], deal_by: str, block_rows: int
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], deal_by: str, block_rows: int = 128
 ) -> DataFrame:
     """An inner join for keys that are frequent on both sides.
 
-    Adaptive execution judges skew by what goes into a join, not by what comes out. So here a
+    Adaptive execution sees skew in what goes into a join, not in what comes out. So here a
     key's ``dealt`` rows are cut into blocks of about ``block_rows`` by the hash of ``deal_by``,
     and its ``copied`` rows go to every block.
     """

@@ -20,7 +20,7 @@ from costmill.sources.warehouse import Warehouse
 
 def write_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each factory's monthly and alert commentary, drafted from the two report tables."""
-    rows = _mart(spark, data_dir)
+    rows = mart.variance_mart(*read_books(spark, data_dir))
     worst = checkpoint(reports.worst_products(rows))
     return drafting.write_commentary(worst, reports.factory_totals(rows), reports.alerts(rows))
 
@@ -34,10 +34,8 @@ def read_commentary_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commentary file with the counts of its checked and failed numbers, and whether it passes."""
-    documents, rows = run_together(
-        spark, [lambda: read_commentary_files(spark, data_dir), lambda: _mart(spark, data_dir)]
-    )
-    return verify(Warehouse.scratch(spark), documents, rows).results
+    inputs = [lambda: checkpoint(read_commentary_files(spark, data_dir)), lambda: _figures(spark, data_dir)]
+    return verify(Warehouse.scratch(spark), *run_together(spark, inputs)).results
 
 
 def extract_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +61,7 @@ def correct_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_claims(spark: SparkSession, data_dir: str, mart_as_of: datetime = LAST_PUBLISHED) -> DataFrame:
     """Quoted figures that late rows have changed since ``mart_as_of``: commentary that may need reissuing."""
     history, masters = read_books(spark, data_dir)
-    builds = [partial(mart.variance_mart, rows, masters) for rows in (history.loaded_before(mart_as_of), history)]
+    builds = [partial(mart.mart_figures, rows, masters) for rows in (history.loaded_before(mart_as_of), history)]
     sheets = map(reports.fact_sheets, run_together(spark, builds))
     return claims.restated_claims(*(claims.verify_claims(_documents(spark, data_dir), facts) for facts in sheets))
 
@@ -99,9 +97,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.with_month(read_texts(spark, data_dir, "report_comments"))
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart.variance_mart(*read_books(spark, data_dir))
+def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_figures(*read_books(spark, data_dir))
 
 
 def _verified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return claims.verify_claims(_documents(spark, data_dir), reports.fact_sheets(_mart(spark, data_dir)))
+    return claims.verify_claims(_documents(spark, data_dir), reports.fact_sheets(_figures(spark, data_dir)))

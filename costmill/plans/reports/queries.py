@@ -32,7 +32,7 @@ def report_factory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure that commentary may quote, as one long lookup table."""
-    return reports.facts(mart.variance_mart(*read_books(spark, data_dir)))
+    return reports.facts(mart.mart_figures(*read_books(spark, data_dir)))
 
 
 def threshold_alerts(

@@ -61,8 +61,9 @@ def weekly_log_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_test_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged questions that went wrong and are not among the labelled cases yet."""
-    found = requests.findings(read_log(spark, data_dir), read_directory(spark, data_dir))
-    return requests.untested_questions(found, read_table(spark, data_dir, "question_cases"))
+    log = read_log(spark, data_dir)
+    found = requests.findings(log, read_directory(spark, data_dir))
+    return requests.untested_questions(found, log, read_table(spark, data_dir, "question_cases"))
 
 
 def score_interpretations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH names AS (
            list(DISTINCT dim || '=' || name) FILTER (name IS NOT NULL) AS known,
            list(DISTINCT dim || '=' || text) FILTER (name IS NULL) AS unknown
     FROM logged_filters LEFT JOIN resolve_names USING (dim, text) GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT *, CASE WHEN c IS NULL THEN 'invalid' WHEN type = 'unsupported' THEN 'unsupported'
                    WHEN bad_metric OR bad_period OR bad_group_by OR bad_compare OR not_a_mention
                         OR filter_count IS NULL AND (c ->> '$.filters') IS NOT NULL THEN 'invalid'
@@ -17,5 +17,5 @@ WITH names AS (
 SELECT request_id, status, metric, start_month, end_month, list_sort(coalesce(known, [])) AS filters,
        list_sort(coalesce(unknown, [])) AS unresolved, coalesce(group_by, []) AS group_by, compare,
        list_sort(coalesce(defaults, [])) AS default_used
-FROM judged WHERE status IN ('ok', 'needs_choice')
-UNION ALL BY NAME SELECT request_id, status FROM judged WHERE status IN ('invalid', 'unsupported')
+FROM assessed WHERE status IN ('ok', 'needs_choice')
+UNION ALL BY NAME SELECT request_id, status FROM assessed WHERE status IN ('invalid', 'unsupported')

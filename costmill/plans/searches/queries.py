@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costmill.catalog import CATALOG, MAX_RANKING, ORDER_COLUMNS, Metric, extended
 from costmill.frames import project, stack
+from costmill.operators.allocation import product_costs
 from costmill.operators.mart import cost_view
 from costmill.operators.periods import month_range
 from costmill.operators.search import Scope, evaluate, evaluate_many, search, top_rows, totals
 from costmill.plans.defaults import MAIN_CUSTOMER, MAIN_FACTORY, MAIN_PRODUCTS, TODAY
 from costmill.sources.scratch import checkpoint
-from costmill.sources.tables import read_books
+from costmill.sources.tables import read_books, read_history
 
 CUSTOM_METRICS = extended(
     {},
@@ -37,9 +38,8 @@ def factory_products_vs_last_year(spark: SparkSession, data_dir: str, today: dat
 
 def metric_totals(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """All catalog metrics for the whole company over the closed months of this fiscal year."""
-    return totals(
-        _view(spark, data_dir), list(CATALOG.values()), Scope(month_range(spark, "current_fiscal_year", today))
-    )
+    scope = Scope(month_range(spark, "current_fiscal_year", today))
+    return totals(_costs(spark, data_dir), list(CATALOG.values()), scope)
 
 
 def filtered_metric_search(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -59,7 +59,7 @@ def factory_customer_breakdown(spark: SparkSession, data_dir: str, today: date =
 def metrics_vs_last_month(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every catalog metric last month against the month before, and whether it got worse."""
     scope = Scope(month_range(spark, "last_month", today), compare="prev_month")
-    return evaluate_many(_view(spark, data_dir), list(CATALOG.values()), scope)
+    return evaluate_many(_costs(spark, data_dir), list(CATALOG.values()), scope)
 
 
 def unit_cost_trend(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -100,3 +100,8 @@ def custom_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_view(*read_books(spark, data_dir))
+
+
+def _costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view's measures without its names, which company-wide searches need not join."""
+    return product_costs(read_history(spark, data_dir))

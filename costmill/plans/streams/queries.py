@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costmill.operators.mart import variance_mart
+from costmill.operators.mart import mart_figures
 from costmill.sources.tables import read_books, read_table, stream_table
 from costmill.sources.warehouse import Warehouse
 from costmill.streaming import commentary, ledger, search_activity
@@ -50,6 +50,6 @@ def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_commentary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's pass and failure counts over its commentary files."""
     warehouse = Warehouse.scratch(spark)
-    comments, mart = stream_table(spark, data_dir, "report_comments"), variance_mart(*read_books(spark, data_dir))
+    comments, mart = stream_table(spark, data_dir, "report_comments"), mart_figures(*read_books(spark, data_dir))
     commentary.keep_commentary_checks(warehouse, comments, mart).awaitTermination()
     return warehouse.keyed("commentary_months").read()

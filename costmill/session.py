@@ -39,6 +39,8 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Task counts whose defaults are meant for a cluster. On one machine they follow its cores.
+TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 _prepared: WeakSet[SparkSession] = WeakSet()
 
@@ -54,7 +56,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     if spark not in _prepared:
         context, defaults = spark.sparkContext, dict(SESSION_DEFAULTS)
         if context.master.startswith("local"):
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+            defaults |= dict.fromkeys(TASK_COUNTS, str(context.defaultParallelism))
         for key, value in defaults.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)

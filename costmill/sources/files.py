@@ -75,25 +75,33 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``text`` as a UTF-8 file at its relative ``path`` under ``folder``.
 
     The tasks write in parallel. A file appears under its name only when it is complete, so a
-    reader never sees half of one, and a retried task writes the same bytes again.
+    reader never sees half of one. A file that is there already is left alone if it has the same
+    text, as after a retried task, and is an error otherwise.
     """
     target = Folder(files.sparkSession, folder)
     target.make()
     location = _arrow_location(target)
 
+    def write_file(file_system: FileSystem, path: str, content: pa.Buffer) -> None:
+        if file_system.get_file_info(path).is_file:
+            with file_system.open_input_stream(path, compression=None) as stream:
+                if stream.read() != content.to_pybytes():
+                    raise FileExistsError(path)
+            return
+        draft = f"{posixpath.dirname(path)}/{_UNFINISHED}{uuid.uuid4().hex}"
+        file_system.create_dir(posixpath.dirname(path))
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        file_system.move(draft, path)
+
     def write(batches):
         file_system, root = FileSystem.from_uri(location)
         for batch in batches:
-            for path, text in zip(batch["path"].to_pylist(), batch["text"]):
-                final = posixpath.normpath(f"{root}/{path}")
-                if not final.startswith(f"{root}/"):
-                    raise ValueError(f"{path!r} lies outside {location}")
-                parent = posixpath.dirname(final)
-                draft = f"{parent}/{_UNFINISHED}{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                file_system.move(draft, final)
+            for name, text in zip(batch["path"].to_pylist(), batch["text"]):
+                path = posixpath.normpath(f"{root}/{name}")
+                if not path.startswith(f"{root}/"):
+                    raise ValueError(f"{name!r} lies outside {location}")
+                write_file(file_system, path, text.as_buffer())
             yield batch.select(["path"])
 
     files.select("path", "text").mapInArrow(write, "path string").write.format("noop").mode("append").save()

@@ -13,6 +13,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,18 +26,22 @@ from costmill.sources.files import Folder
 class Layout:
     """Folders by one never-null date or label column, and files sorted by ``sort_by``.
 
-    If ``ordered``, the order also holds from file to file, which costs a sampling pass.
+    Rows are first shuffled so that a large partition is split over many tasks and a small one gets
+    few files. A 'range' shuffle also keeps the order from file to file, at the cost of a sampling
+    pass. None is for rows that arrive grouped already.
     """
 
     partition_by: str
     sort_by: Sequence[str] = ()
-    ordered: bool = False
+    shuffle: Literal["rebalance", "range"] | None = "rebalance"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Either way a large partition is split over many tasks, and a small one gets few files."""
         order = [self.partition_by, *self.sort_by]
-        spread = rows.repartitionByRange(*order) if self.ordered else rows.hint("rebalance", self.partition_by)
-        return spread.sortWithinPartitions(*order)
+        if self.shuffle == "rebalance":
+            rows = rows.hint("rebalance", self.partition_by)
+        elif self.shuffle == "range":
+            rows = rows.repartitionByRange(*order)
+        return rows.sortWithinPartitions(*order)
 
 
 @dataclass(frozen=True)

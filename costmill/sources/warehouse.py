@@ -21,10 +21,10 @@ LAYOUTS = {
     **{name: Layout(month, ["factory_code"]) for name, month in HISTORY_MONTHS.items()},
     "cost_view": Layout("target_month", ["factory_name", "product_name"]),
     "variance_mart": Layout("target_month", ["factory_code", "cost_budget_variance_rank"]),
-    "report_worst_products": Layout("target_month", ["factory_code", "rank", "product_code"], ordered=True),
-    "report_factory_totals": Layout("target_month", ["factory_code"], ordered=True),
+    "report_worst_products": Layout("target_month", ["factory_code", "rank", "product_code"], shuffle="range"),
+    "report_factory_totals": Layout("target_month", ["factory_code"], shuffle="range"),
     "search_log": Layout("log_date", ["log_id"]),
-    "received_history": Layout("source"),
+    "received_history": Layout("source", shuffle=None),
 }
 
 # The key of each table that streams upsert into.

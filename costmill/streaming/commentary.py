@@ -26,7 +26,7 @@ def keep_commentary_checks(
         documents = batch.where("target_month IS NOT NULL")
         results = warehouse.table("commentary_results")
         numbers = claims.check_numbers(documents, sheets)
-        results.append(claims.judge_documents(documents, numbers, sheets, keep=["written_at"]), mark)
+        results.append(claims.document_results(documents, numbers, sheets, keep=["written_at"]), mark)
         touched = results.read().join(documents.select("target_month").distinct(), "target_month", "left_semi")
         warehouse.keyed("commentary_months").upsert(claims.monthly_results(touched))
 

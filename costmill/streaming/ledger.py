@@ -31,7 +31,7 @@ def keep_budget_breaches(
     """Keep one warning per overspent factory-month in ``budget_breaches``; ``budgets`` is not a stream.
 
     A posting that arrives out of order can move or withdraw a warning, so the factory-months
-    of each batch are judged again from their stored spending.
+    of each batch are assessed again from their stored spending.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -71,7 +71,7 @@ def test_corrected_numbers_pass_and_nothing_else_changes(spark, worked_mart):
     assert claims.diagnose(claims.verify_claims(corrected, sheets)).isEmpty()
 
 
-def test_each_file_is_judged_on_its_own(spark, warehouse, worked_mart):
+def test_each_file_is_assessed_on_its_own(spark, warehouse, worked_mart):
     right = "P17 rank 1 123456 [[2|F1|A|rank]]"
     files = [
         comment(1, right),

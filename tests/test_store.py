@@ -78,6 +78,17 @@ def test_files_are_never_written_outside_their_folder(spark, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
+def test_a_file_with_other_text_is_never_overwritten(spark, tmp_path):
+    def write(text: str) -> None:
+        write_text_files(table(spark, "path string, text string", [("draft.md", text)]), str(tmp_path))
+
+    write("edited")
+    write("edited")
+    with pytest.raises((PySparkException, Py4JJavaError), match="FileExistsError"):
+        write("new draft")
+    assert (tmp_path / "draft.md").read_text() == "edited"
+
+
 def test_a_plain_folder_of_commentary_is_read_whole(spark, tmp_path):
     (tmp_path / "east").mkdir()
     for name, content in {"2026-09.md": b"a\r\nb", "east/2026-09.md": b"", "east/.note": b"\xff"}.items():
