@@ -22,7 +22,7 @@ from costmill.model import (
     material_postings,
     overhead_postings,
 )
-from costmill.operators.skew import lookup
+from costmill.skew import lookup
 
 
 def material_pools(postings: DataFrame, takers: DataFrame) -> DataFrame:

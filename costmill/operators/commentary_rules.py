@@ -13,7 +13,7 @@ from costmill.functions.text import find, find_all, strip
 from costmill.model import OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
 from costmill.operators.claims import extract_claims
 from costmill.operators.mart import RANK
-from costmill.operators.skew import lookup, with_rank
+from costmill.skew import lookup, with_rank
 from costmill.sources.scratch import checkpoint
 
 # The headings of a factory's section: main variance, causes, remarks and next month's actions.

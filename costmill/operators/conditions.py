@@ -20,6 +20,7 @@ from costmill.functions.sql import all_labels, case, first_label, is_in, literal
 from costmill.model import NAMED_DIMENSIONS, Masters
 from costmill.operators.periods import DEFAULT_PERIOD, with_months
 from costmill.session import prepare
+from costmill.skew import not_among
 
 KEYS = ("metric", "period", "filters", "group_by", "compare", "order", "limit")
 # An interpreter adds its own "type" and the "metric_term" that it saw, or the "reason" for a refusal.
@@ -125,7 +126,7 @@ def shape(prefix: str = "") -> str:
 
 def _with_unknown_values(audited: DataFrame, key: str, masters: Masters) -> DataFrame:
     values = project(audited, key, f"inline(filter(condition.filters, {_WELL_FORMED}))")
-    unknown = values.join(project(masters.entries(), "dim", value="name"), ["dim", "value"], "left_anti")
+    unknown = not_among(values, project(masters.entries(), "dim", value="name"), ["dim", "value"])
     flagged = audited.join(project(unknown, key, unknown="true").distinct(), key, "left")
     violations = "if(unknown, sort_array(array_append(violations, 'unknown_value')), violations)"
     return project(flagged, "* EXCEPT (violations, unknown)", violations=violations)

@@ -13,7 +13,7 @@ from costmill.functions.sketches import distinct_sketch, quantiles
 from costmill.functions.sql import literal
 from costmill.model import FACTORY_MONTH, PRODUCT_MONTH
 from costmill.operators.allocation import overhead_pools
-from costmill.operators.skew import lookup, medians
+from costmill.skew import lookup, medians
 from costmill.sources.scratch import checkpoint
 
 _LEVEL = "nvl2(factory_code, 'factory', 'all') AS level"

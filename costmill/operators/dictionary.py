@@ -11,6 +11,7 @@ from costmill.functions.sql import all_labels, first_label, literal
 from costmill.functions.text import normalize
 from costmill.operators.graph import follow_chains
 from costmill.operators.names import Directory
+from costmill.skew import not_among
 
 _ALIAS = ["dim", "normalized"]
 
@@ -72,7 +73,7 @@ def learned_aliases(weekly_review: DataFrame, directory: Directory, today: date)
     picks = weekly_review.where("kind = 'chosen_value' AND asked != ''")
     choices = summarize(picks, ["subject", "asked", "chosen"], votes="sum(requests)").toDF(*_ALIAS, "chosen", "votes")
     winners = summarize(choices, _ALIAS, canonical="max_by(chosen, votes)", won="max(votes)", polled="sum(votes)")
-    new = winners.where("won * 2 > polled").join(directory.aliases, _ALIAS, "left_anti")
+    new = not_among(winners.where("won * 2 > polled"), directory.aliases, _ALIAS)
     return project(
         directory.with_official_flag(new, "canonical", "official").where("official"),
         "dim",

@@ -16,7 +16,7 @@ from costmill.operators import questions as question_terms
 from costmill.operators.conditions import shape, with_condition
 from costmill.operators.periods import DEFAULT_PERIOD
 from costmill.operators.search_log import INTERPRET, records
-from costmill.operators.skew import lookup
+from costmill.skew import lookup
 from costmill.sources.scratch import checkpoint
 
 # A lead-in such as "request from X:", which is not part of the question.

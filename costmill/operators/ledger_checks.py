@@ -9,7 +9,7 @@ from costmill.functions.decimals import KG, total, yen
 from costmill.functions.sql import first_label, is_in, literal, record
 from costmill.model import MATERIAL, OVERHEAD_ITEMS, History, Masters, material_postings
 from costmill.operators.allocation import budget_pools, material_pools, overhead_pools, product_costs
-from costmill.operators.skew import lookup
+from costmill.skew import lookup
 
 # The product cost column into which each kind of money is allocated.
 ALLOCATED_INTO = {

@@ -23,7 +23,7 @@ from costmill.model import (
     sales_budgets,
 )
 from costmill.operators.allocation import product_costs
-from costmill.operators.skew import lookup, with_rank
+from costmill.skew import lookup, with_rank
 
 VARIANCE = "cost_budget_variance_amount"
 RANK = "cost_budget_variance_rank"

@@ -9,7 +9,7 @@ from costmill.functions.decimals import KG, ratio, total, yen
 from costmill.functions.sql import first_label, is_in
 from costmill.model import MATERIAL, OVERHEAD_ITEMS, cost_budgets, material_postings
 from costmill.operators.search_log import EXECUTE, INTERPRET
-from costmill.operators.skew import lookup, with_running_total
+from costmill.skew import lookup, with_running_total
 
 LEDGER_MONTH = ["posting_month", "factory_code"]
 # How long a user may take to confirm a search, and the longest pause within a session.

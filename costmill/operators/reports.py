@@ -13,7 +13,7 @@ from costmill.functions.sql import literal
 from costmill.functions.text import initials
 from costmill.model import FACTORY_MONTH, NO_BUDGET, OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
 from costmill.operators.mart import MART_COLUMNS, RANK, VARIANCE
-from costmill.operators.skew import lookup
+from costmill.skew import lookup
 
 # The product code under which a whole factory's figures are quoted.
 WHOLE_FACTORY = "*"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from costmill.frames import extend, first_rows, project, stack, summarize
 from costmill.functions.text import windows
 from costmill.operators.graph import connected_components
-from costmill.operators.skew import lookup
+from costmill.skew import lookup
 from costmill.sources.scratch import checkpoint
 
 MAX_DISTANCE = 2

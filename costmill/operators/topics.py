@@ -10,7 +10,7 @@ from costmill.functions.sql import matches
 from costmill.functions.text import find_all, fold, lower_case
 from costmill.operators.conditions import with_condition
 from costmill.operators.search_log import INTERPRET, records
-from costmill.operators.skew import lookup
+from costmill.skew import lookup
 from costmill.sources.scratch import checkpoint
 
 OTHER_TOPIC = "(other)"

@@ -12,6 +12,7 @@ from costmill.operators import interpretation, scoring, topics
 from costmill.operators.search_log import INTERPRET, records
 from costmill.plans.defaults import TRAIN_BEFORE
 from costmill.plans.inputs import read_directory, read_log
+from costmill.skew import not_among
 from costmill.sources.tables import read_table, read_texts
 from costmill.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def questions_to_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_rule_interpreter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule interpreter's match rates on all labelled questions, against the bar for a release."""
     cases, directory = read_texts(spark, data_dir, "question_cases"), read_directory(spark, data_dir)
-    learned = interpretation.learned_metric_terms(read_log(spark, data_dir).join(cases, "request_id", "left_anti"))
+    learned = interpretation.learned_metric_terms(not_among(read_log(spark, data_dir), cases, ["request_id"]))
     return scoring.with_release_bar(searches.try_rules(Warehouse.scratch(spark), cases, directory, learned))
 
 

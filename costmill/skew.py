@@ -26,6 +26,16 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return extend(rows, _route=route).join(extend(per_key, _route=route), [*keys, "_route"], how).drop("_route")
 
 
+def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``others``. A key may be hot on either side."""
+    return lookup(rows, project(others, *keys).distinct(), keys, "left_semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` do not occur in ``others``. A key may be hot on either side."""
+    return lookup(rows, project(others, *keys).distinct(), keys, "left_anti")
+
+
 def join_in_blocks(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], deal_by: str, block_rows: int = 128
 ) -> DataFrame:

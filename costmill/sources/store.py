@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from costmill.frames import extend, first_rows, project, stack
+from costmill.skew import among, not_among
 from costmill.sources.files import Folder
 
 
@@ -109,8 +110,7 @@ class StoredTable:
     def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Iterable | None = None) -> None:
         """Add the rows whose ``keys`` are not stored yet, looking only in ``partitions`` if given."""
         if self.exists():
-            stored = project(self.read(partitions), *keys).distinct()
-            rows = project(rows.join(stored, list(keys), "left_anti"), *rows.columns)
+            rows = project(not_among(rows, self.read(partitions), keys), *rows.columns)
         self.append(rows)
 
     def compact(self) -> None:
@@ -171,12 +171,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.table.exists()
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match ``among`` on its columns, which are some of the keys."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match ``only`` on its columns, which are some of the keys."""
         rows = self.table.read()
         columns = [name for name in rows.columns if name not in ("_revision", "_live")]
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+        if only is not None:
+            rows = among(rows, only, only.columns)
         if len(self.table.latest().folders) > 1:
             rows = first_rows(rows, self.keys, "_revision DESC, _live DESC", 1)
         return project(rows.where("_live"), *columns)
@@ -188,7 +188,7 @@ class KeyedTable:
             self.table.overwrite(extend(self.read(), _live="true", _revision="0"))
         changes = extend(rows, _live="true")
         if replacing is not None and commit.folders:
-            changes = stack(changes, project(replacing, *self.keys, _live="false"))
+            changes = stack(changes, project(replacing, *self.keys, _live="false").distinct())
         self.table.append(extend(changes, _revision=str(commit.version + 1)))
 
 

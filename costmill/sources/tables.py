@@ -39,7 +39,7 @@ def read_books(spark: SparkSession, data_dir: str) -> tuple[History, Masters]:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of documents, whose rows cost far more to parse than to read.
+    """A table of documents, each with a unique id in the first column, that cost far more to parse than to read.
 
     Text compresses so well that a scan can have fewer splits than there are cores. Only then
     are the rows shuffled, to use them all.

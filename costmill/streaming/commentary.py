@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costmill.operators import claims
 from costmill.operators.reports import fact_sheets
+from costmill.skew import among
 from costmill.sources.warehouse import Warehouse
 from costmill.streaming.runner import start
 
@@ -27,7 +28,7 @@ def keep_commentary_checks(
         results = warehouse.table("commentary_results")
         numbers = claims.check_numbers(documents, sheets)
         results.append(claims.document_results(documents, numbers, sheets, keep=["written_at"]), mark)
-        touched = results.read().join(documents.select("target_month").distinct(), "target_month", "left_semi")
+        touched = among(results.read(), documents, ["target_month"])
         warehouse.keyed("commentary_months").upsert(claims.monthly_results(touched))
 
     return start(warehouse, "commentary_checks", claims.with_month(comments), on_batch, every)

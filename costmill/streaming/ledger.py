@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costmill.operators import monitors
 from costmill.operators.monitors import LEDGER_MONTH
-from costmill.operators.skew import lookup
+from costmill.skew import among
 from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
 from costmill.streaming.runner import maintain, start, stored_between
@@ -38,9 +38,8 @@ def keep_budget_breaches(
         arrived = checkpoint(monitors.spending(batch))
         spending = warehouse.table("spending")
         spending.append(arrived, mark=f"batch {batch_id}")
-        touched = arrived.select(*LEDGER_MONTH).distinct()
-        so_far = lookup(stored_between(spending, "posting_month", arrived), touched, LEDGER_MONTH, "left_semi")
+        so_far = among(stored_between(spending, "posting_month", arrived), arrived, LEDGER_MONTH)
         breaches = monitors.budget_breaches(so_far, budgets)
-        warehouse.keyed("budget_breaches").upsert(breaches, replacing=touched)
+        warehouse.keyed("budget_breaches").upsert(breaches, replacing=arrived)
 
     return start(warehouse, "budget_breaches", postings.select(*LEDGER_MONTH, "loaded_at", "amount"), on_batch, every)

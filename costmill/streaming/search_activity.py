@@ -13,7 +13,7 @@ from costmill.frames import project, stack, summarize
 from costmill.functions.text import lower_case
 from costmill.operators import monitors
 from costmill.operators.monitors import SESSION_GAP
-from costmill.operators.skew import lookup
+from costmill.skew import among, lookup
 from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
 from costmill.streaming.runner import start, stored_between
@@ -25,8 +25,7 @@ def keep_confirmations(warehouse: Warehouse, log: DataFrame, every: str | None =
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         events = warehouse.table("request_events")
         events.append(batch, mark=f"batch {batch_id}")
-        nearby = stored_between(events, "request_id", batch)
-        touched = lookup(nearby, batch.select("request_id").distinct(), ["request_id"], "left_semi")
+        touched = among(stored_between(events, "request_id", batch), batch, ["request_id"])
         warehouse.keyed("search_confirmations").upsert(monitors.confirmations(touched))
 
     return start(warehouse, "search_confirmations", log.select("log_id", "request_id", "stage", "ts"), on_batch, every)
@@ -45,7 +44,7 @@ def keep_sessions(warehouse: Warehouse, log: DataFrame, every: str | None = None
         arrived = project(batch, *user, "ts")
         stale = None
         if sessions.exists():
-            theirs = lookup(sessions.read(among=batch.select(*user).distinct()), span(arrived), user, "inner")
+            theirs = lookup(sessions.read(only=project(batch, *user)), span(arrived), user, "inner")
             within_reach = f"ended_at >= since - {SESSION_GAP} AND started_at <= until + {SESSION_GAP}"
             stale = checkpoint(theirs.where(within_reach))
             arrived = stack(arrived, project(stale, *user, ts="explode(array(started_at, ended_at))"))

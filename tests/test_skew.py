@@ -6,8 +6,8 @@ from itertools import accumulate
 
 import pytest
 
+from costmill import skew
 from costmill.frames import extend, project
-from costmill.operators import skew
 from costmill.operators.allocation import lot_shares
 from costmill.operators.mart import variance_mart
 from tests.comparison import assert_same
