@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A row of constants, which never pass through SQL text. Spark evaluates expressions on it without a job."""
+    return spark.sql("VALUES (0)").select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
     """The ``kept`` columns, then the ``computed`` ones."""
     return rows.selectExpr(*kept, *(f"{value} AS `{name}`" for name, value in computed.items()))
@@ -30,6 +35,7 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
 
 
 def aggregate(groups: GroupedData, /, **aggregates: str) -> DataFrame:
+    """``summarize`` for rows that are grouped already, as by a rollup."""
     return groups.agg(*(F.expr(f"{value} AS `{name}`") for name, value in aggregates.items()))
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.catalog import MAX_MONTHS
-from costmill.frames import project
+from costmill.frames import one_row, project
 from costmill.functions.fiscal import FIRST_FISCAL_MONTH, fiscal_year, month_from_number, month_number
 from costmill.functions.sql import case, literal, matches, once, record
 from costmill.functions.text import find_all
@@ -103,8 +103,8 @@ def with_months(rows: DataFrame, token: str, today: str) -> DataFrame:
 
 
 def month_range(spark: SparkSession, token: str, today: date) -> MonthRange:
-    """The months of one token. Spark folds this to a constant without running a job."""
-    months = with_months(spark.sql("VALUES (?) AS asked(period)", [token]), "period", literal(today)).first().months
+    """The months of one token."""
+    months = with_months(one_row(spark, period=token), "period", literal(today)).first().months
     if months is None:
         raise ValueError(f"{token!r} is not a period of 1 to {MAX_MONTHS} months")
     return MonthRange(months.start_month, months.end_month)

@@ -86,7 +86,7 @@ SUGGESTIONS = {"cause_analysis": ("breakdown", "compare"), "forecast": ("trend",
 RANKING = r"(?:上位|下位|トップ|ワースト|ベスト)(\d+)|(\d+)件|[一1]番|最も"
 SMALLEST_FIRST = "低い|少ない|小さい|下位|減った"
 # Rankings by the change instead of the value.
-BY_CHANGE = {"rate": "伸び率|増加率|増減率", "diff": "伸び|増え|増加|減った|減少"}
+BY_CHANGE = {"rate": "伸び|増加率|増減率", "diff": "増減|増え|増加|減った|減少"}
 # "Compared with the budget" asks for the variance, not for a comparison of periods.
 AGAINST_BUDGET = "予算と比|予算に対し"
 # Comparing two names of one dimension is a breakdown by that dimension.
