@@ -45,6 +45,22 @@ def test_median(values):
     assert found == sorted((name, len(group), statistics.median(group)) for name, group in GROUPS.items())
 
 
+def test_a_join_in_blocks_gives_every_pair_once(spark):
+    dealt = [("hot", n) for n in range(40)] + [("cold", 1), ("alone", 2), (None, 3)]
+    copied = [("hot", n) for n in range(5)] + [("cold", 7), ("cold", 7), (None, 8)]
+    joined = skew.join_in_blocks(
+        table(spark, "key string, a int", dealt), table(spark, "key string, b int", copied), ["key"], "a", block_rows=4
+    )
+    assert tuples(joined) == sorted((key, a, b) for key, a in dealt for other, b in copied if key and key == other)
+
+
+def test_a_null_key_is_never_among_others(spark):
+    rows = table(spark, "key string", [("a",), ("a",), ("b",), (None,)])
+    others = table(spark, "key string", [("a",), ("a",), (None,)])
+    assert tuples(skew.among(rows, others, ["key"])) == [("a",), ("a",)]
+    assert tuples(skew.not_among(rows, others, ["key"])) == [("b",), (None,)]
+
+
 def test_the_mart_is_the_same_when_its_factories_count_as_hot(spark, configure, worked_mart):
     configure({skew.MAX_GROUP_ROWS: 1})
     assert_same(variance_mart(*books(spark)), worked_mart)
