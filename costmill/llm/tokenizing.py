@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from costmill.llm.arrays import bounds_of, from_binary, slices, to_binary
+from costmill.llm.arrays import bounds_of, from_binary, run_starts, to_binary
 from costmill.llm.tasks import text_column
 
 ID_TYPE = np.dtype("<u4")
@@ -21,7 +25,7 @@ ID_TYPE = np.dtype("<u4")
 _MEMORY_BYTES = 96 * 2**20
 _ENTRY_BYTES = 140
 # Bytes per call of the tokenizer, which keeps some hundred bytes for every token.
-_CALL_BYTES = 2**16
+_CALL_BYTES = 2**12
 # The first UTF-8 bytes of the white space beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -57,6 +61,8 @@ class ByteLevelEncoder(Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         added = {number: token.content for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         self._starts_word = np.arange(256) > 0x20
         self._starts_word[[*_WHITE_SPACE_LEADS, *(content.encode()[0] for content in added.values())]] = False
@@ -66,10 +72,10 @@ class ByteLevelEncoder(Encoder):
         # The vocabulary spells bytes as characters; these stand for 0x80 to 0xBF, which continue a character.
         continuing = set(map(chr, [*range(0x122, 0x144), *range(0xA1, 0xAD), *range(0xAE, 0xC0)]))
         vocabulary = self.tokenizer.get_vocab()
-        self._characters_begun = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._begins_midway = np.zeros_like(self._characters_begun)
+        self._bytes, self._characters_begun, self._begins_midway = np.zeros((3, max(vocabulary.values()) + 1), np.int32)
         for token, number in vocabulary.items():
             continues = [number not in added and character in continuing for character in token]
+            self._bytes[number] = len(token.encode() if number in added else token)
             self._characters_begun[number], self._begins_midway[number] = continues.count(False), continues[0]
 
     @staticmethod
@@ -78,6 +84,7 @@ class ByteLevelEncoder(Encoder):
         return (
             (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
             and model.get("type") == "BPE"
+            and model["vocab"].keys() >= set(ByteLevel.alphabet())
             and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
             and not (settings["normalizer"] or settings["post_processor"])
             and not any(
@@ -88,14 +95,11 @@ class ByteLevelEncoder(Encoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = from_binary(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & self._starts_word[data[1:]]
-        is_cut[text_bounds[1:] - 1] = False
+        is_cut = self._cuts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = from_binary(distinct.take(words.indices), ID_TYPE)
+        ids, word_bounds = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,20 +108,36 @@ class ByteLevelEncoder(Encoder):
         text_starts = np.repeat(begun[bounds[:-1]], np.diff(bounds))
         return begun[:-1] - self._begins_midway[ids] - text_starts, begun[1:] - text_starts, bounds
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those met first are likeliest to be frequent, and are forgotten last."""
         if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for part in slices(np.array([len(words[index]) for index in missing], np.int64), _CALL_BYTES):
-            new = [words[index].decode() for index in missing[part]]
-            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            packed = to_binary(np.array(encoding.ids, ID_TYPE), bounds).to_numpy(zero_copy_only=False)
-            for index, ids in zip(missing[part], packed):
-                found[index] = self._known[words[index]] = ids
-                self._known_bytes += _ENTRY_BYTES + len(ids) + len(words[index])
-        return pa.array(found, pa.binary())
+            while self._known_bytes > 0.8 * _MEMORY_BYTES:
+                self._known_bytes -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
+        spelled = words.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, spelled)), pa.binary())
+        is_new = found.is_null().to_numpy(zero_copy_only=False)
+        data, word_bounds = from_binary(words.filter(is_new))
+        ids, id_bounds = self._encode_words(data, word_bounds)
+        packed = to_binary(ids, id_bounds)
+        self._known.update(zip(spelled[is_new], packed.to_numpy(zero_copy_only=False)))
+        self._known_bytes += _ENTRY_BYTES * len(packed) + data.nbytes + ids.nbytes
+        return pc.replace_with_mask(found, is_new, packed)
+
+    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words that start at a cut are encoded many at a time, and told apart again by the bytes of their tokens."""
+        starts = bounds[:-1]
+        starts_call = ~self._cuts(data, bounds)[starts] | run_starts(starts // _CALL_BYTES)
+        calls = to_binary(data, np.append(starts[starts_call], len(data))).cast(pa.string()).to_pylist()
+        encodings = (self.tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return ids, np.searchsorted(bounds_of(self._bytes[ids]), bounds)
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether each place, the end included, has a space before a visible character of the same text."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == 0x20) & self._starts_word[data[1:]]
+        is_cut[bounds[1:] - 1] = False
+        return is_cut
 
 
 def share_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
