@@ -95,7 +95,7 @@ def _spokes(crowded: DataFrame) -> DataFrame:
 
     Variants of one original may resemble it more than each other. It is the one with the most company overall.
     """
-    company = lookup(crowded, summarize(crowded, ["doc_id"], company="sum(members)"), ["doc_id"], "inner")
+    company = extend(crowded, company=f"sum(members) {over(['doc_id'])}")
     hubs = summarize(company, ["region"], other_id="min(struct(-company, doc_id)).doc_id")
     return lookup(crowded, hubs, ["region"], "inner").select("doc_id", "other_id")
 

@@ -17,11 +17,11 @@ from xxhash import xxh3_128_digest
 
 from costmill.frames import extend, over, project, stack, summarize
 from costmill.llm import lsh_forest
+from costmill.llm.components import unite
 from costmill.llm.corpus import identified_texts, one_row_per_id, store
 from costmill.llm.tasks import Columns, map_texts
 from costmill.llm.words import shingle_sets
-from costmill.operators.graph import connected_components
-from costmill.skew import among, join_in_blocks, lookup
+from costmill.skew import among, lookup
 
 
 @dataclass(frozen=True)
@@ -75,12 +75,16 @@ def _components(texts: DataFrame, likeness: Likeness, leaf_size: int) -> DataFra
 
     likeliest = summarize(both_ways, ["doc_id"], other_id="min(struct(-agreement, other_id)).other_id")
     likeliest = project(likeliest, doc_id="greatest(doc_id, other_id)", other_id="least(doc_id, other_id)").distinct()
-    members = _merge(extend(involved, component="doc_id"), likeliest, texts, likeness)
-    members = _merge(members, pairs.join(likeliest, ["doc_id", "other_id"], "left_anti"), texts, likeness)
+    first_links = _links(extend(likeliest, component="doc_id", other_component="other_id"), texts, likeness)
+    members = unite(extend(involved, component="doc_id"), first_links)
+
+    others = _with_both(pairs.join(likeliest, ["doc_id", "other_id"], "left_anti"), members, "component")
+    members = unite(members, _links(others.where("component != other_component"), texts, likeness))
+
     unsettled = _unsettled(crowded, members)
     if not unsettled.isEmpty():
         remaining = _prefix_filter_pairs(texts.join(unsettled, "doc_id"), likeness)
-        members = _merge(members, _plausible(remaining, signed, likeness), texts, likeness)
+        members = unite(members, _links(remaining, texts, likeness))
 
     smallest = lookup(members, summarize(members, ["component"], smallest="min(doc_id)"), ["component"])
     classes = firsts.join(project(smallest, "smallest", first_id="doc_id"), "first_id", "left")
@@ -116,12 +120,8 @@ def _plausible(pairs: DataFrame, signed: DataFrame, likeness: Likeness) -> DataF
     return compared.where(f"agreement >= {lsh_forest.least_agreement(likeness.percent / 100)}")
 
 
-def _merge(members: DataFrame, pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Check the pairs that span two components of ``members``, and unite those that prove linked."""
-    spanning = _with_both(pairs.select("doc_id", "other_id"), members, "component")
-    spanning = store(spanning.where("component != other_component"))
-    if spanning.isEmpty():
-        return members
+def _links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``component`` and ``other_component`` of the pairs that their full sets prove linked, as edges."""
 
     def confirm(batch: pa.RecordBatch) -> Columns:
         distinct = pa.concat_arrays([batch["text"], batch["other_text"]]).dictionary_encode()
@@ -131,8 +131,7 @@ def _merge(members: DataFrame, pairs: DataFrame, texts: DataFrame, likeness: Lik
         links = batch.filter(100 * shared >= likeness.percent * (np.diff(bounds)[sides].sum(axis=0) - shared))
         return {"node": links["component"], "other": links["other_component"]}
 
-    links = map_texts(_with_both(spanning, texts, "text"), confirm, "node bigint, other bigint", ("text", "other_text"))
-    return store(connected_components(project(members, "doc_id", node="component"), links).drop("node"))
+    return map_texts(_with_both(pairs, texts, "text"), confirm, "node bigint, other bigint", ("text", "other_text"))
 
 
 def _unsettled(crowded: DataFrame, members: DataFrame) -> DataFrame:
@@ -173,6 +172,6 @@ def _prefix_filter_pairs(documents: DataFrame, likeness: Likeness) -> DataFrame:
     cell = ["shingle", "other_component"]
     offers = summarize(others, cell, other_size="min(other_size)", other_left="max(other_left)")
     possible = f"other_size <= size AND {likeness.allows('least(left, other_left)', 'size', 'other_size')}"
-    hopeful = join_in_blocks(prefixes, offers, ["shingle"], "doc_id").where(f"component != other_component AND {possible}")
-    hopeful = store(hopeful.drop("other_size", "other_left"))
-    return join_in_blocks(hopeful, others, cell, "doc_id").where(possible).select("doc_id", "other_id").distinct()
+    hopeful = lookup(prefixes, offers, ["shingle"], "inner").where(f"component != other_component AND {possible}")
+    pairs = hopeful.drop("other_size", "other_left").join(others, cell).where(possible)
+    return pairs.select("doc_id", "other_id", "component", "other_component").distinct()
