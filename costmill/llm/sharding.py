@@ -25,6 +25,8 @@ from costmill.skew import lookup
 LOADS = ("size", "tokens", "documents")
 # How many times heavier than its lightest group the heaviest group of a tier may be.
 TIER_RATIO = 64
+# Keeps dimensions that are almost the same in all loads from being told apart by noise.
+_RIDGE = 1e-4
 
 
 def assign_shards(documents: DataFrame, shards: int, tokenizer_path: str, lane_groups: int = 16_384) -> DataFrame:
@@ -84,14 +86,23 @@ def place_groups(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
 
 
 def place_by_dot_product(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """A shard for each load, heaviest first. One that fits nowhere goes where the first dimension has most room."""
+    """A shard for each load, heaviest first. One that fits nowhere goes where the first dimension has most room.
+
+    Bytes, tokens and rows mostly rise together, which would drown what sets a load apart. So the products
+    are taken in coordinates in which the loads still to come are uncorrelated. A shard that is short of
+    room for rows then draws the long texts, instead of being left with the many short ones.
+    """
     room, chosen = room.copy(), np.empty(len(loads), np.int32)
-    for index in np.argsort(-loads.sum(axis=1), kind="stable"):
-        load = loads[index]
-        shard = (room @ load).argmax()
+    order = np.argsort(-loads.sum(axis=1), kind="stable")
+    columns = loads[order, :, None]
+    to_come = np.cumsum((columns * columns.swapaxes(1, 2))[::-1], axis=0)[::-1]
+    to_come += _RIDGE * np.trace(to_come, axis1=1, axis2=2)[:, None, None] * np.eye(loads.shape[1])
+    for index, load, weighted in zip(order, loads[order], np.linalg.solve(to_come, columns)[:, :, 0]):
+        products = room @ weighted
+        shard = products.argmax()
         if room[shard, 0] < load[0]:
             fits = room[:, 0] >= load[0]
-            shard = np.where(fits, room @ load, -np.inf).argmax() if fits.any() else room[:, 0].argmax()
+            shard = np.where(fits, products, -np.inf).argmax() if fits.any() else room[:, 0].argmax()
         room[shard] -= load
         chosen[index] = shard
     return chosen
