@@ -17,6 +17,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+MAX_BROADCAST_IDS = 2_000_000
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,6 +38,15 @@ def store(rows: DataFrame) -> DataFrame:
         settings.unset(_FREE_SHUFFLES) if earlier is None else settings.set(_FREE_SHUFFLES, earlier)
 
 
+def stored_ids(rows: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each row, for a join with the texts.
+
+    Up to ``MAX_BROADCAST_IDS`` are sent to the texts, which then stay where they are. More are shuffled with them.
+    """
+    ids = store(rows.select("doc_id"))
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Leave out rows without a ``key``. Of rows that share one, keep the last in the order of their JSON forms.
 

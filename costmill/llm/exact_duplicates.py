@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from costmill.frames import project, summarize
 from costmill.llm.arrays import run_bounds
-from costmill.llm.corpus import identified_texts, one_row_per_id, store
+from costmill.llm.corpus import identified_texts, one_row_per_id, store, stored_ids
 from costmill.llm.quotient_filter import QuotientFilter
 from costmill.llm.tasks import Columns, map_groups, map_texts, shuffle_partitions
 from costmill.skew import lookup
@@ -50,7 +50,7 @@ def drop_exact_duplicates(documents: DataFrame, spare_bits: int = 10, filter_row
     """The rows that ``find_exact_duplicates`` keeps, with all their columns."""
     documents = one_row_per_id(documents)
     _, copies = _digests_and_copies(project(documents, "text", doc_id="bigint(doc_id)"), spare_bits, filter_rows)
-    dropped = store(copies.where("doc_id != keep_id").select("doc_id"))
+    dropped = stored_ids(copies.where("doc_id != keep_id"))
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -63,12 +63,10 @@ def _digests_and_copies(texts: DataFrame, spare_bits: int, filter_rows: int) ->
     fingerprints = project(digests, "doc_id", fingerprint=f"shiftright({leading_bits}, {_DIGEST_BITS - bits})")
     repeated = _repeated_fingerprints(fingerprints.select("fingerprint"), bits - range_bits)
 
-    suspects = store(fingerprints.join(repeated, "fingerprint", "left_semi"))
-    compared = store(
-        map_texts(texts.join(suspects, "doc_id"), _normalize, "doc_id bigint, fingerprint bigint, text binary")
-    )
-    groups = summarize(compared, ["fingerprint", "text"], keep_id="max(doc_id)", group_size="count(*)")
-    copies = lookup(compared, groups.where("group_size > 1"), ["fingerprint", "text"], "inner")
+    suspects = stored_ids(fingerprints.join(repeated, "fingerprint", "left_semi"))
+    compared = store(map_texts(texts.join(suspects, "doc_id", "left_semi"), _normalize, "doc_id bigint, text binary"))
+    groups = summarize(compared, ["text"], keep_id="max(doc_id)", group_size="count(*)")
+    copies = lookup(compared, groups.where("group_size > 1"), ["text"], "inner")
     return digests, copies.select("doc_id", "keep_id", "group_size")
 
 
@@ -78,7 +76,7 @@ def _digest(batch: pa.RecordBatch) -> Columns:
 
 
 def _normalize(batch: pa.RecordBatch) -> Columns:
-    return {"doc_id": batch["doc_id"], "fingerprint": batch["fingerprint"], "text": _normal_bytes(batch)}
+    return {"doc_id": batch["doc_id"], "text": _normal_bytes(batch)}
 
 
 def _normal_bytes(batch: pa.RecordBatch) -> pa.Array:

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from costmill.llm import corpus
 from costmill.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
 from costmill.llm.quotient_filter import QuotientFilter
 from tests.llm.samples import ODD_TEXTS, by_id, documents, with_unidentified_and_repeated_rows
@@ -42,7 +43,9 @@ def test_groups_are_those_of_equal_bytes(spark, spare_bits):
     assert by_id(found, "keep_id", "group_size", "digest") == brute_force(TEXTS)
 
 
-def test_dropping_keeps_whole_rows(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, corpus.MAX_BROADCAST_IDS])
+def test_dropping_keeps_whole_rows(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", broadcast_ids)
     table = documents(spark, ["a", "A", None, "", "b"])
     kept = drop_exact_duplicates(table.unionByName(documents(spark, {4: "c"})))
     assert kept.columns == table.columns
