@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costmill.frames import extend, over, project, summarize
-from costmill.llm.corpus import one_row_per_id, store, with_total_before
+from costmill.llm.corpus import one_row_per_id, store, stored_ids, with_total_before
 from costmill.skew import lookup
 
 # Weights count in whole millionths, so that budgets are divided exactly.
@@ -89,7 +89,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFra
 
 def mixed_documents(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     """The rows that ``mix_sources`` reads, once per reading, with all their columns and their whole texts."""
-    readings = store(mix_sources(documents, recipe, tokens).select("doc_id"))
+    readings = stored_ids(mix_sources(documents, recipe, tokens))
     return one_row_per_id(documents).alias("document").join(readings, "doc_id").select("document.*")
 
 

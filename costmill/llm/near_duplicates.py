@@ -18,7 +18,7 @@ from xxhash import xxh3_128_digest
 from costmill.frames import extend, over, project, stack, summarize
 from costmill.llm import lsh_forest
 from costmill.llm.components import unite
-from costmill.llm.corpus import identified_texts, one_row_per_id, store
+from costmill.llm.corpus import identified_texts, one_row_per_id, store, stored_ids
 from costmill.llm.tasks import Columns, map_texts
 from costmill.llm.words import shingle_sets
 from costmill.skew import among, lookup
@@ -54,7 +54,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness(),
     """The first document of each component of ``find_near_duplicates``, with all its columns."""
     documents = one_row_per_id(documents)
     found = _components(project(documents, "text", doc_id="bigint(doc_id)"), likeness, leaf_size)
-    dropped = store(found.where("doc_id != component_id").select("doc_id"))
+    dropped = stored_ids(found.where("doc_id != component_id"))
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -71,7 +71,7 @@ def _components(texts: DataFrame, likeness: Likeness, leaf_size: int) -> DataFra
     # The corpus is joined once; every later step reads only the texts that may have a link.
     both_ways = project(pairs, "agreement", "stack(2, doc_id, other_id, other_id, doc_id) AS (doc_id, other_id)")
     involved = store(stack(both_ways, crowded).select("doc_id").distinct())
-    texts = store(texts.join(involved, "doc_id", "left_semi"))
+    texts = store(texts.join(stored_ids(involved), "doc_id", "left_semi"))
 
     likeliest = summarize(both_ways, ["doc_id"], other_id="min(struct(-agreement, other_id)).other_id")
     likeliest = project(likeliest, doc_id="greatest(doc_id, other_id)", other_id="least(doc_id, other_id)").distinct()
