@@ -54,6 +54,12 @@ def arabic_digits(text: str) -> str:
     return f"translate({text}, '{KANJI_DIGITS}', '123456789')"
 
 
+def numeral_value(text: str) -> str:
+    """The value of a number in digits, or in kanji up to a hundred; null for any other."""
+    spelt_out = substitute(substitute(f"replace({text}, '百', '100')", r"\A十", "一十"), r"十\z", "十0")
+    return f"bigint(try_cast({arabic_digits(substitute(spelt_out, '十'))} AS int))"
+
+
 def without_spaces(text: str) -> str:
     return substitute(text, f"{SPACE}+")
 

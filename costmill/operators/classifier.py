@@ -21,9 +21,8 @@ from costmill.sources.files import Folder
 from costmill.sources.scratch import checkpoint
 
 GRAM_LENGTH = 4
-# The model's size is bounded: n-grams must be in this share of the questions, and a target has this many labels.
+# The model's size is bounded: n-grams must be in this share of the questions.
 MIN_GRAM_SHARE = 0.002
-MAX_LABELS = 64
 # Every step of the optimiser is a job, so a task should have enough examples to be worth starting.
 EXAMPLES_PER_TASK = 10_000
 
@@ -37,16 +36,20 @@ class QuestionClassifier:
     models: Mapping[str, LogisticRegressionModel]
 
     @classmethod
-    def train(cls, examples: DataFrame, fallbacks: Mapping[str, str]) -> QuestionClassifier:
+    def train(cls, examples: DataFrame, fallbacks: Mapping[str, str], max_labels: int = 1000) -> QuestionClassifier:
         """Learn the never-null string columns named in ``fallbacks`` from ``question``.
 
-        Without any example, a target is always given its fallback.
+        Without any example, a target is always given its fallback. A model grows with its labels,
+        so a target with more than ``max_labels`` raises ``ValueError``; no example is ever left out.
         """
         examples = checkpoint(project(examples, *fallbacks, grams=_grams()))
         counts = examples.unpivot([], list(fallbacks), "target", "label").groupBy("target", "label").count()
         seen = sorted(
-            first_rows(counts, ["target"], "count DESC, label", MAX_LABELS).collect(), key=lambda row: row.position
+            first_rows(counts, ["target"], "count DESC, label", max_labels + 1).collect(),
+            key=lambda row: row.position,
         )
+        if seen and seen[-1].position > max_labels:
+            raise ValueError(f"{seen[-1].target} has more than {max_labels} labels")
         labels = {name: [row.label for row in seen if row.target == name] or [fallbacks[name]] for name in fallbacks}
         open_targets = [name for name in labels if len(labels[name]) > 1]
         if not open_targets:

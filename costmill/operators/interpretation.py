@@ -1,29 +1,48 @@
-"""Turning free-text questions into search conditions by dictionary joins and phrase rules, without a model."""
+"""Turning free-text questions into search conditions by dictionary joins and phrase rules, without a model.
+
+A wrong condition gives a plausible wrong number, which is worse than none. So each rule takes the words
+that it has read out of the question, and a question is refused if anything that matters is left over.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from costmill import vocabulary
 from costmill.catalog import CATALOG, MAX_GROUP_BY, MAX_RANKING
-from costmill.frames import extend, project, summarize
+from costmill.frames import extend, one_row, project, stack, summarize, update
+from costmill.functions.fiscal import fiscal_year, month_number
 from costmill.functions.sql import case, first_label, is_in, literal, matches, once, record
-from costmill.functions.text import KANJI_DIGITS, find, find_all, fold, normalize, regex_literal, substitute
+from costmill.functions.text import (
+    KANJI_DIGITS,
+    find,
+    find_all,
+    fold,
+    normalize,
+    numeral_value,
+    regex_literal,
+    substitute,
+)
 from costmill.model import NAMED_DIMENSIONS
 from costmill.operators import questions as question_terms
-from costmill.operators.conditions import shape, with_condition
+from costmill.operators.conditions import catalog_violations, shape, with_condition, with_period
 from costmill.operators.periods import DEFAULT_PERIOD
 from costmill.operators.search_log import INTERPRET, records
 from costmill.skew import lookup
 from costmill.sources.scratch import checkpoint
 
-# A lead-in such as "request from X:", which is not part of the question.
-_LEAD_IN = r"\A[^:\n]*さん[^:\n]*:"
-# A name is a run without hiragana or punctuation; a kanji that takes a verb ending is not part of it.
-_NAME_PART = r"(?:(?!\p{IsHan}[いえくきしすたっびべりる])[\p{IsHan}\p{IsKatakana}ー・a-z\d]|\(株\))++"
-_NAME = f"{_NAME_PART}(?: {_NAME_PART})*+"
+# A kanji that takes a verb ending. A phrase is any other run without hiragana or punctuation.
+_VERB = r"\p{IsHan}(?=[いえくきぎしすせたっびべりる])"
+_WORD = rf"(?:(?!{_VERB})[\p{{IsHan}}\p{{IsKatakana}}ー・a-z\d]|\(株\))++"
+_PHRASE = f"{_WORD}(?: {_WORD})*+"
+_ORDERING = "|".join(
+    [vocabulary.SUPERLATIVE, vocabulary.RANKING, vocabulary.SMALLEST_FIRST, vocabulary.LARGEST_FIRST]
+    + [f"(?:{words})率?" for words in vocabulary.BY_CHANGE.values()]
+)
+_IDLE = "|".join([vocabulary.IDLE_WORDS, *vocabulary.DIMENSION_NOUNS.values(), "[ ・]"])
 
 
 def learned_metric_terms(log: DataFrame, min_uses: int = 3) -> DataFrame:
@@ -37,34 +56,84 @@ def learned_metric_terms(log: DataFrame, min_uses: int = 3) -> DataFrame:
 
 
 def interpret(questions: DataFrame, terms: DataFrame) -> DataFrame:
-    """For each ``log_id`` and ``question``, a condition in columns and as JSON, or the ``reason`` for refusing it.
+    """For each ``log_id``, ``question`` and ``ts``: a condition in columns and as JSON, or the ``reason`` for none.
+
+    Every condition keeps the catalog's rules. Filters hold names as they were typed, to be resolved
+    like those of any other interpreter. ``unread`` lists the words that no rule could place.
+    """
+    return _as_conditions(checkpoint(_with_choices(read_questions(questions, terms))))
 
-    Filters hold names as they were typed, to be resolved like those of any other interpreter.
+
+def read_questions(questions: DataFrame, terms: DataFrame) -> DataFrame:
+    """Take each question apart into its ``period``, vocabulary ``tags``, ``filters`` and other ``phrases``.
+
+    ``text`` is the question without its period and names, and ``rest`` also lacks the vocabulary.
     """
-    asked = checkpoint(_with_period(project(questions, "log_id", text=once(substitute(fold("question"), _LEAD_IN)))))
-    entries = checkpoint(question_terms.vocabulary(terms, *question_terms.CATALOG_DIMS, "out_of_scope"))
+    asked = checkpoint(_with_period(questions))
+    entries = checkpoint(
+        question_terms.vocabulary(_with_common_terms(terms), *question_terms.CATALOG_DIMS, "out_of_scope")
+    )
     tags = summarize(
         question_terms.visible_terms(project(asked, "log_id", question="text"), entries).join(entries, "term"),
         ["log_id"],
         tags="sort_array(collect_list(struct(first_position, dim, canonical, term)))",
     )
     tagged = checkpoint(_with_rest(asked.join(tags, "log_id", "left")))
-    return _as_conditions(_with_choices(tagged.join(_typed_names(tagged, terms), "log_id", "left")))
+    named = tagged.join(_phrases(tagged, terms), "log_id", "left")
+    named = update(named, filters="coalesce(filters, array())", phrases="coalesce(phrases, array())")
+    without_names = "aggregate(filters, {}, (words, name) -> replace(words, name.text, '、'))"
+    return project(
+        named,
+        "* EXCEPT (text, rest)",
+        text=once(without_names.format("text")),
+        rest=once(without_names.format("rest")),
+        unanswerable=first_label(_cued(vocabulary.UNANSWERABLE)),
+        unknown_dimension=find("rest", vocabulary.UNANSWERABLE["unknown_dimension"]),
+        period_left=matches("text", vocabulary.UNREAD_PERIOD),
+    )
+
+
+def _with_common_terms(terms: DataFrame) -> DataFrame:
+    entries = (
+        record(dim=literal(dim), canonical=literal(canonical), alias=literal(alias))
+        for (dim, canonical), aliases in vocabulary.COMMON_TERMS.items()
+        for alias in aliases.split()
+    )
+    return stack(terms, project(one_row(terms.sparkSession, one=1), f"inline(array({', '.join(entries)}))"))
 
 
-def _with_period(asked: DataFrame) -> DataFrame:
-    """Move the period from the ``text`` into a token, so that its digits are not taken for anything else."""
+def _with_period(questions: DataFrame) -> DataFrame:
+    """Move one period from the ``text`` into a token, so that its digits are not taken for anything else."""
 
-    def taken(phrase: str, token: str) -> tuple[str, str]:
-        spelt = substitute(find("text", phrase), phrase, token)
-        return matches("text", phrase), record(token=spelt, rest=substitute("text", phrase, "、"))
+    def filled(template: str) -> str:
+        parts = re.split("[{}]", template)
+        return f"concat({', '.join(f'string({part})' if n % 2 else literal(part) for n, part in enumerate(parts))})"
 
-    found = case(taken(phrase, token) for phrase, token in vocabulary.PERIOD_PHRASES)
+    asked = project(
+        questions,
+        "log_id",
+        "ts",
+        text=once(f"coalesce({fold('question')}, '')"),
+        now=month_number("ts"),
+        this_year="year(ts)",
+        fiscal_year=fiscal_year("ts"),
+    )
+    plainer = "text"
+    for wording, plain in vocabulary.PERIOD_SPELLINGS:
+        plainer = f"regexp_replace({plainer}, {literal(wording)}, {filled(plain)})"
+    forms = dict(enumerate(vocabulary.PERIOD_PHRASES))
+    found = case(
+        (matches("text", words), record(form=str(n), words=find("text", words))) for n, (words, _) in forms.items()
+    )
+    numerals = find_all("replace(found.words, '四半期')", vocabulary.NUMERAL)
+    asked = extend(update(asked, text=once(plainer)), found=once(found))
+    token = case((f"found.form = {n}", filled(token)) for n, (_, token) in forms.items())
     return project(
-        extend(asked, found=once(found)),
+        extend(asked, n=once(f"transform({numerals}, numeral -> {numeral_value('numeral')})")),
         "log_id",
-        period=f"coalesce(found.token, '{DEFAULT_PERIOD}')",
-        text="coalesce(found.rest, text, '')",
+        "ts",
+        period=f"if(found IS NULL, '{DEFAULT_PERIOD}', {token})",
+        text=f"coalesce(replace(text, found.words, '{vocabulary.PERIOD_TAKEN}'), text)",
     )
 
 
@@ -82,74 +151,123 @@ def _with_rest(asked: DataFrame) -> DataFrame:
     )
 
 
-def _typed_names(tagged: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each question's ``filters``: the phrases that the dictionary knows as names, or that look like one."""
+def _phrases(tagged: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each question's ``filters``, which are known as names or look like one, and its other ``phrases``."""
     spellings = project(terms.where(is_in("dim", NAMED_DIMENSIONS)), "dim", name="explode(array(alias, canonical))")
     known = summarize(extend(spellings, normalized=normalize("name")), ["normalized"], known_as="min(dim)")
-    phrases = find_all(substitute("rest", vocabulary.RANKING, "、"), _NAME)
-    typed = extend(project(tagged, "log_id", f"posexplode({phrases}) AS (place, text)"), normalized=normalize("text"))
+    phrases = find_all(substitute("rest", f"{vocabulary.PERSON}|{_ORDERING}", "、"), _PHRASE)
+    typed = project(tagged, "log_id", f"posexplode({phrases}) AS (place, text)").where(f"NOT {_made_of('text', _IDLE)}")
     looks_like = first_label({dim: matches("text", pattern) for dim, pattern in vocabulary.NAME_SHAPES.items()})
-    names = extend(
-        lookup(typed.where("length(normalized) > 1"), known, ["normalized"]), dim=f"coalesce(known_as, {looks_like})"
+    typed = lookup(extend(typed, normalized=normalize("text")), known.where("length(normalized) > 1"), ["normalized"])
+    in_order = "sort_array(collect_list(struct(place, struct(dim, text) AS phrase))).phrase"
+    return summarize(
+        extend(typed, dim=f"coalesce(known_as, {looks_like})"),
+        ["log_id"],
+        filters=f"filter({in_order}, phrase -> phrase.dim IS NOT NULL)",
+        phrases=f"filter({in_order}, phrase -> phrase.dim IS NULL).text",
     )
-    nouns = matches("text", rf"\A(?:{'|'.join(vocabulary.DIMENSION_NOUNS.values())})\z")
-    in_order = "sort_array(collect_list(struct(place, struct(dim, text) AS mention))).mention"
-    return summarize(names.where(f"dim IS NOT NULL AND NOT {nouns}"), ["log_id"], filters=in_order)
 
 
 def _with_choices(rows: DataFrame) -> DataFrame:
-    """Add the ``metric``, ``group_by``, ``compare`` and ``limit`` that each question asks for."""
-    number = f"coalesce(try_cast({find(find('rest', vocabulary.RANKING), '[0-9]+')} AS int), 1)"
+    """Add the ``metric``, ``group_by``, ``compare``, order and ``limit`` that each question asks for."""
+    # "Cost" before another metric word only qualifies it, as in "cost budget".
+    follows = "contains(text, t.term || other.term) OR contains(text, t.term || 'の' || other.term)"
+    qualifies = f"t.canonical = 'total_cost' AND exists({_tagged('metric')}, other -> {follows})"
+    counts = find_all(f"array_join({find_all('rest', vocabulary.RANKING)}, ' ')", vocabulary.NUMERAL)
     rows = extend(
         rows,
-        metric_tag=f"get(array_sort({_tagged('metric')}, (a, b) -> length(b.term) - length(a.term)), 0)",
+        metrics=once(f"filter({_tagged('metric')}, t -> NOT ({qualifies}))"),
         dimensions=f"array_distinct({_tagged('dimension')}.canonical)",
-        limit=f"if({matches('rest', vocabulary.RANKING)}, greatest(least({number}, {MAX_RANKING}), 1), NULL)",
+        comparisons=f"array_distinct({_tagged('compare')}.canonical)",
+        counts=once(f"array_distinct(transform({counts}, numeral -> coalesce({numeral_value('numeral')}, 0)))"),
+        noun=first_label(_cued(vocabulary.DIMENSION_NOUNS)),
+        against_budget=matches("text", vocabulary.AGAINST_BUDGET),
+        **_cued(
+            {
+                "superlative": vocabulary.SUPERLATIVE,
+                "ranked": f"{vocabulary.SUPERLATIVE}|{vocabulary.RANKING}",
+                "smallest_first": vocabulary.SMALLEST_FIRST,
+                "largest_first": vocabulary.LARGEST_FIRST,
+                "side_by_side": vocabulary.SIDE_BY_SIDE,
+            }
+        ),
+        change=first_label(_cued(vocabulary.BY_CHANGE)),
     )
-    against_budget = matches("text", vocabulary.AGAINST_BUDGET)
-    two_of_a_kind = f"{matches('rest', vocabulary.SIDE_BY_SIDE)} AND get(filters, 0).dim = get(filters, 1).dim"
     groupings = [
-        ("size(dimensions) > 0", "dimensions"),
-        ("limit IS NOT NULL", f"array({first_label(_cued(vocabulary.DIMENSION_NOUNS), 'product')})"),
-        (two_of_a_kind, "array(filters[0].dim)"),
+        ("size(dimensions) > 0", "if(ranked AND noun IS NOT NULL, array_union(dimensions, array(noun)), dimensions)"),
+        ("ranked OR (smallest_first OR largest_first) AND noun IS NOT NULL", "array(coalesce(noun, 'product'))"),
+        ("side_by_side AND get(filters, 0).dim = get(filters, 1).dim", "array(filters[0].dim)"),
     ]
     return extend(
-        extend(rows, reading=once(question_terms.reading("metric_tag.term", "text"))),
-        metric=f"if({against_budget}, 'cost_budget_variance', coalesce(reading.metric, metric_tag.canonical))",
+        extend(rows, reading=once(question_terms.reading("get(metrics, 0).term", "text"))),
+        metric="if(against_budget, 'cost_budget_variance', coalesce(reading.metric, get(metrics, 0).canonical))",
         group_by=case(groupings, "array()"),
-        compare=f"coalesce(get({_tagged('compare')}.canonical, 0), reading.compare)",
+        compare="coalesce(get(comparisons, 0), reading.compare)",
+        limit="int(coalesce(get(counts, 0), if(superlative, 1, NULL)))",
     )
 
 
-def _as_conditions(rows: DataFrame) -> DataFrame:
-    refusals = {
+def _refusals() -> dict[str, str]:
+    """The reasons for refusing a row of ``_with_choices``, in order of precedence."""
+    undirected = is_in("metric", (metric.id for metric in CATALOG.values() if metric.worse != "up"))
+    beyond_the_variance = "array_except(metrics.canonical, array('total_cost', 'budget_cost', 'cost_budget_variance'))"
+    return {
         "out_of_scope": f"size({_tagged('out_of_scope')}) > 0",
-        **_cued(vocabulary.UNANSWERABLE),
-        "no_metric": "metric_tag IS NULL",
-        "too_many_dimensions": f"size(dimensions) > {MAX_GROUP_BY}",
+        **{reason: f"unanswerable = '{reason}'" for reason in vocabulary.UNANSWERABLE},
+        "no_metric": "size(metrics) = 0",
+        "several_metrics": f"""if(against_budget, size({beyond_the_variance}) > 0,
+            size(array_distinct(metrics.canonical)) > 1)""",
+        "too_many_dimensions": f"size(group_by) > {MAX_GROUP_BY}",
+        "unread_period": "period_left",
+        "unread_ranking": f"""size(counts) > 1 OR smallest_first AND largest_first
+            OR superlative AND NOT (smallest_first OR largest_first) AND change IS NULL
+            OR size(group_by) > size(dimensions) AND size(dimensions) > 0
+            OR {undirected} AND {matches("rest", vocabulary.JUDGING)}""",
+        "unread_comparison": """size(comparisons) > 1 OR compare IS NULL
+            AND (change IS NOT NULL OR side_by_side AND NOT against_budget AND size(group_by) = 0)""",
+        "unread_words": "size(unread) > 0",
+        "bad_limit": f"limit NOT BETWEEN 1 AND {MAX_RANKING}",
+        **catalog_violations(),
     }
-    order_by = f"if(compare IS NULL, 'value', {first_label(_cued(vocabulary.BY_CHANGE), 'value')})"
-    order_dir = f"if({matches('rest', vocabulary.SMALLEST_FIRST)}, 'asc', 'desc')"
+
+
+def _as_conditions(rows: DataFrame) -> DataFrame:
+    own_words = {name: _made_of("word", f"{words}|{_IDLE}") for name, words in vocabulary.METRIC_WORDS.items()}
+    spelt_out = case(((f"metric = '{name}'", test) for name, test in own_words.items()), _made_of("word", _IDLE))
+    verbs = find_all(substitute("rest", _ORDERING, "、"), _VERB)
+    given = "array_compact(array('period', 'group_by', nvl2(compare, 'compare', NULL)))"
+    rows = extend(
+        rows,
+        unread=once(f"filter(array_distinct(phrases || {verbs}), word -> NOT {spelt_out})"),
+        condition=f"struct(metric, period, group_by, compare, {given} AS given)",
+        ordered="size(group_by) > 0 AND (ranked OR smallest_first OR largest_first)",
+    )
     parts = {
         "metric": "metric",
         "period": "period",
-        "filters": "coalesce(filters, array())",
+        "filters": "filters",
         "group_by": "group_by",
         "compare": "compare",
-        "order_by": f"if(limit IS NULL, NULL, {order_by})",
-        "order_dir": f"if(limit IS NULL, NULL, {order_dir})",
+        "order_by": "if(ordered, coalesce(change, 'value'), NULL)",
+        "order_dir": "if(ordered, if(smallest_first, 'asc', 'desc'), NULL)",
         "limit": "limit",
     }
     conditions = project(
-        extend(rows, reason=once(first_label(refusals))),
+        extend(with_period(rows, "ts"), reason=once(first_label(_refusals()))),
         "log_id",
         type=f"nvl2(reason, 'unsupported', {shape()})",
         reason="reason",
         suggest=case((f"reason = '{reason}'", literal(shapes)) for reason, shapes in vocabulary.SUGGESTIONS.items()),
         **{name: f"if(reason IS NULL, {value}, NULL)" for name, value in parts.items()},
+        unread="if(reason = 'unread_words', unread, NULL)",
     )
-    order = f"if(limit IS NULL, NULL, {record(by='order_by', dir='order_dir')}) AS `order`"
-    return extend(conditions, condition_json=f"to_json(struct(* EXCEPT (log_id, order_by, order_dir), {order}))")
+    order = f"if(order_by IS NULL, NULL, {record(by='order_by', dir='order_dir')}) AS `order`"
+    as_json = f"to_json(struct(* EXCEPT (log_id, order_by, order_dir, unread), {order}))"
+    return extend(conditions, condition_json=as_json)
+
+
+def _made_of(text: str, words: str) -> str:
+    return f"({substitute(text, words)} = '')"
 
 
 def _tagged(dim: str) -> str:

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 
 from costmill.frames import extend, project, summarize
 from costmill.functions.sketches import distinct_sketch
-from costmill.functions.sql import matches
-from costmill.functions.text import find_all, fold, lower_case
+from costmill.functions.sql import case, record
+from costmill.functions.text import lower_case
 from costmill.operators.conditions import with_condition
+from costmill.operators.interpretation import read_questions
 from costmill.operators.search_log import INTERPRET, records
 from costmill.skew import lookup
 from costmill.sources.scratch import checkpoint
 
 OTHER_TOPIC = "(other)"
 
-# Japanese has no spaces, so a word is a run of one script, or a lone kanji with its ending.
-_WORD = r"\p{IsHan}{2,}+|\p{IsHan}\p{IsHiragana}|[\p{IsKatakana}ー]{2,}+|[a-z]{3,}+"
 
+def refused_topics(
+    log: DataFrame, terms: DataFrame, min_questions: int = 2, min_refused_share: float = 0.7
+) -> DataFrame:
+    """One row per refusal ``reason`` and ``topic``: its ``words``, how many questions and users it had, and an example.
 
-def refused_topics(log: DataFrame, min_questions: int = 2, min_refused_share: float = 0.7) -> DataFrame:
-    """One row per refusal ``reason`` and ``topic``, with how many questions and users it had, and an example.
-
-    A word can be a topic if the questions that contain it are mostly refused, which rules out
-    names, periods and metrics. Each refused question goes to the most frequent such word in it,
-    a noun if there is one.
+    A question for causes or forecasts is about the metric that it names. Otherwise words that the dictionary
+    lists as out of scope merge into their topic there. Any other noun that is no name, period or catalog term
+    is a topic of its own if the questions that have it are mostly refused. ``as_dimension`` counts the
+    questions that wanted to group by the topic; the others ask for it as a metric.
     """
     asked = with_condition(records(log, INTERPRET, "ts", "user_email", "question", "condition_json"))
     asked = project(
@@ -34,21 +35,33 @@ def refused_topics(log: DataFrame, min_questions: int = 2, min_refused_share: fl
         "question",
         address=lower_case("user_email"),
         reason="if(condition.type = 'unsupported', coalesce(condition.reason, ''), NULL)",
-        words=f"array_distinct({find_all(fold('question'), _WORD)})",
     ).transform(checkpoint)
-    uses = project(asked, "log_id", "reason", word="explode(words)")
-    telling = summarize(uses, ["word"], refused="count(reason)", used="count(*)").where(
+    read = checkpoint(asked.join(read_questions(asked, terms).drop("ts"), "log_id"))
+
+    nouns = "array_distinct(transform(phrases, noun -> regexp_replace(noun, '別$', '')) || array(unknown_dimension))"
+    uses = project(read, "log_id", "reason", noun=f"explode({nouns})").where("length(noun) > 1")
+    telling = summarize(uses, ["noun"], refused="count(reason)", used="count(*)").where(
         f"refused >= {min_questions:d} AND refused >= used * {min_refused_share}"
     )
-    is_noun = "NOT " + matches("word", r"\p{IsHiragana}")
-    candidates = lookup(uses.where("reason IS NOT NULL"), telling, ["word"], "inner")
-    best = summarize(candidates, ["log_id"], word=f"max(struct({is_noun}, refused, word)).word")
+    candidates = lookup(uses.where("reason IS NOT NULL"), telling, ["noun"], "inner")
+    best = summarize(candidates, ["log_id"], noun="max(struct(refused, noun)).noun")
+
+    refused = extend(
+        read.where("reason IS NOT NULL").join(best, "log_id", "left"),
+        **{dim: f"get(filter(tags, t -> t.dim = '{dim}'), 0)" for dim in ("metric", "out_of_scope")},
+    )
+    subjects = [
+        ("unanswerable IN ('cause_analysis', 'forecast')", record(topic="metric.canonical", word="metric.term")),
+        ("out_of_scope IS NOT NULL", record(topic="out_of_scope.canonical", word="out_of_scope.term")),
+    ]
+    refused = extend(refused, about=case(subjects, record(topic="noun", word="noun")))
     return summarize(
-        extend(
-            asked.where("reason IS NOT NULL").join(best, "log_id", "left"), topic=f"coalesce(word, '{OTHER_TOPIC}')"
-        ),
+        extend(refused, topic=f"coalesce(about.topic, '{OTHER_TOPIC}')"),
         ["reason", "topic"],
+        words="sort_array(collect_set(about.word))",
         questions="count(*)",
+        as_dimension="""count_if(about.word = unknown_dimension
+                                 OR contains(text, about.word || 'ごと') OR contains(text, about.word || '別'))""",
         users=f"hll_sketch_estimate({distinct_sketch('address')})",
         last_asked_at="max(ts)",
         example="min(if(question IS NULL, NULL, struct(length(question), question))).question",

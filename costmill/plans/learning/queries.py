@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.frames import stack
+from costmill.functions.sql import literal
 from costmill.jobs import learning, searches
 from costmill.operators import interpretation, scoring, topics
 from costmill.operators.search_log import INTERPRET, records
@@ -21,14 +22,16 @@ def questions_to_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged question as a full search condition, or refused with a reason."""
     log = read_log(spark, data_dir)
     terms = stack(read_table(spark, data_dir, "search_terms"), interpretation.learned_metric_terms(log))
-    return interpretation.interpret(records(log, INTERPRET, "question"), terms)
+    return interpretation.interpret(records(log, INTERPRET, "question", "ts"), terms)
 
 
-def trial_rule_interpreter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule interpreter's match rates on all labelled questions, against the bar for a release."""
+def trial_rule_interpreter(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """The rule interpreter's match rates on familiar and on held-out wording, against the bar for a release."""
     cases, directory = read_texts(spark, data_dir, "question_cases"), read_directory(spark, data_dir)
-    learned = interpretation.learned_metric_terms(not_among(read_log(spark, data_dir), cases, ["request_id"]))
-    return scoring.with_release_bar(searches.try_rules(Warehouse.scratch(spark), cases, directory, learned))
+    earlier = read_log(spark, data_dir).where(f"ts < {literal(train_before)}")
+    learned = interpretation.learned_metric_terms(not_among(earlier, cases, ["request_id"]))
+    rates = searches.try_rules(Warehouse.scratch(spark), cases, directory, learned, train_before)
+    return scoring.with_release_bar(rates)
 
 
 def learn_question_conditions(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -47,4 +50,4 @@ def learn_unsupported_questions(spark: SparkSession, data_dir: str, train_before
 
 def unsupported_question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of refused questions: what the catalog should gain next."""
-    return topics.refused_topics(read_log(spark, data_dir))
+    return topics.refused_topics(read_log(spark, data_dir), read_table(spark, data_dir, "search_terms"))

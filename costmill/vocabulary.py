@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from costmill.functions.fiscal import FIRST_FISCAL_MONTH
+
 
 class NumberedName(NamedTuple):
     """A short form, matched against normalized text, and the official name that its number stands for."""
@@ -50,53 +52,132 @@ OUT_OF_SCOPE_MESSAGE = "「%s」は検索できません。代わりに%sを調
 ALTERNATIVES = {"cost_item": "間接費の合計", "machine_worker": "工場・製品・顧客ごとの内訳"}
 USUAL_ALTERNATIVE = "原価と予算"
 
-# Ways to say a period, most specific first, each with the token that it stands for.
+# Everyday words for groupings and comparisons, which count beside those of the dictionary.
+COMMON_TERMS = {
+    ("dimension", "month"): "推移 月別 月ごと 月毎 毎月 月次 各月 トレンド",
+    ("dimension", "factory"): "工場別 工場ごと 各工場 部門別 部門ごと",
+    ("dimension", "product"): "製品別 製品ごと 各製品 品目別 品目ごと",
+    ("dimension", "customer"): "顧客別 顧客ごと 各顧客 得意先別 得意先ごと",
+    ("compare", "prev_year"): "前年 去年 昨年 前年度 昨年度 前期 前年同月 前年同期 昨年同月 昨年同期",
+    ("compare", "prev_month"): "前月",
+}
+
+NUMERAL = "[0-9一二三四五六七八九十百]++"
+_YEAR = r"(?<![a-z\d])\d{4}年"
+_MONTH = f"(?<![a-z0-9一二三四五六七八九十]){NUMERAL}月[分度]?"
 _TO = r"\s*(?:[〜~-]|から)\s*"
-_FIRST_HALF, _SECOND_HALF = "の?上半?期", "の?下半?期"
+_FIRST_HALF, _SECOND_HALF, _QUARTER = "上半?期", "下半?期", "第[1-4一二三四]四半期"
+_PART_OF_YEAR = f"の?(?={_FIRST_HALF}|{_SECOND_HALF}|{_QUARTER})"
+_A_MONTH = f"の?(?={NUMERAL}月)"
+_RECENT = "(?:直近|過去|最近|ここ|この)の?"
+_COMPARED = "(?:と比|比|より|と並|も添)"
+
+# In what follows, braces hold SQL on the phrase's numbers ``n`` and on the day of asking: its ``this_year``,
+# its ``fiscal_year`` and the number ``now`` of its month. First, wordings that are put into a plainer form.
+PERIOD_SPELLINGS = (
+    (r"(?<![a-z\d])(\d{4})[/-](\d\d?)(?![\d/])月?", "$1年$2月"),
+    (f"(?<!一)(?:(?:昨年度|前年度|前期){_A_MONTH}|(?:[去昨前]年度?|前期){_PART_OF_YEAR})", "{fiscal_year - 1}年度"),
+    (f"(?:[今本]年度|[今当]期){_A_MONTH}|(?:[今本]年度?|[今当]期){_PART_OF_YEAR}", "{fiscal_year}年度"),
+    (f"(?<!一)[去昨前]年{_A_MONTH}", "{this_year - 1}年"),
+    (f"[今本]年{_A_MONTH}", "{this_year}年"),
+    ("先々月|前々月", "{(now - 2) div 12}年{(now - 2) % 12 + 1}月"),
+    (f"([今当]月[^。\n]*?)先月(?={_COMPARED})", "$1前月"),
+)
+
+
+def _months_between(first: str, last: str) -> str:
+    return f"range({{({first}) div 12}}-{{({first}) % 12 + 1}},{{({last}) div 12}}-{{({last}) % 12 + 1}})"
+
+
+def _quarter(year: str, quarter: str) -> str:
+    first = f"{year} * 12 + {FIRST_FISCAL_MONTH - 1} + ({quarter} - 1) * 3"
+    return _months_between(first, f"{first} + 2")
+
+
+# Ways to say a period, most specific first, each with the token that it stands for.
+_OF_FISCAL_YEAR = f"n[0] + int(n[1] < {FIRST_FISCAL_MONTH})"
+_LATEST_END = "if(forall(n, month -> month BETWEEN 1 AND 12), now - (now + 1 - n[1]) % 12, NULL)"
 PERIOD_PHRASES = (
-    (rf"(\d{{4}})年(\d\d?)月{_TO}(\d{{4}})年(\d\d?)月", "range($1-$2,$3-$4)"),
-    (rf"(\d{{4}})年(\d\d?)月{_TO}(\d\d?)月", "range($1-$2,$1-$3)"),
-    (rf"(\d{{4}})年度?{_FIRST_HALF}", "fiscal_half($1,H1)"),
-    (rf"(\d{{4}})年度?{_SECOND_HALF}", "fiscal_half($1,H2)"),
-    (r"(\d{4})年度", "fiscal_year($1)"),
-    (r"(\d{4})年(\d\d?)月分?", "month($1-$2)"),
-    (r"(?<!\d)(\d\d)年(\d\d?)月分?", "month(20$1-$2)"),
-    (r"(?:直近|過去|ここ|この)(\d\d?)[かヶケカ]月間?", "last_n_months($1)"),
-    ("(?:直近|過去|ここ|この)半年間?", "last_n_months(6)"),
-    ("(?:直近|過去|ここ|この)[1一]年間?", "last_n_months(12)"),
-    (r"(?<![a-z\d])(\d\d?)月分?", "month($1)"),
+    (f"{_YEAR}{_MONTH}{_TO}{_YEAR}{_MONTH}(?:まで)?", "range({n[0]}-{n[1]},{n[2]}-{n[3]})"),
+    (f"{_YEAR}の?{_MONTH}{_TO}{_MONTH}(?:まで)?", "range({n[0]}-{n[1]},{n[0] + int(n[2] < n[1])}-{n[2]})"),
+    (f"{_YEAR}度?の?{_QUARTER}", _quarter("n[0]", "n[1]")),
+    (f"{_YEAR}度?の?{_FIRST_HALF}", "fiscal_half({n[0]},H1)"),
+    (f"{_YEAR}度?の?{_SECOND_HALF}", "fiscal_half({n[0]},H2)"),
+    (f"{_YEAR}度の?{_MONTH}", f"month({{{_OF_FISCAL_YEAR}}}-{{n[1]}})"),
+    (f"{_YEAR}度", "fiscal_year({n[0]})"),
+    (f"{_YEAR}の?{_MONTH}", "month({n[0]}-{n[1]})"),
+    (rf"(?<![\d和成])\d\d年{_MONTH}", "month({2000 + n[0]}-{n[1]})"),
+    (f"{_RECENT}{NUMERAL}[かヶケカヵ箇]月間?", "last_n_months({n[0]})"),
+    (f"{_RECENT}半年間?", "last_n_months(6)"),
+    (f"{_RECENT}{NUMERAL}年間?", "last_n_months({n[0] * 12})"),
+    (f"{_MONTH}{_TO}{_MONTH}(?:まで)?", _months_between(f"{_LATEST_END} - pmod(n[1] - n[0], 12)", _LATEST_END)),
+    (_MONTH, "month({n[0]})"),
+    (_QUARTER, _quarter("fiscal_year", "n[0]")),
     (_FIRST_HALF, "fiscal_half(H1)"),
     (_SECOND_HALF, "fiscal_half(H2)"),
-    ("今期|今年度|本年度|期初", "current_fiscal_year"),
-    ("(?:前期|昨年度|前年度)(?!と比|比|より)", "previous_fiscal_year"),
-    ("(?:今月|当月)分?", "this_month"),
-    ("(?:先月|前月)分?(?!と比|比|より)", "last_month"),
+    ("[今当]期|[今本]年度|期初(?:から)?", "current_fiscal_year"),
+    (f"(?<!一)(?:前期|昨年度|前年度)(?!{_COMPARED})", "previous_fiscal_year"),
+    ("[今当]月分?", "this_month"),
+    (f"[先前]月分?+(?!{_COMPARED})", "last_month"),
+)
+# What marks the place of the period once it has been read.
+PERIOD_TAKEN = "◇"
+# Words of time that are left over: another period, an open end, or a unit that searches do not have.
+UNREAD_PERIOD = (
+    rf"{NUMERAL}(?:[かヶケカヵ箇]?月|年(?!前)|週)|\d日|半期|半年|[上下今当来]期|[先今当来]月|[今本来]年|[先今来]週|[昨今本]日"
+    rf"|一昨年|おととし|きのう|きょう|ことし|\dq|(?<![a-z])q[1-4](?!\d)|[去昨前]年の(?!同)|{PERIOD_TAKEN}(?:から|まで|以[降前後来])"
 )
 
 # Questions that no search can answer, by the reason given for refusing them.
 UNANSWERABLE = {
     "cause_analysis": "なぜ|どうして|理由|原因|わけは|背景",
     "forecast": "見込み|見通|予測|予想|この先|来[月期年]|なりそう",
-    "unknown_dimension": r"\p{IsHan}{2}(?:ごと|別)",
+    "unknown_dimension": r"[\p{IsHan}\p{IsKatakana}ー]{2,}+(?=ごと)|[\p{IsHan}\p{IsKatakana}ー]{2,}(?=別)",
 }
 # The shapes of search that are offered in place of such a question.
 SUGGESTIONS = {"cause_analysis": ("breakdown", "compare"), "forecast": ("trend",)}
 
-# How many rows a ranking asks for; without a number it is one.
-RANKING = r"(?:上位|下位|トップ|ワースト|ベスト)(\d+)|(\d+)件|[一1]番|最も"
-SMALLEST_FIRST = "低い|少ない|小さい|下位|減った"
+# Words that ask for a ranking, with the number of rows if they give one. A superlative alone asks for one row.
+SUPERLATIVE = "[一1]番|いちばん|最も|最[高大多低小少安]"
+RANKING = (
+    rf"(?:上位|下位|(?<![ァ-ヶーa-z])(?:トップ|ワースト|ベスト|ランキング|top)(?![ァ-ヶーa-z])) ?(?:{NUMERAL}[位件]?)?"
+    rf"|{NUMERAL}件|(?<=\p{{IsHiragana}}){NUMERAL}(?=製品|品目|顧客|社)"
+)
+SMALLEST_FIRST = "低い|安い|少ない|小さ[いな]|下位|最[低小少安]|昇順|ベスト|良い|減っ|減少|下がっ"
+LARGEST_FIRST = "高い|多い|大き[いな]|最[高大多]|降順|ワースト|悪い"
+# Words that need a metric with a bad direction.
+JUDGING = "ベスト|ワースト|良い|悪い"
 # Rankings by the change instead of the value.
-BY_CHANGE = {"rate": "伸び|増加率|増減率", "diff": "増減|増え|増加|減った|減少"}
+BY_CHANGE = {"rate": "伸び|増加率|増減率|減少率", "diff": "増減|増え|増加|減っ|減少|[上下]がっ"}
 # "Compared with the budget" asks for the variance, not for a comparison of periods.
-AGAINST_BUDGET = "予算と比|予算に対し"
+AGAINST_BUDGET = "予算と比|予算に対し|予算比"
 # Comparing two names of one dimension is a breakdown by that dimension.
 SIDE_BY_SIDE = "比べ|比較"
 # Nouns that name the dimension of a ranking, as in "the top five products".
-DIMENSION_NOUNS = {"product": "製品|品目", "customer": "顧客|得意先", "factory": "工場|部門"}
+DIMENSION_NOUNS = {"product": "製品|品目", "customer": "顧客|得意先|社", "factory": "工場|部門", "month": "月"}
+
+# Words that only spell out a metric, and that are left unread beside any other.
+METRIC_WORDS = {
+    "direct_material_cost": "材料|直接",
+    "indirect_cost": "間接|加工",
+    "cost_per_kg": "1?(?:kg|キロ)|単価|原単位",
+    "cost_budget_variance": "差額?|オーバー|超過",
+    "cost_budget_variance_rate": "率",
+}
+# Words that change nothing in a condition: requests, politeness and ways to say "in all". A verb is its stem.
+IDLE_WORDS = (
+    "合計|総額|金額|全体|全社|会社|実績|製造|内訳|時期|表示|一覧|確認|比較|集計|検索|数字|会議|資料|至急|グラフ|データ|トータル"
+    "|[教見出知願頼欲並添比当対同何順別表急載構円下]"
+)
+# Someone whom the question is from or for.
+PERSON = (
+    r"(?<![\p{IsHan}\p{IsKatakana}ーa-z\d])(?:[\p{IsKatakana}ー]+(?: [\p{IsKatakana}ー]+)?|\p{IsHan}{1,3} ?\p{IsHan}{0,3})"
+    "さん(?:(?:から)?の(?:依頼|質問)|へ|から|宛|(?= ?:))"
+)
 
 # What a name of each dimension looks like when the dictionary does not know it, in order of precedence.
 NAME_SHAPES = {
     "factory": r"工場|第[\d一二三四五六七八九]|[\d一二三四五六七八九][工場]",
-    "customer": r"株式会社|\(株\)|納入|入先|顧客\d|(?:工業|産業|精機|機工|電装|器材|商事|テック|works)\z",
-    "product": r"[ァ-ヶ]{3}|[a-z\p{IsHan}]\d",
+    "customer": r"株式会社|\(株\)|納入|入先|顧客\d|(?:工業|産業|精機|機工|電装|器材|商事|商会|テック|works)\z",
+    "product": r"[ァ-ヶ]{3}|[a-z\p{IsHan}ァ-ヶ] ?\d",
 }

@@ -4,8 +4,14 @@ import json
 import random
 import re
 from datetime import date
+from decimal import Decimal
 
+import pytest
+
+from costmill.frames import extend
 from costmill.jobs import learning
+from costmill.operators import scoring
+from costmill.operators.classifier import QuestionClassifier
 from costmill.operators.interpretation import interpret
 from costmill.operators.privacy import mask_questions
 from costmill.operators.term_matching import KEY_LENGTH, with_occurrences
@@ -58,14 +64,14 @@ def test_masking_equals_one_pattern_of_all_names(spark):
 VOCABULARY = {
     ("metric", "total_cost"): ["原価"],
     ("metric", "direct_material_cost"): ["材料費"],
+    ("metric", "indirect_cost"): ["間接費"],
     ("metric", "budget_cost"): ["予算"],
     ("metric", "cost_budget_variance"): ["差異", "予算差異"],
     ("metric", "cost_budget_variance_rate"): ["予算差異率"],
     ("dimension", "product"): ["製品別"],
-    ("dimension", "month"): ["推移"],
     ("compare", "prev_year"): ["前年", "一年前"],
     ("compare", "prev_month"): ["前月比"],
-    ("out_of_scope", "sales"): ["売上"],
+    ("out_of_scope", "sales"): ["売上", "儲け"],
     ("customer", "山川商店"): ["山川"],
 }
 BY_PRODUCT = {"type": "ranking", "group_by": ["product"]}
@@ -108,23 +114,70 @@ INTERPRETATIONS = {
         "limit": 1,
     },
     "今月の原価を予算と比べたい": {"metric": "cost_budget_variance", "period": "this_month"},
+    "今月の原価を先月と比べて": {"type": "compare", "period": "this_month", "compare": "prev_month"},
+    "4月から9月の原価": {"period": "range(2026-4,2026-9)"},
+    "11月から2月までの原価": {"period": "range(2025-11,2026-2)"},
+    "2025年10月から3月の原価": {"period": "range(2025-10,2026-3)"},
+    "昨年度の上期の原価": {"period": "fiscal_half(2025,H1)"},
+    "昨年度の2月の原価": {"period": "month(2026-2)"},
+    "去年の9月の原価": {"period": "month(2025-9)"},
+    "先々月の原価": {"period": "month(2026-8)"},
+    "2026/08 の原価": {"period": "month(2026-8)"},
+    "直近三か月の原価": {"period": "last_n_months(3)"},
+    "第1四半期の原価": {"period": "range(2026-4,2026-6)"},
+    "2024年度の原価予算": {"metric": "budget_cost", "period": "fiscal_year(2024)"},
+    "過去十二か月の原価推移": {"type": "trend", "period": "last_n_months(12)", "group_by": ["month"]},
+    "原価が最も安い製品": {**BY_PRODUCT, "order": {"by": "value", "dir": "asc"}, "limit": 1},
+    "原価の上位五製品": {**BY_PRODUCT, "order": {"by": "value", "dir": "desc"}, "limit": 5},
+    "予算差異のベスト5製品": {
+        **BY_PRODUCT,
+        "metric": "cost_budget_variance",
+        "order": {"by": "value", "dir": "asc"},
+        "limit": 5,
+    },
+    "原価を製品別に安い順で": {**BY_PRODUCT, "type": "breakdown", "order": {"by": "value", "dir": "asc"}},
+    # The person is made up for the test.
+    "第二工場の今月の原価を山田さんへ: 製品別で": {
+        "type": "breakdown",
+        "period": "this_month",
+        "filters": [{"dim": "factory", "text": "第二工場"}],
+        "group_by": ["product"],
+    },
 }
 REFUSALS = {
     "原価はどうして上がった": "cause_analysis",
     "来年の材料費は": "forecast",
     "今期の売上と原価": "out_of_scope",
     "金型ごとの原価": "unknown_dimension",
+    "原価の上位100製品": "bad_limit",
+    "13月の原価": "bad_period",
+    "4月から13月の原価": "bad_period",
+    "直近48か月の原価": "bad_period",
+    "8月と9月の原価": "unread_period",
+    "4月以降の原価": "unread_period",
+    "去年の原価": "unread_period",
+    "先週の原価": "unread_period",
+    "先月の材料費と間接費": "several_metrics",
+    "予算のワースト3製品": "unread_ranking",
+    "原価が最も安定した製品": "unread_ranking",
+    "原価が増えた上位3製品": "unread_comparison",
+    "原価の平均": "unread_words",
+    "予算差異の率": "unread_words",
+    "第二工場を除く原価": "unread_words",
     "こんにちは": "no_metric",
     None: "no_metric",
 }
 
 
+def dictionary(spark):
+    rows = [term(*entry, alias) for entry, aliases in VOCABULARY.items() for alias in aliases]
+    return table(spark, "search_terms", rows)
+
+
 def test_questions_become_conditions_or_are_refused(spark):
     asked = [*INTERPRETATIONS, *REFUSALS]
-    terms = table(
-        spark, "search_terms", [term(*entry, alias) for entry, aliases in VOCABULARY.items() for alias in aliases]
-    )
-    found = interpret(table(spark, "log_id bigint, question string", list(enumerate(asked))), terms)
+    questions = [(n, question, TODAY) for n, question in enumerate(asked)]
+    found = interpret(table(spark, "log_id bigint, question string, ts date", questions), dictionary(spark))
     conditions = {asked[n]: json.loads(text) for n, text in tuples(found, "log_id", "condition_json")}
     assert [
         conditions[question].pop("suggest", None) for question in REFUSALS
@@ -136,23 +189,59 @@ def test_questions_become_conditions_or_are_refused(spark):
     }
 
 
-def test_the_rules_meet_the_release_bar_on_the_labelled_questions(spark, data_root):
-    rates = tuples(trial_rule_interpreter(spark, str(data_root / "sf0.1")), "element", "match_rate", "met")
-    assert len(rates) == 7 and all(met and rate >= 0.9 for _, rate, met in rates), rates
+def test_the_rules_meet_the_release_bar_on_familiar_and_on_held_out_wording(spark, data_root):
+    rates = tuples(trial_rule_interpreter(spark, str(data_root / "sf0.1")), "wording", "element", "match_rate", "met")
+    assert [row[0] for row in rates] == ["familiar"] * 7 + ["held_out"] * 7
+    assert all(met and rate >= 0.9 for *_, rate, met in rates), rates
+
 
+def test_wording_is_held_out_only_if_nobody_asked_so_before(spark):
+    cases = [(1, "アルファの3月の原価", date(2026, 1, 1)), (2, "ベータの12月の原価", TODAY), (3, "ベータの原価は", TODAY)]
+    found = scoring.wordings(table(spark, "case_id bigint, question string, asked_on date", cases), TRAIN_BEFORE)
+    assert tuples(found) == [(1, "familiar"), (2, "familiar"), (3, "held_out")]
 
-def test_topics_are_the_words_that_only_refused_questions_have(spark):
-    refused = ["先月の売上と原価", "売上を製品別に", "先月の在庫", "今期の在庫と原価", "在庫", "天気", None]
+
+def test_versions_are_compared_in_the_order_of_their_first_use(spark):
+    scores = [("z", element, 100, 97) for element in scoring.BARRED]
+    scores += [("a", "metric", 200, 193), ("a", "status", 200, 194)]
+    scores += [("a", "default_used", 2, 1), ("unknown", "status", 1, 1)]
+    counts = table(spark, "interpreter string, element string, cases bigint, matched bigint", scores)
+    rates = extend(counts, match_rate="matched / cases")
+    uses = [("z", "2026-01-01"), ("unscored", "2026-02-01"), ("a", "2026-03-01"), ("z", "2026-04-01")]
+    log = [{**record(n, "interpret", at=day), "interpreter": name} for n, (name, day) in enumerate(uses)]
+    compared = scoring.compare_versions(rates, table(spark, "search_log", log), Decimal("0.97"))
+    assert tuples(compared.drop("cases", "match_rate", "change")) == [
+        ("a", "default_used", "z", None, None, None, False),
+        ("a", "metric", "z", 0.97, True, False, False),
+        ("a", "status", "z", 0.97, False, True, False),
+        *(("z", element, None, None, None, True, True) for element in sorted(scoring.BARRED)),
+    ]
+
+
+def test_topics_merge_related_words_and_are_never_names_or_verbs(spark):
+    refused = ["先月の売上と原価", "儲けを製品別に", "先月の在庫", "今期の在庫ごとの原価", "在庫", "天気", None]
+    refused += ["アルファ第一工場の原価はどうして膨らんだ", "アルファ第一工場が動いたのを見たい"] * 2
     answered = ["先月の原価", "先月の原価を製品別に", "今期の原価"]
     log = [record(n, "interpret", {"type": "unsupported", "reason": "r"}, text) for n, text in enumerate(refused)]
     log += [record(-1 - n, "interpret", {"metric": "total_cost"}, text) for n, text in enumerate(answered)]
-    assert tuples(refused_topics(table(spark, "search_log", log + log)), "topic", "questions", "example") == [
-        (OTHER_TOPIC, 2, "天気"),
-        ("在庫", 3, "在庫"),
-        ("売上", 2, "売上を製品別に"),
+    topics = refused_topics(table(spark, "search_log", log + log), dictionary(spark))
+    assert tuples(topics, "topic", "words", "questions", "as_dimension", "example") == [
+        (OTHER_TOPIC, [], 4, 0, "天気"),
+        ("sales", ["儲け", "売上"], 2, 0, "儲けを製品別に"),
+        ("total_cost", ["原価"], 2, 0, refused[-2]),
+        ("在庫", ["在庫"], 3, 1, "在庫"),
     ]
 
 
+def test_every_label_is_learnt_or_training_fails(spark):
+    words = [chr(0x4E00 + 7 * n) * 2 for n in range(65)]
+    examples = table(spark, "question string, kind string", [(word, word) for word in words * 2])
+    classifier = QuestionClassifier.train(examples, {"kind": ""})
+    assert tuples(classifier.predict(examples, "question"), "question", "kind") == tuples(examples)
+    with pytest.raises(ValueError, match="more than 64"):
+        QuestionClassifier.train(examples, {"kind": ""}, max_labels=64)
+
+
 def test_conditions_are_predicted_for_held_out_questions(spark, warehouse, data_root):
     cases = read_table(spark, str(data_root / "sf0.1"), "question_cases")
     predicted = {row[0]: row[1:] for row in tuples(learning.learn_conditions(warehouse, cases, TRAIN_BEFORE))}
