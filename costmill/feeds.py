@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -30,6 +30,9 @@ FIELDS = {
     "製品名": Field("product_name", StringType()),
     "顧客CD": Field("customer_code", StringType()),
     "標準kg毎時": Field("standard_kg_per_hour", DecimalType(12, 3)),
+    "部門名": Field("factory_name", StringType()),
+    "顧客名": Field("customer_name", StringType()),
+    "営業担当者名": Field("sales_staff_name", StringType()),
 }
 
 
@@ -38,7 +41,8 @@ class Feed:
     """One kind of file.
 
     ``constants`` are the table's columns that are the same for every row of the feed, and
-    ``control`` is the column summed to check a load.
+    ``control`` is the column summed to check a load. A file that is not UTF-8 is read in
+    ``other_encoding``, if the feed has one. A master's first required header is its code.
     """
 
     name: str
@@ -47,6 +51,7 @@ class Feed:
     optional: tuple[str, ...]
     control: str | None = None
     constants: Mapping[str, str] = field(default_factory=dict)
+    other_encoding: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -64,6 +69,17 @@ PRODUCTION_FEED = Feed(
 BUDGET_FEED = Feed("budget", "budget_lines", ("年月", "部門CD"), ("マシンCD", "金額"), "amount", {"budget_kind": "cost"})
 SALES_FEED = Feed("sales", "product_sales", ("年月", "部門CD", "製品CD"), ("金額",), "amount")
 PRODUCT_FEED = Feed("product", "product_master", ("製品CD",), ("製品名", "顧客CD", "標準kg毎時"))
+FACTORY_FEED = Feed("factory", "factory_master", ("部門CD",), ("部門名",), other_encoding="cp932")
+CUSTOMER_FEED = Feed("customer", "customer_master", ("顧客CD",), ("顧客名", "営業担当者名"), other_encoding="cp932")
 
 HISTORY_FEEDS = (COST_FEED, PRODUCTION_FEED, BUDGET_FEED, SALES_FEED)
+# What the factories send, and what head office sends to an inbox of its own.
 FEEDS = (*HISTORY_FEEDS, PRODUCT_FEED)
+OFFICE_FEEDS = (FACTORY_FEED, CUSTOMER_FEED)
+ALL_FEEDS = (*FEEDS, *OFFICE_FEEDS)
+
+
+def fields_of(feeds: Sequence[Feed]) -> dict[str, Field]:
+    """The ``FIELDS`` that any of the feeds has."""
+    headers = {header for feed in feeds for header in feed.required + feed.optional}
+    return {header: column for header, column in FIELDS.items() if header in headers}

@@ -16,6 +16,9 @@ from costmill.sources.scratch import checkpoint
 from costmill.sources.store import distinct_dates
 from costmill.sources.warehouse import Warehouse
 
+# The mark of a table of import notes that has been worked off.
+_PUBLISHED = "published"
+
 
 class LayersDisagree(RuntimeError):
     """The stored cost view and mart differ in some months."""
@@ -53,7 +56,7 @@ def refresh_mart(warehouse: Warehouse, history: History, arrived: History, maste
     table, reach = warehouse.table("variance_mart"), _reach(history, arrived)
     before = table.read(reach.rebuilt)
     if reach.rebuilt:
-        costs = _with_stored_costs(product_costs(history), table.read(), reach)
+        costs = _with_stored_costs(_reallocated(history, reach), table.read(), reach)
         table.overwrite(mart.mart_from_costs(costs, history.budgets, masters, reach.rebuilt), reach.rebuilt)
     return restatement.restated_rows(before, table.read(reach.rebuilt))
 
@@ -61,8 +64,9 @@ def refresh_mart(warehouse: Warehouse, history: History, arrived: History, maste
 def update_layers(warehouse: Warehouse) -> None:
     """Bring both layers up to the warehouse's history and masters, from one allocation.
 
-    Each layer notes the table versions that it was built from. If only history has changed
-    since, only the months within reach of the change are rebuilt; if nothing has, none is.
+    Each layer notes the table versions that it was built from. Only the months within reach of what
+    imports have touched since are allocated again. A change of the masters renames the stored costs of
+    every month, but allocates nothing.
     """
     view_table, mart_table = warehouse.table("cost_view"), warehouse.table("variance_mart")
     versions = {name: warehouse.table(name).latest().version for name in (*HISTORY_MONTHS, *MASTER_TABLES)}
@@ -71,25 +75,52 @@ def update_layers(warehouse: Warehouse) -> None:
         return
 
     history, masters = warehouse.history(), warehouse.masters()
-    if built_from and all(built_from[name] == versions[name] for name in MASTER_TABLES):
-        changed = History(*(warehouse.table(name).changed_since(built_from[name]) for name in HISTORY_MONTHS))
-        view_months, mart_months = reach = _reach(history, changed)
-        view_costs = checkpoint(product_costs(history).where(mart.in_months(view_months)))
-        mart_costs = _with_stored_costs(view_costs, mart_table.read(), reach)
+    notes = {name: warehouse.unpublished(name) for name in HISTORY_MONTHS}
+    changed = {name for name in versions if not built_from or built_from[name] != versions[name]}
+    noted = {name for name, table in notes.items() if table.exists() and table.latest().mark != _PUBLISHED}
+    if not built_from or changed - noted - set(MASTER_TABLES):
+        publish_layers(warehouse, checkpoint(product_costs(history)), history.budgets, masters, mark=versions)
+    elif changed <= set(MASTER_TABLES):
+        publish_layers(warehouse, _stored_costs(mart_table.read()), history.budgets, masters, mark=versions)
     else:
-        view_months = mart_months = None
-        view_costs = mart_costs = checkpoint(product_costs(history))
+        reach = _reach(history, History(*(table.read() for table in notes.values())))
+        costs = _with_stored_costs(checkpoint(_reallocated(history, reach)), mart_table.read(), reach)
+        months = (None, None) if changed & set(MASTER_TABLES) else reach
+        publish_layers(warehouse, costs, history.budgets, masters, *months, mark=versions)
+    for name in noted:
+        notes[name].overwrite(notes[name].read().limit(0), mark=_PUBLISHED)
+
+
+def publish_layers(
+    warehouse: Warehouse,
+    costs: DataFrame,
+    budgets: DataFrame,
+    masters: Masters,
+    view_months: list[str] | None = None,
+    mart_months: list[str] | None = None,
+    mark: dict | None = None,
+) -> None:
+    """Store both layers from the same product costs: the given months of each, or all."""
 
     def store_view() -> None:
-        view_table.overwrite(mart.view_from_costs(view_costs, masters), view_months, versions)
+        own = costs if view_months is None else costs.where(mart.in_months(view_months))
+        warehouse.table("cost_view").overwrite(mart.view_from_costs(own, masters), view_months, mark)
 
     def store_mart() -> None:
-        rows = mart.mart_from_costs(mart_costs, history.budgets, masters, mart_months)
-        mart_table.overwrite(rows, mart_months, versions)
+        rows = mart.mart_from_costs(costs, budgets, masters, mart_months)
+        warehouse.table("variance_mart").overwrite(rows, mart_months, mark)
 
     run_together(warehouse.spark, [store_view, store_mart])
 
 
+def apply_masters(warehouse: Warehouse, budgets: DataFrame) -> DataFrame:
+    """Bring both layers up to the stored masters, from their stored costs; returns the mart rows that changed."""
+    table = warehouse.table("variance_mart")
+    before = table.read()
+    publish_layers(warehouse, _stored_costs(before), budgets, warehouse.masters(), mark=table.latest().mark)
+    return restatement.renamed_rows(before, table.read())
+
+
 def reconcile(warehouse: Warehouse) -> DataFrame:
     """Compare the two layers as stored, month by month."""
     return restatement.reconcile_layers(warehouse.table("variance_mart").read(), warehouse.table("cost_view").read())
@@ -114,7 +145,14 @@ def _reach(history: History, changed: History) -> _Reach:
     return _Reach(sorted(row.month for row in rows if row.reallocate), sorted({row.month for row in rows}))
 
 
-def _with_stored_costs(costs: DataFrame, stored_mart: DataFrame, reach: _Reach) -> DataFrame:
-    """``costs`` for the months to be allocated again, and the stored costs for all others."""
-    again = mart.in_months(reach.reallocated)
-    return stack(costs.where(again), project(stored_mart.where(f"NOT {again}"), *costs.columns))
+def _reallocated(history: History, reach: _Reach) -> DataFrame:
+    return restatement.costs_in_months(history, mart.in_months(reach.reallocated))
+
+
+def _stored_costs(stored_mart: DataFrame) -> DataFrame:
+    return project(stored_mart, *mart.COST_COLUMNS)
+
+
+def _with_stored_costs(reallocated: DataFrame, stored_mart: DataFrame, reach: _Reach) -> DataFrame:
+    """The costs of the months that were allocated again, and the stored costs of all others."""
+    return stack(reallocated, _stored_costs(stored_mart.where(f"NOT {mart.in_months(reach.reallocated)}")))

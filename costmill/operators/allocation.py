@@ -70,20 +70,23 @@ def allocate_overhead(postings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def allocate_budget(budgets: DataFrame, runs: DataFrame) -> DataFrame:
     """Each product's share of the monthly budget of every machine that made it."""
-    work = _machine_work(budgets, runs.where("machine_code IS NOT NULL"))
+    work = _machine_work(budgets, _machine_sums(runs.where("machine_code IS NOT NULL")))
     return project(work, *MACHINE_MONTH, "product_code", "hours", machine_budget="pool", budget_cost=_share())
 
 
-def product_costs(history: History) -> DataFrame:
+def product_costs(history: History, material: DataFrame | None = None) -> DataFrame:
     """Cost, budget, output and sales of every month, factory and product with production or sales.
 
     Filter the result, not the history: dropping runs first would change the other products'
-    shares. Spark pushes a filter on the result as far down as is safe.
+    shares. Spark pushes a filter on the result as far down as is safe. ``material`` gives the
+    ``lot_shares`` where they are known already.
     """
-    work = _machine_work(history.budgets, history.runs)
+    sums_by_machine = _machine_sums(history.runs)
+    work = _machine_work(history.budgets, sums_by_machine)
+    material = lot_shares(history.postings, history.runs) if material is None else material
     parts = stack(
         project(work, *PRODUCT_MONTH, "hours", "qty_kg", "defect_kg", budget_cost=_share()),
-        lot_shares(history.postings, history.runs),
+        project(material, *PRODUCT_MONTH, "direct_material_cost"),
         project(history.sales, *PRODUCT_MONTH, "amount"),
     )
     sums = {
@@ -95,7 +98,7 @@ def product_costs(history: History) -> DataFrame:
         "sales_amount": total("amount"),
     }
     pooled = lookup(
-        summarize(parts, PRODUCT_MONTH, **sums), overhead_pools(history.postings, history.runs), FACTORY_MONTH
+        summarize(parts, PRODUCT_MONTH, **sums), overhead_pools(history.postings, sums_by_machine), FACTORY_MONTH
     )
     costs = project(pooled, *PRODUCT_MONTH, *sums, indirect_cost=_share())
     return extend(costs, total_cost=yen("direct_material_cost + indirect_cost"))
@@ -113,10 +116,23 @@ def _pools(lines: DataFrame, takers: DataFrame, keys: Sequence[str], weight: str
     )
 
 
-def _machine_work(budgets: DataFrame, runs: DataFrame) -> DataFrame:
-    keys = [*MACHINE_MONTH, "product_code"]
-    work = summarize(runs, keys, hours=total("hours", HOURS), qty_kg="sum(qty_kg)", defect_kg="sum(defect_kg)")
-    return lookup(work, budget_pools(budgets, runs), MACHINE_MONTH)
+def _machine_sums(runs: DataFrame) -> DataFrame:
+    """Hours, output and defects per machine and product, from one scan however many steps read them.
+
+    Spark reuses a shuffle only among readers that need the same rows and columns. So the filters
+    that joins would infer are stated here, and the sums travel in one array, which is not pruned.
+    """
+    keyed = runs.where("target_month IS NOT NULL AND factory_code IS NOT NULL")
+    sums = summarize(keyed, [*MACHINE_MONTH, "product_code"], sums="array(sum(hours), sum(qty_kg), sum(defect_kg))")
+    hours, qty_kg, defect_kg = (f"element_at(sums, {place})" for place in (1, 2, 3))
+    return project(sums, "* EXCEPT (sums)", hours=or_zero(hours, HOURS), qty_kg=qty_kg, defect_kg=defect_kg)
+
+
+def _machine_work(budgets: DataFrame, work: DataFrame) -> DataFrame:
+    """Add each machine's pool. The key is never null, so no filter is inferred; work without a machine has no money."""
+    keys, machine = [*FACTORY_MONTH, "machine"], "coalesce('=' || machine_code, '')"
+    lines, work = cost_budgets(budgets).where("machine_code IS NOT NULL"), extend(work, machine=machine)
+    return lookup(work, _pools(extend(lines, machine=machine), work, keys, "hours", HOURS), keys)
 
 
 def _share(weight: str = "hours", whole: str = "pool_weight") -> str:

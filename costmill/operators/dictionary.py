@@ -6,12 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from costmill.frames import project, summarize
-from costmill.functions.sql import all_labels, first_label, literal
+from costmill.catalog import CATALOG
+from costmill.frames import extend, over, project, stack, summarize
+from costmill.functions.sql import all_labels, first_label, is_in, literal
 from costmill.functions.text import normalize
+from costmill.operators.conditions import with_condition
 from costmill.operators.graph import follow_chains
 from costmill.operators.names import Directory
-from costmill.skew import not_among
+from costmill.operators.questions import vocabulary
+from costmill.operators.search_log import latest_records
+from costmill.skew import lookup, not_among
 
 _ALIAS = ["dim", "normalized"]
 
@@ -83,3 +87,67 @@ def learned_aliases(weekly_review: DataFrame, directory: Directory, today: date)
         updated_at=literal(today),
         requests="won",
     )
+
+
+def metric_synonyms(log: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each ``term`` that users switched to another ``metric``, a ``proposal``: known, review, add or unsure."""
+    stages = latest_records(log, interpret=["condition_json"], execute=["condition_json"])
+    heard = with_condition(stages, "interpret.condition_json", "heard")
+    pairs = with_condition(heard, "execute.condition_json", "sent")
+    kept = pairs.where(f"heard.metric IS NOT NULL AND {is_in('sent.metric', CATALOG)}")
+    spellings = summarize(
+        project(kept, "heard.metric_term", "sent.metric", differs="heard.metric != sent.metric"),
+        ["metric_term", "metric"],
+        switched="count_if(differs)",
+        confirmed="count(*)",
+    )
+    spellings = extend(spellings, term=normalize("metric_term")).where("term != ''")
+    votes = summarize(spellings, ["term", "metric"], switched="sum(switched)", confirmed="sum(confirmed)")
+    votes = extend(votes, requests=f"sum(confirmed) {over(['term'])}").where("switched > 0")
+    listed = summarize(vocabulary(terms, "metric"), ["term"], listed="sort_array(collect_set(canonical))")
+    proposals = {
+        "known": "array_contains(listed, metric)",
+        "review": "listed IS NOT NULL",
+        "add": "confirmed * 2 > requests",
+    }
+    return project(
+        votes.join(listed, "term", "left"),
+        *votes.columns,
+        listed_under="coalesce(listed, array())",
+        proposal=first_label(proposals, "unsure"),
+    )
+
+
+def name_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The names that are official in only one of two ``Masters.entries``, with the ``successor`` of a retired one.
+
+    That is the new name of the codes that carried it, if they agree on one.
+    """
+    carriers = before.join(project(after, "dim", "code", new_name="name"), ["dim", "code"], "left")
+    both = stack(extend(carriers, earlier="true"), extend(after, earlier="false")).where("name IS NOT NULL")
+    return summarize(
+        both,
+        ["dim", "name"],
+        change=first_label({"retired": "every(earlier)", "added": "NOT any(earlier)"}),
+        successor="if(min(new_name) = max(new_name), min(new_name), NULL)",
+    ).where("change IS NOT NULL")
+
+
+def carry_over(terms: DataFrame, changes: DataFrame, today: date) -> DataFrame:
+    """The dictionary with each retired name's aliases, and that name itself, leading to its successor."""
+    renames = project(changes.where("successor IS NOT NULL"), "dim", "successor", canonical="name")
+    moved = project(
+        lookup(terms, renames, ["dim", "canonical"]),
+        *(name if name != "canonical" else "coalesce(successor, canonical) AS canonical" for name in terms.columns),
+    )
+    former = project(
+        renames, "dim", canonical="successor", alias="canonical", source="'master'", updated_at=literal(today)
+    )
+    return stack(moved, not_among(former, moved, ["dim", "canonical", "alias"]))
+
+
+def with_entry_counts(changes: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Add to ``name_changes`` how many rows of two dictionaries lead to each name."""
+    both = stack(extend(before, earlier="true"), extend(after, earlier="false")).withColumnRenamed("canonical", "name")
+    counts = summarize(both, ["dim", "name"], entries_before="count_if(earlier)", entries_after="count_if(NOT earlier)")
+    return changes.join(counts, ["dim", "name"], "left").fillna(0, ["entries_before", "entries_after"])

@@ -57,6 +57,8 @@ MART_COLUMNS = [
 ]
 # Stored next to the rates, so that reports can round from exact values instead of doubles.
 RATE_INPUTS = ["hours", "defect_kg", "standard_output_kg"]
+# The columns of ``product_costs``. The mart has them all, so it can be rebuilt without allocating again.
+COST_COLUMNS = [*PRODUCT_MONTH, *MEASURES, "hours", "defect_kg", "sales_amount"]
 
 
 def cost_view(history: History, masters: Masters) -> DataFrame:

@@ -1,19 +1,26 @@
-"""Checking, staging and importing the files of ``upload_files``."""
+"""Checking, staging and importing the files of ``upload_files`` and ``master_files``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costmill.feeds import COST_FEED, FEEDS, HISTORY_FEEDS, PRODUCT_FEED, Feed
-from costmill.jobs import imports
+from costmill.feeds import COST_FEED, FEEDS, HISTORY_FEEDS, OFFICE_FEEDS, PRODUCT_FEED, Feed
+from costmill.frames import extend, stack
+from costmill.functions.sql import literal
+from costmill.jobs import imports, publishing
 from costmill.jobs.close import close_books
+from costmill.jobs.masters import import_with_aliases
 from costmill.operators import loading, uploads
+from costmill.operators.allocation import product_costs
+from costmill.plans.defaults import TODAY
 from costmill.session import run_together
 from costmill.sources.inbox import Inbox
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES
-from costmill.sources.tables import read_table, read_texts
+from costmill.sources.scratch import checkpoint
+from costmill.sources.tables import read_books, read_table, read_texts
 from costmill.sources.warehouse import Warehouse
 
 
@@ -54,7 +61,43 @@ def import_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     master = warehouse.table(PRODUCT_FEED.table)
     before = master.read()
     imports.import_inbox(warehouse, inbox)
-    return loading.product_changes(before, master.read())
+    return loading.master_changes(before, master.read(), PRODUCT_FEED)
+
+
+def import_other_masters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the factory and customer uploads, in UTF-8 or Shift_JIS; returns both stored masters and what changed."""
+    files = read_table(spark, data_dir, "master_files")
+    warehouse, inbox = _ready_to_import(data_dir, files, OFFICE_FEEDS, [feed.table for feed in OFFICE_FEEDS])
+    before = [warehouse.table(feed.table).read() for feed in OFFICE_FEEDS]
+    imports.import_inbox(warehouse, inbox)
+
+    def changes(feed: Feed, earlier: DataFrame) -> DataFrame:
+        rows = loading.master_changes(earlier, warehouse.table(feed.table).read(), feed)
+        return extend(rows.withColumnsRenamed(dict(zip(feed.columns, ("code", "name")))), feed=literal(feed.name))
+
+    columns = ["feed", "code", "name", "sales_staff_name", "source_file_id", "change"]
+    return stack(*map(changes, OFFICE_FEEDS, before)).select(*columns)
+
+
+def propagate_master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import all master uploads into published layers, without allocating again; returns the mart rows affected."""
+    (history, masters), warehouse = read_books(spark, data_dir), Warehouse.scratch(spark)
+
+    def publish() -> None:
+        publishing.publish_layers(warehouse, checkpoint(product_costs(history)), history.budgets, masters)
+
+    def load() -> None:
+        for inbox in _master_inboxes(warehouse, data_dir, MASTER_TABLES):
+            imports.import_inbox(warehouse, inbox)
+
+    run_together(spark, [publish, load])
+    return publishing.apply_masters(warehouse, history.budgets)
+
+
+def update_aliases_after_import(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Import all master uploads and carry aliases over; returns the names that were retired or added."""
+    warehouse = Warehouse.scratch(spark)
+    return import_with_aliases(warehouse, _master_inboxes(warehouse, data_dir, [*MASTER_TABLES, "search_terms"]), today)
 
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +110,20 @@ def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.parse_lines(uploads.from_contents(read_texts(spark, data_dir, "upload_files")).lines)
 
 
+def _master_inboxes(warehouse: Warehouse, data_dir: str, tables: Sequence[str]) -> list[Inbox]:
+    """Copy ``tables`` in, and let the product uploads and those of head office wait in an inbox each."""
+    spark, processed = warehouse.spark, warehouse.path("processed")
+    products = Inbox(spark, warehouse.path("inbox"), processed, [PRODUCT_FEED])
+    office = Inbox(spark, warehouse.path("office_inbox"), processed, OFFICE_FEEDS)
+    steps = [
+        lambda: warehouse.copy_in(data_dir, tables),
+        lambda: products.deliver(read_table(spark, data_dir, "upload_files").where(f"feed = '{PRODUCT_FEED.name}'")),
+        lambda: office.deliver(read_table(spark, data_dir, "master_files")),
+    ]
+    run_together(spark, steps)
+    return [products, office]
+
+
 def _ready_to_import(
     data_dir: str, files: DataFrame, feeds: Sequence[Feed], tables: Sequence[str]
 ) -> tuple[Warehouse, Inbox]:

@@ -14,7 +14,7 @@ def stream_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional monthly cost totals per factory and cost item."""
     warehouse = Warehouse.scratch(spark)
     ledger.keep_cost_totals(warehouse, stream_table(spark, data_dir, "cost_postings")).awaitTermination()
-    return warehouse.keyed("cost_totals").read()
+    return warehouse.table("cost_totals").read()
 
 
 def stream_lot_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def stream_lot_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     postings, runs = (stream_table(spark, data_dir, name) for name in ("cost_postings", "production_runs"))
     ledger.keep_lot_matches(warehouse, postings, runs).awaitTermination()
-    return warehouse.keyed("lot_matches").read()
+    return warehouse.table("lot_matches").read()
 
 
 def stream_budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,21 +30,21 @@ def stream_budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     postings, budgets = stream_table(spark, data_dir, "cost_postings"), read_table(spark, data_dir, "budget_lines")
     ledger.keep_budget_breaches(warehouse, postings, budgets).awaitTermination()
-    return warehouse.keyed("budget_breaches").read()
+    return warehouse.table("budget_breaches").read()
 
 
 def stream_search_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each interpreted question was executed or abandoned."""
     warehouse = Warehouse.scratch(spark)
     search_activity.keep_confirmations(warehouse, stream_table(spark, data_dir, "search_log")).awaitTermination()
-    return warehouse.keyed("search_confirmations").read()
+    return warehouse.table("search_confirmations").read()
 
 
 def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """User sessions, with how many attempts each took."""
     warehouse = Warehouse.scratch(spark)
     search_activity.keep_sessions(warehouse, stream_table(spark, data_dir, "search_log")).awaitTermination()
-    return warehouse.keyed("search_sessions").read()
+    return warehouse.table("search_sessions").read().drop("week")
 
 
 def stream_commentary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def stream_commentary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     comments, mart = stream_table(spark, data_dir, "report_comments"), mart_figures(*read_books(spark, data_dir))
     commentary.keep_commentary_checks(warehouse, comments, mart).awaitTermination()
-    return warehouse.keyed("commentary_months").read()
+    return warehouse.table("commentary_months").read()

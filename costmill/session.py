@@ -52,7 +52,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply those of the ``SESSION_DEFAULTS`` that the session has not set itself. Reading a table does this."""
+    """Apply those of the ``SESSION_DEFAULTS`` that the session has not set itself. A warehouse does this."""
     if spark not in _prepared:
         context, defaults = spark.sparkContext, dict(SESSION_DEFAULTS)
         if context.master.startswith("local"):

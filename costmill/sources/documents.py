@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costmill.frames import project
+from costmill.frames import project, update
 from costmill.functions.markers import month_of_file
 from costmill.functions.text import find, substitute
-from costmill.sources.files import read_text_files, write_text_files
+from costmill.sources.files import MAX_NAME_BYTES, read_text_files, write_text_files
 
 # Documents are spread over this many subfolders, which are listed in parallel.
 SHELVES = 256
 
-_OWN_FOLDER = r"(?:\A|/)doc_id=(-?[0-9]+)/[^/]*\z"
+_OWN_FOLDER = r"(?:\A|/)doc_id=(-?[0-9]+)/((?:[^/]*%01/)*[^/]*)\z"
 
 
 def write_documents(comments: DataFrame, folder: str) -> None:
     """Write each ``text`` as ``<shelf>/doc_id=<id>/<file_name>``, since many documents share a file name.
 
-    Only what no file name can hold is escaped: a slash, and a name that is empty, '.' or '..'.
+    Only what no file name can hold is escaped: a slash, a NUL, and a name that is empty or could be
+    taken for a folder or a file still being written. A name that is too long goes on in subfolders.
     """
-    name = substitute("replace(replace(file_name, '%', '%25'), '/', '%2F')", r"\A\.{0,2}\z", "$0%00")
+    escaped = "replace(replace(replace(file_name, '%', '%25'), '/', '%2F'), chr(0), '%02')"
+    name = substitute(escaped, r"\A(?=\.|\z)", "%00")
+    name = f"if(octet_length({name}) > {MAX_NAME_BYTES}, {substitute(name, '(?s).{60}(?=.)', '$0%01/')}, {name})"
     path = f"concat(pmod(doc_id, {SHELVES}), '/doc_id=', doc_id, '/', {name})"
     write_text_files(project(comments, "text", path=path), folder)
 
@@ -30,15 +33,18 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``doc_id`` comes from the file's folder if that is called ``doc_id=<id>``, else from its path.
     """
+    stored = f"coalesce(nullif({find('path', _OWN_FOLDER, 2)}, ''), substring_index(path, '/', -1))"
     files = project(
         read_text_files(spark, folder),
         "path",
         "text",
+        written_at="to_timestamp_ntz(timestamp_seconds(modified))",
         doc_id=f"coalesce(try_cast({find('path', _OWN_FOLDER, 1)} AS bigint), xxhash64(path))",
-        file_name="replace(replace(replace(substring_index(path, '/', -1), '%00'), '%2F', '/'), '%25', '%')",
+        file_name=f"replace(replace(replace({substitute(stored, '%01/')}, '%00'), '%02', chr(0)), '%2F', '/')",
     )
+    files = update(files, file_name="replace(file_name, '%25', '%')")
     month = month_of_file("file_name")
-    identity = ["doc_id", "path", "file_name"]
+    identity = ["doc_id", "path", "written_at", "file_name"]
     return project(
         files, *identity, name_ok=f"{month} IS NOT NULL", target_month=month, chars="length(text)", text="text"
     )

@@ -5,13 +5,17 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+MAX_NAME_BYTES = 255
 # How the name of a file starts while it is being written.
 _UNFINISHED = ".unfinished-"
+_DRAFT = rf"(\A|/)\{_UNFINISHED}[0-9a-f]{{32}}\z"
 
 
 class Folder:
@@ -39,11 +43,6 @@ class Folder:
         """The length in bytes of a file, or of everything in a subfolder."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
-    def sizes(self) -> dict[str, int]:
-        """The length in bytes of each file in the folder."""
-        entries = self._fs.listStatus(self._at(""))
-        return {status.getPath().getName(): status.getLen() for status in entries if status.isFile()}
-
     def read(self, name: str) -> bytes:
         stream = self._fs.open(self._at(name))
         try:
@@ -107,27 +106,67 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     files.select("path", "text").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and whole ``text`` of every file under ``folder``.
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The relative ``path``, ``size`` and ``modified`` time, in epoch seconds, of the complete files in ``folder``.
 
     Spark's own readers skip empty files and those whose name starts with '.' or '_', which would
-    hide exactly the files that need reporting. Here tasks list the subfolders, and the paths are
-    shuffled so that a crowded folder is read by many tasks.
+    hide exactly the files that need reporting. Here one task lists the folder, and others its subfolders.
     """
     source = Folder(spark, folder)
     if not source.exists():
         raise FileNotFoundError(source.path)
-    location = _arrow_location(source)
+    location, schema = _arrow_location(source), "path string, size bigint, modified bigint"
 
-    def list_files(batches):
+    def listing(subfolder: str, deep: bool) -> pa.RecordBatch:
         file_system, root = FileSystem.from_uri(location)
+        found = file_system.get_file_info(FileSelector(posixpath.join(root, subfolder).rstrip("/"), recursive=deep))
+        return pa.record_batch(
+            {
+                "path": pa.array([info.path[len(root) + 1 :] for info in found], pa.string()),
+                "size": pa.array([info.size if info.is_file else None for info in found], pa.int64()),
+                "modified": pa.array([(info.mtime_ns or 0) // 10**9 for info in found], pa.int64()),
+            }
+        )
+
+    def open_subfolders(batches):
+        for batch in batches:
+            yield batch
+            yield from (listing(path, True) for path in batch["path"].filter(batch["size"].is_null()).to_pylist())
+
+    entries = spark.range(1, numPartitions=1).mapInArrow(lambda start: (listing("", False) for _ in start), schema)
+    if recursive:
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(open_subfolders, schema)
+    return entries.where(F.col("size").isNotNull() & ~F.col("path").rlike(_DRAFT))
+
+
+def move_files(names: DataFrame, source: Folder, target: Folder) -> None:
+    """Let tasks move each file ``name`` that is still there. If the name is taken, it gets a number."""
+    target.make()
+    locations = _arrow_location(source), _arrow_location(target)
+
+    def move(batches):
+        (file_system, here), (_, there) = map(FileSystem.from_uri, locations)
+
+        def exists(path: str) -> bool:
+            return file_system.get_file_info(path).is_file
+
         for batch in batches:
-            for entry in file_system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
-                found = [entry] if entry.is_file else file_system.get_file_info(
-                    FileSelector(entry.path, recursive=True)
-                )
-                files = [info for info in found if info.is_file and not info.base_name.startswith(_UNFINISHED)]
-                yield pa.record_batch({"path": pa.array([info.path[len(root) + 1 :] for info in files], pa.string())})
+            for name in batch["name"].to_pylist():
+                numbered = (name if copy == 1 else f"{name}.{copy}" for copy in count(1))
+                free = next(new_name for new_name in numbered if not exists(f"{there}/{new_name}"))
+                # Hadoop's local file system keeps a checksum beside a file, which must not be left for a namesake.
+                for old, new in ((f".{name}.crc", f".{free}.crc"), (name, free)):
+                    if len(old.encode()) <= MAX_NAME_BYTES and exists(f"{here}/{old}"):
+                        file_system.move(f"{here}/{old}", f"{there}/{new}")
+            yield batch
+
+    spread = names.select("name").repartition(names.sparkSession.sparkContext.defaultParallelism, "name")
+    spread.mapInArrow(move, "name string").write.format("noop").mode("append").save()
+
+
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``modified`` time and ``text`` of every file under ``folder``, read by many tasks."""
+    location = _arrow_location(Folder(spark, folder))
 
     def read(batches):
         file_system, root = FileSystem.from_uri(location)
@@ -140,11 +179,11 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield paths.append_column("content", pa.array(contents, pa.binary()))
 
     return (
-        name_table(spark, source.names())
-        .mapInArrow(list_files, "path string")
+        list_files(spark, folder, recursive=True)
+        .select("path", "modified")
         .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(read, "path string, content binary")
-        .selectExpr("path", "make_valid_utf8(string(content)) AS text")
+        .mapInArrow(read, "path string, modified bigint, content binary")
+        .selectExpr("path", "modified", "make_valid_utf8(string(content)) AS text")
     )
 
 

@@ -18,6 +18,7 @@ SCHEMAS = {
         target_month date, factory_code string, product_code string, amount decimal(18,2),
         loaded_at timestamp_ntz""",
     "upload_files": "file_id bigint, feed string, file_name string, uploaded_at timestamp_ntz, content string",
+    "master_files": "file_id bigint, feed string, file_name string, uploaded_at timestamp_ntz, content binary",
     "search_log": """
         log_id bigint, request_id bigint, ts timestamp_ntz, user_email string, stage string, question string,
         condition_json string, interpreter string, elapsed_ms int""",

@@ -1,8 +1,8 @@
-"""Parquet tables that change all at once.
+"""Publishing Parquet tables all at once.
 
 Spark's own overwrite deletes before it writes, so a stop in between leaves half a table, and
 a job cannot read the table it replaces. Here each write goes to a new folder, and a small
-numbered commit file, renamed into place last, lists the folders that make up the table.
+numbered file, renamed into place last, lists the folders that make up the table.
 Nothing is ever deleted. A table takes one writer at a time.
 """
 
@@ -18,28 +18,38 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from costmill.frames import extend, first_rows, project, stack
-from costmill.skew import among, not_among
+from costmill.frames import extend, project, stack
+from costmill.skew import not_among
 from costmill.sources.files import Folder
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders by one never-null date or label column, and files sorted by ``sort_by``.
+    """Folders by the never-null date column ``by_date`` and by the number ``bucket``; files sorted by ``sort_by``.
 
     Rows are first shuffled so that a large partition is split over many tasks and a small one gets
     few files. A 'range' shuffle also keeps the order from file to file, at the cost of a sampling
     pass. None is for rows that arrive grouped already.
     """
 
-    partition_by: str
+    by_date: str | None = None
     sort_by: Sequence[str] = ()
+    bucket: str | None = None
     shuffle: Literal["rebalance", "range"] | None = "rebalance"
 
+    @property
+    def levels(self) -> list[str]:
+        return [self.by_date] * bool(self.by_date) + ["bucket"] * bool(self.bucket)
+
+    @property
+    def partition(self) -> str:
+        """SQL for the name of a row's partition."""
+        return f"concat_ws('/', {', '.join(f'string({level})' for level in (self.by_date, self.bucket) if level)})"
+
     def arrange(self, rows: DataFrame) -> DataFrame:
-        order = [self.partition_by, *self.sort_by]
+        rows, order = extend(rows, bucket=self.bucket) if self.bucket else rows, [*self.levels, *self.sort_by]
         if self.shuffle == "rebalance":
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.hint("rebalance", *self.levels)
         elif self.shuffle == "range":
             rows = rows.repartitionByRange(*order)
         return rows.sortWithinPartitions(*order)
@@ -62,7 +72,10 @@ def distinct_dates(rows: DataFrame, day: str) -> list[str]:
 
 
 class StoredTable:
-    """A table under ``path``. With a ``schema`` it reads as empty before the first write; without, that fails."""
+    """A table under ``path``. With a ``schema`` it reads as empty before the first write; without, that fails.
+
+    A partition is named by its values, as in '2026-09-01/3'. A date alone stands for all its buckets.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, schema: str | None = None):
         self.spark = spark
@@ -78,22 +91,27 @@ class StoredTable:
         beyond = 1
         while not self._lacks(beyond):
             beyond *= 2
-        return self._commit(bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks))
+        version = bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks)
+        return Commit(**json.loads(self.folder.read(_commit_file(version)))) if version else Commit()
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong in. The calendar and the buckets bound their number."""
+        return sorted(row[0] for row in project(rows, self.layout.partition).distinct().collect())
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not change the result."""
         commit = self.latest()
-        return self._scan(commit, commit.folders if partitions is None else self._holding(commit, partitions))
-
-    def changed_since(self, version: int) -> DataFrame:
-        """The rows of every folder that has been added or replaced since ``version``, old and new alike."""
-        commit = self.latest()
-        return self._scan(commit, sorted(set(commit.folders) ^ set(self._commit(version).folders)))
+        if commit.schema is None and self.schema is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
+        schema = StructType.fromJson(commit.schema) if commit.schema else StructType.fromDDL(self.schema)
+        data, folders = f"{self.folder.path}/data", _holding(commit, partitions)
+        reader = self.spark.read.option("basePath", data) if folders else self.spark.read
+        return project(reader.schema(schema).parquet(*(f"{data}/{name}" for name in folders)), *schema.names)
 
     def overwrite(self, rows: DataFrame, partitions: Iterable | None = None, mark: str | dict | None = None) -> None:
         """Replace the table, or only ``partitions``; one for which ``rows`` has nothing is emptied."""
         commit = self.latest()
-        replaced = set(commit.folders if partitions is None else self._holding(commit, partitions))
+        replaced = set(_holding(commit, partitions))
         self._write(rows, commit, [name for name in commit.folders if name not in replaced], mark)
 
     def publish(self, rows: DataFrame) -> DataFrame:
@@ -101,11 +119,17 @@ class StoredTable:
         self.overwrite(rows)
         return self.read()
 
-    def append(self, rows: DataFrame, mark: str | None = None) -> None:
-        """Add rows. Repeating the last write's ``mark``, as a replayed micro-batch does, adds nothing."""
+    def replace(self, keys: DataFrame, rows: DataFrame, mark: str | dict | None = None) -> None:
+        """Put ``rows`` in place of the rows that match ``keys``, rewriting only the partitions of those keys."""
+        partitions = None
+        if self.exists():
+            partitions = self.partitions_of(keys)
+            rows = stack(rows, not_among(self.read(partitions), keys, keys.columns))
+        self.overwrite(rows, partitions, mark)
+
+    def append(self, rows: DataFrame) -> None:
         commit = self.latest()
-        if mark is None or mark != commit.mark:
-            self._write(rows, commit, commit.folders, mark)
+        self._write(rows, commit, commit.folders, None)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Iterable | None = None) -> None:
         """Add the rows whose ``keys`` are not stored yet, looking only in ``partitions`` if given."""
@@ -113,10 +137,6 @@ class StoredTable:
             rows = project(not_among(rows, self.read(partitions), keys), *rows.columns)
         self.append(rows)
 
-    def compact(self) -> None:
-        """Rewrite a table that many small appends have scattered over folders."""
-        self.overwrite(self.read(), mark=self.latest().mark)
-
     def superseded(self) -> list[str]:
         """Folders that the current state no longer uses, for a retention policy to expire."""
         live = {name.split("/")[0] for name in self.latest().folders}
@@ -125,71 +145,26 @@ class StoredTable:
     def _lacks(self, version: int) -> bool:
         return not self.folder.exists(_commit_file(version))
 
-    def _commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self.folder.read(_commit_file(version)))) if version else Commit()
-
-    def _holding(self, commit: Commit, partitions: Iterable) -> list[str]:
-        wanted = {f"{self.layout.partition_by}={value}" for value in partitions}
-        return [name for name in commit.folders if name.split("/")[-1] in wanted]
-
-    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
-        if commit.schema is None and self.schema is None:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        schema = StructType.fromJson(commit.schema) if commit.schema else StructType.fromDDL(self.schema)
-        data = f"{self.folder.path}/data"
-        reader = self.spark.read.option("basePath", data) if folders else self.spark.read
-        return project(reader.schema(schema).parquet(*(f"{data}/{name}" for name in folders)), *schema.names)
-
     def _write(self, rows: DataFrame, previous: Commit, kept: list[str], mark: str | dict | None) -> None:
         version = previous.version + 1
         name = f"write=v{version}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.folder.path}/data/{name}"
-        if self.layout:
-            self.layout.arrange(rows).write.partitionBy(self.layout.partition_by).parquet(target)
-            written = [f"{name}/{entry}" for entry in self.folder.names(f"data/{name}") if "=" in entry]
-        else:
-            rows.write.parquet(target)
-            written = [name]
+        levels, written = self.layout.levels if self.layout else [], [name]
+        arranged = self.layout.arrange(rows) if self.layout else rows
+        arranged.write.partitionBy(*levels).parquet(f"{self.folder.path}/data/{name}")
+        for _ in levels:
+            written = [f"{at}/{entry}" for at in written for entry in self.folder.names(f"data/{at}") if "=" in entry]
         commit = Commit(version, rows.schema.jsonValue(), kept + written, mark)
         self.folder.write(f"data/{name}/_commit", json.dumps(asdict(commit)).encode())
         self.folder.make("commits")
         self.folder.move(f"data/{name}/_commit", self.folder, _commit_file(version))
 
 
-class KeyedTable:
-    """A stored table with one row per never-null key, for results that streams keep changing.
-
-    An upsert writes only the changed rows, and reading picks each key's latest. Every
-    ``max_layers`` upserts they are folded together, which bounds what a read has to merge.
-    """
-
-    def __init__(self, table: StoredTable, keys: Sequence[str], max_layers: int = 16):
-        self.table = table
-        self.keys = list(keys)
-        self.max_layers = max_layers
-
-    def exists(self) -> bool:
-        return self.table.exists()
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match ``only`` on its columns, which are some of the keys."""
-        rows = self.table.read()
-        columns = [name for name in rows.columns if name not in ("_revision", "_live")]
-        if only is not None:
-            rows = among(rows, only, only.columns)
-        if len(self.table.latest().folders) > 1:
-            rows = first_rows(rows, self.keys, "_revision DESC, _live DESC", 1)
-        return project(rows.where("_live"), *columns)
-
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert or update ``rows``. Keys in ``replacing`` that ``rows`` lacks are withdrawn."""
-        commit = self.table.latest()
-        if len(commit.folders) >= self.max_layers:
-            self.table.overwrite(extend(self.read(), _live="true", _revision="0"))
-        changes = extend(rows, _live="true")
-        if replacing is not None and commit.folders:
-            changes = stack(changes, project(replacing, *self.keys, _live="false").distinct())
-        self.table.append(extend(changes, _revision=str(commit.version + 1)))
+def _holding(commit: Commit, partitions: Iterable | None) -> list[str]:
+    if partitions is None:
+        return commit.folders
+    wanted = set(map(str, partitions))
+    values = {name: [level.split("=")[1] for level in name.split("/")[1:]] for name in commit.folders}
+    return [name for name in commit.folders if values[name][0] in wanted or "/".join(values[name]) in wanted]
 
 
 def _commit_file(version: int) -> str:

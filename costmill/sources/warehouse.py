@@ -7,38 +7,55 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from costmill.feeds import FEEDS
+from costmill.feeds import ALL_FEEDS
 from costmill.frames import extend
+from costmill.functions.fiscal import month_number
 from costmill.model import History, Masters
 from costmill.session import prepare, run_together
+from costmill.sources.files import Folder
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES, PROVENANCE, SCHEMAS
 from costmill.sources.scratch import scratch_folder
-from costmill.sources.store import KeyedTable, Layout, StoredTable
+from costmill.sources.store import Layout, StoredTable
 from costmill.sources.tables import read_table
 
-# Tables that are not listed here are neither partitioned nor sorted.
-LAYOUTS = {
-    **{name: Layout(month, ["factory_code"]) for name, month in HISTORY_MONTHS.items()},
-    "cost_view": Layout("target_month", ["factory_name", "product_name"]),
-    "variance_mart": Layout("target_month", ["factory_code", "cost_budget_variance_rank"]),
-    "report_worst_products": Layout("target_month", ["factory_code", "rank", "product_code"], shuffle="range"),
-    "report_factory_totals": Layout("target_month", ["factory_code"], shuffle="range"),
-    "search_log": Layout("log_date", ["log_id"]),
-    "received_history": Layout("source", shuffle=None),
-}
+# The session setting for how many buckets a new warehouse cuts a month into; by default one per eight cores.
+BUCKETS = "spark.costmill.buckets"
+# A table without a date has this many times the buckets of a month.
+_UNDATED = 16
+# Consecutive requests share a bucket, so that the newest ones touch few.
+_REQUEST_RUN = 1024
+
+
+def layouts(buckets: int) -> dict[str, Layout]:
+    """Tables that are not listed here are neither partitioned nor sorted."""
+    factory = f"pmod(xxhash64(factory_code), {buckets})" if buckets > 1 else None
+    user = f"pmod(xxhash64(user_email), {buckets})" if buckets > 1 else None
+    by_lot = Layout(bucket=f"pmod(xxhash64(lot_id), {_UNDATED * buckets})")
+    by_request = Layout(bucket=f"pmod(request_id div {_REQUEST_RUN}, {_UNDATED * buckets})")
+    by_upload = Layout(bucket=month_number("uploaded_at"), shuffle=None)
+    return {
+        **{name: Layout(month, ["factory_code"], factory) for name, month in HISTORY_MONTHS.items()},
+        **{f"staging_{feed.name}": by_upload for feed in ALL_FEEDS},
+        "cost_view": Layout("target_month", ["factory_name", "product_name"]),
+        "variance_mart": Layout("target_month", ["factory_code", "cost_budget_variance_rank"]),
+        "report_worst_products": Layout("target_month", ["factory_code", "rank", "product_code"], shuffle="range"),
+        "report_factory_totals": Layout("target_month", ["factory_code"], shuffle="range"),
+        "monthly_reports": Layout("target_month", ["factory_code"], shuffle="range"),
+        "search_log": Layout("log_date", ["log_id"]),
+        **dict.fromkeys(["cost_totals", "spending", "budget_breaches"], Layout("posting_month", bucket=factory)),
+        "received_by_month": Layout("target_month", ["source"], factory),
+        **dict.fromkeys(["received_by_lot", "lot_matches"], by_lot),
+        **dict.fromkeys(["request_events", "search_confirmations"], by_request),
+        **dict.fromkeys(["session_events", "search_sessions"], Layout("week", bucket=user)),
+        **dict.fromkeys(["fact_sheets", "commentary_results"], Layout("target_month")),
+        "misnamed_commentary": Layout(bucket=month_number("written_at")),
+    }
 
-# The key of each table that streams upsert into.
-KEYS = {
-    "cost_totals": ("posting_month", "factory_code", "item"),
-    "lot_matches": ("lot_id",),
-    "budget_breaches": ("posting_month", "factory_code"),
-    "search_confirmations": ("request_id",),
-    "search_sessions": ("user_email", "started_at"),
-    "commentary_months": ("target_month",),
-}
 
 # The tables that uploads fill. They start empty.
-UPLOADED_SCHEMAS = {feed.table: ", ".join([SCHEMAS[feed.table], *map(" ".join, PROVENANCE.items())]) for feed in FEEDS}
+UPLOADED_SCHEMAS = {
+    feed.table: ", ".join([SCHEMAS[feed.table], *map(" ".join, PROVENANCE.items())]) for feed in ALL_FEEDS
+}
 
 
 class Warehouse:
@@ -47,6 +64,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
+        self._layouts = layouts(self._buckets())
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -57,10 +75,12 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), LAYOUTS.get(name), UPLOADED_SCHEMAS.get(name))
+        schema = UPLOADED_SCHEMAS.get(name, SCHEMAS.get(name))
+        return StoredTable(self.spark, self.path(name), self._layouts.get(name), schema)
 
-    def keyed(self, name: str) -> KeyedTable:
-        return KeyedTable(self.table(name), KEYS[name])
+    def unpublished(self, name: str) -> StoredTable:
+        """What imports have touched in a history table since the layers were last brought up to date."""
+        return StoredTable(self.spark, self.path(f"unpublished_{name}"), schema=SCHEMAS[name])
 
     def history(self) -> History:
         return History(*(self.table(name).read() for name in HISTORY_MONTHS))
@@ -79,6 +99,14 @@ class Warehouse:
         run_together(self.spark, [partial(self._copy_table, data_dir, name) for name in wanted])
         return self
 
+    def _buckets(self) -> int:
+        """The number that the warehouse was created with, since stored rows are found by it."""
+        folder = Folder(self.spark, self.root)
+        if not folder.exists("buckets"):
+            usual = max(self.spark.sparkContext.defaultParallelism // 8, 1)
+            folder.write("buckets", self.spark.conf.get(BUCKETS, str(usual)).encode())
+        return int(folder.read("buckets"))
+
     def _copy_table(self, data_dir: str, name: str) -> None:
         rows = read_table(self.spark, data_dir, name)
         if name in UPLOADED_SCHEMAS:

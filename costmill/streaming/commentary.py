@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from costmill.frames import stack
 from costmill.operators import claims
+from costmill.operators.mart import in_months
 from costmill.operators.reports import fact_sheets
-from costmill.skew import among
+from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
-from costmill.streaming.runner import start
+from costmill.streaming.runner import receive, start
 
 
 def keep_commentary_checks(
@@ -17,18 +19,19 @@ def keep_commentary_checks(
 ) -> StreamingQuery:
     """Append each file's result to ``commentary_results`` and keep ``commentary_months`` current.
 
-    Badly named files go to ``misnamed_commentary`` instead. ``mart`` is not a stream.
+    Badly named files go to ``misnamed_commentary`` instead. ``mart`` is not a stream: its figures
+    are stored at the start, and a batch reads those of its own months.
     """
-    sheets = fact_sheets(mart)
+    figures, results, totals = map(warehouse.table, ("fact_sheets", "commentary_results", "commentary_months"))
+    figures.overwrite(fact_sheets(mart))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        mark = f"batch {batch_id}"
-        warehouse.table("misnamed_commentary").append(batch.where("target_month IS NULL"), mark)
+        receive(warehouse.table("misnamed_commentary"), batch.where("target_month IS NULL"), batch_id)
         documents = batch.where("target_month IS NOT NULL")
-        results = warehouse.table("commentary_results")
-        numbers = claims.check_numbers(documents, sheets)
-        results.append(claims.document_results(documents, numbers, sheets, keep=["written_at"]), mark)
-        touched = among(results.read(), documents, ["target_month"])
-        warehouse.keyed("commentary_months").upsert(claims.monthly_results(touched))
+        months = figures.partitions_of(documents)
+        sheets = figures.read(months)
+        checked = claims.document_results(documents, claims.check_numbers(documents, sheets), sheets, ["written_at"])
+        counts = claims.monthly_results(receive(results, checkpoint(checked), batch_id))
+        totals.overwrite(stack(counts, totals.read().where(f"NOT {in_months(months)}")) if totals.exists() else counts)
 
     return start(warehouse, "commentary_checks", claims.with_month(comments), on_batch, every)

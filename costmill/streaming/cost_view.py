@@ -1,4 +1,9 @@
-"""Keeping the cost view current while runs, postings, budgets and sales arrive."""
+"""Keeping the cost view current while runs, postings, budgets and sales arrive.
+
+Shares are not additive: a new run changes those of other products, and can spread cost that came
+months ago. So what has been received is stored twice over: by lot, to split the lots that a batch
+touches again, and by month and factory, together with those shares, to cost the months that it reaches.
+"""
 
 from __future__ import annotations
 
@@ -6,50 +11,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from costmill.frames import extend, project, stack
-from costmill.model import FACTORY_MONTH, History, Masters
-from costmill.operators.mart import cost_view
-from costmill.operators.restatement import affected_factory_months, history_behind
-from costmill.sources.scratch import materialize
-from costmill.sources.store import StoredTable, distinct_dates
+from costmill.model import FACTORY_MONTH, History, Masters, cost_budgets, material_postings, overhead_postings
+from costmill.operators.allocation import lot_shares, product_costs
+from costmill.operators.mart import view_from_costs
+from costmill.skew import among
+from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
-from costmill.streaming.runner import start
+from costmill.streaming.runner import receive, start
 
 
 def keep_cost_view(
     warehouse: Warehouse, streams: History, masters: Masters, every: str | None = None
 ) -> StreamingQuery:
-    """After every batch, the stored ``cost_view`` equals the view over all rows received so far.
-
-    Shares are not additive: a new run changes those of other products, and can spread cost that
-    came months ago. So received rows are stored, and each batch allocates again the
-    factory-months that it can affect.
-    """
-    columns = {
-        source: [name for name in rows.columns if name not in ("memo", "loaded_at")]
-        for source, rows in streams._asdict().items()
-    }
-
-    def as_history(rows: DataFrame) -> History:
-        return History(**{source: project(rows.where(f"source = '{source}'"), *columns[source]) for source in columns})
+    """After every batch, the stored ``cost_view`` equals the view over all rows received so far."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table = warehouse.table("received_history")
-        table.append(extend(batch, batch_id=f"{batch_id}L"), mark=f"batch {batch_id}")
-        received = table.read()
-        arrived = received.where(f"batch_id = {batch_id}")
-        merge_arrivals(warehouse.table("cost_view"), as_history(received), as_history(arrived), masters)
-
-    tagged = (project(rows, *columns[source], source=f"'{source}'") for source, rows in streams._asdict().items())
+        of_lots = batch.where("source IN ('runs', 'material') AND lot_id IS NOT NULL")
+        lots = checkpoint(of_lots.select("lot_id").distinct())
+        whole_lots = among(receive(warehouse.table("received_by_lot"), of_lots, batch_id), lots, ["lot_id"])
+        shares = checkpoint(extend(lot_shares(_of(whole_lots, "material"), _of(whole_lots, "runs")), source="'shares'"))
+
+        arrived, outdated = stack(batch.where("source != 'material'"), shares), extend(lots, source="'shares'")
+        affected = checkpoint(arrived.select(*FACTORY_MONTH).distinct())
+        own = among(receive(warehouse.table("received_by_month"), arrived, batch_id, outdated), affected, FACTORY_MONTH)
+        overhead = _of(own, "overhead").withColumnRenamed("target_month", "posting_month")
+        history = History(_of(own, "runs"), overhead, _of(own, "budgets"), _of(own, "sales"))
+        costs = product_costs(history, _of(own, "shares"))
+        warehouse.table("cost_view").replace(affected, view_from_costs(costs, masters))
+
+    sources = {
+        "runs": streams.runs,
+        "material": material_postings(streams.postings).select("lot_id", "cost_item", "amount"),
+        "overhead": overhead_postings(streams.postings).drop("lot_id"),
+        "budgets": cost_budgets(streams.budgets).where("factory_code IS NOT NULL").drop("customer_code"),
+        "sales": streams.sales,
+    }
+    tagged = (extend(rows.drop("memo", "loaded_at"), source=f"'{source}'") for source, rows in sources.items())
     return start(warehouse, "cost_view", stack(*tagged), on_batch, every)
 
 
-def merge_arrivals(view: StoredTable, history: History, arrived: History, masters: Masters) -> None:
-    """Replace the factory-months of the stored view that ``arrived``, a part of ``history``, can change."""
-    if not view.exists():
-        view.overwrite(cost_view(history, masters))
-        return
-    affected = materialize(affected_factory_months(history, arrived))
-    months = distinct_dates(affected, "target_month")
-    fresh = cost_view(history_behind(history, affected), masters).join(affected, FACTORY_MONTH, "left_semi")
-    kept = view.read(months)
-    view.overwrite(stack(kept.join(affected, FACTORY_MONTH, "left_anti"), fresh).select(*kept.columns), months)
+def _of(rows: DataFrame, source: str) -> DataFrame:
+    return project(rows.where(f"source = '{source}'"), "* EXCEPT (source)")

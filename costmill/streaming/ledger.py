@@ -10,19 +10,19 @@ from costmill.operators.monitors import LEDGER_MONTH
 from costmill.skew import among
 from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
-from costmill.streaming.runner import maintain, start, stored_between
+from costmill.streaming.runner import maintain, receive, start
 
 
 def keep_cost_totals(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the provisional totals in ``cost_totals`` current."""
-    return maintain(warehouse, "cost_totals", monitors.cost_totals(postings), every)
+    return maintain(warehouse, "cost_totals", monitors.cost_totals(postings), [*LEDGER_MONTH, "item"], every)
 
 
 def keep_lot_matches(
     warehouse: Warehouse, postings: DataFrame, runs: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``lot_matches`` current, whichever side of a lot comes first."""
-    return maintain(warehouse, "lot_matches", monitors.lot_matches(postings, runs), every)
+    return maintain(warehouse, "lot_matches", monitors.lot_matches(postings, runs), ["lot_id"], every)
 
 
 def keep_budget_breaches(
@@ -36,10 +36,8 @@ def keep_budget_breaches(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(monitors.spending(batch))
-        spending = warehouse.table("spending")
-        spending.append(arrived, mark=f"batch {batch_id}")
-        so_far = among(stored_between(spending, "posting_month", arrived), arrived, LEDGER_MONTH)
+        so_far = among(receive(warehouse.table("spending"), arrived, batch_id), arrived, LEDGER_MONTH)
         breaches = monitors.budget_breaches(so_far, budgets)
-        warehouse.keyed("budget_breaches").upsert(breaches, replacing=arrived)
+        warehouse.table("budget_breaches").replace(arrived.select(*LEDGER_MONTH), breaches)
 
     return start(warehouse, "budget_breaches", postings.select(*LEDGER_MONTH, "loaded_at", "amount"), on_batch, every)

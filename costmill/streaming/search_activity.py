@@ -9,49 +9,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from costmill.frames import project, stack, summarize
+from costmill.frames import extend, project, stack
+from costmill.functions.fiscal import week_start
 from costmill.functions.text import lower_case
 from costmill.operators import monitors
 from costmill.operators.monitors import SESSION_GAP
-from costmill.skew import among, lookup
+from costmill.skew import among, not_among
 from costmill.sources.scratch import checkpoint
+from costmill.sources.store import StoredTable
 from costmill.sources.warehouse import Warehouse
-from costmill.streaming.runner import start, stored_between
+from costmill.streaming.runner import receive, start
+
+_USER_WEEK = ["user_email", "week"]
 
 
 def keep_confirmations(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each request's outcome in ``search_confirmations`` current."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        events = warehouse.table("request_events")
-        events.append(batch, mark=f"batch {batch_id}")
-        touched = among(stored_between(events, "request_id", batch), batch, ["request_id"])
-        warehouse.keyed("search_confirmations").upsert(monitors.confirmations(touched))
+        touched = among(receive(warehouse.table("request_events"), batch, batch_id), batch, ["request_id"])
+        warehouse.table("search_confirmations").replace(batch.select("request_id"), monitors.confirmations(touched))
 
     return start(warehouse, "search_confirmations", log.select("log_id", "request_id", "stage", "ts"), on_batch, every)
 
 
 def keep_sessions(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``search_sessions`` current; sessions that a late record joins are replaced in one step."""
-    user = ["user_email"]
-
-    def span(rows: DataFrame) -> DataFrame:
-        return summarize(rows, user, since="min(ts)", until="max(ts)")
+    """Keep ``search_sessions`` current, by the ``week`` of their start. Those that a late record joins become one."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        events, sessions = warehouse.table("session_events"), warehouse.keyed("search_sessions")
-        events.append(batch, mark=f"batch {batch_id}")
-        arrived = project(batch, *user, "ts")
-        stale = None
+        events, sessions = warehouse.table("session_events"), warehouse.table("search_sessions")
+        touched, stale, reach = receive(events, batch, batch_id), [], 0
         if sessions.exists():
-            theirs = lookup(sessions.read(only=project(batch, *user)), span(arrived), user, "inner")
-            within_reach = f"ended_at >= since - {SESSION_GAP} AND started_at <= until + {SESSION_GAP}"
-            stale = checkpoint(theirs.where(within_reach))
-            arrived = stack(arrived, project(stale, *user, ts="explode(array(started_at, ended_at))"))
-        nearby = stored_between(events, "ts", arrived)
-        touched = lookup(nearby, span(arrived), user, "inner").where("ts BETWEEN since AND until")
-        sessions.upsert(monitors.sessions(touched), replacing=stale)
-
-    known_users = log.where("user_email IS NOT NULL")
-    records = project(known_users, "log_id", "request_id", "stage", "ts", user_email=lower_case("user_email"))
+            reach = sessions.latest().mark["longest_days"]
+            touched, *stale = _reached(events, sessions, batch, reach)
+        fresh = checkpoint(extend(monitors.sessions(touched), week=week_start("started_at")))
+        longest = project(fresh, f"greatest(max(datediff(ended_at, started_at)), {reach})").first()[0]
+        sessions.replace(stack(fresh, *stale).select(*_USER_WEEK, "started_at"), fresh, {"longest_days": longest})
+
+    known_users = extend(log.where("user_email IS NOT NULL"), week=week_start("ts"))
+    records = project(known_users, "log_id", "request_id", "stage", "ts", "week", user_email=lower_case("user_email"))
     return start(warehouse, "search_sessions", records, on_batch, every)
+
+
+def _reached(events: StoredTable, sessions: StoredTable, batch: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+    """The records to cut into sessions again, and the stored sessions that they replace.
+
+    Those are all of a user's sessions that overlap a week in which the batch can change one. None of
+    them began more than ``reach`` days before that week.
+    """
+    near = checkpoint(_weeks(batch, f"ts - {SESSION_GAP}", f"ts + {SESSION_GAP}").distinct())
+    begun = sessions.read(sessions.partitions_of(_weeks(near, f"week - {reach:d}", "week")))
+    overlapping = among(_weeks(begun, "started_at", "ended_at", "started_at"), near, _USER_WEEK)
+    stale = checkpoint(among(begun, overlapping, ["user_email", "started_at"]))
+
+    spans = stack(near, _weeks(stale, "started_at", "ended_at", "started_at", "ended_at"))
+    beyond = not_among(spans, near, _USER_WEEK)
+    stored = events.read(events.partitions_of(spans))
+    rest = stored.join(beyond, _USER_WEEK).where("ts BETWEEN started_at AND ended_at").drop("started_at", "ended_at")
+    return stack(among(stored, near, _USER_WEEK), rest), stale
+
+
+def _weeks(rows: DataFrame, since: str, until: str, *kept: str) -> DataFrame:
+    weeks = f"explode(sequence({week_start(since)}, {week_start(until)}, INTERVAL 7 DAYS))"
+    return project(rows, "user_email", *kept, each=weeks).withColumnRenamed("each", "week")

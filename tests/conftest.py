@@ -8,7 +8,7 @@ import pytest
 from costmill.operators.mart import variance_mart
 from costmill.session import build_session
 from costmill.sources.scratch import checkpoint
-from costmill.sources.warehouse import Warehouse
+from costmill.sources.warehouse import BUCKETS, Warehouse
 from tests.odd_rows import write_odd_tables
 from tests.worked_example import books
 
@@ -50,7 +50,8 @@ def worked_mart(spark):
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
+def warehouse(spark, tmp_path, configure) -> Warehouse:
+    configure({BUCKETS: 2})
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 

@@ -100,6 +100,11 @@ ODD_ROWS = {
     ],
     "product_sales": [sale("2026-09", f"tie{n}", None, factory="F3") for n in range(12)],
     "upload_files": ODD_UPLOADS,
+    "master_files": [
+        upload(-1, "factory", "部門CD,部門名\r\nF1,㈱髙①\r\n".encode("cp932")),
+        upload(-2, "customer", "顧客CD,顧客名\nC1,切れ".encode()[:-1] + b"\x81"),
+        upload(-3, "product", "製品CD\nA".encode()),
+    ],
     "search_log": [
         record(-1, "execute", {"metric": "cost_per_kg", "period": "month(1000-1)"}),
         record(
@@ -166,6 +171,8 @@ ODD_ROWS = {
         comment(-4, "[[+.4E2|F1|*|total_cost_man]]\n[[1\n|F3|tie3|rank]]", "2026-09."),
         comment(-5, "\ufeffno numbers", "1999-01.md"),
         comment(-6, "■\n■", ".."),
+        comment(-7, "hidden", f".unfinished-{'0' * 32}"),
+        comment(-8, "long", "長%01/" * 150 + "\0.md"),
     ],
 }
 

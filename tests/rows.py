@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,6 +97,10 @@ def arrow_table(schema: str, rows: list) -> pa.Table:
     )
 
 
+def write_table(folder: Path, name: str, rows: list) -> None:
+    pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+
+
 def table(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 

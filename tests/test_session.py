@@ -5,6 +5,7 @@ import time
 import pytest
 
 from costmill.session import SESSION_DEFAULTS, prepare, run_together
+from costmill.sources.tables import read_table
 
 
 def test_defaults_never_replace_a_sessions_own_settings(spark):
@@ -16,6 +17,12 @@ def test_defaults_never_replace_a_sessions_own_settings(spark):
     assert all(session.conf.get(key) == SESSION_DEFAULTS[key] for key in others)
 
 
+def test_reading_a_table_changes_no_setting(spark, data_dir):
+    session = spark.newSession()
+    read_table(session, data_dir, "factory_master")
+    assert all(session.conf.get(key, None) is None for key in SESSION_DEFAULTS)
+
+
 def test_a_failing_action_is_reported_only_when_the_others_have_ended(spark):
     ended = []
 

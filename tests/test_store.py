@@ -10,7 +10,9 @@ from costmill.frames import project
 from costmill.sources.documents import read_documents
 from costmill.sources.files import write_text_files
 from costmill.sources.scratch import shared_root
-from costmill.sources.store import KeyedTable, Layout, StoredTable
+from costmill.sources.store import Layout, StoredTable
+from costmill.sources.warehouse import BUCKETS, Warehouse
+from costmill.streaming.runner import receive
 from tests.rows import table, tuples
 
 
@@ -33,7 +35,6 @@ def test_partitions_are_replaced_and_emptied_while_earlier_reads_stay_valid(spar
     assert tuples(stored.read()) == [("a", 9), ("c", 3)]
     assert tuples(stored.read(["b"])) == []
     assert tuples(before) == [("a", 1), ("b", 2), ("c", 3)]
-    assert tuples(stored.changed_since(1)) == [("a", 1), ("a", 9), ("b", 2)]
     assert stored.superseded() == []
     stored.overwrite(pairs(spark))
     assert tuples(stored.read()) == [] and len(stored.superseded()) == stored.latest().version
@@ -48,22 +49,28 @@ def test_the_latest_version_is_found_among_many(spark, tmp_path):
 
 
 def test_appends_can_be_repeated(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path / "t"))
+    stored = StoredTable(spark, str(tmp_path / "t"), Layout("key"))
     for _ in range(2):
-        stored.append(pairs(spark, ("a", 1)), mark="batch 0")
-        stored.compact()
+        receive(stored, pairs(spark, ("a", 1)), batch_id=0)
     stored.append_new(pairs(spark, ("a", 2), ("b", 2)), ["key"])
     assert tuples(stored.read()) == [("a", 1), ("b", 2)]
 
 
-def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
-    keyed = KeyedTable(StoredTable(spark, str(tmp_path / "t")), ["key"], max_layers=2)
-    keyed.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
-    keyed.upsert(pairs(spark, ("a", 2)), replacing=pairs(spark, ("a", 0), ("b", 0)))
-    assert tuples(keyed.read()) == [("a", 2), ("c", 1)]
-    keyed.upsert(pairs(spark, ("c", 3)))
-    assert tuples(keyed.read()) == [("a", 2), ("c", 3)]
-    assert len(keyed.table.latest().folders) == 2
+def test_keys_are_replaced_and_withdrawn_within_their_partitions(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path / "t"), Layout(bucket="ascii(key) % 2"))
+    stored.overwrite(pairs(spark, ("a", 1), ("b", 1), ("c", 1), ("e", 1)))
+    even, _ = stored.latest().folders
+    stored.replace(pairs(spark, ("a", 0), ("c", 0)).select("key"), pairs(spark, ("a", 2)))
+    assert tuples(stored.read()) == [("a", 2), ("b", 1), ("e", 1)]
+    assert len(stored.latest().folders) == 2 and even in stored.latest().folders
+
+
+def test_a_warehouse_keeps_the_buckets_that_it_was_created_with(spark, tmp_path, configure):
+    layouts = []
+    for buckets in (3, 5):
+        configure({BUCKETS: buckets})
+        layouts.append(Warehouse(spark, str(tmp_path)).table("cost_postings").layout)
+    assert layouts[0] == layouts[1] and layouts[0].bucket.endswith(", 3)")
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the order of arrival, and when a batch is replayed after a stop."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,8 +16,9 @@ from costmill.sources.schemas import HISTORY_MONTHS
 from costmill.sources.scratch import checkpoint
 from costmill.sources.tables import read_books, read_masters, read_table, stream_history, stream_table
 from costmill.streaming import commentary, cost_view, ledger, search_activity
+from tests import worked_example
 from tests.comparison import assert_same, run_sql
-from tests.rows import EARLY, LATE, arrow_table, budget, posting, record, table, tuples
+from tests.rows import EARLY, LATE, arrow_table, budget, month, posting, record, run, table, tuples
 
 
 def deliver(folder: Path, name: str, rows) -> None:
@@ -43,7 +45,7 @@ def stopping_after_its_writes():
 def replay(data_dir, tmp_path):
     """Stream tables in two shuffled deliveries, stopping in the middle of the second."""
 
-    def run(names, start):
+    def stream_twice(names, start):
         tables = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in names}
         deals = {name: random.Random(8).choices([0, 1], [4, 1], k=rows.num_rows) for name, rows in tables.items()}
         for delivery in (0, 1):
@@ -54,7 +56,7 @@ def replay(data_dir, tmp_path):
                     start().awaitTermination()
             start().awaitTermination()
 
-    return run
+    return stream_twice
 
 
 @pytest.fixture
@@ -64,37 +66,38 @@ def stream(spark, tmp_path):
 
 def test_cost_totals(warehouse, data_dir, replay, stream):
     replay(["cost_postings"], lambda: ledger.keep_cost_totals(warehouse, stream("cost_postings")))
-    assert_same(warehouse.keyed("cost_totals").read(), run_sql(data_dir, statement("stream_cost_totals")))
+    assert_same(warehouse.table("cost_totals").read(), run_sql(data_dir, statement("stream_cost_totals")))
 
 
 def test_lot_matches(warehouse, data_dir, replay, stream):
     names = ["cost_postings", "production_runs"]
     replay(names, lambda: ledger.keep_lot_matches(warehouse, *map(stream, names)))
-    assert_same(warehouse.keyed("lot_matches").read(), run_sql(data_dir, statement("stream_lot_matching")))
+    assert_same(warehouse.table("lot_matches").read(), run_sql(data_dir, statement("stream_lot_matching")))
 
 
 def test_budget_breaches(spark, warehouse, data_dir, replay, stream):
     budgets = read_table(spark, data_dir, "budget_lines")
     replay(["cost_postings"], lambda: ledger.keep_budget_breaches(warehouse, stream("cost_postings"), budgets))
-    assert_same(warehouse.keyed("budget_breaches").read(), run_sql(data_dir, statement("stream_budget_breaches")))
+    assert_same(warehouse.table("budget_breaches").read(), run_sql(data_dir, statement("stream_budget_breaches")))
 
 
 def test_confirmations(warehouse, data_dir, replay, stream):
     replay(["search_log"], lambda: search_activity.keep_confirmations(warehouse, stream("search_log")))
     assert_same(
-        warehouse.keyed("search_confirmations").read(), run_sql(data_dir, statement("stream_search_confirmations"))
+        warehouse.table("search_confirmations").read(), run_sql(data_dir, statement("stream_search_confirmations"))
     )
 
 
 def test_sessions(warehouse, data_dir, replay, stream):
     replay(["search_log"], lambda: search_activity.keep_sessions(warehouse, stream("search_log")))
-    assert_same(warehouse.keyed("search_sessions").read(), run_sql(data_dir, statement("stream_search_sessions")))
+    sessions = warehouse.table("search_sessions").read().drop("week")
+    assert_same(sessions, run_sql(data_dir, statement("stream_search_sessions")))
 
 
 def test_commentary_checks(spark, warehouse, data_dir, replay, stream):
     mart = checkpoint(variance_mart(*read_books(spark, data_dir)))
     replay(["report_comments"], lambda: commentary.keep_commentary_checks(warehouse, stream("report_comments"), mart))
-    assert_same(warehouse.keyed("commentary_months").read(), run_sql(data_dir, statement("stream_commentary_checks")))
+    assert_same(warehouse.table("commentary_months").read(), run_sql(data_dir, statement("stream_commentary_checks")))
     stored = [warehouse.table(name).read().count() for name in ("commentary_results", "misnamed_commentary")]
     assert all(stored) and sum(stored) == read_table(spark, data_dir, "report_comments").count()
 
@@ -112,7 +115,7 @@ def test_an_earlier_credit_that_arrives_late_withdraws_a_warning(spark, warehous
             tmp_path, "cost_postings", arrow_table("cost_postings", [posting("2026-09", "rent", amount, loaded=loaded)])
         )
         ledger.keep_budget_breaches(warehouse, stream("cost_postings"), budgets).awaitTermination()
-        assert tuples(warehouse.keyed("budget_breaches").read(), "breached_at", "spent_at_breach") == warnings
+        assert tuples(warehouse.table("budget_breaches").read(), "breached_at", "spent_at_breach") == warnings
 
 
 def test_a_late_record_joins_two_sessions(warehouse, stream, tmp_path):
@@ -123,5 +126,37 @@ def test_a_late_record_joins_two_sessions(warehouse, stream, tmp_path):
     for records, sizes in ((apart, [1, 1, 1]), ([at(4, "2026-10-01 00:00"), apart[0]], [3, 1])):
         deliver(tmp_path, "search_log", arrow_table("search_log", records))
         search_activity.keep_sessions(warehouse, stream("search_log")).awaitTermination()
-        stored = tuples(warehouse.keyed("search_sessions").read(), "started_at", "interpretations")
+        stored = tuples(warehouse.table("search_sessions").read(), "started_at", "interpretations")
         assert [size for _, size in stored] == sizes
+
+
+def test_a_late_record_extends_a_session_that_began_weeks_before(warehouse, stream, tmp_path):
+    def at(step: int) -> dict:
+        return record(step, "interpret", at=str(EARLY + step * timedelta(minutes=30)), user="shared@example.test")
+
+    for steps, sizes in (([-9, *range(1000), 1001], [1, 1000, 1]), ([1000], [1, 1002])):
+        deliver(tmp_path, "search_log", arrow_table("search_log", list(map(at, steps))))
+        search_activity.keep_sessions(warehouse, stream("search_log")).awaitTermination()
+        stored = tuples(warehouse.table("search_sessions").read(), "started_at", "interpretations")
+        assert [size for _, size in stored] == sizes
+
+
+def test_small_late_batches_neither_read_nor_write_other_partitions(spark, warehouse, tmp_path):
+    def stream_in(*deliveries: list) -> dict[str, set[str]]:
+        for name, rows in zip(HISTORY_MONTHS, deliveries):
+            deliver(tmp_path, name, arrow_table(name, rows))
+        streams = stream_history(spark, str(tmp_path))
+        cost_view.keep_cost_view(warehouse, streams, worked_example.books(spark)[1]).awaitTermination()
+        return {name: set(warehouse.table(name).latest().folders) for name in tables}
+
+    tables = ["received_by_lot", "received_by_month", "cost_view"]
+    before = stream_in(worked_example.RUNS, worked_example.POSTINGS, worked_example.BUDGETS, [])
+    touched = table(spark, "production_runs", [run("2025-09", "A", 0, 0, "L1")])
+    for stored in map(warehouse.table, tables):
+        # Files that the batches must not open are spoilt for the test.
+        for path in set(stored.read().inputFiles()) - set(stored.read(stored.partitions_of(touched)).inputFiles()):
+            Path(path.removeprefix("file://")).write_text("spoilt")
+    for _ in range(2):
+        after = stream_in([], [posting("2026-10", "material", 1, "L1")])
+    assert all(len(after[name]) == len(before[name]) == len(after[name] & before[name]) + 1 > 1 for name in tables)
+    assert tuples(warehouse.table("cost_view").read([month("2025-09")]), "total_cost") == [(300_000,), (500_002,)]
