@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from costmill.frames import extend, first_rows, project, stack, summarize
 from costmill.functions.text import windows
 from costmill.operators.graph import connected_components
-from costmill.skew import lookup
+from costmill.skew import among, lookup, not_among
 from costmill.sources.scratch import checkpoint
 
 MAX_DISTANCE = 2
-# A form has about length² / 2 remainders. Longer ones are matched by their thirds instead.
+# A form has about length² / 2 remainders. Longer ones are first matched by their thirds.
 SHORT_FORM = 32
+# A third that more names than this share is too common to pair them by.
+CROWD = 16
 # Far-off texts and names meet on characters that they share within this many places.
 SIGNATURE_SPAN = 5
 
@@ -74,25 +76,46 @@ def _close_pairs(texts: DataFrame, names: DataFrame, count: int) -> DataFrame:
     Two forms that close share a remainder after at most two deletions each. Equally long names
     that leave the same remainder from the same places are reached from the text by equally many
     edits, so only the first ``count`` of them can be among the best, however many there are.
-    Of a long name's three thirds, two edits leave at least one intact.
+
+    Of a long name's three thirds, two edits leave at least one intact. If few names share it, they are
+    paired with the text. Otherwise it is cut out of both, and what is left is matched in the same way
+    among that ``crowd``. So no text meets more than a bounded number of names under any one key.
     """
-    short_names = _remainders(names.where(f"length(form) <= {SHORT_FORM}"), "form")
-    alike = ["dim", "remainder", "length(form)", "first_cut", "second_cut"]
-    short_names = first_rows(short_names, alike, "candidate", count)
-    short_texts = _remainders(texts.where(f"length(normalized) <= {SHORT_FORM + MAX_DISTANCE}"), "normalized")
-
-    def thirds(rows: DataFrame, text: str, slack: int) -> DataFrame:
-        nearby = f"explode(sequence(length({text}) - {slack}, length({text}) + {slack}))"
-        places = extend(
-            rows, size=nearby, shift=f"explode(sequence(-{slack}, {slack}))", part="explode(array(0, 1, 2))"
-        )
-        return extend(places, third=f"xxhash64(substr({text}, part * (size div 3) + 1 + shift, size div 3))")
-
-    long_names = thirds(names.where(f"length(form) > {SHORT_FORM}"), "form", 0)
-    long_texts = thirds(texts.where(f"length(normalized) > {SHORT_FORM - MAX_DISTANCE}"), "normalized", MAX_DISTANCE)
-    return stack(
-        project(short_texts.join(short_names.hint("merge"), ["dim", "remainder"]), *_PAIR),
-        project(long_texts.join(long_names.hint("merge"), ["dim", "size", "part", "third"]), *_PAIR),
+    texts, names = extend(texts, rest="normalized", crowd="0L"), extend(names, rest="form", crowd="0L")
+    short_texts, short_names, pairs, third = [], [], [], ["dim", "crowd"]
+    while True:
+        short_texts.append(texts.where(f"length(rest) <= {SHORT_FORM + MAX_DISTANCE}"))
+        short_names.append(names.where(f"length(rest) <= {SHORT_FORM}"))
+        texts = _without_a_third(texts.where(f"length(rest) > {SHORT_FORM - MAX_DISTANCE}"), MAX_DISTANCE)
+        names = _without_a_third(names.where(f"length(rest) > {SHORT_FORM}"), 0)
+        crowds = checkpoint(summarize(names, third, members="count(*)").where(f"members > {CROWD}"))
+        pairs.append(project(texts.join(not_among(names, crowds, third).hint("merge"), third), *_PAIR))
+        if crowds.isEmpty():
+            break
+        texts = checkpoint(among(texts, crowds, third).distinct())
+        names = checkpoint(among(names, texts, third))
+
+    remainder = ["dim", "crowd", "remainder"]
+    alike = [*remainder, "length(rest)", "first_cut", "second_cut"]
+    firsts = first_rows(_remainders(stack(*short_names), "rest"), alike, "candidate", count)
+    met = _remainders(stack(*short_texts), "rest").join(firsts.hint("merge"), remainder)
+    return stack(*pairs, project(met, *_PAIR))
+
+
+def _without_a_third(rows: DataFrame, slack: int) -> DataFrame:
+    """Every way to move a third of ``rest`` into its ``crowd``, with length and place off by up to ``slack``."""
+    places = extend(
+        rows,
+        size=f"explode(sequence(length(rest) - {slack}, length(rest) + {slack}))",
+        shift=f"explode(sequence(-{slack}, {slack}))",
+        part="explode(array(0, 1, 2))",
+    )
+    places = extend(places, start="part * (size div 3) + 1 + shift").where("start > 0")
+    return project(
+        places,
+        *(name for name in rows.columns if name not in ("rest", "crowd")),
+        crowd="xxhash64(crowd, size, part, substr(rest, start, size div 3))",
+        rest="overlay(rest, '', start, size div 3)",
     )
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.jobs import searches
-from costmill.operators import questions, requests, search_log
+from costmill.operators import dictionary, questions, requests, scoring, search_log
 from costmill.operators.mart import cost_view
 from costmill.plans.inputs import read_directory, read_log
+from costmill.sources.scratch import checkpoint
 from costmill.sources.tables import read_books, read_masters, read_table
 from costmill.sources.warehouse import Warehouse
 
@@ -54,6 +57,19 @@ def execute_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.execute_searches(Warehouse.scratch(spark), log, view, masters)
 
 
+def search_result_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every executed search: whether it covers an open month, ranks company-wide, or had rows cut off."""
+    history, masters = read_books(spark, data_dir)
+    log, view = read_log(spark, data_dir), cost_view(history, masters)
+    return searches.execute_with_notices(Warehouse.scratch(spark), log, view, masters)
+
+
+def propose_metric_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store for review the synonyms that users suggest by switching a search to another metric."""
+    proposals = dictionary.metric_synonyms(read_log(spark, data_dir), read_table(spark, data_dir, "search_terms"))
+    return Warehouse.scratch(spark).table("synonym_proposals").publish(proposals)
+
+
 def weekly_log_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week: the names that users had to choose, the metrics they switched and the refused questions."""
     return requests.weekly_review(requests.findings(read_log(spark, data_dir), read_directory(spark, data_dir)))
@@ -72,6 +88,14 @@ def score_interpretations(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.score_interpreters(Warehouse.scratch(spark), cases, log, read_directory(spark, data_dir))
 
 
+def compare_interpreter_versions(
+    spark: SparkSession, data_dir: str, metric_bar: Decimal = Decimal("0.97")
+) -> DataFrame:
+    """Each interpreter version's match rates against those of the version before it and against the release bar."""
+    rates = checkpoint(score_interpretations(spark, data_dir))
+    return scoring.compare_versions(rates, read_log(spark, data_dir), metric_bar)
+
+
 def mask_personal_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shareable copy of the questions, with staff names masked and codes in place of addresses."""
     log, customers = read_log(spark, data_dir), read_table(spark, data_dir, "customer_master")

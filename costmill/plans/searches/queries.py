@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costmill.catalog import CATALOG, MAX_RANKING, ORDER_COLUMNS, Metric, extended
 from costmill.frames import project, stack
-from costmill.operators.allocation import product_costs
-from costmill.operators.mart import cost_view
+from costmill.operators.mart import view_from_costs
 from costmill.operators.periods import month_range
+from costmill.operators.restatement import costs_in_months
 from costmill.operators.search import Scope, evaluate, evaluate_many, search, top_rows, totals
 from costmill.plans.defaults import MAIN_CUSTOMER, MAIN_FACTORY, MAIN_PRODUCTS, TODAY
 from costmill.sources.scratch import checkpoint
-from costmill.sources.tables import read_books, read_history
+from costmill.sources.tables import read_history, read_masters
 
 CUSTOM_METRICS = extended(
     {},
@@ -33,52 +33,55 @@ def factory_products_vs_last_year(spark: SparkSession, data_dir: str, today: dat
         "group_by": ["product"],
         "compare": "prev_year",
     }
-    return search(_view(spark, data_dir), condition, today)
+    needed = Scope(month_range(spark, condition["period"], today), compare=condition["compare"])
+    return search(_view(spark, data_dir, needed), condition, today)
 
 
 def metric_totals(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """All catalog metrics for the whole company over the closed months of this fiscal year."""
     scope = Scope(month_range(spark, "current_fiscal_year", today))
-    return totals(_costs(spark, data_dir), list(CATALOG.values()), scope)
+    return totals(_costs(spark, data_dir, scope), list(CATALOG.values()), scope)
 
 
 def filtered_metric_search(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The overhead of the two main products in the main factory over the last fiscal year."""
     filters = {"factory": [MAIN_FACTORY], "product": MAIN_PRODUCTS}
     scope = Scope(month_range(spark, "previous_fiscal_year", today), filters, ["product"])
-    return top_rows(evaluate(_view(spark, data_dir), CATALOG["indirect_cost"], scope), scope)
+    return top_rows(evaluate(_view(spark, data_dir, scope), CATALOG["indirect_cost"], scope), scope)
 
 
 def factory_customer_breakdown(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The first half-year's budget variance by factory and customer, and how many groups there were in all."""
     scope = Scope(month_range(spark, "fiscal_half(H1)", today), group_by=["factory", "customer"])
-    groups = checkpoint(evaluate(_view(spark, data_dir), CATALOG["cost_budget_variance"], scope))
+    groups = checkpoint(evaluate(_view(spark, data_dir, scope), CATALOG["cost_budget_variance"], scope))
     return top_rows(groups, scope).withColumn("group_count", project(groups, "count(*)").scalar())
 
 
 def metrics_vs_last_month(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every catalog metric last month against the month before, and whether it got worse."""
     scope = Scope(month_range(spark, "last_month", today), compare="prev_month")
-    return evaluate_many(_costs(spark, data_dir), list(CATALOG.values()), scope)
+    return evaluate_many(_costs(spark, data_dir, scope), list(CATALOG.values()), scope)
 
 
 def unit_cost_trend(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The monthly cost per kg of the main customer's products over the last twelve months."""
     scope = Scope(month_range(spark, "last_n_months(12)", today), {"customer": [MAIN_CUSTOMER]}, ["month"])
-    months = evaluate(_view(spark, data_dir), CATALOG["cost_per_kg"], scope, sums=["total_cost", "production_qty_kg"])
+    view = _view(spark, data_dir, scope)
+    months = evaluate(view, CATALOG["cost_per_kg"], scope, sums=["total_cost", "production_qty_kg"])
     return top_rows(months, scope)
 
 
 def trend_vs_last_year(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """An export of every product's twelve-month material cost next to the same months a year earlier."""
     scope = Scope(month_range(spark, "last_n_months(12)", today), group_by=["month", "product"], compare="prev_year")
-    return evaluate(_view(spark, data_dir), CATALOG["direct_material_cost"], scope)
+    return evaluate(_view(spark, data_dir, scope), CATALOG["direct_material_cost"], scope)
 
 
 def product_rankings(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """This fiscal year's top products by overrun, by its increase on last year, and by the rate of that increase."""
     scope = Scope(month_range(spark, "current_fiscal_year", today), group_by=["product"], compare="prev_year")
-    groups = checkpoint(evaluate(_view(spark, data_dir), CATALOG["cost_budget_variance"], scope).drop("presence"))
+    view = _view(spark, data_dir, scope)
+    groups = checkpoint(evaluate(view, CATALOG["cost_budget_variance"], scope).drop("presence"))
     rankings = {order_by: top_rows(groups, scope, order_by, limit=MAX_RANKING) for order_by in ORDER_COLUMNS}
     return stack(*(project(rows, f"'{order_by}' AS order_by", "*") for order_by, rows in rankings.items()))
 
@@ -87,21 +90,21 @@ def customer_variance_rate_ranking(spark: SparkSession, data_dir: str, today: da
     """The ten customers whose products ran furthest below budget last month."""
     scope = Scope(month_range(spark, "last_month", today), group_by=["customer"])
     rate = CATALOG["cost_budget_variance_rate"]
-    customers = evaluate(_view(spark, data_dir), rate, scope, sums=["total_cost", "budget_cost"])
+    customers = evaluate(_view(spark, data_dir, scope), rate, scope, sums=["total_cost", "budget_cost"])
     return top_rows(customers, scope, "value", ascending=True, limit=10)
 
 
 def custom_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Three user-defined metrics per factory, this fiscal year against the last."""
     scope = Scope(month_range(spark, "current_fiscal_year", today), group_by=["factory"], compare="prev_year")
-    rows = evaluate_many(_view(spark, data_dir), list(CUSTOM_METRICS.values()), scope)
+    rows = evaluate_many(_view(spark, data_dir, scope), list(CUSTOM_METRICS.values()), scope)
     return rows.select("metric", "factory_name", "value", "prev_value", "diff")
 
 
-def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cost_view(*read_books(spark, data_dir))
+def _view(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    return view_from_costs(_costs(spark, data_dir, scope), read_masters(spark, data_dir))
 
 
-def _costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view's measures without its names, which company-wide searches need not join."""
-    return product_costs(read_history(spark, data_dir))
+def _costs(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    """The measures of the scope's months without names, which company-wide searches need not join."""
+    return costs_in_months(read_history(spark, data_dir), scope.needed_months)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costmill.frames import extend, over, project, summarize
-from costmill.sources.scratch import checkpoint
+from costmill.frames import extend, over, project, stack, summarize
+from costmill.sources.scratch import checkpoint, materialize
 
 # The session setting for the most rows of one group that a single task is given.
 MAX_GROUP_ROWS = "spark.costmill.maxGroupRows"
@@ -51,6 +51,26 @@ def join_in_blocks(
     return dealt.join(copied.hint("merge"), [*keys, "_block"]).drop("_block", "_blocks")
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], deal_by: tuple[str, str], tile: tuple[int, int]
+) -> DataFrame:
+    """``join_in_blocks`` with both sides cut, so that a task has about ``tile`` rows of the left and the right."""
+    both = stack(project(left, *keys, side="0"), project(right, *keys, side="1"))
+    counts = ", ".join(f"int(ceil(count_if(side = {side}) / {rows:d}))" for side, rows in enumerate(tile))
+    sizes = materialize(summarize(both, keys, _blocks=f"array({counts})").where("array_min(_blocks) > 0"))
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own, other = f"pmod(hash({deal_by[side]}), _blocks[{side}])", f"explode(sequence(0, _blocks[{1 - side}] - 1))"
+        blocks = {f"_block{side}": own, f"_block{1 - side}": other}
+        return extend(rows.join(sizes, list(keys)), **blocks).drop("_blocks")
+
+    at = [*keys, "_block0", "_block1"]
+    # Few bytes go in and many come out, so the tasks are not left to be merged by size.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = tiled(left, 0).repartition(tasks, *at), tiled(right, 1).repartition(tasks, *at)
+    return left.join(right.hint("shuffle_hash"), at).drop("_block0", "_block1")
+
+
 def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
     """Whether any group is too large for one task. This reads ``rows``."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))

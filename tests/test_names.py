@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
+
 from costmill.jobs.searches import merge_log_aliases
-from costmill.operators import graph, similarity
+from costmill.operators import dictionary, graph, similarity
 from costmill.operators.names import Directory, with_official_name
 from costmill.plans.names.queries import approx_nearest_names
 from costmill.plans.sql import statement
@@ -54,7 +56,9 @@ def test_resolution_methods_in_order(spark):
     assert tuples(with_official_name(typed, directory), "dim", "text", "name", "method") == expected
 
 
-def test_close_names_overlook_nothing_at_any_length(spark):
+@pytest.mark.parametrize("crowd", [2, similarity.CROWD])
+def test_close_names_overlook_nothing_at_any_length(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     draw = random.Random(4)
     stems = ["".join(draw.choices("ab𠮷", k=length)) for length in (0, 1, 2, 3, 5, 9, 31, 32, 33, 34, 35, 70)]
     names = {misspelt(stem, draw, draw.randint(0, 2)) for stem in stems for _ in range(12)}
@@ -75,6 +79,20 @@ def test_close_names_overlook_nothing_at_any_length(spark):
     assert tuples(found) == sorted(expected)
 
 
+def test_long_names_with_a_shared_start_do_not_meet_in_all_pairs(spark):
+    draw = random.Random(9)
+    names = ["x" * 14 + "".join(draw.choices("cdefghij", k=26)) for _ in range(150)]
+    names += [f"{'y' * 36}{n:04}" for n in range(150)]
+    texts = [misspelt(name, draw, 1) for name in names]
+    pairs = similarity._close_pairs(
+        table(spark, "dim string, normalized string", [("d", text) for text in set(texts)]),
+        table(spark, "dim string, candidate string, form string", [("d", name, name) for name in names]),
+        count=3,
+    )
+    met = set(tuples(pairs.select("normalized", "candidate").distinct()))
+    assert met >= set(zip(texts[:150], names)) and len(met) < 20 * len(texts)
+
+
 def test_nearest_names_are_mostly_the_nearest(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     distances, least = {}, {}
@@ -133,3 +151,21 @@ def test_an_alias_is_learnt_from_a_majority_and_only_once(spark, warehouse):
     assert tuples(merge_log_aliases(*arguments), "alias", "canonical", "requests") == [("e工場", "East", 2)]
     assert merge_log_aliases(*arguments).isEmpty()
     assert tuples(dictionary.read(), "alias", "source") == [("e工場", "log"), ("w", None)]
+
+
+def test_synonyms_are_proposed_from_switched_metrics(spark):
+    cost, budget = "total_cost", "budget_cost"
+    uses = [("ＡＤＤ", cost, budget), ("add", budget, budget), ("add", cost, cost), ("add", cost, "sales")]
+    uses += [("half", cost, budget), ("half", cost, cost), ("old", cost, budget), ("old", budget, cost)]
+    uses += [(" ", cost, budget)]
+    log = [record(-1, "execute", {"metric": cost}, request=0, at="2026-01-01 00:00")]
+    for n, (word, heard, sent) in enumerate(uses):
+        log.append(record(2 * n, "interpret", {"metric": heard, "metric_term": word}, request=n))
+        log.append(record(2 * n + 1, "execute", {"metric": sent}, request=n))
+    terms = table(spark, "search_terms", [term("metric", cost, "OLD"), term("product", "x", "add")])
+    assert tuples(dictionary.metric_synonyms(table(spark, "search_log", log + log), terms)) == [
+        ("add", budget, 1, 2, 3, [], "add"),
+        ("half", budget, 1, 1, 2, [], "unsure"),
+        ("old", budget, 1, 1, 2, [cost], "review"),
+        ("old", cost, 1, 1, 2, [cost], "known"),
+    ]
