@@ -11,14 +11,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from costmill.catalog import MAX_ROWS
+from costmill.feeds import FEEDS, OFFICE_FEEDS, PRODUCT_FEED, Feed
 from costmill.jobs import imports, publishing, reporting
 from costmill.jobs.close import close_books
+from costmill.jobs.masters import import_with_aliases
 from costmill.jobs.verification import verify
+from costmill.operators.mart import in_months
 from costmill.operators.reports import Thresholds
-from costmill.operators.search import InvalidSearch, search
+from costmill.operators.search import InvalidSearch, answer
 from costmill.plans import ready_made
 from costmill.session import build_session
 from costmill.sources.documents import read_documents
+from costmill.sources.files import Folder
 from costmill.sources.inbox import Inbox
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES
 from costmill.sources.scratch import checkpoint
@@ -38,13 +42,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _init(args: argparse.Namespace) -> None:
-    """Start a warehouse from a folder of history and master tables."""
-    _warehouse(args).copy_in(args.data, [*HISTORY_MONTHS, *MASTER_TABLES])
+    """Start a warehouse from a folder of history and master tables, and the dictionary if it is there."""
+    dictionary = ["search_terms"] * Folder(_spark(), args.data).exists("search_terms.parquet")
+    _warehouse(args).copy_in(args.data, [*HISTORY_MONTHS, *MASTER_TABLES, *dictionary])
 
 
 def _masters(args: argparse.Namespace) -> None:
-    """Replace the factory and customer masters, which have no upload feed."""
-    _warehouse(args).copy_in(args.data, ["factory_master", "customer_master"], replace=True)
+    """Load the waiting factory, customer and product files, and carry aliases and the published layers over."""
+    warehouse = _warehouse(args)
+    office = Inbox(_spark(), args.office_inbox or f"{args.warehouse}/office_inbox", _processed(args), OFFICE_FEEDS)
+    changes = import_with_aliases(warehouse, [office, _inbox(args, [PRODUCT_FEED])], args.today)
+    if warehouse.table("variance_mart").exists():
+        publishing.update_layers(warehouse)
+    _show(changes.orderBy("dim", "name"))
 
 
 def _import(args: argparse.Namespace) -> None:
@@ -77,14 +87,17 @@ def _alerts(args: argparse.Namespace) -> None:
 def _search(args: argparse.Namespace) -> None:
     """Answer one search condition from the published cost view."""
     warehouse = _warehouse(args)
-    _show(search(warehouse.table("cost_view").read(), args.condition, args.today, warehouse.masters()))
+    found = answer(warehouse.table("cost_view").read(), args.condition, args.today, warehouse.masters())
+    _show(found.rows)
+    print(found.notice() or "")
 
 
 def _report(args: argparse.Namespace) -> None:
-    """Publish a month's report tables, and write its draft commentary and export pack."""
+    """Publish a month's report tables, and write its draft commentary, closing section and export pack."""
     warehouse, mart = _warehouse(args), _mart(args)
     reporting.export_pack(mart, warehouse.masters().customers, args.month, f"{args.out}/export")
     reporting.write_drafts(mart, args.month, f"{args.out}/commentary")
+    reporting.write_data_needs(mart.where(in_months([args.month])), f"{args.out}/closing")
     reporting.publish_worst_products(warehouse, mart, [args.month])
     _show(reporting.publish_factory_totals(warehouse, mart, [args.month]).orderBy("factory_code"))
 
@@ -101,6 +114,13 @@ def _verify(args: argparse.Namespace) -> int:
     return 1
 
 
+def _publish(args: argparse.Namespace) -> None:
+    """Publish the monthly reports with the newest commentary in a folder that passes every check."""
+    documents = checkpoint(read_documents(_spark(), args.folder))
+    published = reporting.publish_reports(_warehouse(args), _mart(args), documents)
+    _show(published.groupBy("target_month", "status").count().orderBy("target_month", "status"))
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in sorted(ready_made().items()):
@@ -122,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": ("--warehouse", dict(required=True, help="the folder of the stored tables")),
         "data": ("--data", dict(required=True, help="a folder of <table>.parquet inputs")),
         "inbox": ("--inbox", dict(help="default: <warehouse>/inbox")),
+        "office_inbox": ("--office-inbox", dict(help="default: <warehouse>/office_inbox")),
         "processed": ("--processed", dict(help="default: <warehouse>/processed")),
         "every": ("--every", dict(help="an interval such as '1 minute'; default: catch up and stop")),
         "month": ("--month", dict(type=_month, required=True, help="YYYY-MM")),
@@ -139,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         _init: "warehouse data",
-        _masters: "warehouse data",
+        _masters: "warehouse inbox office_inbox processed today",
         _import: "warehouse inbox processed",
         _watch: "warehouse inbox processed every",
         _follow: "warehouse data every",
@@ -148,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         _search: "warehouse today condition",
         _report: "warehouse month out",
         _verify: "warehouse folder",
+        _publish: "warehouse folder",
         _list: "",
         _run: "data save query",
     }
@@ -177,8 +199,12 @@ def _mart(args: argparse.Namespace) -> DataFrame:
     return _warehouse(args).table("variance_mart").read()
 
 
-def _inbox(args: argparse.Namespace) -> Inbox:
-    return Inbox(_spark(), args.inbox or f"{args.warehouse}/inbox", args.processed or f"{args.warehouse}/processed")
+def _inbox(args: argparse.Namespace, feeds: Sequence[Feed] = FEEDS) -> Inbox:
+    return Inbox(_spark(), args.inbox or f"{args.warehouse}/inbox", _processed(args), feeds)
+
+
+def _processed(args: argparse.Namespace) -> str:
+    return args.processed or f"{args.warehouse}/processed"
 
 
 def _thresholds(args: argparse.Namespace) -> Thresholds:

@@ -21,7 +21,8 @@ def close_books(
 
     After a stop, run it again: loaded files have left the inbox, layers built from the current
     tables are not built again, and the outbox takes each alert once. If the layers disagree it
-    raises ``LayersDisagree`` before any alert. Returns a summary per month and factory.
+    raises ``LayersDisagree`` before any alert. Earlier alerts of those months that no longer hold
+    are withdrawn or corrected. Returns a summary per month and factory.
     """
     imports.import_inbox(warehouse, inbox)
     publishing.update_layers(warehouse)
@@ -29,5 +30,8 @@ def close_books(
 
     mart = warehouse.table("variance_mart").read()
     if months is not None:
+        months = list(months)
         mart = mart.where(in_months(months))
+    if warehouse.table("alert_outbox").exists():
+        reporting.withdraw_alerts(warehouse, mart, months, thresholds)
     return close_summary(mart, reporting.raise_alerts(warehouse, mart, thresholds=thresholds))

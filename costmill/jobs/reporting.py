@@ -1,4 +1,4 @@
-"""Writing the monthly report tables, the alert outbox and the export pack."""
+"""Writing the monthly report and its tables, the alert outbox and the export pack."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from costmill.frames import project
+from costmill.frames import extend, project, update
+from costmill.jobs.verification import verify
 from costmill.model import PRODUCT_MONTH, WORST_COUNT
-from costmill.operators import drafting, reports
+from costmill.operators import drafting, publication, reports
 from costmill.operators.mart import RANK, in_months
 from costmill.session import run_together
 from costmill.sources.files import write_text_files
@@ -36,6 +37,30 @@ def write_drafts(mart: DataFrame, month: date, folder: str) -> None:
     write_text_files(project(drafts.where("kind = 'monthly'"), "text", path=path), folder)
 
 
+def write_data_needs(mart: DataFrame, folder: str) -> DataFrame:
+    """Write each month's closing section as text under ``folder``, by ``target_month``; returns the needs in them."""
+    worst = checkpoint(reports.worst_products(mart))
+    needs = checkpoint(drafting.data_needs(worst))
+    drafting.closing_sections(needs, worst).write.partitionBy("target_month").text(folder)
+    return needs
+
+
+def publish_reports(warehouse: Warehouse, mart: DataFrame, documents: DataFrame) -> DataFrame:
+    """Store each month's report: factory totals, worst products, and the commentary that passes every check.
+
+    ``documents`` have their ``written_at``, and like ``mart`` are read several times. The drafts that
+    are held back go to ``unfit_drafts`` with their reasons.
+    """
+    checked = verify(warehouse, documents, mart, keep=["written_at"])
+    drafts = checkpoint(publication.assess_drafts(documents, checked.results))
+    assembled = publication.assemble_reports(reports.factory_totals(mart), reports.worst_products(mart), drafts)
+    stores = [
+        lambda: warehouse.table("monthly_reports").publish(checkpoint(assembled)),
+        lambda: warehouse.table("unfit_drafts").publish(drafts.where("size(reasons) > 0")),
+    ]
+    return run_together(warehouse.spark, stores)[0]
+
+
 def raise_alerts(
     warehouse: Warehouse,
     mart: DataFrame,
@@ -50,10 +75,34 @@ def raise_alerts(
     found = reports.alerts(mart if months is None else mart.where(in_months(months)), thresholds)
     if not dry_run:
         found = checkpoint(found)
-        warehouse.table("alert_outbox").append_new(found, PRODUCT_MONTH)
+        warehouse.table("alert_outbox").append_new(extend(found, state="'raised'"), PRODUCT_MONTH)
     return found
 
 
+def withdraw_alerts(
+    warehouse: Warehouse,
+    mart: DataFrame,
+    months: Iterable[date] | None = None,
+    thresholds: reports.Thresholds = reports.Thresholds(),
+    dry_run: bool = False,
+) -> DataFrame:
+    """Notices for the outbox's alerts of ``months``, or of every month, that no longer hold as written.
+
+    Each is added once to ``alert_notices``, and the alert's ``state`` in the outbox shows the action.
+    Nothing is sent, and a dry run changes nothing.
+    """
+    outbox = warehouse.table("alert_outbox")
+    raised, checked = outbox.read(), "true" if months is None else in_months(months)
+    notices = reports.alert_notices(raised.where(checked), mart, thresholds)
+    if not dry_run:
+        notices = checkpoint(notices)
+        warehouse.table("alert_notices").append_new(notices, [*PRODUCT_MONTH, "message"])
+        marked = raised.join(notices.select(*PRODUCT_MONTH, "action"), PRODUCT_MONTH, "left")
+        marked = update(marked, state=f"if({checked}, coalesce(action, 'raised'), state)")
+        outbox.overwrite(marked.select(*raised.columns))
+    return notices
+
+
 def export_month(month: date | None) -> date:
     """The first day of the month to export. There is no default: the whole mart may not leave."""
     if not isinstance(month, date):

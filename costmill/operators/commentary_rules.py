@@ -6,14 +6,16 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from costmill.frames import extend, project, summarize
+from costmill.frames import extend, over, project, stack, summarize
 from costmill.functions.markers import MARKER, readable, without_markers
-from costmill.functions.sql import literal, matches, once
+from costmill.functions.sql import case, literal, matches, once
 from costmill.functions.text import find, find_all, strip
-from costmill.model import OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
+from costmill.model import FACTORY_MONTH, OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
 from costmill.operators.claims import extract_claims
-from costmill.operators.mart import RANK
-from costmill.skew import lookup, with_rank
+from costmill.operators.mart import RANK, with_budget_variance
+from costmill.operators.reports import WHOLE_FACTORY
+from costmill.operators.term_matching import with_occurrences
+from costmill.skew import among, lookup, with_rank
 from costmill.sources.scratch import checkpoint
 
 # The headings of a factory's section: main variance, causes, remarks and next month's actions.
@@ -26,28 +28,45 @@ OVERRUN = (
 )
 # Wording that leaves no doubt, wording that names a cause, and wording that marks a guess as one.
 CERTAINTY = "に違いない|間違いな[いく]|確実に|明らかに|断定できる"
-CAUSE = "(?:原因|主因|要因)は|が(?:原因|主因)[でだ]|のせい"
+_EFFECT = "増|減|上が|下が|上昇|低下|悪化|改善|膨ら|押し上げ|かさ|超[過え]|上回|下回|なった|生じ"
+CAUSE = (
+    "(?:原因|主因|要因|理由)は|が(?:原因|主因|要因)[でだ]|のせい|のおかげ|に起因|が響い|を招いた|によるもの|(?:による|ため|から)(?=(?:だ|である|です)?。?$)"
+    f"|(?:により|によって|の影響で|ため(?!の)|ので|を受けて?)(?=.*(?:{_EFFECT})[^、]*(?:[ただ]|ている|ました|です)。?$)"
+)
 HEDGE = "可能性|かもしれ|と[見み]られ|と思われ|と考えられ|仮説|推測|不明|できない|[分わ]からない"
-# Quantities worked out by the writer: rough shares, multiples and estimates.
+# Quantities worked out by the writer: rough shares, multiples, estimates, sums, differences and means.
 DERIVED = (
     r"(?U)(?:約|およそ|おおむね|ほぼ|概算で?)[\d一二三四五六七八九十半][\d.,]*[割倍分%万円]*"
+    r"|(?:[合累総]?計|総額|合わせ[てる]と?|足すと|差し?引き?|差額|平均|あたり|当たり|換算)(?:する?と|して|で|は|の)?[+-]?\d[\d.,]*[%万千億円]+"
     r"|(?<![\d.])\d[\d.]*+[割倍]|[一二三四五六七八九十][割倍]|半分|半減|倍増"
 )
+# A clause ends at a comma after a predicate, or where "within budget" or a contrast is followed by more.
+CLAUSE_END = r"(?<=\p{IsHiragana}[、，]|[内過][、，]|[内過]で(?![、，はもあ])|[だたるす]が(?![、，])|を除き|と違い|ものの|一方)"
+# Subjects that are not one product: the whole factory, and products in general.
+FACTORY_SUBJECT = "(?:工場|部門)(?:全体|合計|[はもが]|では|としては)|全体(?:[はもが]|では|としては)"
+OPEN_SUBJECT = "個別|一部|残り|ほか|他の|(?:製品|品目)(?:には|では?|[がはも])"
 
+_SENTENCE = ["doc_id", "sentence_no"]
+# Kinds of subject. Of several in a clause, the greatest counts.
+_FACTORY, _ANY_PRODUCTS, _PRODUCT = range(3)
 
-def check_sections(documents: DataFrame, mart: DataFrame) -> DataFrame:
-    """For each factory's section: whether it has the four headings, and which ranks its products have."""
-    section = ["doc_id", "section_no"]
+
+def split_sections(documents: DataFrame) -> DataFrame:
+    """Each document's ``text`` cut before every line that starts with ■. Number 0 is what precedes the first."""
     parts = project(
-        documents, "doc_id", "target_month", "posexplode(split('\n' || text, '\n(?=■)')) AS (section_no, text)"
+        documents, "doc_id", "target_month", "posexplode(split('\n' || text, '(?<=\n)(?=■)')) AS (section_no, text)"
     )
     codes = find_all("substring_index(text, '\n', 1)", "（([0-9]+)）", 1)
     headings = find_all("text", f"\n({'|'.join(HEADINGS)})", 1)
-    sections = extend(
-        parts.where("section_no > 0"),
-        section_factory=f"try_element_at({codes}, -1)",
-        headings_ok=f"{headings} = {literal(HEADINGS)}",
+    return extend(
+        parts, section_factory=f"try_element_at({codes}, -1)", headings_ok=f"{headings} = {literal(HEADINGS)}"
     )
+
+
+def check_sections(documents: DataFrame, mart: DataFrame) -> DataFrame:
+    """For each factory's section: whether it has the four headings, and which ranks its products have."""
+    section = ["doc_id", "section_no"]
+    sections = split_sections(documents).where("section_no > 0")
     claims = extract_claims(sections, [*section, "target_month", "section_factory"])
     cited = project(claims.where("factory_code = section_factory"), *section, *PRODUCT_MONTH).distinct()
     ranks = summarize(
@@ -71,30 +90,85 @@ def check_sections(documents: DataFrame, mart: DataFrame) -> DataFrame:
 def review_wording(documents: DataFrame, mart: DataFrame) -> DataFrame:
     """The sentences that break a writing rule, with the ``rule`` and the ``phrase`` that breaks it.
 
-    'false_overrun': speaks of an overrun, but none of the products it quotes is over budget.
+    'false_overrun': a clause speaks of an overrun, but a product or factory that it is about has none.
     'guess_as_fact': is certain of something, or names a cause without marking it as a guess.
-    'derived_quantity': works out a share, multiple or estimate of its own.
+    'derived_quantity': works out a share, multiple, sum or estimate of its own.
     """
-    sentence = ["doc_id", "sentence_no"]
     split = find_all("text", f"(?:{MARKER}|[^。\r\n])++。?")
-    sentences = extend(
-        project(documents, "doc_id", "target_month", f"posexplode({split}) AS (index, text)"),
-        sentence_no="index + 1",
-        prose=once(without_markers("text")),
-    )
+    # A section without a code in its heading is about the factory of its first marker.
+    factory = f"coalesce(section_factory, {strip(find('text', MARKER, 2))})"
+    sections = project(split_sections(documents), "doc_id", "target_month", "section_no", factory=factory, parts=split)
+    sections = extend(sections, earlier=f"sum(size(parts)) {over(['doc_id'], 'section_no')} - size(parts)")
+    sentences = project(sections, "doc_id", "target_month", "factory", "earlier", "posexplode(parts) AS (index, text)")
+    sentences = extend(sentences, sentence_no="int(earlier + index + 1)", prose=once(without_markers("text")))
     stated = find("prose", f"{CERTAINTY}|{CAUSE}")
     phrases = {
         "false_overrun": find("prose", OVERRUN),
         "guess_as_fact": f"if({matches('prose', HEDGE)}, {find('prose', CERTAINTY)}, {stated})",
         "derived_quantity": find("prose", DERIVED),
     }
-    by_rule = extend(sentences, **phrases).unpivot([*sentence, "target_month", "text"], list(phrases), "rule", "phrase")
+    kept = [*_SENTENCE, "target_month", "factory", "text"]
+    by_rule = extend(sentences, **phrases).unpivot(kept, list(phrases), "rule", "phrase")
     suspects = checkpoint(by_rule.where("phrase != ''"))
-    quoted = extract_claims(suspects.where("rule = 'false_overrun'"), [*sentence, "target_month"])
-    none_over = f"every(cost_budget_status != '{OVER_BUDGET}')"
-    statuses = summarize(quoted.join(mart, PRODUCT_MONTH), sentence, none_over=none_over)
-    faults = suspects.join(statuses, sentence, "left").where("rule != 'false_overrun' OR none_over")
-    return project(faults, *sentence, "rule", "phrase", sentence=strip(readable("text")))
+    overruns = suspects.where("rule = 'false_overrun'")
+    faults = stack(suspects.where("rule != 'false_overrun'"), among(overruns, _false_claims(overruns, mart), _SENTENCE))
+    return project(faults, *_SENTENCE, "rule", "phrase", sentence=strip(readable("text")))
+
+
+def _false_claims(sentences: DataFrame, mart: DataFrame) -> DataFrame:
+    """The clauses that claim an overrun for a subject without one.
+
+    A clause is about the products that it names or quotes, else about products in general, which claims
+    nothing of any one, else about the factory. One without a subject carries on that of the clause before.
+    """
+    mart = checkpoint(project(mart, *PRODUCT_MONTH, "product_name", "total_cost", "budget_cost"))
+    cut = f"posexplode(split(text, {literal(CLAUSE_END)})) AS (clause_no, text)"
+    clauses = extend(project(sentences, "* EXCEPT (text)", cut), clause="struct(doc_id, sentence_no, clause_no)")
+    clauses = checkpoint(extend(clauses, prose=without_markers("text")))
+    whole = f"'{WHOLE_FACTORY}'"
+    quoted = extract_claims(clauses, ["clause", "target_month"])
+    kinds = [(f"product_code != {whole}", _PRODUCT), ("endswith(figure, '_count')", _ANY_PRODUCTS)]
+    mentions = stack(
+        extend(quoted, subject="product_code", kind=case(kinds, _FACTORY)),
+        extend(_named_products(clauses, mart), kind=str(_PRODUCT)),
+        project(clauses.where(matches("prose", OPEN_SUBJECT)), "clause", kind=str(_ANY_PRODUCTS)),
+        project(
+            clauses.where(matches("prose", FACTORY_SUBJECT)),
+            "clause",
+            "target_month",
+            factory_code="factory",
+            product_code=whole,
+            subject=whole,
+            kind=str(_FACTORY),
+        ),
+    )
+    factories = summarize(mart, FACTORY_MONTH, total_cost="sum(total_cost)", budget_cost="sum(budget_cost)")
+    products = mart.where(f"product_code != {whole}")
+    statuses = with_budget_variance(stack(products, extend(factories, product_code=whole)))
+    # Products that share a name are one subject, which is over budget if any of them is.
+    subjects = summarize(
+        mentions.join(statuses, PRODUCT_MONTH, "left"),
+        ["clause", "kind", "subject"],
+        within=f"kind != {_ANY_PRODUCTS} AND every(cost_budget_status != '{OVER_BUDGET}')",
+    )
+    about = summarize(subjects, ["clause"], about="max(struct(kind, within))")
+    carried = f"last(about, true) {over(_SENTENCE, 'clause_no')}"
+    return extend(clauses.join(about, "clause", "left"), subject=carried).where(
+        f"subject.within AND {matches('prose', OVERRUN)}"
+    )
+
+
+def _named_products(clauses: DataFrame, mart: DataFrame) -> DataFrame:
+    """The products of its factory that each clause calls by name, by code, or by the number that ends the name."""
+    spellings = f"array_distinct(array(product_name, product_code, {find('product_name', '[A-Z]+[0-9]+$')}))"
+    names = project(mart, *PRODUCT_MONTH, term=f"explode({spellings})")
+    found = with_occurrences(clauses, "clause", "prose", names.select("term").distinct())
+    ends = "o.position + length(o.term)"
+    inside = f"exists(occurrences, p -> p != o AND p.position <= o.position AND p.position + length(p.term) >= {ends})"
+    runs_on = matches(f"substr(' ' || prose, o.position, 1) || substr(prose, {ends}, 1)", "[A-Za-z0-9]")
+    whole_words = f"explode(filter(occurrences, o -> NOT ({inside} OR {runs_on})).term)"
+    used = project(found, "clause", "target_month", factory_code="factory", term=whole_words)
+    return used.join(names, [*FACTORY_MONTH, "term"]).withColumnRenamed("term", "subject")
 
 
 def spot_sample(documents: DataFrame, seed: int, share: Decimal = Decimal("0.05")) -> DataFrame:

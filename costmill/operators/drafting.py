@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from costmill.frames import extend, first_rows, project, stack
 from costmill.functions.decimals import signed_text
 from costmill.functions.markers import BARE_NUMBER, marker, without_labels
-from costmill.functions.sql import case, literal, matches, once
+from costmill.functions.sql import case, literal, matches, once, record
 from costmill.model import FACTORY_MONTH, NO_BUDGET, OVER_BUDGET, PRODUCT_MONTH
 from costmill.operators.commentary_rules import HEADINGS
 from costmill.operators.reports import SIGNED_FIGURES, WHOLE_FACTORY
+from costmill.skew import not_among
 
 _OVER = f"cost_budget_status = '{OVER_BUDGET}'"
 _UNBUDGETED = f"cost_budget_status = '{NO_BUDGET}'"
@@ -64,6 +65,18 @@ SENTENCES = {
     ],
 }
 
+CLOSING_HEADING = "【追加確認が必要なデータ】"
+NOTHING_NEEDED = "なし"
+# What the report's tables can lack for a product: when, and what to ask for.
+DATA_NEEDS = {
+    "budget": (_UNBUDGETED, "予算"),
+    "prior_year": ("prior_year_cost_man = 0", "前年同月の原価"),
+    "defect_rate": ("defect_rate_pct IS NULL", "不良率を出すための生産量と不良量"),
+    "productivity": ("productivity_vs_standard IS NULL", "生産性を出すための生産時間と標準出来高"),
+    "price_volume_split": (f"rank = 1 AND {_OVER}", "予算差異の単価と数量の内訳"),
+    "prior_year_output": ("rank = 1 AND prior_year_cost_man != 0", "前年同月の生産量"),
+}
+
 
 def write_commentary(worst: DataFrame, totals: DataFrame, alerts: DataFrame) -> DataFrame:
     """Draft a 'monthly' section per factory and month, and an 'alert' section per alert.
@@ -87,6 +100,29 @@ def write_commentary(worst: DataFrame, totals: DataFrame, alerts: DataFrame) ->
     )
 
 
+def data_needs(worst: DataFrame) -> DataFrame:
+    """One row per ``need`` of each row of the table of worst products, with a sentence that asks for the data."""
+    applying = ", ".join(
+        f"if({condition}, {record(need=literal(need), wanted=literal(wanted))}, NULL)"
+        for need, (condition, wanted) in DATA_NEEDS.items()
+    )
+    needs = project(worst, "*", f"inline(array_compact(array({applying})))")
+    names = f"{_display_name('factory', '工場')}, {_display_name('product', '製品')}"
+    request = f"format_string('%sの%sについて、%sを確認したい。', {names}, wanted)"
+    return project(needs, *PRODUCT_MONTH, "need", "product_name", "rank", request=request)
+
+
+def closing_sections(needs: DataFrame, months: DataFrame) -> DataFrame:
+    """Each ``line``, in order, of the section that asks for a month's ``data_needs`` or says that it has none."""
+    months = months.select("target_month").distinct()
+    lines = stack(
+        extend(months, line=literal(CLOSING_HEADING)),
+        extend(not_among(months, needs, ["target_month"]), factory_code="''", line=literal(NOTHING_NEEDED)),
+        extend(needs, line="'- ' || request"),
+    )
+    return lines.orderBy(*FACTORY_MONTH, "rank", "product_code", "need").select("target_month", "line")
+
+
 def _paragraph(sentences: list[dict[str, str]]) -> str:
     chosen = (
         case((condition, _filled(template)) for condition, template in wordings.items()) for wordings in sentences

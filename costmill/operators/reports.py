@@ -7,9 +7,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from costmill.frames import project, stack, summarize
+from costmill.frames import extend, project, stack, summarize
 from costmill.functions.decimals import in_man, percent, ratio, rounded_quotient, signed_text, total
-from costmill.functions.sql import literal
+from costmill.functions.sql import all_labels, first_label, literal
 from costmill.functions.text import initials
 from costmill.model import FACTORY_MONTH, NO_BUDGET, OVER_BUDGET, PRODUCT_MONTH, WORST_COUNT
 from costmill.operators.mart import MART_COLUMNS, RANK, VARIANCE
@@ -21,6 +21,8 @@ WHOLE_FACTORY = "*"
 NO_BUDGET_TEXT = "予算なし"
 # Month, factory, product, variance and its rate.
 ALERT_MESSAGE = "【原価アラート】%s %s %s 予算差異 %s円（%s）"
+# The action, then month, factory, product and the variance before and after.
+NOTICE_MESSAGE = "【原価アラート%s】%s %s %s 予算差異 %s円 → %s円"
 
 # Figures that must be quoted with their sign.
 SIGNED_FIGURES = ("variance_man", "variance_pct", "cost_yoy_man", "cost_yoy_pct")
@@ -43,6 +45,15 @@ class Thresholds:
     min_amount: Decimal = Decimal(300_000)
     min_rate: Decimal = Decimal("0.10")
 
+    @property
+    def tests(self) -> dict[str, str]:
+        """What a mart row must pass. The rate is not divided out, so a row exactly on it counts, as does no budget."""
+        return {
+            "amount": f"{VARIANCE} >= {self.min_amount}BD",
+            "rank": f"{RANK} <= {self.worst:d}",
+            "rate": f"({VARIANCE} - budget_cost * {self.min_rate}BD) * int(sign(budget_cost)) >= 0",
+        }
+
 
 def product_figures() -> dict[str, str]:
     """The figures of a mart row in display units, each rounded once from exact values."""
@@ -124,17 +135,38 @@ def facts(mart: DataFrame) -> DataFrame:
 
 def alerts(mart: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Mart rows among their factory's worst that pass the thresholds, each with a message."""
-    # The rate is tested without dividing, so that a row exactly on the threshold counts, as does one without budget.
-    passing = mart.where(
-        f"""{RANK} <= {thresholds.worst:d} AND {VARIANCE} >= {thresholds.min_amount}BD
-            AND ({VARIANCE} - budget_cost * {thresholds.min_rate}BD) * int(sign(budget_cost)) >= 0"""
-    )
+    passing = mart.where(" AND ".join(thresholds.tests.values()))
     message = f"""format_string({literal(ALERT_MESSAGE)}, date_format(target_month, 'yyyy-MM'), factory_name,
                                 product_name, {signed_text(VARIANCE)}, {_variance_rate_text()})"""
     names = ["factory_name", "product_code", "product_name", "cost_budget_status"]
     return project(passing, *FACTORY_MONTH, *names, RANK, VARIANCE, "cost_budget_variance_rate", message=message)
 
 
+def alert_notices(raised: DataFrame, mart: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The ``raised`` alerts that the mart no longer supports: 'withdrawn', or 'corrected' if only the amount is off.
+
+    ``reasons`` lists the tests that the row now fails; a row that has left the mart fails them all.
+    """
+    figures = {"variance_amount": VARIANCE, "variance_rate": "cost_budget_variance_rate", "rank": RANK}
+    earlier = {f"old_{name}": source for name, source in figures.items()}
+    both = project(raised, *PRODUCT_MONTH, "factory_name", "product_name", **earlier).join(
+        mart.select(*PRODUCT_MONTH, "budget_cost", *figures.values()), PRODUCT_MONTH, "left"
+    )
+    both = extend(
+        both,
+        reasons=all_labels({name: f"({test}) IS NOT TRUE" for name, test in thresholds.tests.items()}),
+        **{f"new_{name}": source for name, source in figures.items()},
+    )
+    action = first_label({"withdrawn": "size(reasons) > 0", "corrected": "old_variance_amount != new_variance_amount"})
+    message = f"""format_string({literal(NOTICE_MESSAGE)}, if(action = 'withdrawn', '取り下げ', '訂正') || ' ' || action,
+                                date_format(target_month, 'yyyy-MM'), factory_name, product_name,
+                                {signed_text("old_variance_amount")},
+                                {signed_text("coalesce(new_variance_amount, 0)")})"""
+    versions = (f"{age}_{name}" for name in figures for age in ("old", "new"))
+    outdated = extend(both, action=action).where("action IS NOT NULL")
+    return project(outdated, *PRODUCT_MONTH, "action", "reasons", *versions, message=message)
+
+
 def export_rows(worst_rows: DataFrame, sums: DataFrame, customers: DataFrame) -> DataFrame:
     """Mart rows as they may leave the company: with their factory's variance, and staff by initials only."""
     added = {"factory_variance_amount": VARIANCE, "factory_variance_rate": ratio(VARIANCE, "budget_cost")}

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costmill.jobs.reporting import publish_reports
 from costmill.jobs.verification import verify
 from costmill.operators import claims, commentary_rules, drafting, mart, reports
 from costmill.operators.allocation import product_costs
@@ -29,7 +30,7 @@ def read_commentary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commentary, filed as Markdown files and read back with the month that each name states."""
     folder = scratch_folder(spark, "commentary")
     write_documents(read_texts(spark, data_dir, "report_comments"), folder)
-    return read_documents(spark, folder).drop("path")
+    return read_documents(spark, folder).drop("path", "written_at")
 
 
 def verify_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,17 @@ def verify_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify(Warehouse.scratch(spark), *run_together(spark, inputs)).results
 
 
+def publish_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's report: factory totals, worst products and the newest commentary that passes every check."""
+
+    def documents() -> DataFrame:
+        times = read_table(spark, data_dir, "report_comments").select("doc_id", "written_at")
+        return checkpoint(read_commentary_files(spark, data_dir).join(times, "doc_id"))
+
+    inputs = [lambda: checkpoint(mart.variance_mart(*read_books(spark, data_dir))), documents]
+    return publish_reports(Warehouse.scratch(spark), *run_together(spark, inputs))
+
+
 def extract_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every annotated number, with the factory, product and figure that it claims to quote."""
     return claims.extract_claims(_documents(spark, data_dir))
@@ -84,8 +96,7 @@ def check_commentary_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_commentary_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences that claim a false overrun, state a guess as fact or derive new quantities."""
-    statuses = mart.with_budget_variance(product_costs(read_history(spark, data_dir)))
-    return commentary_rules.review_wording(_documents(spark, data_dir), statuses)
+    return commentary_rules.review_wording(_documents(spark, data_dir), mart.cost_view(*read_books(spark, data_dir)))
 
 
 def commentary_spot_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,8 @@ from costmill.jobs import reporting
 from costmill.model import WORST_COUNT
 from costmill.operators import mart, reports
 from costmill.operators.allocation import product_costs
-from costmill.plans.defaults import LAST_CLOSED_MONTH
+from costmill.plans.defaults import LAST_CLOSED_MONTH, LAST_PUBLISHED
+from costmill.session import run_together
 from costmill.sources.scratch import scratch_folder
 from costmill.sources.tables import read_books
 from costmill.sources.warehouse import Warehouse
@@ -30,6 +31,12 @@ def report_factory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.publish_factory_totals(Warehouse.scratch(spark), rows)
 
 
+def report_data_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data that each month's report lacks, written as the closing section of its commentary."""
+    rows = mart.variance_mart(*read_books(spark, data_dir), worst=WORST_COUNT)
+    return reporting.write_data_needs(rows, scratch_folder(spark, "closing"))
+
+
 def report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure that commentary may quote, as one long lookup table."""
     return reports.facts(mart.mart_figures(*read_books(spark, data_dir)))
@@ -47,6 +54,19 @@ def threshold_alerts(
     return reporting.raise_alerts(Warehouse.scratch(spark), rows, months, thresholds, dry_run)
 
 
+def withdraw_alerts(
+    spark: SparkSession, data_dir: str, raised_as_of: datetime = LAST_PUBLISHED, dry_run: bool = False
+) -> DataFrame:
+    """Notices for the alerts that were raised at ``raised_as_of`` and that late rows have undone or changed."""
+    (history, masters), warehouse = read_books(spark, data_dir), Warehouse.scratch(spark)
+    earlier = mart.variance_mart(history.loaded_before(raised_as_of), masters, worst=WORST_COUNT)
+    steps = [
+        lambda: mart.with_variance_rank(mart.with_budget_variance(product_costs(history))),
+        lambda: reporting.raise_alerts(warehouse, earlier),
+    ]
+    return reporting.withdraw_alerts(warehouse, run_together(spark, steps)[0], dry_run=dry_run)
+
+
 def report_export_pack(spark: SparkSession, data_dir: str, month: date = LAST_CLOSED_MONTH) -> DataFrame:
     """Export one month's worst rows and factory totals without personal names; returns the worst rows."""
     history, masters = read_books(spark, data_dir)

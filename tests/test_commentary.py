@@ -5,8 +5,9 @@ import re
 from collections import Counter
 from decimal import Decimal
 
-from costmill.frames import project
+from costmill.frames import project, stack, update
 from costmill.functions.markers import BARE_NUMBER, MARKER, NOT_QUANTITIES
+from costmill.jobs.reporting import publish_reports
 from costmill.jobs.verification import verify
 from costmill.operators import claims, commentary_rules
 from costmill.operators.mart import variance_mart
@@ -135,6 +136,21 @@ def test_wording_rules(spark, worked_mart):
         "Cは[[1|F1|C|rank]]位で予算を上回った。": "false_overrun",
         "Aは[[+7.5|F1|A|variance_man]]万円の超過。": None,
         "Bは[[-2.5|F1|B|variance_man]]万円で超過していない。": None,
+        "Aは[[+7.5|F1|A|variance_man]]万円の超過で、Bも[[-2.5|F1|B|variance_man]]万円の超過。": "false_overrun",
+        "Betaは予算を超過した。": "false_overrun",
+        "Alpha、Betaは超過している。": "false_overrun",
+        "Betaは[[-2.5|F1|B|variance_man]]万円で、超過している。": "false_overrun",
+        "Bは[[-2.5|F1|B|variance_man]]万円で予算内だが、工場は[[+17.3|F1|*|variance_man]]万円の超過。": None,
+        "Betaは予算内だが工場全体は超過。": None,
+        "Betaは予算内でAlphaは超過。": None,
+        "Betaは予算内、一部の製品は超過。": None,
+        "Betamaxは超過。": None,
+        "値上げにより原価が増えた。": "guess_as_fact",
+        "段取りが多かったため、生産性が低下した。": "guess_as_fact",
+        "値上げにより原価が増えた可能性がある。": None,
+        "不良を減らすため、金型を点検する。": None,
+        "合計5万円になる。": "derived_quantity",
+        "合計は[[127.3|F1|*|total_cost_man]]万円。": None,
         "原因は値上げに違いない。": "guess_as_fact",
         "主因は段取りである。": "guess_as_fact",
         "原因は値上げの可能性がある。": None,
@@ -146,6 +162,39 @@ def test_wording_rules(spark, worked_mart):
     assert tuples(found, "sentence_no", "rule") == [(n, rule) for n, rule in enumerate(sentences.values(), 1) if rule]
 
 
+def test_a_factory_within_budget_is_no_overrun(spark, worked_mart):
+    text = "■ East（300007）\n工場全体は超過。\n■ West（300008）\n工場全体は超過。"
+    mart = update(worked_mart, factory_code="'300007'")
+    found = commentary_rules.review_wording(documents(spark, comment(1, text, "2025-09.md")), mart)
+    assert tuples(found, "sentence_no", "rule") == [(2, "false_overrun")]
+
+
+def test_the_newest_fit_draft_is_published(spark, warehouse, worked_mart):
+    def draft(rank: int, headings=commentary_rules.HEADINGS) -> str:
+        return "\r\n".join(["■ East（300007）", *headings]) + f"[[{rank}|300007|A|rank]]位\r\n\r\n"
+
+    files = [
+        comment(1, draft(2), day=1),
+        comment(2, f"前書き\n{draft(2)}■ 付録", day=2),
+        comment(3, draft(3), day=3),
+        comment(4, draft(2, ["【要因】"]), day=4),
+        comment(5, draft(9), "2025-09.md"),
+    ]
+    mart = stack(update(worked_mart, factory_code="'300007'"), worked_mart.where("product_code = 'B'"))
+    published = publish_reports(warehouse, mart, documents(spark, *files))
+    assert [row[3:] for row in tuples(published.drop("variance_pct"))] == [
+        (-20, ["A", "D"], 1, "held", None, None),
+        (Decimal("17.3"), ["C", "A", "B"], 4, "published", 2, "■ East（300007）\n【主要差異】\n【要因】\n【コメント】\n【次月アクション】2位"),
+        (Decimal("-2.5"), ["B"], 0, "missing", None, None),
+    ]
+    assert tuples(warehouse.table("unfit_drafts").read(), "doc_id", "reasons") == [
+        (2, ["bad_headings", "no_factory"]),
+        (3, ["wrong_numbers"]),
+        (4, ["bad_headings"]),
+        (5, ["wrong_numbers"]),
+    ]
+
+
 def test_drafts_pass_every_check(spark, warehouse, data_dir):
     mart = checkpoint(variance_mart(*read_books(spark, data_dir)))
     drafts = checkpoint(project(write_commentary(spark, data_dir), "*", doc_id="monotonically_increasing_id()"))

@@ -1,15 +1,21 @@
 """The mart, its reports and its refresh, on the worked example."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from costmill.jobs import publishing, reporting
 from costmill.operators import reports
-from costmill.operators.mart import RANK, VARIANCE, variance_mart
+from costmill.operators.allocation import product_costs
+from costmill.operators.mart import RANK, VARIANCE, cost_view, in_months, variance_mart
+from costmill.operators.restatement import costs_in_months
+from costmill.sources.scratch import checkpoint
+from costmill.sources.tables import read_books
 from tests.comparison import assert_same
-from tests.rows import LATE, history, month, posting, run, tuples
+from tests.rows import LATE, budget, history, month, number, posting, run, table, tuples
 from tests.worked_example import BUDGETS, POSTINGS, RUNS, books
 
 SEPTEMBER = month("2026-09")
@@ -78,3 +84,70 @@ def test_a_refresh_rewrites_only_the_months_that_late_rows_reach(spark, warehous
 
     assert publishing.refresh_mart(warehouse, everything, everything.loaded_since(cutoff), masters).isEmpty()
     assert_same(table.read(), variance_mart(everything, masters))
+
+
+def test_alerts_are_withdrawn_or_corrected_once_and_not_on_a_dry_run(spark, warehouse, worked_mart):
+    low, outbox = reports.Thresholds(1, Decimal(75_000), Decimal("0.09")), warehouse.table("alert_outbox")
+    reporting.raise_alerts(warehouse, worked_mart, None, reports.Thresholds(2, low.min_amount, low.min_rate))
+    postings = [*POSTINGS, posting("2026-10", "material", "0.01", "L5")]
+    late = history(spark, RUNS, postings, [*BUDGETS, budget("2026-09", 40_000)])
+    restated = checkpoint(variance_mart(late, books(spark)[1]))
+
+    notices = reporting.withdraw_alerts(warehouse, restated, None, low, dry_run=True)
+    assert tuples(notices, "product_code", "action", "reasons", "old_variance_amount", "new_variance_amount") == [
+        ("A", "withdrawn", ["amount", "rank", "rate"], 75_000, 45_000),
+        ("C", "corrected", [], 122_500, Decimal("122500.01")),
+    ]
+    assert outbox.latest().version == 1 and not warehouse.table("alert_notices").exists()
+    for _ in range(2):
+        reporting.withdraw_alerts(warehouse, restated, None, low)
+    assert_same(warehouse.table("alert_notices").read(), notices)
+    assert tuples(outbox.read(), VARIANCE, "state") == [(75_000, "withdrawn"), (122_500, "corrected")]
+
+
+def test_master_changes_reach_both_layers(spark, warehouse):
+    given, masters = books(spark)
+    publishing.publish_layers(warehouse, product_costs(given), given.budgets, masters)
+    products = [("A", "Alpha", "C2", number(10)), ("B", "Beta", "C1", number(20)), ("D", "Delta", None, number(0))]
+    masters = masters._replace(products=table(spark, "product_master", products))
+    for name, rows in zip(("factory_master", "product_master", "customer_master"), masters):
+        warehouse.table(name).overwrite(rows)
+    customer = ["customer_code", "customer_name"]
+    assert [row[2:] for row in tuples(publishing.apply_masters(warehouse, given.budgets))] == [
+        ("A", customer, "East", "Alpha", "C1", "C2", "C2", 0, 1, 500_000),
+        ("A", [*customer, "customer_sales_budget"], "East", "Alpha", "C1", "C2", "C2", 0, 1, 900_000),
+        ("B", ["productivity_vs_standard_rate"], "East", "Beta", "C1", "C1", "Client", 1_500_000, 1, 250_000),
+    ]
+    assert_same(warehouse.table("cost_view").read(), cost_view(given, masters))
+    assert_same(warehouse.table("variance_mart").read(), variance_mart(given, masters))
+
+
+def test_the_closing_section_asks_for_what_the_report_lacks(spark, worked_mart, tmp_path):
+    complete = worked_mart.where("total_cost = 900000").withColumn("target_month", F.lit(month("2026-10")))
+    needs = reporting.write_data_needs(worked_mart.where(in_months([SEPTEMBER])).union(complete), str(tmp_path / "out"))
+    assert tuples(needs, "rank", "product_code", "need") == [
+        *((1, "C", need) for need in ("budget", "defect_rate", "prior_year", "productivity")),
+        (3, "B", "prior_year"),
+    ]
+    september, october = (
+        "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*"))).splitlines()
+        for folder in sorted((tmp_path / "out").glob("target_month=*"))
+    )
+    assert october == ["【追加確認が必要なデータ】", "なし"]
+    assert september[0] == october[0] and len(september) == 6
+    assert september[-1] == "- EastのBetaについて、前年同月の原価を確認したい。"
+
+
+def final_plan(rows) -> str:
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_the_view_scans_the_runs_twice_and_a_month_shuffles_only_its_lots(spark, data_dir):
+    given, masters = read_books(spark, data_dir)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*(?:hours|qty_kg)", final_plan(cost_view(given, masters)))) == 2
+
+    # The lots filter the postings, the month's own runs, and the runs of all months.
+    one_month = costs_in_months(given, in_months([SEPTEMBER]))
+    assert len(re.findall(r"BroadcastHashJoin \[lot_id[^\n]*LeftSemi", final_plan(one_month))) == 3
+    assert_same(one_month, product_costs(given).where(in_months([SEPTEMBER])))

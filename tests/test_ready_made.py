@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from costmill.model import FACTORY_MONTH, PRODUCT_MONTH
 from costmill.plans import ready_made
 from costmill.plans.sql import sql_files, statement
 from tests.comparison import assert_same, run_sql
@@ -13,13 +14,22 @@ QUERIES = ready_made()
 # Queries that SQL cannot state and whose logic other modules test on hand-built rows, with their keys.
 KEYS = {
     "commentary_spot_sample": ["doc_id"],
+    "compare_interpreter_versions": ["interpreter", "element"],
     "correct_commentary": ["doc_id"],
+    "import_other_masters": ["feed", "code"],
     "learn_question_conditions": ["case_id"],
     "learn_unsupported_questions": ["case_id"],
     "mask_personal_names": ["log_id"],
+    "propagate_master_changes": PRODUCT_MONTH,
+    "propose_metric_synonyms": ["term", "metric"],
+    "publish_monthly_reports": FACTORY_MONTH,
     "questions_to_conditions": ["log_id"],
+    "report_data_needs": [*PRODUCT_MONTH, "need"],
     "review_commentary_wording": ["doc_id", "sentence_no", "rule"],
+    "search_result_notices": ["log_id"],
     "unsupported_question_topics": ["reason", "topic"],
+    "update_aliases_after_import": ["dim", "name"],
+    "withdraw_alerts": PRODUCT_MONTH,
 }
 
 

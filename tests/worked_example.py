@@ -1,19 +1,18 @@
 """One factory over two Septembers, small enough to work out by hand.
 
 Product A's material is posted a month early, D is discontinued, C yields nothing and runs on a
-machine without a budget, and machine MZ has a budget but stands idle.
+machine without a budget, and machine MZ has a budget but stands idle. A and B are sold to one customer.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from costmill.model import History, Masters
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES
-from tests.rows import arrow_table, budget, history, masters, number, posting, run
+from tests.rows import budget, history, masters, number, posting, run, sale, write_table
 
 RUNS = [
     run("2025-09", "A", 10, 100, "L1"),
@@ -32,7 +31,13 @@ POSTINGS = [
     posting("2026-09", "power", 300_000),
     posting("2026-09", "rent", 200_000),
 ]
-BUDGETS = [budget("2025-09", 1_000_000), budget("2026-09", 1_100_000), budget("2026-09", 300_000, machine="MZ")]
+BUDGETS = [
+    budget("2025-09", 1_000_000),
+    budget("2026-09", 1_100_000),
+    budget("2026-09", 300_000, machine="MZ"),
+    budget("2026-09", 1_500_000, machine=None, factory=None, customer="C1"),
+]
+SALES = [sale("2026-09", "A", 1_100_000), sale("2026-09", "A", -100_000), sale("2026-09", "B", 200_000)]
 FACTORIES = [("F1", "East")]
 PRODUCTS = [("A", "Alpha", "C1", number(10)), ("B", "Beta", "C1", number(25)), ("D", "Delta", None, None)]
 # The member of staff is made up for the tests.
@@ -40,12 +45,13 @@ CUSTOMERS = [("C1", "Client", "Tesuto Taro")]
 
 
 def books(spark: SparkSession) -> tuple[History, Masters]:
-    return history(spark, RUNS, POSTINGS, BUDGETS), masters(spark, FACTORIES, PRODUCTS, CUSTOMERS)
+    return history(spark, RUNS, POSTINGS, BUDGETS, SALES), masters(spark, FACTORIES, PRODUCTS, CUSTOMERS)
 
 
 def write_tables(folder: Path) -> list[str]:
     """Write the example as input tables and return their names."""
-    tables = dict(zip([*HISTORY_MONTHS, *MASTER_TABLES], (RUNS, POSTINGS, BUDGETS, [], FACTORIES, PRODUCTS, CUSTOMERS)))
+    contents = RUNS, POSTINGS, BUDGETS, SALES, FACTORIES, PRODUCTS, CUSTOMERS
+    tables = dict(zip([*HISTORY_MONTHS, *MASTER_TABLES], contents))
     for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        write_table(folder, name, rows)
     return list(tables)
