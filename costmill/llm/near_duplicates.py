@@ -155,7 +155,8 @@ def _prefix_filter_pairs(documents: DataFrame, likeness: Likeness) -> DataFrame:
         lists = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
         return {"doc_id": batch["doc_id"], "component": batch["component"], "size": np.diff(bounds), "shingles": lists}
 
-    sets = store(map_texts(documents, list_shingles, "doc_id bigint, component bigint, size bigint, shingles array<bigint>"))
+    schema = "doc_id bigint, component bigint, size bigint, shingles array<bigint>"
+    sets = store(map_texts(documents, list_shingles, schema))
     entries = project(sets, "doc_id", "component", "size", shingle="explode(shingles)")
     spread = summarize(entries, ["shingle"], holders="count(*)", spans="min(component) < max(component)")
     entries = lookup(entries, spread.where("spans"), ["shingle"], "inner")

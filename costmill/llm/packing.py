@@ -42,7 +42,7 @@ class Search:
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Encode each text, append ``end_id``, and cut what exceeds ``capacity`` into pieces, of which the first is the rest.
+    """Encode each text, append ``end_id``, and cut it into pieces of ``capacity``; the first has what is left over.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length`` and the ``ids`` as little-endian
     32-bit numbers. A null or empty text is the end token alone. Every row is cut, even if it has no id or is

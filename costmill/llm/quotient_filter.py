@@ -38,7 +38,7 @@ class QuotientFilter:
 
     @classmethod
     def merge(cls, filters: Sequence[QuotientFilter]) -> QuotientFilter:
-        """The filter of all their fingerprints, with counts added. It grows by moving remainder bits to the quotient."""
+        """The filter of all their fingerprints, counts added. It grows by moving remainder bits to the quotient."""
         fingerprints, counts = map(np.concatenate, zip(*(each.entries() for each in filters)))
         # A stable sort finds the sorted runs that it is given, and merges them.
         order = np.argsort(fingerprints, kind="stable")

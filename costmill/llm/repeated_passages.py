@@ -65,7 +65,8 @@ def remove_repeated_passages(
     )
     # A passage in a third of all documents makes its shard hot. Such a shard has many blocks, each with all passages.
     block = "explode(if(is_passage, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id, start), blocks))))"
-    located = map_groups(extend(excerpts, block=block), ["shard", "block"], _locate, "doc_id bigint, start int, end int")
+    excerpts = extend(excerpts, block=block)
+    located = map_groups(excerpts, ["shard", "block"], _locate, "doc_id bigint, start int, end int")
 
     matches = summarize(located, ["doc_id"], matches="collect_list(array(start, end))")
     return map_texts(

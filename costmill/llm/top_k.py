@@ -87,7 +87,8 @@ def top_inner_products(
     hits = map_groups(
         tiles, ["bucket", "block", "query_block"], search_tile, "query_id bigint, vec_id bigint, score bigint"
     )
-    return project(first_rows(hits, ["query_id"], "score DESC, vec_id", k), "query_id", "position AS rank", "vec_id", "score")
+    best = first_rows(hits, ["query_id"], "score DESC, vec_id", k)
+    return project(best, "query_id", "position AS rank", "vec_id", "score")
 
 
 @dataclass(frozen=True)

@@ -53,8 +53,8 @@ def fit_toxicity(
     drawn = extend(labelled, draw="xxhash64(doc_id)").orderBy("draw").limit(max_examples)
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        found = term_sets(batch["text"])
-        return {"terms": to_binary(found.terms, found.bounds), **{name: batch[name] for name in ("draw", "fold", "marks")}}
+        found, kept = term_sets(batch["text"]), {name: batch[name] for name in ("draw", "fold", "marks")}
+        return {"terms": to_binary(found.terms, found.bounds), **kept}
 
     examples = extend(texts.join(F.broadcast(drawn), "doc_id"), fold=f"pmod(hash(text), {folds:d})")
     examples = store(map_texts(examples, describe, "draw bigint, fold int, marks array<int>, terms binary"))

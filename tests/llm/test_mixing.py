@@ -32,7 +32,8 @@ def test_budgets(spark, tokens, epochs, expected):
 
 def test_no_token_is_lost_to_rounding(spark):
     supply = {(name,): 10**15 for name in ("a", "b", None)}
-    assert sorted(budgets(spark, supply, Recipe([Level("source")], tokens=10**14))) == [10**14 // 3] * 2 + [10**14 // 3 + 1]
+    shares = budgets(spark, supply, Recipe([Level("source")], tokens=10**14))
+    assert sorted(shares) == [10**14 // 3] * 2 + [10**14 // 3 + 1]
 
 
 def corpus(spark):

@@ -62,7 +62,8 @@ def test_packing_comes_close_to_the_volume(spark, tables, tokens):
 
 
 @pytest.mark.parametrize(
-    "query, verdict, label", [(queries.quality_scores, "predicted", "quality"), (queries.toxicity_scores, "toxic", "toxic")]
+    "query, verdict, label",
+    [(queries.quality_scores, "predicted", "quality"), (queries.toxicity_scores, "toxic", "toxic")],
 )
 def test_held_out_accuracy_in_each_class(spark, data_root, query, verdict, label):
     labels = pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pandas().set_index("doc_id")[label]

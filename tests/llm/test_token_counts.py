@@ -36,7 +36,8 @@ def test_encoders_equal_the_tokenizer_on_whole_texts(name, monkeypatch):
 def test_the_rule_decides_where_a_crossing_token_counts(spark, rule, counts):
     rows = spark.createDataFrame([(1, "Hello w", "orld")], "doc_id int, title string, text string")
     found = count_field_tokens(rows, ["title", "text"], tokenizer_path(), separator="", rule=rule).collect()
-    assert [(row.field, row.tokens, row.document_tokens) for row in found] == list(zip(["title", "text"], counts, [2, 2]))
+    assert [(row.field, row.tokens) for row in found] == list(zip(["title", "text"], counts))
+    assert {row.document_tokens for row in found} == {2}
     assert sum(row.crossing_tokens for row in found) == 1
 
 
