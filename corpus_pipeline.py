@@ -6,6 +6,8 @@ Each stage takes the documents that the one before it kept. Its result is writte
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from costmill.llm.near_duplicates import drop_near_duplicates
 from costmill.llm.quality import fit_quality, keep_good_documents
 from costmill.llm.queries import MIX, QUALITY_THRESHOLD, packing_manifest, tokenizer_path, training_labels
 from costmill.llm.tokenizing import token_count
+from costmill.session import build_session
 
 # One epoch, so that the mix brings back none of the repeats that the stages before it removed.
 RECIPE = Recipe(MIX, fraction=0.8, max_epochs=1)
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    arguments = argparse.ArgumentParser(description=__doc__)
+    arguments.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    arguments.add_argument("out", help="a new folder for the result")
+    given = arguments.parse_args()
+    run(build_session(), given.data).write.parquet(given.out)

@@ -1,8 +1,9 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, mixing, packing and sharding.
 
 Operators take DataFrames with a long ``doc_id`` and a ``text``. They select the columns that they
-need before they add any, so other columns never clash with theirs. Results that are read more
-than once go to Parquet under ``spark.checkpoint.dir``, where they outlive any executor.
+need before they add any, so other columns never clash with theirs. They may read their input more
+than once, so it should be a stored table. Their own intermediate results go to Parquet under
+``spark.checkpoint.dir``, where they outlive any executor.
 
 The rest of the library does not depend on this package.
 """

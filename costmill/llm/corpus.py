@@ -56,7 +56,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
     whole = rows.select(key, F.struct("*").alias("row"))
-    return summarize(whole, [key], row="max_by(row, to_json(row))").select("row.*")
+    return store(summarize(whole, [key], row="max_by(row, to_json(row))").select("row.*"))
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
