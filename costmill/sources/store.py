@@ -22,6 +22,8 @@ from costmill.frames import extend, project, stack
 from costmill.skew import not_among
 from costmill.sources.files import Folder
 
+MAX_ADDITIONS = 64
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -131,10 +133,16 @@ class StoredTable:
         commit = self.latest()
         self._write(rows, commit, commit.folders, None)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Iterable | None = None) -> None:
-        """Add the rows whose ``keys`` are not stored yet, looking only in ``partitions`` if given."""
+    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence | None = None) -> None:
+        """Add the rows whose ``keys`` are not stored yet, looking only in ``partitions`` if given.
+
+        Once additions have scattered those over many folders, they are rewritten together with the new rows.
+        """
         if self.exists():
-            rows = project(not_among(rows, self.read(partitions), keys), *rows.columns)
+            stored = self.read(partitions)
+            rows = project(not_among(rows, stored, keys), *rows.columns)
+            if len({name.split("/")[0] for name in _holding(self.latest(), partitions)}) >= MAX_ADDITIONS:
+                return self.overwrite(stack(rows, stored), partitions)
         self.append(rows)
 
     def superseded(self) -> list[str]:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from costmill.jobs.searches import merge_log_aliases
+from costmill.jobs.searches import merge_log_aliases, resolve_requests, score_interpreters
 from costmill.operators import dictionary, graph, similarity
 from costmill.operators.names import Directory, with_official_name
 from costmill.plans.names.queries import approx_nearest_names
@@ -169,3 +169,19 @@ def test_synonyms_are_proposed_from_switched_metrics(spark):
         ("old", budget, 1, 1, 2, [cost], "review"),
         ("old", cost, 1, 1, 2, [cost], "known"),
     ]
+
+
+def test_candidates_and_missed_cases_are_stored_for_review(spark, warehouse):
+    factories = [("1", "East"), ("2", "West"), ("3", "North")]
+    directory = Directory(masters(spark, factories), table(spark, "search_terms", []))
+    heard = {"metric": "total_cost", "filters": [{"dim": "factory", "text": "Eas"}]}
+    log = table(spark, "search_log", [record(1, "interpret", heard), record(2, "interpret", {"metric": "total_cost"})])
+    resolved = resolve_requests(warehouse, log, directory)
+    assert tuples(resolved, "request_id", "status") == [(1, "needs_choice"), (2, "ok")]
+    assert tuples(warehouse.table("name_candidates").read()) == [("factory", "eas", 1, "East", 1)]
+
+    expected = {"metric": "total_cost", "period": "last_month"}
+    labels = {1: {**expected, "filters": [{"dim": "factory", "value": "East"}]}, 2: expected}
+    cases = [(10 + n, n, "", TODAY, "ok", label) for n, label in labels.items()]
+    score_interpreters(warehouse, table(spark, "question_cases", cases), log, directory)
+    assert tuples(warehouse.table("missed_cases").read()) == [(11, "unknown", ["filters", "status"])]

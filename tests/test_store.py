@@ -56,6 +56,15 @@ def test_appends_can_be_repeated(spark, tmp_path):
     assert tuples(stored.read()) == [("a", 1), ("b", 2)]
 
 
+def test_many_additions_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("costmill.sources.store.MAX_ADDITIONS", 2)
+    stored = StoredTable(spark, str(tmp_path / "t"))
+    for key in "abca":
+        stored.append_new(pairs(spark, (key, 1)), ["key"])
+        assert len(stored.latest().folders) <= 2
+    assert tuples(stored.read(), "key") == [("a",), ("b",), ("c",)]
+
+
 def test_keys_are_replaced_and_withdrawn_within_their_partitions(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "t"), Layout(bucket="ascii(key) % 2"))
     stored.overwrite(pairs(spark, ("a", 1), ("b", 1), ("c", 1), ("e", 1)))
