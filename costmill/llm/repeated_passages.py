@@ -31,6 +31,8 @@ from costmill.skew import lookup
 # Windows are far too many for a row each, so they are shuffled as packed columns of these types.
 _WINDOW = {"fingerprint": np.uint64, "doc_id": np.int64, "start": np.int32}
 _REPEAT = {"doc_id": np.int64, "start": np.int32, "source_id": np.int64, "source_start": np.int32}
+# The most buckets that a task deals to at once. With more, its rows would hold only a few windows each.
+FAN_OUT = 2**15
 
 
 def remove_repeated_passages(
@@ -78,12 +80,15 @@ def remove_repeated_passages(
 
 def _recurring_runs(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """Runs of windows, from ``start`` to before ``end``, that repeat a source or, if ``is_passage``, are repeated."""
+    splits = math.ceil(buckets / FAN_OUT)
+    buckets = math.ceil(buckets / splits)
     windows = map_texts(
         texts, partial(_fingerprint_windows, window, buckets), _packed_schema(_WINDOW), slice_bytes=4 * 2**20
     )
+    windows = _split_buckets(windows, _WINDOW, splits)
     repeats = map_groups(windows, ["bucket"], partial(_link_to_earliest, buckets), _packed_schema(_REPEAT))
     schema = "doc_id bigint, start int, end int, source_id bigint, is_passage boolean"
-    return store(map_groups(repeats, ["bucket"], _merge_into_runs, schema))
+    return store(map_groups(_split_buckets(repeats, _REPEAT, splits), ["bucket"], _merge_into_runs, schema))
 
 
 def _fingerprint_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
@@ -92,22 +97,42 @@ def _fingerprint_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Co
     hashes, counts = words.hashes(), np.maximum(words.counts - window + 1, 0)
     starts = ranges(words.bounds[:-1], counts)
     fingerprints = run_fingerprints(hashes, starts, starts + window)
-    # The bucket comes from a second hash, so the odds of a collision do not grow with the corpus.
+    # The bucket also depends on a second hash, which makes a collision that much less likely.
     totals = bounds_of(scramble(hashes).view(np.int64))
-    routes = (totals[starts + window] - totals[starts]).view(np.uint64)
+    second_hashes = (totals[starts + window] - totals[starts]).view(np.uint64)
     doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
     starts -= np.repeat(words.bounds[:-1], counts)
+    sent, fingerprints = _salt_repeats(fingerprints, doc_ids, starts)
+    return _pack(fingerprints + second_hashes[sent], buckets, _WINDOW, (fingerprints, doc_ids[sent], starts[sent]))
 
-    # A window that recurs within this slice goes out only once under its own fingerprint, so none gets hot.
-    # The slice's occurrences meet under a fingerprint salted with the place of the first.
-    later, first = _later_and_earliest(fingerprints, doc_ids, starts)
-    later, first = np.append(later, np.unique(first)), np.append(first, np.unique(first))
-    salted = scramble(fingerprints[first] + scramble(scramble(doc_ids[first]) + starts[first].view(np.uint64) + 1))
-    is_first = np.ones(len(starts), bool)
-    is_first[later[later != first]] = False
-    sent = np.append(np.flatnonzero(is_first), later)
-    columns = np.append(fingerprints[is_first], salted), doc_ids[sent], starts[sent]
-    return _pack(np.append(routes[is_first], salted), buckets, _WINDOW, columns)
+
+def _salt_repeats(fingerprints: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the windows to send on, and the fingerprints to send them under, so that none gets hot.
+
+    Of equal windows only the earliest keeps its fingerprint. It also meets the others under one salted with its place.
+    """
+    later, earliest = _later_and_earliest(fingerprints, doc_ids, starts)
+    plain, repeated = np.delete(np.arange(len(starts)), later), np.unique(earliest)
+    earliest = np.append(earliest, repeated)
+    salts = scramble(scramble(doc_ids[earliest]) + starts[earliest].astype(np.uint64) + 1)
+    return np.concatenate([plain, later, repeated]), np.append(fingerprints[plain], fingerprints[earliest] + salts)
+
+
+def _split_buckets(packed: DataFrame, layout: dict[str, type], splits: int) -> DataFrame:
+    """Cut each bucket into ``splits`` by its first column. As many tasks each take a part of its rows."""
+
+    def split(part: pa.Table) -> Columns:
+        columns = _unpack(part, layout)
+        if layout is _WINDOW:
+            sent, fingerprints = _salt_repeats(*columns)
+            columns = fingerprints, columns[1][sent], columns[2][sent]
+        dealt = _pack(scramble(columns[0]), splits, layout, columns)
+        return {**dealt, "bucket": part["bucket"][0].as_py() * splits + dealt["bucket"].astype(np.int64)}
+
+    if splits == 1:
+        return packed
+    parts = extend(packed, part=f"pmod(xxhash64(doc_id, start), {splits})")
+    return map_groups(parts, ["bucket", "part"], split, _packed_schema(layout))
 
 
 def _link_to_earliest(buckets: int, bucket: pa.Table) -> Columns:

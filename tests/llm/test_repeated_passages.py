@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from costmill.llm.repeated_passages import remove_repeated_passages
+from costmill.llm.repeated_passages import FAN_OUT, remove_repeated_passages
 from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, prose, with_unidentified_and_repeated_rows
 
 SMALL_TASKS = {"bucket_bytes": 2000, "automaton_words": 300, "stream_words": 500}
@@ -39,8 +39,9 @@ def test_overlapping_repeats_over_a_tiny_vocabulary(spark, window):
     assert cleaned(documents(spark, texts), window, **SMALL_TASKS) == brute_force(texts, window)
 
 
-@pytest.mark.parametrize("sizes", [{}, SMALL_TASKS])
-def test_a_hot_passage_and_near_copies(spark, sizes):
+@pytest.mark.parametrize("sizes, fan_out", [({}, FAN_OUT), (SMALL_TASKS, FAN_OUT), (SMALL_TASKS, 16)])
+def test_a_hot_passage_and_near_copies(spark, monkeypatch, sizes, fan_out):
+    monkeypatch.setattr("costmill.llm.repeated_passages.FAN_OUT", fan_out)
     passage, original = prose(-1, 55), prose(-2, 200)
     quoting = [" ".join(prose(1000 + n, n % 9) + passage[n % 4 :] + prose(2000 + n, n % 5)) for n in range(80)]
     texts = dict(enumerate([*(edited(original, n, n % 5) for n in range(40)), *quoting, " ".join(passage[:19])]))
