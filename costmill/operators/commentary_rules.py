@@ -23,7 +23,7 @@ HEADINGS = ("【主要差異】", "【要因】", "【コメント】", "【次
 
 # Wording that calls something an overrun, unless it is negated straight away.
 OVERRUN = (
-    "(?:超過|予算オーバー|(?:予算|枠)を(?:超え|越え|上回))"
+    "(?:超過|予算オーバー|予算[超越]え|(?:予算|枠)を(?:超え|越え|上回))"
     "(?!(?:して|って|て)?(?:で?は|も)?(?:い?な[いかく]|ありません|いません|[せら]?ず|らな))"
 )
 # Wording that leaves no doubt, wording that names a cause, and wording that marks a guess as one.

@@ -15,7 +15,7 @@ from costmill import vocabulary
 from costmill.catalog import CATALOG, MAX_GROUP_BY, MAX_RANKING
 from costmill.frames import extend, one_row, project, stack, summarize, update
 from costmill.functions.fiscal import fiscal_year, month_number
-from costmill.functions.sql import case, first_label, is_in, literal, matches, once, record
+from costmill.functions.sql import all_labels, case, first_label, is_in, literal, matches, once, record
 from costmill.functions.text import (
     KANJI_DIGITS,
     find,
@@ -174,13 +174,14 @@ def _with_choices(rows: DataFrame) -> DataFrame:
     follows = "contains(text, t.term || other.term) OR contains(text, t.term || 'の' || other.term)"
     qualifies = f"t.canonical = 'total_cost' AND exists({_tagged('metric')}, other -> {follows})"
     counts = find_all(f"array_join({find_all('rest', vocabulary.RANKING)}, ' ')", vocabulary.NUMERAL)
+    unbudgeted = substitute("text", vocabulary.AGAINST_BUDGET)
     rows = extend(
         rows,
         metrics=once(f"filter({_tagged('metric')}, t -> NOT ({qualifies}))"),
         dimensions=f"array_distinct({_tagged('dimension')}.canonical)",
         comparisons=f"array_distinct({_tagged('compare')}.canonical)",
         counts=once(f"array_distinct(transform({counts}, numeral -> coalesce({numeral_value('numeral')}, 0)))"),
-        noun=first_label(_cued(vocabulary.DIMENSION_NOUNS)),
+        nouns=all_labels(_cued({dim: f"(?:{nouns})(?!全体)" for dim, nouns in vocabulary.DIMENSION_NOUNS.items()})),
         against_budget=matches("text", vocabulary.AGAINST_BUDGET),
         **_cued(
             {
@@ -191,12 +192,15 @@ def _with_choices(rows: DataFrame) -> DataFrame:
                 "side_by_side": vocabulary.SIDE_BY_SIDE,
             }
         ),
-        change=first_label(_cued(vocabulary.BY_CHANGE)),
+        change=first_label({by: matches(unbudgeted, words) for by, words in vocabulary.BY_CHANGE.items()}),
     )
+    # Unless something is ranked, the noun beside a name only says what kind of name that is.
+    wanted = "array_union(dimensions, if(ranked, nouns, array_except(nouns, filters.dim)))"
+    twice = "array_distinct(filter(filters.dim, dim -> size(filter(filters, other -> other.dim = dim)) > 1))"
     groupings = [
-        ("size(dimensions) > 0", "if(ranked AND noun IS NOT NULL, array_union(dimensions, array(noun)), dimensions)"),
-        ("ranked OR (smallest_first OR largest_first) AND noun IS NOT NULL", "array(coalesce(noun, 'product'))"),
-        ("side_by_side AND get(filters, 0).dim = get(filters, 1).dim", "array(filters[0].dim)"),
+        (f"size({wanted}) > 0", wanted),
+        (f"(side_by_side OR ranked) AND size({twice}) > 0", twice),
+        ("ranked", "array('product')"),
     ]
     return extend(
         extend(rows, reading=once(question_terms.reading("get(metrics, 0).term", "text"))),
@@ -221,7 +225,7 @@ def _refusals() -> dict[str, str]:
         "unread_period": "period_left",
         "unread_ranking": f"""size(counts) > 1 OR smallest_first AND largest_first
             OR superlative AND NOT (smallest_first OR largest_first) AND change IS NULL
-            OR size(group_by) > size(dimensions) AND size(dimensions) > 0
+            OR ordered AND size(group_by) > greatest(size(dimensions), 1)
             OR {undirected} AND {matches("rest", vocabulary.JUDGING)}""",
         "unread_comparison": """size(comparisons) > 1 OR compare IS NULL
             AND (change IS NOT NULL OR side_by_side AND NOT against_budget AND size(group_by) = 0)""",
@@ -234,11 +238,12 @@ def _refusals() -> dict[str, str]:
 def _as_conditions(rows: DataFrame) -> DataFrame:
     own_words = {name: _made_of("word", f"{words}|{_IDLE}") for name, words in vocabulary.METRIC_WORDS.items()}
     spelt_out = case(((f"metric = '{name}'", test) for name, test in own_words.items()), _made_of("word", _IDLE))
-    verbs = find_all(substitute("rest", _ORDERING, "、"), _VERB)
+    others = find_all(substitute("rest", _ORDERING, "、"), f"{_VERB}|{vocabulary.NEGATION}|%")
+    grouped = f"word = '{vocabulary.BREAKDOWN}' AND size(group_by) > 0"
     given = "array_compact(array('period', 'group_by', nvl2(compare, 'compare', NULL)))"
     rows = extend(
         rows,
-        unread=once(f"filter(array_distinct(phrases || {verbs}), word -> NOT {spelt_out})"),
+        unread=once(f"filter(array_distinct(phrases || {others}), word -> NOT ({spelt_out} OR {grouped}))"),
         condition=f"struct(metric, period, group_by, compare, {given} AS given)",
         ordered="size(group_by) > 0 AND (ranked OR smallest_first OR largest_first)",
     )

@@ -76,6 +76,7 @@ _COMPARED = "(?:と比|比|より|と並|も添)"
 # its ``fiscal_year`` and the number ``now`` of its month. First, wordings that are put into a plainer form.
 PERIOD_SPELLINGS = (
     (r"(?<![a-z\d])(\d{4})[/-](\d\d?)(?![\d/])月?", "$1年$2月"),
+    (r"(?<![a-z\d])\d\d?(?=[〜~-]\d\d?月)", "$0月"),
     (f"(?<!一)(?:(?:昨年度|前年度|前期){_A_MONTH}|(?:[去昨前]年度?|前期){_PART_OF_YEAR})", "{fiscal_year - 1}年度"),
     (f"(?:[今本]年度|[今当]期){_A_MONTH}|(?:[今本]年度?|[今当]期){_PART_OF_YEAR}", "{fiscal_year}年度"),
     (f"(?<!一)[去昨前]年{_A_MONTH}", "{this_year - 1}年"),
@@ -125,7 +126,8 @@ PERIOD_TAKEN = "◇"
 # Words of time that are left over: another period, an open end, or a unit that searches do not have.
 UNREAD_PERIOD = (
     rf"{NUMERAL}(?:[かヶケカヵ箇]?月|年(?!前)|週)|\d日|半期|半年|[上下今当来]期|[先今当来]月|[今本来]年|[先今来]週|[昨今本]日"
-    rf"|一昨年|おととし|きのう|きょう|ことし|\dq|(?<![a-z])q[1-4](?!\d)|[去昨前]年の(?!同)|{PERIOD_TAKEN}(?:から|まで|以[降前後来])"
+    rf"|一昨年|おととし|きのう|きょう|ことし|\dq|(?<![a-z])q[1-4](?!\d)|{PERIOD_TAKEN}(?:から|まで|以[降前後来])"
+    "|(?:前年|[年月]前)の(?!同)|[去昨]年(?![とよも比同度対]|の同|から|に[比対])"
 )
 
 # Questions that no search can answer, by the reason given for refusing them.
@@ -140,33 +142,46 @@ SUGGESTIONS = {"cause_analysis": ("breakdown", "compare"), "forecast": ("trend",
 # Words that ask for a ranking, with the number of rows if they give one. A superlative alone asks for one row.
 SUPERLATIVE = "[一1]番|いちばん|最も|最[高大多低小少安]"
 RANKING = (
-    rf"(?:上位|下位|(?<![ァ-ヶーa-z])(?:トップ|ワースト|ベスト|ランキング|top)(?![ァ-ヶーa-z])) ?(?:{NUMERAL}[位件]?)?"
+    rf"(?:上位|下位|(?<![ァ-ヶーa-z])(?:トップ|ワースト|ベスト|ランキング|top)(?![ァ-ヶーa-z])) ?(?:{NUMERAL}(?![%割])[位件]?)?"
     rf"|{NUMERAL}件|(?<=\p{{IsHiragana}}){NUMERAL}(?=製品|品目|顧客|社)"
 )
-SMALLEST_FIRST = "低い|安い|少ない|小さ[いな]|下位|最[低小少安]|昇順|ベスト|良い|減っ|減少|下がっ"
-LARGEST_FIRST = "高い|多い|大き[いな]|最[高大多]|降順|ワースト|悪い"
+SMALLEST_FIRST = "(?:低|安|少な|小さ)(?:い|かっ)|小さな|下位|最[低小少安]|昇順|ベスト|良い|減っ|減少|下がっ"
+LARGEST_FIRST = "(?:高|多|大き)(?:い|かっ)|大きな|最[高大多]|降順|ワースト|悪い"
 # Words that need a metric with a bad direction.
 JUDGING = "ベスト|ワースト|良い|悪い"
 # Rankings by the change instead of the value.
-BY_CHANGE = {"rate": "伸び|増加率|増減率|減少率", "diff": "増減|増え|増加|減っ|減少|[上下]がっ"}
+BY_CHANGE = {
+    "rate": "伸び|増加率|増減率|減少率|(?:[年月期]比|yoy|mom|昨対)(?=[がの](?:[一1]番|最も)?[高低大小])",
+    "diff": "増減|増え|増加|減っ|減少|[上下]がっ|より(?=[^。]*[高低多少安大小])",
+}
 # "Compared with the budget" asks for the variance, not for a comparison of periods.
-AGAINST_BUDGET = "予算と比|予算に対し|予算比"
+AGAINST_BUDGET = "予算と比|予算に対し|予算比|予算より"
 # Comparing two names of one dimension is a breakdown by that dimension.
-SIDE_BY_SIDE = "比べ|比較"
-# Nouns that name the dimension of a ranking, as in "the top five products".
-DIMENSION_NOUNS = {"product": "製品|品目", "customer": "顧客|得意先|社", "factory": "工場|部門", "month": "月"}
+SIDE_BY_SIDE = "比べ|比較|どちら|どっち|それぞれ"
+# Nouns that ask for a grouping, as in "the top five products".
+DIMENSION_NOUNS = {
+    "product": "製品|品目",
+    "customer": "顧客|得意先|(?<![全会])社",
+    "factory": "工場|部門",
+    "month": "(?<![同じ])月",
+}
+# A word that is read only where there is a grouping.
+BREAKDOWN = "内訳"
+# Negations and exceptions, which no condition can express, where they are not written in kanji.
+NEGATION = "(?:で|では|じゃ)な[いく]|のぞ[いきく]|いがい|ほか"
 
 # Words that only spell out a metric, and that are left unread beside any other.
 METRIC_WORDS = {
-    "direct_material_cost": "材料|直接",
-    "indirect_cost": "間接|加工",
-    "cost_per_kg": "1?(?:kg|キロ)|単価|原単位",
-    "cost_budget_variance": "差額?|オーバー|超過",
-    "cost_budget_variance_rate": "率",
+    "total_cost": "実績",
+    "direct_material_cost": "実績|材料|直接",
+    "indirect_cost": "実績|間接|加工",
+    "cost_per_kg": "実績|1?(?:kg|キロ)|単価|原単位",
+    "cost_budget_variance": "実績|差額?|オーバー|超過",
+    "cost_budget_variance_rate": "率|%",
 }
 # Words that change nothing in a condition: requests, politeness and ways to say "in all". A verb is its stem.
 IDLE_WORDS = (
-    "合計|総額|金額|全体|全社|会社|実績|製造|内訳|時期|表示|一覧|確認|比較|集計|検索|数字|会議|資料|至急|グラフ|データ|トータル"
+    "合計|総額|金額|全体|全社|会社|製造|時期|表示|一覧|確認|比較|集計|検索|数字|会議|資料|至急|グラフ|データ|トータル"
     "|[教見出知願頼欲並添比当対同何順別表急載構円下]"
 )
 # Someone whom the question is from or for.

@@ -136,6 +136,13 @@ INTERPRETATIONS = {
         "limit": 5,
     },
     "原価を製品別に安い順で": {**BY_PRODUCT, "type": "breakdown", "order": {"by": "value", "dir": "asc"}},
+    "予算オーバーの製品": {**BY_PRODUCT, "type": "breakdown", "metric": "cost_budget_variance"},
+    "全社の原価、前年比が一番高かった製品": {
+        **BY_PRODUCT,
+        "compare": "prev_year",
+        "order": {"by": "rate", "dir": "desc"},
+        "limit": 1,
+    },
     # The person is made up for the test.
     "第二工場の今月の原価を山田さんへ: 製品別で": {
         "type": "breakdown",
@@ -161,6 +168,12 @@ REFUSALS = {
     "予算のワースト3製品": "unread_ranking",
     "原価が最も安定した製品": "unread_ranking",
     "原価が増えた上位3製品": "unread_comparison",
+    "工場別に原価が高い製品": "unread_ranking",
+    "第二工場より原価が高い工場": "unread_comparison",
+    "第二工場ではない工場の原価": "unread_words",
+    "原価が上位10%の製品": "unread_words",
+    "予算と実績": "unread_words",
+    "原価の内訳": "unread_words",
     "原価の平均": "unread_words",
     "予算差異の率": "unread_words",
     "第二工場を除く原価": "unread_words",
