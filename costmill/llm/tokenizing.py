@@ -18,16 +18,18 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from costmill.llm.arrays import bounds_of, from_binary, run_starts, to_binary
 from costmill.llm.tasks import text_column
+from costmill.llm.words import hash_strings
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker may spend on remembering the ids of words, and what one entry costs besides its bytes.
-_MEMORY_BYTES = 96 * 2**20
-_ENTRY_BYTES = 140
+# What a worker may spend on remembering the ids of words, and the size of the table that finds them.
+_MEMORY_BYTES = 48 * 2**20
+_SLOTS = 2**23
 # Bytes per call of the tokenizer, which keeps some hundred bytes for every token.
 _CALL_BYTES = 2**12
 # The first UTF-8 bytes of the white space beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_SPACE, _LINE_FEED, _COMMA, _FULL_STOP = b" \n,."
 
 
 class Encoder:
@@ -55,8 +57,9 @@ class Encoder:
 class ByteLevelEncoder(Encoder):
     """The same results for byte-level BPE, several times faster.
 
-    Its split pattern always starts a new piece at a space that stands before a visible character.
-    So a text's ids are those of the words cut there, and each distinct word is encoded only once.
+    Its split pattern always starts a new piece at a space or line feed that stands before a visible character,
+    after such a line feed, and between a letter and punctuation. So a text's ids are those of the words cut
+    there, and each distinct word is encoded only once.
     """
 
     def __init__(self, definition: str):
@@ -66,8 +69,8 @@ class ByteLevelEncoder(Encoder):
         added = {number: token.content for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         self._starts_word = np.arange(256) > 0x20
         self._starts_word[[*_WHITE_SPACE_LEADS, *(content.encode()[0] for content in added.values())]] = False
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_words = self._known_ids = pa.array([b""])
+        self._slots = np.zeros(_SLOTS, np.int32)
 
         # The vocabulary spells bytes as characters; these stand for 0x80 to 0xBF, which continue a character.
         continuing = set(map(chr, [*range(0x122, 0x144), *range(0xA1, 0xAD), *range(0xAE, 0xC0)]))
@@ -88,16 +91,14 @@ class ByteLevelEncoder(Encoder):
             and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
             and not (settings["normalizer"] or settings["post_processor"])
             and not any(
-                " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+                set(" \n,.") & set(token["content"]) or token["lstrip"] or token["rstrip"] or token["single_word"]
                 for token in settings["added_tokens"]
             )
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = from_binary(texts)
-        is_cut = self._cuts(data, text_bounds)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_bounds)
         words = to_binary(data, cuts).dictionary_encode()
         ids, word_bounds = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
@@ -108,36 +109,50 @@ class ByteLevelEncoder(Encoder):
         text_starts = np.repeat(begun[bounds[:-1]], np.diff(bounds))
         return begun[:-1] - self._begins_midway[ids] - text_starts, begun[1:] - text_starts, bounds
 
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_bounds] = True
+        places = np.flatnonzero(data[:-1] <= _FULL_STOP)
+        here, before = data[places], data[places - 1]
+        before_word = self._starts_word[data[places + 1]] & ~is_cut[places + 1]
+        after_letter = (before >= ord("a")) & (before <= ord("z"))
+        line_feeds = places[before_word & (here == _LINE_FEED)]
+        is_cut[places[before_word & (here == _SPACE) | after_letter & ((here == _COMMA) | (here == _FULL_STOP))]] = True
+        is_cut[line_feeds] = is_cut[line_feeds + 1] = True
+        return np.flatnonzero(is_cut)
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words. Those met first are likeliest to be frequent, and are forgotten last."""
-        if self._known_bytes > _MEMORY_BYTES:
-            while self._known_bytes > 0.8 * _MEMORY_BYTES:
-                self._known_bytes -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
-        spelled = words.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, spelled)), pa.binary())
-        is_new = found.is_null().to_numpy(zero_copy_only=False)
-        data, word_bounds = from_binary(words.filter(is_new))
-        ids, id_bounds = self._encode_words(data, word_bounds)
-        packed = to_binary(ids, id_bounds)
-        self._known.update(zip(spelled[is_new], packed.to_numpy(zero_copy_only=False)))
-        self._known_bytes += _ENTRY_BYTES * len(packed) + data.nbytes + ids.nbytes
-        return pc.replace_with_mask(found, is_new, packed)
-
-    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words that start at a cut are encoded many at a time, and told apart again by the bytes of their tokens."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            kept = (len(self._known_words) + 1) // 2
+            self._known_words, self._known_ids = self._known_words[:kept], self._known_ids[:kept]
+            self._slots[self._slots >= kept] = 0
+        slots = hash_strings(words) % np.uint64(_SLOTS)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._known_words.take(entries), words).to_numpy(zero_copy_only=False)
+        new, unclaimed = words.filter(is_new), entries == 0
+        entries[is_new] = len(self._known_words) + np.arange(len(new))
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(*from_binary(new))])
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._slots[slots[unclaimed]] = entries[unclaimed]
+        return self._known_ids.take(entries)
+
+    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Encode many words in one call, and tell their tokens apart again by their bytes.
+
+        A word that starts with a visible character is set off by a line feed. One that starts with neither
+        that nor a space before one starts a call of its own.
+        """
         starts = bounds[:-1]
-        starts_call = ~self._cuts(data, bounds)[starts] | run_starts(starts // _CALL_BYTES)
-        calls = to_binary(data, np.append(starts[starts_call], len(data))).cast(pa.string()).to_pylist()
+        bare = self._starts_word[data[starts]]
+        spaced = (data[starts] == _SPACE) & self._starts_word[data[np.minimum(starts + 1, bounds[1:] - 1)]]
+        joined, starts = np.insert(data, starts[bare], _LINE_FEED), starts + bounds_of(bare)[:-1]
+        starts_call = ~(bare | spaced) | run_starts(starts // _CALL_BYTES)
+        calls = to_binary(joined, np.append(starts[starts_call], len(joined))).cast(pa.string()).to_pylist()
         encodings = (self.tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        return ids, np.searchsorted(bounds_of(self._bytes[ids]), bounds)
-
-    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Whether each place, the end included, has a space before a visible character of the same text."""
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & self._starts_word[data[1:]]
-        is_cut[bounds[1:] - 1] = False
-        return is_cut
+        ids = np.delete(ids, np.searchsorted(bounds_of(self._bytes[ids]), starts[bare]))
+        return to_binary(ids, np.searchsorted(bounds_of(self._bytes[ids]), bounds))
 
 
 def share_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:

@@ -13,13 +13,15 @@ from costmill.llm.queries import tokenizer_path
 from costmill.llm.token_counts import RULES, count_field_tokens, count_section_tokens
 from tests.llm.samples import ODD_TEXTS, documents, prose, tokenizer, with_unidentified_and_repeated_rows
 
-SCRAPS = [" ", " ", "  ", "\n", "\t", "a", "the", "'s", "'", "1", ".", "é", "語", "🙂", "\xa0", "　", "<|endoftext|>"]
+SCRAPS = [*"   \n\t\xa0\u3000a'1.,é語🙂", "the", "'s", "<|endoftext|>"]
 TEXTS = [*ODD_TEXTS, *("".join(random.Random(n).choices(SCRAPS, k=n % 40)) for n in range(400))]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoders_equal_the_tokenizer_on_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 2000)
+    monkeypatch.setattr(tokenizing, "_SLOTS", 256)
+    tokenizing.encoder_for.cache_clear()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = tokenizing.encoder_for(plain.to_str())
     assert isinstance(encoder, tokenizing.ByteLevelEncoder) == name.startswith("byte")
