@@ -19,7 +19,13 @@ SCHEMAS = {
 
 MAX_BROADCAST_IDS = 2_000_000
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Session settings that hold while a result is stored, unless the session has set them itself.
+_WHILE_STORING = {
+    # Once the result is in the shared folder, its shuffles only take up the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold a few batches outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,14 +34,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, and free the executors' disks of the shuffles that it took."""
+    """Compute ``rows`` into the shared folder."""
     settings = rows.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLES, None)
-    settings.set(_FREE_SHUFFLES, "true")
+    lent = [key for key in _WHILE_STORING if settings.get(key, None) is None]
+    for key in lent:
+        settings.set(key, _WHILE_STORING[key])
     try:
         return materialize(rows)
     finally:
-        settings.unset(_FREE_SHUFFLES) if earlier is None else settings.set(_FREE_SHUFFLES, earlier)
+        for key in lent:
+            settings.unset(key)
 
 
 def stored_ids(rows: DataFrame) -> DataFrame:

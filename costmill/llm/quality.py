@@ -146,7 +146,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, pooling: float = 0.1,
 
     A null text is an empty one. Repeated rows and rows without an id are scored like any other.
     """
-    measured = store(_measure(documents))
+    measured = _measure(documents)
     model = _fit(measured, labels, pooling, shrinkage)
 
     def probability(statistics: pa.Array) -> pa.Array:
@@ -165,7 +165,8 @@ def _measure(documents: DataFrame) -> DataFrame:
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(STATISTICS)
         return pa.ListArray.from_arrays(offsets, text_statistics(texts).ravel())
 
-    return documents.select("doc_id", text_column(F.col("text"), measure, "array<double>").alias("statistics"))
+    # Stored, so that no task runs two Python steps, which would take a worker process each.
+    return store(documents.select("doc_id", text_column(F.col("text"), measure, "array<double>").alias("statistics")))
 
 
 def _fit(measured: DataFrame, labels: DataFrame, pooling: float, shrinkage: float) -> QualityModel:

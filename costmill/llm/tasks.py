@@ -61,6 +61,7 @@ def map_texts(
         for batch in batches:
             for part in slices(sum(_sizes(batch[name]) for name in texts), slice_bytes):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.withColumns({name: readable(F.col(name)) for name in texts}).mapInArrow(apply, schema)
 
@@ -70,7 +71,9 @@ def text_column(text: Column, function: Callable[[pa.Array], pa.Array], data_typ
     ship_package(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(_sizes(texts), SLICE_BYTES)])
+        values = pa.concat_arrays([function(texts[part]) for part in slices(_sizes(texts), SLICE_BYTES)])
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(apply, data_type)(readable(text))
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import partial
 from itertools import chain
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -23,14 +25,16 @@ from costmill.llm.words import hash_strings
 ID_TYPE = np.dtype("<u4")
 
 # What a worker may spend on remembering the ids of words, and the size of the table that finds them.
-_MEMORY_BYTES = 48 * 2**20
-_SLOTS = 2**23
+_MEMORY_BYTES = 24 * 2**20
+_SLOTS = 2**22
 # Bytes per call of the tokenizer, which keeps some hundred bytes for every token.
 _CALL_BYTES = 2**12
 # The first UTF-8 bytes of the white space beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SPACE, _LINE_FEED, _COMMA, _FULL_STOP = b" \n,."
 
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
+
 
 class Encoder:
     """Any tokenizer, without truncation, padding or added special tokens."""
@@ -156,12 +160,19 @@ class ByteLevelEncoder(Encoder):
 
 
 def share_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
-    """A function by which tasks get the encoder of a file that only the submitting machine needs to have."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return lambda: encoder_for(definition.value)
+    """A function by which tasks get the encoder of a file that only the submitting machine needs to have.
+
+    A worker keeps the encoder as long as it keeps the broadcast, which is until it is given other work.
+    """
+    return partial(_shared_encoder, spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8")))
+
+
+def _shared_encoder(definition: Broadcast) -> Encoder:
+    if definition not in _encoders:
+        _encoders[definition] = encoder_for(definition.value)
+    return _encoders[definition]
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     return (ByteLevelEncoder if ByteLevelEncoder.suits(json.loads(definition)) else Encoder)(definition)
 

@@ -21,7 +21,6 @@ TEXTS = [*ODD_TEXTS, *("".join(random.Random(n).choices(SCRAPS, k=n % 40)) for n
 def test_encoders_equal_the_tokenizer_on_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 2000)
     monkeypatch.setattr(tokenizing, "_SLOTS", 256)
-    tokenizing.encoder_for.cache_clear()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = tokenizing.encoder_for(plain.to_str())
     assert isinstance(encoder, tokenizing.ByteLevelEncoder) == name.startswith("byte")
