@@ -148,8 +148,7 @@ def _search(queries: _Block, candidates: _Block, k: int, skip_own_id: bool) -> C
     for asking in queries.steps(_STEP_QUERIES):
         best, focus = np.empty((3, 0), np.int64), _focus_coordinates(asking.vectors)
         for bucket in candidates.steps(_STEP_VECTORS):
-            query, candidate = _prune(asking, focus, bucket)
-            scores = _products(asking.vectors, query, bucket.vectors, candidate)
+            query, candidate, scores = _verify(asking, bucket, _prune(asking, focus, bucket), k + skip_own_id)
             reached = scores >= asking.thresholds[query]
             if skip_own_id:
                 reached &= asking.ids[query] != bucket.ids[candidate]
@@ -169,11 +168,15 @@ def _focus_coordinates(vectors: np.ndarray) -> np.ndarray:
     return (sizes > np.median(sizes, axis=1, keepdims=True)).astype(np.float64)
 
 
-def _prune(queries: _Block, focus: np.ndarray, bucket: _Block) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the queries and candidates whose score may reach the query's threshold."""
-    greatest = queries.lengths * bucket.lengths[0]
-    needed = queries.thresholds - _SLACK * greatest
-    local_cosine = needed / np.maximum(greatest, 1)
+def _margins(queries: _Block, bucket: _Block) -> np.ndarray:
+    """For each query, more than rounding can change its floating-point scores in this bucket."""
+    return _SLACK * queries.lengths * bucket.lengths[0]
+
+
+def _prune(queries: _Block, focus: np.ndarray, bucket: _Block) -> np.ndarray:
+    """For each query and candidate, whether their score may reach the query's threshold."""
+    needed = queries.thresholds - _margins(queries, bucket)
+    local_cosine = needed / np.maximum(queries.lengths * bucket.lengths[0], 1)
     unfocused = np.linalg.norm(queries.vectors * (1 - focus), axis=1)
     # The focus coordinates can rule a vector out only if the others cannot supply the cosine by themselves.
     selective = local_cosine * queries.lengths > unfocused
@@ -185,7 +188,24 @@ def _prune(queries: _Block, focus: np.ndarray, bucket: _Block) -> tuple[np.ndarr
     on_focus = (queries.vectors[by_coordinates] * focus) @ coordinates
     off_focus = unfocused[by_coordinates, None] * np.sqrt((1 - focus) @ np.square(coordinates))
     possible[by_coordinates] = on_focus + off_focus >= needed[by_coordinates, None]
-    return np.nonzero(possible)
+    return possible
+
+
+def _verify(queries: _Block, bucket: _Block, possible: np.ndarray, wanted: int) -> tuple[np.ndarray, ...]:
+    """The query index, candidate index and exact score of the ``possible`` pairs that may be among the ``wanted`` best.
+
+    Vectors of like length and scattered directions leave many pairs possible. One floating-point matrix
+    product over the surviving rows and columns is far cheaper than multiplying those pair by pair.
+    """
+    rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+    estimates = queries.vectors[rows].astype(np.float64) @ bucket.vectors[columns].T.astype(np.float64)
+    needed = queries.thresholds[rows]
+    if len(columns) > wanted:
+        needed = np.maximum(needed, np.partition(estimates, -wanted, axis=1)[:, -wanted])
+    near = estimates >= (needed - _margins(queries, bucket)[rows])[:, None]
+    row, column = np.nonzero(near & possible[rows][:, columns])
+    query, candidate = rows[row], columns[column]
+    return query, candidate, _products(queries.vectors, query, bucket.vectors, candidate)
 
 
 def _products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:

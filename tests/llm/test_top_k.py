@@ -59,3 +59,10 @@ def test_empty_sides_and_overflow(spark):
     assert top_inner_products(some, none, 3).collect() == top_inner_products(none, some, 3).collect() == []
     with pytest.raises(ValueError):
         top_inner_products(huge, huge, 3)
+
+
+def test_scores_that_doubles_cannot_tell_apart_are_ranked_exactly(spark):
+    vectors = {n: [2**30, (n * 37) % 101 - 50] for n in range(200)}
+    queries = {-1: [2**30, 1], -2: [2**30, -1], 5: vectors[5]}
+    found = top_inner_products(table(spark, queries), table(spark, vectors), 4)
+    assert sorted(found.collect()) == brute_force(queries, vectors, 4)
