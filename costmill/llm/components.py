@@ -30,7 +30,8 @@ def unite(members: DataFrame, edges: DataFrame, block_edges: int = 2**20) -> Dat
         if not blocks:
             return members
         dealt = extend(edges, block=f"pmod(xxhash64(node, other), {blocks})")
-        reached = map_groups(dealt, ["block"], partial(_solve_block, seed), "node bigint, first bigint, place bigint")
+        schema = "node bigint, first bigint, place bigint"
+        reached = map_groups(dealt, ["block"], partial(_solve_block, seed), schema, blocks)
         merged = store(summarize(reached, ["node"], first="min_by(first, place)"))
         members = store(_renamed(members, "component", merged))
         if blocks == 1:

@@ -61,7 +61,7 @@ def _digests_and_copies(texts: DataFrame, spare_bits: int, filter_rows: int) ->
     range_bits = min((max(math.ceil(rows / filter_rows), shuffle_partitions(texts)) - 1).bit_length(), bits)
     leading_bits = f"bigint(conv(left(hex(digest), {_DIGEST_BITS // 4}), 16, 10))"
     fingerprints = project(digests, "doc_id", fingerprint=f"shiftright({leading_bits}, {_DIGEST_BITS - bits})")
-    repeated = _repeated_fingerprints(fingerprints.select("fingerprint"), bits - range_bits)
+    repeated = _repeated_fingerprints(fingerprints.select("fingerprint"), range_bits, bits - range_bits)
 
     suspects = stored_ids(fingerprints.join(repeated, "fingerprint", "left_semi"))
     compared = store(map_texts(texts.join(suspects, "doc_id", "left_semi"), _normalize, "doc_id bigint, text binary"))
@@ -83,8 +83,8 @@ def _normal_bytes(batch: pa.RecordBatch) -> pa.Array:
     return pc.ascii_lower(batch["text"]).cast(pa.binary())
 
 
-def _repeated_fingerprints(fingerprints: DataFrame, filter_bits: int) -> DataFrame:
-    """Those that occur more than once. The bits above ``filter_bits`` name a fingerprint's range."""
+def _repeated_fingerprints(fingerprints: DataFrame, range_bits: int, filter_bits: int) -> DataFrame:
+    """Those that occur more than once. The ``range_bits`` above ``filter_bits`` name a fingerprint's range."""
 
     def filters_of(buffered: list[np.ndarray]) -> pa.RecordBatch:
         ranges, within = np.divmod(np.sort(np.concatenate(buffered)), 1 << filter_bits)
@@ -108,4 +108,4 @@ def _repeated_fingerprints(fingerprints: DataFrame, filter_bits: int) -> DataFra
         return {"fingerprint": parts["range"][0].as_py() << filter_bits | within[counts > 1]}
 
     filters = fingerprints.mapInArrow(count_partition, "range bigint, filter binary")
-    return map_groups(filters, ["range"], merge_range, "fingerprint bigint")
+    return map_groups(filters, ["range"], merge_range, "fingerprint bigint", 1 << range_bits)

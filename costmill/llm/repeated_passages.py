@@ -57,7 +57,7 @@ def remove_repeated_passages(
     texts = identified_texts(documents)
     corpus_bytes = summarize(texts, [], size="coalesce(sum(octet_length(text)), 0)").first().size
     runs = _recurring_runs(texts, window, max(math.ceil(corpus_bytes / bucket_bytes), shuffle_partitions(texts)))
-    spans = _deal_to_shards(runs, window, automaton_words, stream_words)
+    spans, shards = _deal_to_shards(runs, window, automaton_words, stream_words)
 
     wanted = summarize(spans, ["doc_id"], spans="collect_list(struct(start, end, is_passage, shard, blocks))")
     excerpts = map_texts(
@@ -68,7 +68,7 @@ def remove_repeated_passages(
     # A passage in a third of all documents makes its shard hot. Such a shard has many blocks, each with all passages.
     block = "explode(if(is_passage, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id, start), blocks))))"
     excerpts = extend(excerpts, block=block)
-    located = map_groups(excerpts, ["shard", "block"], _locate, "doc_id bigint, start int, end int")
+    located = map_groups(excerpts, ["shard", "block"], _locate, "doc_id bigint, start int, end int", shards)
 
     matches = summarize(located, ["doc_id"], matches="collect_list(array(start, end))")
     return map_texts(
@@ -85,10 +85,12 @@ def _recurring_runs(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     windows = map_texts(
         texts, partial(_fingerprint_windows, window, buckets), _packed_schema(_WINDOW), slice_bytes=4 * 2**20
     )
-    windows = _split_buckets(windows, _WINDOW, splits)
-    repeats = map_groups(windows, ["bucket"], partial(_link_to_earliest, buckets), _packed_schema(_REPEAT))
+    windows = _split_buckets(windows, _WINDOW, buckets, splits)
+    groups = buckets * splits
+    repeats = map_groups(windows, ["bucket"], partial(_link_to_earliest, buckets), _packed_schema(_REPEAT), groups)
     schema = "doc_id bigint, start int, end int, source_id bigint, is_passage boolean"
-    return store(map_groups(_split_buckets(repeats, _REPEAT, splits), ["bucket"], _merge_into_runs, schema))
+    repeats = _split_buckets(repeats, _REPEAT, buckets, splits)
+    return store(map_groups(repeats, ["bucket"], _merge_into_runs, schema, groups))
 
 
 def _fingerprint_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
@@ -118,7 +120,7 @@ def _salt_repeats(fingerprints: np.ndarray, doc_ids: np.ndarray, starts: np.ndar
     return np.concatenate([plain, later, repeated]), np.append(fingerprints[plain], fingerprints[earliest] + salts)
 
 
-def _split_buckets(packed: DataFrame, layout: dict[str, type], splits: int) -> DataFrame:
+def _split_buckets(packed: DataFrame, layout: dict[str, type], buckets: int, splits: int) -> DataFrame:
     """Cut each bucket into ``splits`` by its first column. As many tasks each take a part of its rows."""
 
     def split(part: pa.Table) -> Columns:
@@ -132,7 +134,7 @@ def _split_buckets(packed: DataFrame, layout: dict[str, type], splits: int) -> D
     if splits == 1:
         return packed
     parts = extend(packed, part=f"pmod(xxhash64(doc_id, start), {splits})")
-    return map_groups(parts, ["bucket", "part"], split, _packed_schema(layout))
+    return map_groups(parts, ["bucket", "part"], split, _packed_schema(layout), buckets * splits)
 
 
 def _link_to_earliest(buckets: int, bucket: pa.Table) -> Columns:
@@ -169,8 +171,8 @@ def _merge_into_runs(bucket: pa.Table) -> Columns:
     }
 
 
-def _deal_to_shards(runs: DataFrame, window: int, automaton_words: int, stream_words: int) -> DataFrame:
-    """Passages and stretches as spans of words, each with its ``shard`` and that shard's number of ``blocks``.
+def _deal_to_shards(runs: DataFrame, window: int, automaton_words: int, stream_words: int) -> tuple[DataFrame, int]:
+    """Passages and stretches as spans of words, each with its ``shard`` and its ``blocks``; and the number of shards.
 
     Overlapping runs of a source are cut at all their ends, so that each window is in one passage only.
     """
@@ -187,9 +189,10 @@ def _deal_to_shards(runs: DataFrame, window: int, automaton_words: int, stream_w
     spans = stack(passages.where("is_passage"), runs.where("NOT is_passage"))
     spans = store(project(spans, "* EXCEPT (end)", end=f"end + {window - 1}"))
     passage_words = summarize(spans.where("is_passage"), [], words="coalesce(sum(end - start), 1)").first().words
-    spans = extend(spans, shard=f"pmod(xxhash64(source_id), {math.ceil(passage_words / automaton_words)})")
+    shards = math.ceil(passage_words / automaton_words)
+    spans = extend(spans, shard=f"pmod(xxhash64(source_id), {shards})")
     loads = summarize(spans.where("NOT is_passage"), ["shard"], blocks=f"ceil(sum(end - start) / {stream_words:d})")
-    return lookup(spans, loads, ["shard"], "inner")
+    return lookup(spans, loads, ["shard"], "inner"), shards
 
 
 def _cut_excerpts(batch: pa.RecordBatch) -> Columns:

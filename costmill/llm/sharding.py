@@ -116,7 +116,7 @@ def _place_in_lanes(groups: DataFrame, lanes: int, share: np.ndarray, room_per_b
         return {"shard": chosen, **{name: lane[name] for name in ("content", *LOADS)}}
 
     schema = "content binary, shard int, " + ", ".join(f"{load} bigint" for load in LOADS)
-    return store(map_groups(extend(groups, lane=f"pmod(xxhash64(content), {lanes})"), ["lane"], place, schema))
+    return store(map_groups(extend(groups, lane=f"pmod(xxhash64(content), {lanes})"), ["lane"], place, schema, lanes))
 
 
 def _room_below_level(filled: np.ndarray, total: float) -> np.ndarray:

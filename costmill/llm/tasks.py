@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import uuid
 import zipfile
 from collections.abc import Callable, Mapping, Sequence
@@ -26,6 +27,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # Bytes of text that a function gets at a time. Its working arrays take some tens of times as much.
 SLICE_BYTES = 2 * 2**20
+# A task sorts all its groups before it starts on the first, and a lost executor costs all of them.
+GROUPS_PER_TASK = 16
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -78,15 +81,19 @@ def text_column(text: Column, function: Callable[[pa.Array], pa.Array], data_typ
     return F.arrow_udf(apply, data_type)(readable(text))
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str, groups: int = 0
+) -> DataFrame:
     """The rows that ``function`` makes of each group. The caller bounds the size of a group.
 
-    Such groups are costly per byte, so their tasks are not left to be merged by size.
+    Such groups are costly per byte, so their tasks are not left to be merged by size. Given the number
+    of ``groups``, the tasks grow with it, even if the session's shuffle partitions were meant for less data.
     """
     ship_package(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
-    groups = rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
-    return groups.applyInArrow(lambda group: pa.Table.from_pydict(function(group), arrow_schema), schema)
+    tasks = max(shuffle_partitions(rows), math.ceil(groups / GROUPS_PER_TASK))
+    grouped = rows.repartition(tasks, *keys).groupBy(*keys)
+    return grouped.applyInArrow(lambda group: pa.Table.from_pydict(function(group), arrow_schema), schema)
 
 
 def readable(text: Column) -> Column:
