@@ -46,25 +46,28 @@ def store(rows: DataFrame) -> DataFrame:
             settings.unset(key)
 
 
-def stored_ids(rows: DataFrame) -> DataFrame:
-    """The ``doc_id`` of each row, for a join with the texts.
+def stored_ids(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The ``key`` of each row, for a join with the texts.
 
     Up to ``MAX_BROADCAST_IDS`` are sent to the texts, which then stay where they are. More are shuffled with them.
     """
-    ids = store(rows.select("doc_id"))
+    ids = store(rows.select(key))
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge")
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Leave out rows without a ``key``. Of rows that share one, keep the last in the order of their JSON forms.
 
-    Only the key is read to find out; rows whose keys are unique are not shuffled.
+    Only the key is read to find out, and only the rows of repeated keys are grouped and compared.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeats = rows.groupBy(key).count().where("count > 1")
+    if repeats.isEmpty():
         return rows
-    whole = rows.select(key, F.struct("*").alias("row"))
-    return store(summarize(whole, [key], row="max_by(row, to_json(row))").select("row.*"))
+    repeated = stored_ids(repeats, key)
+    unique, rivals = (rows.join(repeated, rows[key] == repeated[key], how) for how in ("left_anti", "left_semi"))
+    chosen = summarize(rivals.select(key, F.struct("*").alias("row")), [key], row="max_by(row, to_json(row))")
+    return store(unique.union(chosen.select("row.*")))
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
