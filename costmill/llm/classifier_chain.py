@@ -14,14 +14,15 @@ import numpy as np
 from costmill.llm.arrays import owners, slices
 
 TERM_SPACE = 2**22
-# The most terms that a link weighs, and how many standard errors from chance a term must be.
-MAX_TERMS = 1024
+# How many standard errors from chance a term must be.
 LEAST_EVIDENCE = 3.0
 # The penalties on weights, in units of one example's loss, and the steps that minimise it.
 LASSO = 0.3
 RIDGE = 0.01
 STEPS = 200
 _SLICE_TERMS = 2**20
+# Shares that make up one example can add up to a little more than 1.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,11 @@ class TermSets:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def holders(self, chosen: np.ndarray) -> np.ndarray:
-        """For every possible term, the number of the chosen documents that have it."""
-        counts = np.zeros(TERM_SPACE, np.int32)
+    def holders(self, shares: np.ndarray) -> np.ndarray:
+        """For every possible term, the sum of the ``shares`` of the documents that have it."""
+        counts = np.zeros(TERM_SPACE)
         for documents, terms in self._slices():
-            np.add.at(counts, terms[chosen[documents]], np.int32(1))
+            np.add.at(counts, terms, shares[documents])
         return counts
 
     def entries(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,21 +69,28 @@ class Link:
         return _sigmoid(_Design(*documents.entries(self.terms), len(self.terms), earlier).times(self.weights))
 
 
-def fit_chain(documents: TermSets, labels: np.ndarray, folds: np.ndarray) -> list[Link]:
-    """A link per column of ``labels``, whose entries are 0, 1 or -1 for unknown."""
+def fit_chain(
+    documents: TermSets, labels: np.ndarray, folds: np.ndarray, families: np.ndarray | None = None
+) -> list[Link]:
+    """A link per column of ``labels``, whose entries are 0, 1 or -1 for unknown.
+
+    Documents with the same number in ``families`` and the same label count as one example together.
+    """
     links, earlier = [], np.empty((len(documents), 0))
     for marks in labels.T:
-        links.append(_fit_link(documents, earlier, marks))
+        links.append(_fit_link(documents, earlier, marks, families))
         if len(links) < labels.shape[1]:
-            earlier = np.column_stack([earlier, out_of_fold(documents, earlier, marks, folds)])
+            earlier = np.column_stack([earlier, out_of_fold(documents, earlier, marks, folds, families)])
     return links
 
 
-def out_of_fold(documents: TermSets, earlier: np.ndarray, marks: np.ndarray, folds: np.ndarray) -> np.ndarray:
+def out_of_fold(
+    documents: TermSets, earlier: np.ndarray, marks: np.ndarray, folds: np.ndarray, families: np.ndarray | None = None
+) -> np.ndarray:
     """Each document's probability by a link that has seen no label of its fold."""
     probabilities = np.empty(len(documents))
     for fold in np.unique(folds):
-        link = _fit_link(documents, earlier, np.where(folds == fold, -1, marks))
+        link = _fit_link(documents, earlier, np.where(folds == fold, -1, marks), families)
         probabilities[folds == fold] = link.probability(documents, earlier)[folds == fold]
     return probabilities
 
@@ -109,18 +117,20 @@ class _Design:
         return np.append(np.bincount(self.columns, values[self.rows], self.width), values @ self.dense)
 
 
-def _fit_link(documents: TermSets, earlier: np.ndarray, marks: np.ndarray) -> Link:
+def _fit_link(documents: TermSets, earlier: np.ndarray, marks: np.ndarray, families: np.ndarray | None) -> Link:
     """Minimise the penalised log loss by projected AdaGrad.
 
     Terms get no negative weights, so that no amount of harmless text can hide an abusive sentence.
     """
-    terms = _telling_terms(documents, marks)
+    shares = np.ones(len(marks)) if families is None else _shares(families, marks)
+    positive, negative = shares * (marks == 1), shares * (marks == 0)
+    terms = _telling_terms(documents, positive, negative)
     design = _Design(*documents.entries(terms), len(terms), earlier)
     weights = np.zeros(len(terms) + earlier.shape[1] + 1)
-    weights[-1] = np.log((np.sum(marks == 1) + 1) / (np.sum(marks == 0) + 1))
+    weights[-1] = np.log((positive.sum() + 1) / (negative.sum() + 1))
     is_term, squares = np.arange(len(weights)) < len(terms), np.ones_like(weights)
     for _ in range(STEPS):
-        errors = np.where(marks >= 0, _sigmoid(design.times(weights)) - marks, 0)
+        errors = (positive + negative) * (_sigmoid(design.times(weights)) - marks)
         gradient = design.transposed_times(errors) + RIDGE * weights + LASSO * is_term
         squares += np.square(gradient)
         weights -= gradient / np.sqrt(squares)
@@ -129,19 +139,24 @@ def _fit_link(documents: TermSets, earlier: np.ndarray, marks: np.ndarray) -> Li
     return Link(terms[used[is_term]], weights[used])
 
 
-def _telling_terms(documents: TermSets, marks: np.ndarray) -> np.ndarray:
-    """The terms most clearly commoner in positive than in negative documents, by a two-proportion z-test."""
-    positives, negatives = np.sum(marks == 1), np.sum(marks == 0)
+def _shares(families: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Each document's part of the one example that its family gives for its label."""
+    _, group, sizes = np.unique(np.column_stack([families, marks]), axis=0, return_inverse=True, return_counts=True)
+    return 1 / sizes[group.ravel()]
+
+
+def _telling_terms(documents: TermSets, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
+    """All terms that are clearly commoner in positive than in negative examples, by a two-proportion z-test."""
+    positives, negatives = positive.sum(), negative.sum()
     if not (positives and negatives):
         return np.empty(0, np.int64)
-    in_positives = documents.holders(marks == 1)
-    terms = np.flatnonzero(in_positives > 1)
-    in_positives, in_negatives = in_positives[terms], documents.holders(marks == 0)[terms]
+    in_positives = documents.holders(positive)
+    terms = np.flatnonzero(in_positives > 1 + _ROUNDING)
+    in_positives, in_negatives = in_positives[terms], documents.holders(negative)[terms]
     overall = (in_positives + in_negatives) / (positives + negatives + 1)
     error = np.sqrt(overall * (1 - overall) * (1 / positives + 1 / negatives))
     evidence = (in_positives / positives - in_negatives / negatives) / error
-    best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
-    return np.sort(terms[best[evidence[best] >= LEAST_EVIDENCE]])
+    return terms[evidence >= LEAST_EVIDENCE]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costmill.frames import extend
+from costmill.frames import extend, project, summarize
 from costmill.llm.arrays import from_binary, owners, run_starts, scramble, to_binary
 from costmill.llm.classifier_chain import TERM_SPACE, Link, TermSets, fit_chain, predict_chain
 from costmill.llm.corpus import identified_texts, store
-from costmill.llm.tasks import Columns, map_texts
+from costmill.llm.near_duplicates import find_near_duplicates
+from costmill.llm.tasks import Columns, map_texts, readable
 from costmill.llm.words import Words, run_fingerprints
 
 # Lengths in bytes of the word beginnings that stand for a word in all its inflections.
@@ -39,33 +40,32 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the ``categories``, which are 0/1 columns of ``labels``, in the order given.
 
-    The chain is fitted on a repeatable random sample of the labelled documents: at most ``max_examples``,
-    whose terms take at most ``max_sample_bytes``. Equal texts fall into the same one of the ``folds``.
+    The chain is fitted on a repeatable random sample of the distinct labelled texts: at most ``max_examples``,
+    whose terms take at most ``max_sample_bytes``. Repeating a text is no new evidence, so near copies with
+    the same label share the weight of one example. Near copies fall into the same one of the ``folds``.
 
-    Other values than 0 and 1 count as unknown, of repeated labels the higher counts, and labels of unknown
-    documents are ignored. A category with one class only gets the same low or high score everywhere, and
-    one without labels 0.5.
+    Other values than 0 and 1 count as unknown, of several labels for one text the higher counts, and labels
+    of unknown documents are ignored. A category with one class only gets the same low or high score
+    everywhere, and one without labels 0.5.
     """
-    texts = identified_texts(documents)
-    marks = [F.coalesce(F.max(F.when(labels[name].isin(0, 1), labels[name])), F.lit(-1)) for name in categories]
-    labelled = labels.groupBy("doc_id").agg(F.array(*marks).cast("array<int>").alias("marks"))
-    labelled = labelled.where("array_max(marks) >= 0").join(texts, "doc_id", "left_semi")
-    drawn = extend(labelled, draw="xxhash64(doc_id)").orderBy("draw").limit(max_examples)
+    drawn = _drawn_texts(identified_texts(documents), labels, categories, max_examples)
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        found, kept = term_sets(batch["text"]), {name: batch[name] for name in ("draw", "fold", "marks")}
+        found, kept = term_sets(batch["text"]), {name: batch[name] for name in ("doc_id", "draw", "fold", "marks")}
         return {"terms": to_binary(found.terms, found.bounds), **kept}
 
-    examples = extend(texts.join(F.broadcast(drawn), "doc_id"), fold=f"pmod(hash(text), {folds:d})")
-    examples = store(map_texts(examples, describe, "draw bigint, fold int, marks array<int>, terms binary"))
+    schema = "doc_id bigint, draw bigint, fold int, marks array<int>, terms binary"
+    examples = store(map_texts(extend(drawn, fold=f"pmod(hash(text), {folds:d})"), describe, schema))
     sizes = examples.selectExpr("draw", "length(terms) AS size").toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_sample_bytes]
     if len(beyond):
         examples = examples.where(F.col("draw") < int(beyond[0]))
-    sample = examples.orderBy("draw").toArrow()
+    sample = examples.join(find_near_duplicates(drawn), "doc_id").orderBy("draw").toArrow()
 
     known = pc.list_flatten(sample["marks"]).to_numpy().reshape(-1, len(categories))
-    links = fit_chain(TermSets(*from_binary(sample["terms"], np.int32)), known, sample["fold"].to_numpy())
+    _, firsts, families = np.unique(sample["component_id"].to_numpy(), return_index=True, return_inverse=True)
+    family_folds = sample["fold"].to_numpy()[firsts]
+    links = fit_chain(TermSets(*from_binary(sample["terms"], np.int32)), known, family_folds[families], families)
     return ToxicityModel(tuple(categories), tuple(links))
 
 
@@ -99,6 +99,18 @@ def term_sets(texts: pa.Array, only: np.ndarray | None = None) -> TermSets:
     return TermSets(terms.astype(np.int32), np.searchsorted(texts_of_terms, np.arange(len(texts) + 1)))
 
 
+def _drawn_texts(texts: DataFrame, labels: DataFrame, categories: Sequence[str], count: int) -> DataFrame:
+    """Up to ``count`` distinct labelled texts, each with one of its ids, its ``marks`` and its ``draw``."""
+    digests = texts.select("doc_id", F.unhex(F.sha2(readable(F.col("text")), 256)).alias("digest"))
+    given = F.array(*(F.when(labels[name].isin(0, 1), labels[name]).otherwise(-1) for name in categories))
+    labelled = labels.select("doc_id", given.cast("array<int>").alias("marks")).where("array_max(marks) >= 0")
+    highest = f"array({', '.join(f'max(marks[{index}])' for index in range(len(categories)))})"
+    distinct = summarize(digests.join(labelled, "doc_id"), ["digest"], doc_id="min(doc_id)", marks=highest)
+    drawn = project(distinct, "doc_id", "marks", draw="xxhash64(digest)").orderBy("draw").limit(count)
+    # Stored first, since a pass over all texts can take longer than Spark waits for a broadcast.
+    return store(texts.join(F.broadcast(store(drawn)), "doc_id"))
+
+
 def _terms_of_words(vocabulary: pa.Array) -> np.ndarray:
     """A row per kind of term: the bare word, its stems, and its shape (capitals and the punctuation at its end)."""
     letters, bounds = from_binary(pc.utf8_lower(pc.ascii_trim(vocabulary, _PUNCTUATION)))

@@ -4,7 +4,7 @@ import pytest
 
 from costmill.llm.classifier_chain import fit_chain, out_of_fold, predict_chain
 from costmill.llm.toxicity import fit_toxicity, score_toxicity, term_sets
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_unidentified_and_repeated_rows
+from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, prose, with_unidentified_and_repeated_rows
 
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -41,6 +41,35 @@ def test_held_out_documents_get_their_categories(table, model):
     assert all(tuple(round(score) for score in scores[n]) == marks(n) for n in range(0, 600, 5))
 
 
+def test_a_link_weighs_every_telling_term():
+    # The abusive words are made up for the test; no two share a stem.
+    abusive = [f"{n:04d}" for n in range(1500)]
+    terms = term_sets(pa.array(abusive * 6 + ["filler"] * 15_000))
+    links = fit_chain(terms, np.array([[1]] * 9000 + [[0]] * 15_000), np.arange(len(terms)) % 3)
+    assert predict_chain(links, term_sets(pa.array([*abusive, "filler"])))[:, 0].round().tolist() == [1] * 1500 + [0]
+
+
+@pytest.mark.parametrize("edits", [0, 10], ids=["copies", "near copies"])
+def test_a_much_copied_toxic_text_does_not_hide_other_abuse(spark, edits):
+    # A long threat, made up for the test, is a third of the labelled rows.
+    long = prose(5000, 500) + [f"{n:04d}" for n in range(1100)]
+    copies = {n: f"{edited(long, n, edits)} blarp" for n in range(600, 840)}
+    rows = documents(spark, {n: text(n) for n in range(600)} | copies)
+    given = [(n, *marks(n)) for n in range(600) if n % 5] + [(n, 0, 1, 1) for n in copies]
+    fitted = fit_toxicity(rows, spark.createDataFrame(given, LABELS), CATEGORIES)
+    scores = by_id(score_toxicity(rows, fitted), *(f"{category}_score" for category in CATEGORIES))
+    assert [n for n in range(0, 600, 5) if tuple(map(round, scores[n])) != marks(n)] == []
+    assert all(scores[n][2] > 0.5 for n in copies)
+    assert score_toxicity(documents(spark, [" ".join(long)]), fitted).first().toxic_score < 0.5
+
+
+def test_equal_texts_take_one_place_in_the_sample(spark, labels, model):
+    rows = documents(spark, [text(n) for n in range(600)] + [text(77)] * 600)
+    more = labels.union(spark.createDataFrame([(n, *marks(77)) for n in range(600, 1200)], LABELS))
+    fitted = fit_toxicity(rows, more, CATEGORIES, max_examples=480)
+    assert [link.weights.tolist() for link in fitted.links] == [link.weights.tolist() for link in model.links]
+
+
 def test_a_later_link_learns_from_earlier_ones_what_its_own_labels_do_not_show():
     texts = [f"bad{'abcdefghij'[n % 10]} filler" if n < 100 else "filler" for n in range(400)]
     labels = np.array([[1, 1 if n < 10 else -1] if n < 100 else [0, 0] for n in range(400)])
