@@ -17,7 +17,7 @@ from costmill.operators.mart import view_from_costs
 from costmill.skew import among
 from costmill.sources.scratch import checkpoint
 from costmill.sources.warehouse import Warehouse
-from costmill.streaming.runner import receive, start
+from costmill.streaming.runner import receive, sized_for, start
 
 
 def keep_cost_view(
@@ -26,18 +26,19 @@ def keep_cost_view(
     """After every batch, the stored ``cost_view`` equals the view over all rows received so far."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = sized_for(warehouse, batch, "received_by_month").table
         of_lots = batch.where("source IN ('runs', 'material') AND lot_id IS NOT NULL")
         lots = checkpoint(of_lots.select("lot_id").distinct())
-        whole_lots = among(receive(warehouse.table("received_by_lot"), of_lots, batch_id), lots, ["lot_id"])
+        whole_lots = among(receive(stored("received_by_lot"), of_lots, batch_id), lots, ["lot_id"])
         shares = checkpoint(extend(lot_shares(_of(whole_lots, "material"), _of(whole_lots, "runs")), source="'shares'"))
 
         arrived, outdated = stack(batch.where("source != 'material'"), shares), extend(lots, source="'shares'")
         affected = checkpoint(arrived.select(*FACTORY_MONTH).distinct())
-        own = among(receive(warehouse.table("received_by_month"), arrived, batch_id, outdated), affected, FACTORY_MONTH)
+        own = among(receive(stored("received_by_month"), arrived, batch_id, outdated), affected, FACTORY_MONTH)
         overhead = _of(own, "overhead").withColumnRenamed("target_month", "posting_month")
         history = History(_of(own, "runs"), overhead, _of(own, "budgets"), _of(own, "sales"))
         costs = product_costs(history, _of(own, "shares"))
-        warehouse.table("cost_view").replace(affected, view_from_costs(costs, masters))
+        stored("cost_view").replace(affected, view_from_costs(costs, masters))
 
     sources = {
         "runs": streams.runs,

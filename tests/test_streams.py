@@ -160,3 +160,20 @@ def test_small_late_batches_neither_read_nor_write_other_partitions(spark, wareh
         after = stream_in([], [posting("2026-10", "material", 1, "L1")])
     assert all(len(after[name]) == len(before[name]) == len(after[name] & before[name]) + 1 > 1 for name in tables)
     assert tuples(warehouse.table("cost_view").read([month("2025-09")]), "total_cost") == [(300_000,), (500_002,)]
+
+
+def test_the_tasks_of_a_batch_grow_with_its_rows(spark, warehouse, tmp_path, monkeypatch):
+    setting, tasks, allocate = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", [], cost_view.product_costs
+
+    def noting_tasks(history, shares):
+        tasks.append(history.runs.sparkSession.conf.get(setting, None))
+        return allocate(history, shares)
+
+    monkeypatch.setattr("costmill.streaming.runner.TASK_ROWS", 100)
+    monkeypatch.setattr(cost_view, "product_costs", noting_tasks)
+    for name, rows in zip(HISTORY_MONTHS, ([run("2026-09", f"P{n}", 1, 1) for n in range(600)], [], [], [])):
+        deliver(tmp_path, name, arrow_table(name, rows))
+    streams = stream_history(spark, str(tmp_path))
+    cost_view.keep_cost_view(warehouse, streams, worked_example.books(spark)[1]).awaitTermination()
+    assert tasks == ["6"] and spark.conf.get(setting, None) is None
+    assert warehouse.table("cost_view").read().count() == 600
