@@ -3,12 +3,13 @@
 import re
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from costmill.jobs import publishing, reporting
-from costmill.operators import reports
+from costmill.operators import mart, reports
 from costmill.operators.allocation import product_costs
 from costmill.operators.mart import RANK, VARIANCE, cost_view, in_months, variance_mart
 from costmill.operators.restatement import costs_in_months
@@ -151,3 +152,9 @@ def test_the_view_scans_the_runs_twice_and_a_month_shuffles_only_its_lots(spark,
     one_month = costs_in_months(given, in_months([SEPTEMBER]))
     assert len(re.findall(r"BroadcastHashJoin \[lot_id[^\n]*LeftSemi", final_plan(one_month))) == 3
     assert_same(one_month, product_costs(given).where(in_months([SEPTEMBER])))
+
+
+def test_the_months_of_a_refresh_are_ranked_without_derived_figures(spark, worked_mart):
+    with patch.object(mart, "with_rank", wraps=mart.with_rank) as rank:
+        assert_same(variance_mart(*books(spark), [SEPTEMBER]), worked_mart.where(in_months([SEPTEMBER])))
+    assert set(rank.call_args.args[0].columns) == {*mart.COST_COLUMNS, VARIANCE}
