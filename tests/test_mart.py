@@ -158,3 +158,9 @@ def test_the_months_of_a_refresh_are_ranked_without_derived_figures(spark, worke
     with patch.object(mart, "with_rank", wraps=mart.with_rank) as rank:
         assert_same(variance_mart(*books(spark), [SEPTEMBER]), worked_mart.where(in_months([SEPTEMBER])))
     assert set(rank.call_args.args[0].columns) == {*mart.COST_COLUMNS, VARIANCE}
+
+
+def test_quotable_figures_are_derived_after_the_ranking(spark, worked_mart):
+    with patch.object(mart, "with_rank", wraps=mart.with_rank) as rank:
+        assert_same(reports.facts(mart.mart_figures(*books(spark))), reports.facts(worked_mart))
+    assert set(rank.call_args.args[0].columns) == {*mart.COST_COLUMNS, VARIANCE}
