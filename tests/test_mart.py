@@ -164,3 +164,11 @@ def test_quotable_figures_are_derived_after_the_ranking(spark, worked_mart):
     with patch.object(mart, "with_rank", wraps=mart.with_rank) as rank:
         assert_same(reports.facts(mart.mart_figures(*books(spark))), reports.facts(worked_mart))
     assert set(rank.call_args.args[0].columns) == {*mart.COST_COLUMNS, VARIANCE}
+
+
+def test_monthly_rows_are_not_shuffled_to_meet_masters_or_sales_budgets(spark, worked_mart, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with patch.object(mart, "lookup", wraps=mart.lookup) as lookup:
+        assert_same(variance_mart(*books(spark)), worked_mart)
+    named = lookup.call_args.args[0]
+    assert "customer_name" in named.columns and tuples(named, "product_code") == [("A",), ("B",), ("C",), ("D",)]
