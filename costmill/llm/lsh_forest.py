@@ -58,13 +58,32 @@ def shared_regions(signed: DataFrame) -> DataFrame:
     roots = project(signed, "doc_id", "signature", "posexplode(signature) AS (tree, root)")
     second, third = (f"signature[(tree + {step}) % {TREES}]" for step in (1, 2))
     path = f"({second} & ~{_ALTERNATE_BYTES}L) | ({third} & {_ALTERNATE_BYTES}L)"
-    entries = project(roots, "doc_id", region="xxhash64(tree, root)", path=path)
-    return lookup(entries, summarize(entries, ["region"], members="count(*)").where("members > 1"), ["region"], "inner")
+    return _in_company(project(roots, "doc_id", region="xxhash64(tree, root)", path=path))
+
+
+def one_per_component(regions: DataFrame) -> DataFrame:
+    """``shared_regions`` again, in which the first document of each ``component`` in a region stands for the rest."""
+    firsts = summarize(regions, ["region", "component"], doc_id="min(doc_id)", path="min_by(path, doc_id)")
+    return _in_company(firsts.drop("component"))
+
+
+def first_pairs(regions: DataFrame, leaf_size: int) -> DataFrame:
+    """The ``candidate_pairs`` of small regions, and one pair per document for all its crowded regions together."""
+    spokes = _spokes(regions.where(f"members > {leaf_size:d}"))
+    best = summarize(spokes, ["doc_id"], other_id="min(struct(-company, other_id)).other_id")
+    return _ordered(stack(_prefix_neighbours(regions.where(f"members <= {leaf_size:d}"), leaf_size), best))
 
 
 def candidate_pairs(regions: DataFrame, leaf_size: int) -> DataFrame:
     """Distinct pairs ``doc_id`` > ``other_id``: at most ``leaf_size`` for each row of ``regions``."""
-    pairs = stack(_prefix_neighbours(regions, leaf_size), _spokes(regions.where(f"members > {leaf_size:d}")))
+    return _ordered(stack(_prefix_neighbours(regions, leaf_size), _spokes(regions.where(f"members > {leaf_size:d}"))))
+
+
+def _in_company(entries: DataFrame) -> DataFrame:
+    return lookup(entries, summarize(entries, ["region"], members="count(*)").where("members > 1"), ["region"], "inner")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
     ordered = project(pairs, doc_id="greatest(doc_id, other_id)", other_id="least(doc_id, other_id)")
     return ordered.where("doc_id != other_id").distinct()
 
@@ -96,8 +115,8 @@ def _spokes(crowded: DataFrame) -> DataFrame:
     Variants of one original may resemble it more than each other. It is the one with the most company overall.
     """
     company = extend(crowded, company=f"sum(members) {over(['doc_id'])}")
-    hubs = summarize(company, ["region"], other_id="min(struct(-company, doc_id)).doc_id")
-    return lookup(crowded, hubs, ["region"], "inner").select("doc_id", "other_id")
+    hubs = summarize(company, ["region"], other_id="min(struct(-company, doc_id)).doc_id", company="max(company)")
+    return lookup(crowded, hubs, ["region"], "inner").select("doc_id", "other_id", "company")
 
 
 def _common_prefix(left: str, right: str) -> str:

@@ -2,7 +2,8 @@
 
 Documents with the same set enter the forest as one. Each document's likeliest pair is checked first, and
 after that only pairs that would still join two components, so a group of copies costs about one check per
-member. The forest looks only at neighbours in a crowded region. Where such a region still holds several
+member. A document of crowded regions is first paired with the most typical of their members only. Then the forest
+looks at neighbours there, among one document per component. Where such a region still holds several
 components at the end, an exact prefix filter finds any link that remains between them.
 """
 
@@ -65,8 +66,9 @@ def _components(texts: DataFrame, likeness: Likeness, leaf_size: int) -> DataFra
     firsts = store(summarize(signed.where("n_shingles > 0"), ["content"], first_id="min(doc_id)"))
     distinct = signed.join(project(firsts, doc_id="first_id"), "doc_id", "left_semi")
     regions = store(lsh_forest.shared_regions(distinct))
-    crowded = regions.where(f"members > {leaf_size:d}").select("doc_id", "region")
-    pairs = store(_plausible(lsh_forest.candidate_pairs(regions, leaf_size), signed, likeness))
+    crowded = regions.where(f"members > {leaf_size:d}")
+    crowded = store(summarize(crowded, ["doc_id"], regions="collect_list(struct(region, path))"))
+    pairs = store(_plausible(lsh_forest.first_pairs(regions, leaf_size), signed, likeness))
 
     # The corpus is joined once; every later step reads only the texts that may have a link.
     both_ways = project(pairs, "agreement", "stack(2, doc_id, other_id, other_id, doc_id) AS (doc_id, other_id)")
@@ -81,10 +83,16 @@ def _components(texts: DataFrame, likeness: Likeness, leaf_size: int) -> DataFra
     others = _with_both(pairs.join(likeliest, ["doc_id", "other_id"], "left_anti"), members, "component")
     members = unite(members, _links(others.where("component != other_component"), texts, likeness))
 
-    unsettled = _unsettled(crowded, members)
-    if not unsettled.isEmpty():
-        remaining = _prefix_filter_pairs(texts.join(unsettled, "doc_id"), likeness)
-        members = unite(members, _links(remaining, texts, likeness))
+    divided = store(lsh_forest.one_per_component(_placed(crowded, members)))
+    if not divided.isEmpty():
+        neighbours = lsh_forest.candidate_pairs(divided, leaf_size).join(pairs, ["doc_id", "other_id"], "left_anti")
+        neighbours = _with_both(_plausible(neighbours, signed, likeness), members, "component")
+        members = unite(members, _links(neighbours, texts, likeness))
+
+        unsettled = _unsettled(crowded, members)
+        if not unsettled.isEmpty():
+            remaining = _prefix_filter_pairs(texts.join(unsettled, "doc_id"), likeness)
+            members = unite(members, _links(remaining, texts, likeness))
 
     smallest = lookup(members, summarize(members, ["component"], smallest="min(doc_id)"), ["component"])
     classes = firsts.join(project(smallest, "smallest", first_id="doc_id"), "first_id", "left")
@@ -134,9 +142,14 @@ def _links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     return map_texts(_with_both(pairs, texts, "text"), confirm, "node bigint, other bigint", ("text", "other_text"))
 
 
+def _placed(crowded: DataFrame, members: DataFrame) -> DataFrame:
+    """A row per document and crowded region. Its ``component`` is looked up once for all its ``regions``."""
+    return project(crowded.join(members, "doc_id"), "doc_id", "component", "inline(regions)")
+
+
 def _unsettled(crowded: DataFrame, members: DataFrame) -> DataFrame:
     """The members of the crowded regions that hold more than one component."""
-    placed = crowded.join(members, "doc_id")
+    placed = _placed(crowded, members)
     divided = summarize(placed, ["region"], divided="min(component) < max(component)").where("divided")
     return store(among(placed, divided, ["region"]).select("doc_id", "component").distinct())
 

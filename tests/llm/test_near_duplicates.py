@@ -1,10 +1,11 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from costmill.llm import lsh_forest
+from costmill.llm import lsh_forest, near_duplicates
 from costmill.llm.components import unite
 from costmill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from costmill.llm.words import shingle_sets
@@ -77,6 +78,14 @@ def test_crowds_hide_no_link(spark, leaf_size):
     assert components(documents(spark, texts), leaf_size=leaf_size) == near_duplicate_components(texts)
 
 
+def test_a_group_of_near_copies_costs_about_one_candidate_per_member(spark):
+    original = prose(-1, 300)
+    texts = {n: edited(original, n, 1) for n in range(300)}
+    with patch.object(near_duplicates, "_plausible", wraps=near_duplicates._plausible) as screened:
+        assert components(documents(spark, texts)) == near_duplicate_components(texts)
+    assert sum(call.args[0].count() for call in screened.call_args_list) < 6 * len(texts)
+
+
 def test_odd_rows(spark):
     long = prose(1, 400_000)
     texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, " ".join(long), edited(long, 1, 100), "a " * 9, "A " * 500]))
