@@ -13,7 +13,7 @@ from costmill.operators.allocation import product_costs
 from costmill.session import run_together
 from costmill.sources.schemas import HISTORY_MONTHS, MASTER_TABLES
 from costmill.sources.scratch import checkpoint
-from costmill.sources.store import distinct_dates
+from costmill.sources.store import StoredTable, distinct_dates
 from costmill.sources.warehouse import Warehouse
 
 # The mark of a table of import notes that has been worked off.
@@ -40,12 +40,12 @@ class _Reach(NamedTuple):
 
 def publish_cost_view(warehouse: Warehouse, history: History, masters: Masters) -> DataFrame:
     """Store the cost view by month, so that a search reads only the months it asks for."""
-    return warehouse.table("cost_view").publish(mart.cost_view(history, masters))
+    return _store_layer(warehouse.table("cost_view"), mart.cost_view(history, masters)).read()
 
 
 def publish_mart(warehouse: Warehouse, history: History, masters: Masters) -> DataFrame:
     """Store the variance mart by month."""
-    return warehouse.table("variance_mart").publish(mart.variance_mart(history, masters))
+    return _store_layer(warehouse.table("variance_mart"), mart.variance_mart(history, masters)).read()
 
 
 def refresh_mart(warehouse: Warehouse, history: History, arrived: History, masters: Masters) -> DataFrame:
@@ -57,7 +57,7 @@ def refresh_mart(warehouse: Warehouse, history: History, arrived: History, maste
     before = table.read(reach.rebuilt)
     if reach.rebuilt:
         costs = _with_stored_costs(_reallocated(history, reach), table.read(), reach)
-        table.overwrite(mart.mart_from_costs(costs, history.budgets, masters, reach.rebuilt), reach.rebuilt)
+        _store_layer(table, mart.mart_from_costs(costs, history.budgets, masters, reach.rebuilt), reach.rebuilt)
     return restatement.restated_rows(before, table.read(reach.rebuilt))
 
 
@@ -81,7 +81,7 @@ def update_layers(warehouse: Warehouse) -> None:
     if not built_from or changed - noted - set(MASTER_TABLES):
         publish_layers(warehouse, checkpoint(product_costs(history)), history.budgets, masters, mark=versions)
     elif changed <= set(MASTER_TABLES):
-        publish_layers(warehouse, _stored_costs(mart_table.read()), history.budgets, masters, mark=versions)
+        publish_layers(warehouse, _ranked_costs(mart_table.read()), history.budgets, masters, mark=versions)
     else:
         reach = _reach(history, History(*(table.read() for table in notes.values())))
         costs = _with_stored_costs(checkpoint(_reallocated(history, reach)), mart_table.read(), reach)
@@ -104,11 +104,11 @@ def publish_layers(
 
     def store_view() -> None:
         own = costs if view_months is None else costs.where(mart.in_months(view_months))
-        warehouse.table("cost_view").overwrite(mart.view_from_costs(own, masters), view_months, mark)
+        _store_layer(warehouse.table("cost_view"), mart.view_from_costs(own, masters), view_months, mark)
 
     def store_mart() -> None:
         rows = mart.mart_from_costs(costs, budgets, masters, mart_months)
-        warehouse.table("variance_mart").overwrite(rows, mart_months, mark)
+        _store_layer(warehouse.table("variance_mart"), rows, mart_months, mark)
 
     run_together(warehouse.spark, [store_view, store_mart])
 
@@ -117,7 +117,7 @@ def apply_masters(warehouse: Warehouse, budgets: DataFrame) -> DataFrame:
     """Bring both layers up to the stored masters, from their stored costs; returns the mart rows that changed."""
     table = warehouse.table("variance_mart")
     before = table.read()
-    publish_layers(warehouse, _stored_costs(before), budgets, warehouse.masters(), mark=table.latest().mark)
+    publish_layers(warehouse, _ranked_costs(before), budgets, warehouse.masters(), mark=table.latest().mark)
     return restatement.renamed_rows(before, table.read())
 
 
@@ -133,6 +133,14 @@ def require_agreement(warehouse: Warehouse) -> None:
         raise LayersDisagree(months)
 
 
+def _store_layer(
+    table: StoredTable, rows: DataFrame, months: list[str] | None = None, mark: dict | None = None
+) -> StoredTable:
+    """Write a layer from the tasks that finish it. Its rows are evenly spread by then, and at their widest."""
+    table.overwrite(rows, months, mark, shuffle=False)
+    return table
+
+
 def _reach(history: History, changed: History) -> _Reach:
     affected = restatement.affected_factory_months(history, changed)
     a_year_on = "if(cost_changed, add_months(target_month, 12), target_month)"
@@ -153,6 +161,10 @@ def _stored_costs(stored_mart: DataFrame) -> DataFrame:
     return project(stored_mart, *mart.COST_COLUMNS)
 
 
+def _ranked_costs(stored_mart: DataFrame) -> DataFrame:
+    return project(stored_mart, *mart.COST_COLUMNS, mart.RANK)
+
+
 def _with_stored_costs(reallocated: DataFrame, stored_mart: DataFrame, reach: _Reach) -> DataFrame:
     """The costs of the months that were allocated again, and the stored costs of all others."""
     return stack(reallocated, _stored_costs(stored_mart.where(f"NOT {mart.in_months(reach.reallocated)}")))

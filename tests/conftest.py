@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from costmill.operators.mart import variance_mart
 from costmill.session import build_session
@@ -68,3 +69,17 @@ def configure(spark):
     yield change
     for key, value in earlier.items():
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, str]:
+    """The plan of the last write to each stored table."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        if Path(path).parent.name == "data":
+            plans[Path(path).parents[1].name] = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

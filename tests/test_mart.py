@@ -172,3 +172,19 @@ def test_monthly_rows_are_not_shuffled_to_meet_masters_or_sales_budgets(spark, w
         assert_same(variance_mart(*books(spark)), worked_mart)
     named = lookup.call_args.args[0]
     assert "customer_name" in named.columns and tuples(named, "product_code") == [("A",), ("B",), ("C",), ("D",)]
+
+
+def test_a_change_of_the_masters_keeps_the_stored_ranks(spark, warehouse):
+    given, masters = books(spark)
+    publishing.publish_layers(warehouse, product_costs(given), given.budgets, masters)
+    warehouse.table("product_master").overwrite(table(spark, "product_master", [("A", "Renamed", "C1", number(5))]))
+    with patch.object(mart, "with_rank", side_effect=AssertionError("ranked again")):
+        publishing.apply_masters(warehouse, given.budgets)
+    assert_same(warehouse.table("variance_mart").read(), variance_mart(given, warehouse.masters()))
+
+
+def test_finished_layers_are_written_without_another_shuffle(spark, warehouse, worked_mart, write_plans):
+    given, masters = books(spark)
+    publishing.publish_layers(warehouse, product_costs(given), given.budgets, masters)
+    assert "Rebalance" not in write_plans["cost_view"] + write_plans["variance_mart"]
+    assert_same(warehouse.table("variance_mart").read([SEPTEMBER]), worked_mart.where(in_months([SEPTEMBER])))
