@@ -123,7 +123,8 @@ def name_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     That is the new name of the codes that carried it, if they agree on one.
     """
-    carriers = before.join(project(after, "dim", "code", new_name="name"), ["dim", "code"], "left")
+    # Both sides are whole masters, so neither is worth collecting for a broadcast.
+    carriers = before.join(project(after, "dim", "code", new_name="name").hint("merge"), ["dim", "code"], "left")
     both = stack(extend(carriers, earlier="true"), extend(after, earlier="false")).where("name IS NOT NULL")
     return summarize(
         both,
@@ -150,4 +151,4 @@ def with_entry_counts(changes: DataFrame, before: DataFrame, after: DataFrame) -
     """Add to ``name_changes`` how many rows of two dictionaries lead to each name."""
     both = stack(extend(before, earlier="true"), extend(after, earlier="false")).withColumnRenamed("canonical", "name")
     counts = summarize(both, ["dim", "name"], entries_before="count_if(earlier)", entries_after="count_if(NOT earlier)")
-    return changes.join(counts, ["dim", "name"], "left").fillna(0, ["entries_before", "entries_after"])
+    return changes.join(counts.hint("merge"), ["dim", "name"], "left").fillna(0, ["entries_before", "entries_after"])
