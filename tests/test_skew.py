@@ -1,6 +1,7 @@
 """Hot groups are split over tasks and still give the plain answer."""
 
 import random
+import re
 import statistics
 from itertools import accumulate
 
@@ -8,7 +9,7 @@ import pytest
 
 from costmill import skew
 from costmill.frames import extend, project
-from costmill.operators.allocation import lot_shares
+from costmill.operators.allocation import lot_shares, product_costs
 from costmill.operators.mart import variance_mart
 from tests.comparison import assert_same
 from tests.rows import table, tuples
@@ -80,3 +81,33 @@ def test_a_hot_lot_is_joined_by_several_tasks(spark, configure):
     shares = lot_shares(extend(lots, cost_item="'material'", amount="3.00"), runs)
     assert [row.direct_material_cost for row in shares.collect()] == [3] * 30_000
     assert "skew=true" in shares._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_parts_of_a_cost_are_summed_where_they_meet_the_overhead(spark, configure, worked_mart):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    costs = product_costs(books(spark)[0])
+    plan = costs._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    keys = {re.sub(r"#\d+", "", shuffle) for shuffle in shuffles}
+    assert "target_month, factory_code" in keys and "target_month, factory_code, product_code" not in keys
+    assert_same(costs, worked_mart.select(*costs.columns))
+
+
+@pytest.mark.parametrize("forced", [True, False])
+def test_a_hot_key_is_summed_and_looked_up_by_several_tasks(spark, configure, forced):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 16,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": forced,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    rows = project(spark.range(30_000), "id", key="if(id < 100, nullif(id, 0), -1)", part="id % 2")
+    pools = table(spark, "key bigint, pool int", [(-1, 7), (1, 8), (None, 9)])
+    sums = skew.summarize_with(rows, ["key", "part"], pools, ["key"], amount="sum(id)")
+    hot = [(-1, part, sum(range(100 + part, 30_000, 2)), 7) for part in (0, 1)]
+    cold = [(n or None, n % 2, n, 8 if n == 1 else None) for n in range(100)]
+    assert sorted(sums.collect(), key=lambda row: row.amount) == cold + hot
+    assert "skew=true" in sums._jdf.queryExecution().executedPlan().toString()
